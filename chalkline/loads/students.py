@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.classes import grade_branch
-from chalkline.operators.joins import flag_matches, lookup, salted_lookup
+from chalkline.operators.joins import flag_matches, lookup
 from chalkline.operators.ordering import serial_number
 from chalkline.operators.screening import rejected
 from chalkline.operators.survivors import keep_best
 from chalkline.records import Records
-from chalkline.records.keys import SCHOOL_YEAR, SHEET_ORDER, STUDENT, STUDENT_YEAR, YEAR
+from chalkline.records.keys import SHEET_ORDER, STUDENT, STUDENT_YEAR, YEAR
+from chalkline.records.rosters import adjacent_years
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load
 
@@ -35,22 +36,6 @@ def enrolment_statuses(roster_lines: DataFrame, transfers: DataFrame) -> DataFra
     Leaving from the school's highest grade is graduating. A transfer application counts even if the student
     then stays. In a school's last year nobody has left yet, and in its first year nobody is new.
     """
-
-    def with_neighbours(years: DataFrame, owner: list[str], prefix: str) -> DataFrame:
-        in_order = Window.partitionBy(*owner).orderBy(YEAR)
-        return years.select(
-            *owner,
-            YEAR,
-            F.col("grade").alias(f"{prefix}_grade"),
-            F.lag(YEAR).over(in_order).alias(f"{prefix}_previous"),
-            F.lead(YEAR).over(in_order).alias(f"{prefix}_next"),
-        )
-
-    top_grade = F.max("grade_id").alias("grade")
-    students = with_neighbours(roster_lines.groupBy(*STUDENT_YEAR).agg(top_grade), STUDENT, "own")
-    schools = with_neighbours(roster_lines.groupBy(*SCHOOL_YEAR).agg(top_grade), ["school_id"], "school")
-    compared = salted_lookup(students, schools, SCHOOL_YEAR, ["adm_no"], "inner")
-
     leaves = ~F.col("own_next").eqNullSafe(F.col("school_next"))
     status = (
         F.when(leaves & (F.col("own_grade") == F.col("school_grade")), GRADUATED)
@@ -59,7 +44,8 @@ def enrolment_statuses(roster_lines: DataFrame, transfers: DataFrame) -> DataFra
         .when(~F.col("own_previous").eqNullSafe(F.col("school_previous")), NEW)
         .otherwise(CONTINUING)
     )
-    return flag_matches(compared, transfers, STUDENT_YEAR, "applied").select(*STUDENT_YEAR, status.alias("status_id"))
+    compared = flag_matches(adjacent_years(roster_lines), transfers, STUDENT_YEAR, "applied")
+    return compared.select(*STUDENT_YEAR, status.alias("status_id"))
 
 
 def enrolment_rows(roster_lines: DataFrame, transfers: DataFrame) -> DataFrame:

@@ -30,6 +30,12 @@ def pack_days(
     return rows.groupBy(*keys, F.shiftright(F.unix_date(day), _BLOCK_BITS).alias(BLOCK)).agg(*masks, *aggregates)
 
 
+def merge_day_sets(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The union of each set over all rows of a key and block."""
+    masks = (F.bit_or(name).alias(name) for name in packed.columns if name not in (*keys, BLOCK))
+    return packed.groupBy(*keys, BLOCK).agg(*masks)
+
+
 def unpack_days(packed: DataFrame, mask: str, day: str) -> DataFrame:
     """One row per day in ``mask``, with the date in the column ``day``."""
     return (

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.dates import month_start
 from chalkline.functions.text import first_match
 
 REASON = "reject_reason"
@@ -34,3 +36,8 @@ def narrow(rows: DataFrame, **wanted: Any) -> DataFrame:
         if value is not None:
             rows = rows.where(F.col(name) == F.lit(value))
     return rows
+
+
+def narrow_to_month(rows: DataFrame, day: str, month: date | None) -> DataFrame:
+    """Keep the rows whose ``day`` lies in the same month as ``month``, if that is given."""
+    return rows if month is None else rows.where(month_start(day) == month.replace(day=1))

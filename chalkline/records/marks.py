@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.classes import plain_label
 from chalkline.functions.text import clean_code, first_match, recode
-from chalkline.operators.day_sets import has_day, pack_days, unpack_days
+from chalkline.operators.day_sets import BLOCK, has_day, pack_days, unpack_days
 from chalkline.operators.survivors import keep_best
 from chalkline.records.keys import STUDENT, STUDENT_DAY
 
@@ -17,6 +17,9 @@ MARKS = ("A", "P", "H", "TC")
 # Staff try the portal out under this admission number, and under numbers that start with a letter.
 TRIAL_NUMBER = "786"
 
+# More absences than this in one year are chronic.
+CHRONIC_ABSENCES = 30
+
 
 def is_real_student(trial_pattern: str = "^[A-Za-z]") -> Column:
     """Whether ``adm_no`` is present and no trial entry."""
@@ -53,7 +56,7 @@ def pack_marks(valid: DataFrame) -> DataFrame:
 def unpack_marks(packed: DataFrame) -> DataFrame:
     """The day marks in ``pack_marks``: one row per student and day, with the winning ``mark``."""
     winner = first_match((has_day(mark, "mark_date"), mark) for mark in MARKS)
-    return unpack_days(packed, "marked", "mark_date").select(*STUDENT_DAY, winner.alias("mark"))
+    return unpack_days(packed, "marked", "mark_date").select(*STUDENT_DAY, BLOCK, winner.alias("mark"))
 
 
 def labelled_day_marks(valid: DataFrame) -> DataFrame:

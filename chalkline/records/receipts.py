@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.cells import cell, cells_by_position
 from chalkline.functions.dates import parse_date
-from chalkline.functions.numbers import parse_number
+from chalkline.functions.numbers import money_sum, parse_number
 from chalkline.operators.survivors import keep_last
 from chalkline.records.keys import PAGE_ORDER, RECEIPT
 from chalkline.records.years import AcademicYears
@@ -36,3 +36,8 @@ def receipt_lines(rows: DataFrame, years: AcademicYears) -> DataFrame:
 def receipts(lines: DataFrame) -> DataFrame:
     """The last line of each receipt, so that repeats count once and corrections win."""
     return keep_last(lines, RECEIPT, PAGE_ORDER)
+
+
+def receipt_totals() -> list[Column]:
+    """Aggregates: ``n_receipts`` and ``total_amount``, in which unreadable amounts count 0."""
+    return [F.count("*").alias("n_receipts"), money_sum("received_amount").alias("total_amount")]

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import parse_date
 from chalkline.functions.numbers import parse_integer
+from chalkline.operators.joins import salted_lookup
 from chalkline.operators.screening import screen
 from chalkline.operators.survivors import keep_last
-from chalkline.records.keys import SHEET_ORDER, STUDENT_YEAR, YEAR
+from chalkline.records.keys import SCHOOL_YEAR, SHEET_ORDER, STUDENT, STUDENT_YEAR, YEAR
 from chalkline.records.years import AcademicYears
 
 
@@ -32,6 +33,22 @@ def enrolments(roster_lines: DataFrame) -> DataFrame:
     return keep_last(roster_lines, STUDENT_YEAR, SHEET_ORDER)
 
 
+def adjacent_years(roster_lines: DataFrame) -> DataFrame:
+    """A row per student and year that sets the student's years beside the school's.
+
+    ``own_previous`` and ``own_next`` are the student's nearest other years; ``own_grade`` and ``own_next_grade``
+    are their highest grade in this year and that next one. The ``school_`` columns say the same of the school.
+    """
+
+    def timeline(owner: list[str], prefix: str) -> DataFrame:
+        years = roster_lines.groupBy(*owner, YEAR).agg(F.max("grade_id").alias(f"{prefix}_grade"))
+        in_order = Window.partitionBy(*owner).orderBy(YEAR)
+        neighbours = {"previous": F.lag(YEAR), "next": F.lead(YEAR), "next_grade": F.lead(f"{prefix}_grade")}
+        return years.withColumns({f"{prefix}_{name}": value.over(in_order) for name, value in neighbours.items()})
+
+    return salted_lookup(timeline(STUDENT, "own"), timeline(["school_id"], "school"), SCHOOL_YEAR, ["adm_no"], "inner")
+
+
 def transfers(rows: DataFrame, years: AcademicYears) -> DataFrame:
     """The distinct students and years that applied for a transfer certificate."""
     return years.by_label(rows.where(F.isnotnull("adm_no"))).select(*STUDENT_YEAR).distinct()

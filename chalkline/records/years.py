@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +38,23 @@ class AcademicYears:
         """Add columns of the year to rows that have its id."""
         return rows.join(self.table.select(YEAR, *columns), YEAR)
 
+    def shift(self, rows: DataFrame, steps: int) -> DataFrame:
+        """Move rows to the year ``steps`` after their own, dropping those for which there is none."""
+        ids = F.lit(self.ids()).cast("array<bigint>")
+        place = F.array_position(ids, F.col(YEAR)).cast("int") - 1
+        return rows.withColumn(YEAR, F.get(ids, place + steps)).where(F.isnotnull(YEAR))
+
     def ids(self) -> list[int]:
         """The ids of all years, in the order in which the years follow each other."""
-        return sorted(year_id for (year_id,) in self.table.select(YEAR).collect())
+        return list(self._labels)
 
     def id_of(self, label: str) -> int | None:
         """The id of the year with that label, ``None`` if it is unknown."""
-        matches = self.table.where(F.col("academic_year") == label).select(YEAR).collect()
-        return min((year_id for (year_id,) in matches), default=None)
+        return next((year_id for year_id, known in self._labels.items() if known == label), None)
+
+    @cached_property
+    def _labels(self) -> dict[int, str]:
+        return dict(sorted(self.table.select(YEAR, "academic_year").collect()))
 
     def _attach(self, rows: DataFrame, row_key: Column, year_key: Column, how: str) -> DataFrame:
         ids = self.table.select(year_key.alias("_year_key"), YEAR).groupBy("_year_key").agg(F.min(YEAR).alias(YEAR))

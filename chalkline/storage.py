@@ -117,6 +117,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_down(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared scratch space as Parquet and read them back.
+
+    Loops use this rather than ``checkpoint``: it also replaces the planner's size estimates, which would
+    otherwise be multiplied by every join of every pass.
+    """
+    folder = str(output_folder(rows.sparkSession))
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a ``with`` block. Lost blocks are computed again."""
