@@ -1 +1,5 @@
-"""Column expressions for reading office data. All of them run in the JVM and never fail on dirty input."""
+"""Column expressions for reading office data. All of them run in the JVM and never fail on dirty input.
+
+The readers of cells (``clean_cell`` and the ``parse_`` functions) take a column name or a SQL expression. They are
+applied to dozens of columns at a time, and as SQL each reaches the JVM in one call instead of one per operator.
+"""

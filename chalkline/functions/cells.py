@@ -7,17 +7,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chalkline.functions.text import as_column, clean_text, strip
+from chalkline.functions.text import clean_cell
 
 
-def cell(index: Column | int, cells: Column | str = "cells") -> Column:
-    """The cleaned cell at a zero-based position; null if it is blank or the row is too short."""
-    return clean_text(F.get(cells, index))
+def cell(index: int) -> Column:
+    """The cleaned element of ``cells`` at a position counted as in Python; null if it is blank or missing."""
+    return clean_cell(f"get(cells, {index})" if index >= 0 else f"try_element_at(cells, {index})")
 
 
-def cells_by_position(layout: Iterable[str | None], cells: Column | str = "cells") -> dict[str, Column]:
+def cells_by_position(layout: Iterable[str | None]) -> dict[str, Column]:
     """Name the cells in order, whatever the report calls them. ``None`` skips a cell."""
-    return {name: cell(index, cells) for index, name in enumerate(layout) if name}
+    return {name: cell(index) for index, name in enumerate(layout) if name}
 
 
 def squash_header(header: Column | str) -> Column:
@@ -25,32 +25,34 @@ def squash_header(header: Column | str) -> Column:
     return F.lower(F.regexp_replace(header, r"[^\p{L}\p{N}]+", ""))
 
 
-# How closely a report's header must match the wanted name.
-HEADER_MATCHES = {"exact": strip, "any_case": lambda header: F.lower(strip(header)), "loose": squash_header}
+# How closely a report's stripped header must match the wanted name.
+HEADER_MATCHES = {"exact": lambda header: header, "any_case": lambda header: F.lower(header), "loose": squash_header}
 
 
 def header_positions(headers: Column | str, names: Iterable[str], match: str = "any_case") -> Column:
-    """Where each wanted name stands among the headers, as an array of positions with null for a miss.
+    """Where each wanted name stands among the headers, as an array of positions from 0, negative for a miss.
 
     A name means its first column; listing it a second time asks for its second column. Work this out once
     per table or file, before its rows are exploded.
     """
-    names, normalize = list(names), HEADER_MATCHES[match]
-    occurrences = F.lit([names[:index].count(name) for index, name in enumerate(names)])
+    normalize = HEADER_MATCHES[match]
 
     def locate(found: Column) -> Column:
-        def position(name: Column, index: Column) -> Column:
-            hits = F.array_compact(F.transform(found, lambda header, place: F.when(header == name, place)))
-            return F.get(hits, F.get(occurrences, index))
-
-        return F.transform(F.transform(F.lit(names), normalize), position)
+        positions, latest = [], {}
+        for name in names:
+            wanted = normalize(F.lit(name))
+            if name in latest:
+                later = F.array_position(F.slice(found, latest[name] + 2, F.size(found)), wanted).cast("int")
+                latest[name] = F.when(later > 0, latest[name] + later)
+            else:
+                latest[name] = F.array_position(found, wanted).cast("int") - 1
+            positions.append(F.coalesce(latest[name], F.lit(-1)))
+        return F.array(*positions)
 
     # The one-element array binds the normalised headers to a variable, so they are computed only once.
     return F.get(F.transform(F.array(F.transform(headers, normalize)), locate), 0)
 
 
-def cells_by_header(
-    columns: Iterable[str], positions: Column | str = "positions", cells: Column | str = "cells"
-) -> dict[str, Column]:
-    """Name the cells at ``header_positions``; ``columns`` follows the order of the names looked up."""
-    return {name: cell(as_column(positions)[index], cells) for index, name in enumerate(columns)}
+def cells_by_header(columns: Iterable[str]) -> dict[str, Column]:
+    """Name the cells at the row's ``positions``; ``columns`` follows the order of the names looked up."""
+    return {name: clean_cell(f"get(cells, positions[{index}])") for index, name in enumerate(columns)}

@@ -37,7 +37,7 @@ def hyphenate_section(label: Column | str) -> Column:
 
 def plain_label(label: Column | str) -> Column:
     """A class label as the class table spells it: ``ICSE (I - A)`` and ``I/A`` are both ``I - A``."""
-    unwrapped = F.regexp_replace(label, r"ICSE \((.*?)\)", "$1")
+    unwrapped = F.regexp_replace(label, r"(?d)ICSE \((.*?)\)", "$1")
     return F.regexp_replace(clean_text(hyphenate_section(unwrapped)), r"^Pre KG -\z", "Pre KG")
 
 

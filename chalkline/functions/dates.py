@@ -7,34 +7,55 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chalkline.functions.text import as_column, first_match
+from chalkline.functions.text import as_column
 
 DAY_FIRST = "d-M-yyyy"
 
 # What each field of a date format accepts. Years outside 1900 to 2099 are typing mistakes.
 _FIELD_SHAPES = {"d": "[0-9]{1,2}", "M": "[0-9]{1,2}", "MMM": "[A-Za-z]{3}", "yyyy": "(?:19|20)[0-9]{2}"}
 _CLOCK_SHAPE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 
 def _shape(date_format: str) -> str:
     return "".join(_FIELD_SHAPES.get(part, re.escape(part)) for part in re.split(r"(\w+)", date_format))
 
 
-def parse_date(text: Column | str, *formats: str) -> Column:
-    """A real day written in one of ``formats`` (``d-M-yyyy`` if none is given), else null."""
-    text = as_column(text)
-    return first_match(
-        (text.rlike(rf"^{_shape(date_format)}\z"), F.try_to_date(text, date_format))
+def _year_first(text: str, date_format: str) -> str:
+    """SQL that reorders a date's fields for a cast, which is faster than a formatter and knows no time zone."""
+    separator = re.search(r"\W", date_format)[0]
+
+    def piece(whole: str, count: int) -> str:
+        return f"substring_index({whole}, '{separator}', {count})"
+
+    fields = dict(zip(date_format.split(separator), (piece(text, 1), piece(piece(text, 2), -1), piece(text, -1))))
+    month = fields.get("M") or f"string(find_in_set(lower({fields['MMM']}), '{_MONTH_NAMES}'))"
+    return f"concat({fields['yyyy']}, '-', {month}, '-', {fields['d']})"
+
+
+def _date(text: str, formats: tuple[str, ...]) -> str:
+    readings = (
+        rf"WHEN {text} RLIKE r'^{_shape(date_format)}\z' THEN try_cast({_year_first(text, date_format)} AS DATE)"
         for date_format in formats or (DAY_FIRST,)
     )
+    return f"CASE {' '.join(readings)} END"
+
+
+def parse_date(text: str, *formats: str) -> Column:
+    """A real day written in one of ``formats`` (``d-M-yyyy`` if none is given), else null."""
+    return F.expr(_date(text, formats))
+
+
+def parse_dates(texts: str, *formats: str) -> Column:
+    """``parse_date`` of each element of an array."""
+    return F.expr(f"transform({texts}, written -> {_date('written', formats)})")
 
 
-def parse_time(text: Column | str, date_format: str = "d-MMM-yyyy") -> Column:
+def parse_time(text: str, date_format: str = "d-MMM-yyyy") -> Column:
     """A date followed by ``HH:mm:ss`` as a local time, else null. The session's time zone plays no part."""
-    text = as_column(text)
-    day = F.try_to_date(F.substring_index(text, " ", 1), date_format)
-    iso = F.concat(day.cast("string"), F.lit(" "), F.substring_index(text, " ", -1))
-    return F.when(text.rlike(rf"^{_shape(date_format)} {_CLOCK_SHAPE}\z"), iso.try_cast("timestamp_ntz"))
+    day = _year_first(f"substring_index({text}, ' ', 1)", date_format)
+    time = f"try_cast(concat({day}, ' ', substring_index({text}, ' ', -1)) AS TIMESTAMP_NTZ)"
+    return F.expr(rf"CASE WHEN {text} RLIKE r'^{_shape(date_format)} {_CLOCK_SHAPE}\z' THEN {time} END")
 
 
 def clock_seconds(time: Column | str) -> Column:

@@ -9,35 +9,42 @@ from chalkline.functions.text import as_column
 
 MONEY = "decimal(18,2)"
 
-_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_EXPONENT = r"[eE][+-]?[0-9]++"
 
 
-def parse_number(text: Column | str) -> Column:
-    """A number rounded to two decimals, null if the text is anything else or the size is 10^10 or more."""
-    text = as_column(text)
+def _number(text: str) -> str:
+    rounded = f"try_cast({text} AS DECIMAL(12, 2))"
     # Rescaling something like 1e-99999999 as a decimal would stall the task.
-    rounds_to_zero = F.abs(text.try_cast("double")) < 0.001
-    value = F.when(rounds_to_zero, 0).otherwise(text.try_cast("decimal(12,2)"))
-    return F.when(text.rlike(_NUMBER), value).cast(MONEY)
+    rounds_to_zero = f"abs(try_cast({text} AS DOUBLE)) < 0.001"
+    return rf"""CAST(CASE
+        WHEN {text} RLIKE r'^{_DIGITS}\z' THEN {rounded}
+        WHEN {text} RLIKE r'^{_DIGITS}{_EXPONENT}\z' THEN if({rounds_to_zero}, 0, {rounded})
+    END AS {MONEY})"""
+
+
+def parse_number(text: str) -> Column:
+    """A number rounded to two decimals, null if the text is anything else or the size is 10^10 or more."""
+    return F.expr(_number(text))
 
 
-def parse_integer(text: Column | str) -> Column:
+def parse_integer(text: str) -> Column:
     """A number without a fraction, so ``7.0`` is 7; else null."""
-    number = parse_number(text)
-    return F.when(number % 1 == 0, number.cast("bigint"))
+    digits = rf"if({text} RLIKE r'^[0-9]{{1,10}}\z', {text}, replace(string({_number(text)}), '.00'))"
+    return F.expr(f"try_cast({digits} AS BIGINT)")
 
 
-def parse_grouped_number(text: Column | str) -> Column:
+def parse_grouped_number(text: str) -> Column:
     """A number that may be written with commas, such as ``1,20,000``."""
-    return parse_number(F.replace(text, F.lit(",")))
+    return parse_number(f"replace({text}, ',')")
 
 
-def parse_money(text: Column | str) -> Column:
+def parse_money(text: str) -> Column:
     """A number, with blanks and junk counting 0."""
-    return or_zero(parse_number(text))
+    return F.expr(f"coalesce({_number(text)}, 0)")
 
 
-def parse_whole_money(text: Column | str) -> Column:
+def parse_whole_money(text: str) -> Column:
     """A number with optional commas, truncated toward zero; blanks and junk count 0."""
     return or_zero(parse_grouped_number(text)).cast("bigint")
 

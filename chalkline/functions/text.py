@@ -33,27 +33,35 @@ def clean_text(text: Column | str) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
-def clean_code(text: Column | str) -> Column:
-    """``clean_text`` for columns of short codes with very many rows.
+def _cleaned(cell: str) -> str:
+    last_byte, stripped = f"substring(CAST({cell} AS BINARY), -1)", f"btrim({cell}, '{WHITE_SPACE}')"
+    is_tidy = f"{cell} >= '!' AND {cell} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return f"CASE WHEN {is_tidy} THEN {cell} WHEN {stripped} != '' THEN {stripped} END"
 
-    Text that starts and ends in printable ASCII skips the trim, which takes most of such a scan's time.
+
+def clean_cell(cell: str) -> Column:
+    """``clean_text`` for a column, or a cheap SQL expression, with very many rows.
+
+    Text that starts and ends in printable ASCII skips the trim, which would take most of a scan's time.
     """
-    text = as_column(text)
-    is_tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_tidy, text).otherwise(clean_text(text))
+    return F.expr(_cleaned(cell))
 
 
-def clean_text_columns(rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
-    """Apply ``clean_text`` to every string column, in one call to the JVM however wide the table is."""
-    cleaned = "nullif(btrim(`{0}`, '" + WHITE_SPACE + "'), '') AS `{0}`"
-    return rows.selectExpr(
-        *(cleaned.format(name) if kind == "string" and name not in skip else f"`{name}`" for name, kind in rows.dtypes)
-    )
+def clean_cells(rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+    """Apply ``clean_cell`` to every string column but those in ``skip``."""
+    quoted = {f"`{name}`": kind == "string" and name not in skip for name, kind in rows.dtypes}
+    return rows.selectExpr(*(f"{_cleaned(name)} AS {name}" if is_text else name for name, is_text in quoted.items()))
+
+
+def without_markers(text: Column | str) -> Column:
+    """Null in place of the texts that only mark a missing value."""
+    text = as_column(text)
+    return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
 def remove_white_space(text: Column | str) -> Column:
     """Text without any white space, null if nothing is left."""
-    return F.nullif(F.translate(text, WHITE_SPACE, ""), F.lit(""))
+    return F.nullif(F.regexp_replace(text, f"[{WHITE_SPACE}]++", ""), F.lit(""))
 
 
 def name_key(name: Column | str) -> Column:
@@ -63,8 +71,9 @@ def name_key(name: Column | str) -> Column:
 
 def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The value of the first ``(condition, value)`` rule that holds, else ``default``."""
-    chain = F
-    for condition, value in rules:
+    (condition, value), *later = rules
+    chain = F.when(condition, value)
+    for condition, value in later:
         chain = chain.when(condition, value)
     return chain.otherwise(default)
 

@@ -1,28 +1,41 @@
-"""Loading attendance grids into one row per student and day, and the dimensions drawn from those rows."""
+"""Loading attendance grids into one row per student and day, and the dimensions drawn from those rows.
+
+The grids are read once, into day sets. Marks and calendars stay packed through every shuffle, and become a row
+per day only on the way out. The *scope* of a load names the columns whose grids are taken together.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.classes import BRANCH_NAMES, GRADE_COLORS, GRADE_NAMES, grade_branch, label_grade, plain_label
 from chalkline.functions.numbers import or_zero
 from chalkline.functions.text import first_match, recode
-from chalkline.operators.day_sets import BLOCK, has_day, pack_days, unpack_days
-from chalkline.operators.joins import flag_matches, salted_lookup
+from chalkline.operators.day_sets import (
+    BLOCK,
+    any_of,
+    both,
+    days_before,
+    first_day,
+    has_day,
+    merge_days,
+    unpack_days,
+    without,
+)
+from chalkline.operators.joins import salted_lookup
 from chalkline.operators.ordering import serial_number
 from chalkline.operators.survivors import keep_best
 from chalkline.records import Records
 from chalkline.records.classes import ClassSections
 from chalkline.records.fees import LEDGER_ORDER
-from chalkline.records.grids import grid_days, grid_marks, grid_records, header_problems, read_headers
+from chalkline.records.grids import GRID_MASKS, grid_day_sets, grid_records, header_problems, read_headers
 from chalkline.records.keys import FILE_ORDER, SCHOOL_YEAR, STUDENT, STUDENT_DAY, STUDENT_YEAR, YEAR
 from chalkline.records.marks import is_real_student
-from chalkline.session import Background
-from chalkline.sinks.exports import read_csv, write_csv
+from chalkline.session import Background, shuffle_partitions
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load, Warehouse
 from chalkline.storage import checkpoint
@@ -31,10 +44,9 @@ ATTENDANCE = TableSpec("attendance_report", key=[*STUDENT_YEAR, "mark_date"], pa
 POOLED_ATTENDANCE = TableSpec("attendance_all_years", key=STUDENT_DAY, partition_by=YEAR)
 CLASS_TABLE = TableSpec("class_table", key=["school_id", "member_id"])
 
-# The values of an attendance row's status_id, and the marks that give one, strongest first.
+# The values of an attendance row's status_id, by the mask that holds the days, and their labels.
+STATUS_IDS = {"absent": 1, "present": 2, "not_joined": 3, "holiday": 4, "no_status": 0}
 STATUS_LABELS = {1: "Absent", 2: "Present", 3: "Not Joined", 4: "Holiday"}
-MARK_STATUSES = {"A": 1, "P": 2, "H": 4}
-NOT_JOINED, NO_STATUS = 3, 0
 
 # The portal fills earlier grids for students admitted from this day on, whose numbers are above this one.
 INTAKE_DAY, LAST_EARLIER_NUMBER = date(2024, 4, 1), 17165
@@ -43,53 +55,76 @@ _DIMENSIONS = ("class", "grade", "branch", "status")
 _DIMENSION_SCHEMA = "school_id bigint, member_id bigint, label string, parent_id int, color string"
 
 
-def grid_students(records: DataFrame, scope: Sequence[str], payers: DataFrame) -> DataFrame:
-    """The students of the grids, once per ``scope``, with ``in_ledger`` and the first class that is given."""
+def grid_students(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A row per student and scope: the first class given, the day ``first_marked``, and all ``marks`` by block."""
     student = [*scope, "adm_no"]
-    first = keep_best(records.select(*student, "class_label", *FILE_ORDER), student, [F.isnull("class_label"), *FILE_ORDER])
+    first_label = F.min(F.when(F.isnotnull("class_label"), F.struct(*FILE_ORDER, "class_label")))
+    blocks = merge_days(sets.where("row_no > 1"), student, GRID_MASKS, first_label.alias("first_label"))
+    # Day columns are dated 1900 to 2099, which bounds a student's blocks.
+    marks = F.collect_list(F.when(F.isnotnull(BLOCK), F.struct(BLOCK, F.struct("absent", "present", "holiday"))))
     return (
-        flag_matches(first, payers, student, "in_ledger")
-        .select(*student, "in_ledger", plain_label("class_label").alias("class_label"))
+        blocks.groupBy(*student)
+        .agg(
+            plain_label(F.min("first_label")["class_label"]).alias("class_label"),
+            F.min(first_day("marked")).alias("first_marked"),
+            F.map_from_entries(marks).alias("marks"),
+        )
         .withColumn("grade_id", label_grade("class_label"))
         .withColumn("branch_id", grade_branch("grade_id"))
     )
 
 
-def student_days(students: DataFrame, days: DataFrame, marks: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A row with a ``status_id`` for each student and each day that any grid of their ``scope`` has.
-
-    Days and marks stay packed through every shuffle, and become rows only in the last step.
+def status_sets(students: DataFrame, sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Give each student all days ``listed`` by the grids of their scope, divided among the ``STATUS_IDS`` masks."""
+    calendars = (
+        merge_days(sets.where((F.col("row_no") == 1) & F.isnotnull(BLOCK)), scope, ["marked"])
+        .groupBy(*scope)
+        .agg(F.sort_array(F.collect_list(F.struct(BLOCK, F.col("marked").alias("listed")))).alias("calendar"))
+    )
+    blocks = salted_lookup(students, calendars, scope, ["adm_no"], "inner").select("*", F.inline("calendar"))
+    own = F.try_element_at("marks", F.col(BLOCK))
+    absent, present, holiday = (or_zero(own[name]) for name in ("absent", "present", "holiday"))
+    not_joined = both("listed", days_before("first_marked"))
+    masks = {
+        "absent": absent,
+        "present": without(present, absent),
+        "holiday": without(holiday, any_of(absent, present)),
+        "not_joined": not_joined,
+        "no_status": without("listed", any_of(absent, present, holiday, not_joined)),
+    }
+    return blocks.withColumns(masks).drop("calendar", "marks", "first_marked")
+
+
+def attendance_rows(statuses: DataFrame) -> DataFrame:
+    """Unpack the status sets of numbered students into a row per day, with its ``status_id`` and ``id``.
+
+    An id is the student's number followed by five digits for the day: unique, and the same on every run.
     """
-    student = [*scope, "adm_no"]
-    calendar = pack_days(days, scope, "mark_date", {"listed": F.lit(True)})
-    sets = {mark: F.col("mark") == mark for mark in MARK_STATUSES}
-    packed = pack_days(marks, student, "mark_date", sets, F.min("mark_date").alias("first_marked"))
-    # A stated number of partitions, as the packed rows look too small to Spark for the work they hold.
-    partitions = int(students.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = (
-        salted_lookup(students, calendar, scope, ["adm_no"], "inner")
-        .join(packed, [*student, BLOCK], "left")
-        .repartition(partitions, *student)
-        .withColumn("first_marked", F.min("first_marked").over(Window.partitionBy(*student)))
+    # A stated number of partitions, as the packed rows look too small to Spark for the work that they hold.
+    spread = statuses.repartition(shuffle_partitions(statuses.sparkSession), "student_no")
+    return unpack_days(spread, "listed", "mark_date").withColumns(
+        {
+            "status_id": first_match((has_day(mask, "mark_date"), status) for mask, status in STATUS_IDS.items()),
+            "id": F.col("student_no") * 100_000 + F.datediff("mark_date", F.lit(date(1900, 1, 1))),
+        }
     )
-    rules = [(has_day(mark, "mark_date"), status) for mark, status in MARK_STATUSES.items()]
-    rules.append((F.col("mark_date") < F.col("first_marked"), NOT_JOINED))
-    status = first_match(rules, NO_STATUS).alias("status_id")
-    return unpack_days(blocks, "listed", "mark_date").select(*students.columns, "mark_date", status)
 
 
-def _keep_payers(load: Load, students: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _with_ledger_flag(students: DataFrame, ledger: DataFrame) -> DataFrame:
+    return students.join(ledger.select(*STUDENT_YEAR, F.lit(True).alias("in_ledger")).distinct(), STUDENT_YEAR, "left")
+
+
+def _number_payers(load: Load, students: DataFrame, in_ledger: Column, scope: Sequence[str]) -> DataFrame:
     """The students in the ledger, each with a ``student_no``. The head counts go into the load's report."""
-    students = load.cache(students)
-    payers = serial_number(students.where("in_ledger"), "student_no", [*scope, "adm_no"])
+    students = checkpoint(students)
     load.count("students_in_grids", students)
-    load.count("students_in_ledger", payers)
-    return payers
+    load.count("students_in_ledger", students.where(in_ledger))
+    return serial_number(students.where(in_ledger), "student_no", [*scope, "adm_no"])
 
 
-def _row_id() -> Column:
-    """The student's number followed by five digits for the day: unique, and the same on every run."""
-    return (F.col("student_no") * 100_000 + F.datediff("mark_date", F.lit("1900-01-01"))).alias("id")
+def _yearly_day_sets(records: Records, files: DataFrame) -> DataFrame:
+    entries = grid_records(read_headers(records.years.by_label(files)))
+    return checkpoint(grid_day_sets(entries, SCHOOL_YEAR))
 
 
 def load_attendance(
@@ -107,21 +142,24 @@ def load_attendance(
     """
     records = Records(spark, input_dir, strict=True)
     files = records.csv_files("attendance", files_dir)
-    grids = read_headers(records.years.by_label(files))
-    entries = grid_records(grids).where(is_real_student())
-    students = grid_students(entries, SCHOOL_YEAR, records.fee_lines if ledger is None else ledger)
+    ledger = records.fee_lines if ledger is None else ledger
     with Load(spark, output_dir, ATTENDANCE) as load:
         load.set_aside("files", header_problems(read_headers(files)))
-        payers = _keep_payers(load, records.classes.by_label(students), SCHOOL_YEAR)
-        rows = student_days(payers, grid_days(grids), grid_marks(entries), SCHOOL_YEAR)
-        rows = rows.select(_row_id(), *ATTENDANCE.key, "class_no", "grade_id", "branch_id", "status_id")
+        sets = _yearly_day_sets(records, files)
+        students = _with_ledger_flag(grid_students(sets.where(is_real_student()), SCHOOL_YEAR), ledger)
+        payers = _number_payers(load, records.classes.by_label(students), F.col("in_ledger"), SCHOOL_YEAR)
+        rows = attendance_rows(status_sets(payers, sets, SCHOOL_YEAR))
+        rows = rows.select("id", *ATTENDANCE.key, "class_no", "grade_id", "branch_id", "status_id")
         return load.publish(rows, audit=True)
 
 
-def before_admission(intake_day: date = INTAKE_DAY, last_earlier_number: int = LAST_EARLIER_NUMBER) -> Column:
-    """Whether a mark is dated before its student, going by the admission number, can have been admitted."""
+def drop_marks_before_admission(
+    sets: DataFrame, intake_day: date = INTAKE_DAY, last_earlier_number: int = LAST_EARLIER_NUMBER
+) -> DataFrame:
+    """Clear the marks dated before their student, going by the admission number, can have been admitted."""
     number = F.when(F.col("adm_no").rlike(r"^[0-9]+\z"), F.col("adm_no").try_cast("double"))
-    return (F.col("mark_date") < F.lit(intake_day)) & (or_zero(number) > last_earlier_number)
+    too_early = F.when(number > last_earlier_number, days_before(F.lit(intake_day))).otherwise(0)
+    return sets.withColumns({name: without(name, too_early) for name in GRID_MASKS})
 
 
 def classes_by_year(fee_lines: DataFrame, classes: ClassSections) -> DataFrame:
@@ -142,61 +180,69 @@ def load_attendance_all_years(
     """
     records = Records(spark, input_dir, strict=True)
     grids = read_headers(records.csv_files("attendance", files_dir))
-    entries = grid_records(grids).where(is_real_student(trial_pattern=r"^[A-Za-z]+\z"))
+    classes = classes_by_year(records.fee_lines, records.classes)
     school = ["school_id"]
     with Load(spark, output_dir, POOLED_ATTENDANCE) as load:
         load.set_aside("files", header_problems(grids))
-        classes = load.cache(classes_by_year(records.fee_lines, records.classes))
-        payers = _keep_payers(load, grid_students(entries, school, classes), school)
-        marks = grid_marks(entries).where(~before_admission())
-        rows = (
-            records.years.by_day(student_days(payers.join(classes, STUDENT), grid_days(grids), marks, school))
+        sets = checkpoint(grid_day_sets(grid_records(grids), school))
+        admitted = drop_marks_before_admission(sets.where(is_real_student(trial_pattern=r"^[A-Za-z]+\z")))
+        students = grid_students(admitted, school).join(classes, STUDENT, "left")
+        payers = _number_payers(load, students, F.isnotnull("year_classes"), school)
+        statuses = (
+            records.years.by_block(status_sets(payers, sets, school), ["listed"])
             .withColumn("class_no", F.try_element_at("year_classes", F.col(YEAR)))
             .where(F.isnotnull("class_no") | (F.col(YEAR) == min(records.years.ids(), default=None)))
-            .select(_row_id(), *STUDENT_DAY, YEAR, or_zero("class_no").alias("class_no"), "grade_id", "branch_id", "status_id")
+            .fillna(0, ["class_no"])
         )
-        return load.publish(rows)
+        rows = attendance_rows(statuses)
+        return load.publish(rows.select("id", *STUDENT_DAY, YEAR, "class_no", "grade_id", "branch_id", "status_id"))
 
 
-def attendance_dimensions(attendance: DataFrame) -> DataFrame:
-    """The classes, grades, branches and statuses that occur in each school's attendance, null and 0 included."""
+def attendance_dimensions(statuses: DataFrame) -> DataFrame:
+    """The classes, grades, branches and statuses that occur in each school's status sets, null and 0 included."""
 
-    def member(dimension: str, member_id: str, label: Column, parent: str | None = None, color: Column | None = None):
+    def member(
+        dimension: str, member_id: Column | int, label: Column | str | None, parent: str = "NULL", color: Column = None
+    ) -> Column:
         return F.struct(
             F.lit(dimension).alias("dimension"),
-            F.col(member_id).cast("bigint").alias("member_id"),
-            label.alias("label"),
-            (F.col(parent) if parent else F.lit(None)).cast("int").alias("parent_id"),
+            F.lit(member_id).cast("bigint").alias("member_id"),
+            F.lit(label).cast("string").alias("label"),
+            F.expr(parent).cast("int").alias("parent_id"),
             F.lit(color).cast("string").alias("color"),
         )
 
-    grade_name = recode("grade_id", GRADE_NAMES)
+    kind = ["school_id", "class_label", "class_no", "grade_id", "branch_id"]
+    kinds = statuses.groupBy(*kind).agg(
+        F.min(F.struct(YEAR, "adm_no")).alias("first_student"), *(F.bit_or(mask).alias(mask) for mask in STATUS_IDS)
+    )
     grade_color = recode("grade_id", dict(zip(GRADE_NAMES, GRADE_COLORS.values())))
     members = F.array(
-        member("class", "class_no", F.col("class_label"), "grade_id"),
-        member("grade", "grade_id", grade_name, "branch_id", grade_color),
-        member("branch", "branch_id", recode("branch_id", BRANCH_NAMES)),
-        member("status", "status_id", recode("status_id", STATUS_LABELS)),
+        member("class", F.col("class_no"), F.col("class_label"), "grade_id"),
+        member("grade", F.col("grade_id"), recode("grade_id", GRADE_NAMES), "branch_id", grade_color),
+        member("branch", F.col("branch_id"), recode("branch_id", BRANCH_NAMES)),
+        *(
+            F.when(F.col(mask) > 0, member("status", status, STATUS_LABELS.get(status)))
+            for mask, status in STATUS_IDS.items()
+        ),
     )
-    used = attendance.select(*STUDENT_YEAR, "class_label", "class_no", "grade_id", "branch_id", "status_id").distinct()
-    uses = used.select(*STUDENT_YEAR, F.inline(members))
-    return keep_best(uses, ["school_id", "dimension", "member_id"], [YEAR, "adm_no"]).drop(YEAR, "adm_no")
+    uses = kinds.select("school_id", "first_student", F.inline(F.array_compact(members)))
+    return keep_best(uses, ["school_id", "dimension", "member_id"], ["first_student"]).drop("first_student")
 
 
 def load_attendance_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the class, grade, branch and status dimensions of the attendance, and reload ``class_table``."""
     records = Records(spark, input_dir, strict=True)
-    grids = read_headers(records.years.by_label(records.csv_files("attendance")))
-    entries = grid_records(grids).where(is_real_student())
-    students = records.classes.by_label(grid_students(entries, SCHOOL_YEAR, records.fee_lines).where("in_ledger"))
-    attendance = student_days(students, grid_days(grids), grid_marks(entries), SCHOOL_YEAR)
-    members = checkpoint(attendance_dimensions(attendance))
+    sets = _yearly_day_sets(records, records.csv_files("attendance"))
+    students = _with_ledger_flag(grid_students(sets.where(is_real_student()), SCHOOL_YEAR), records.fee_lines)
+    payers = records.classes.by_label(students.where("in_ledger"))
+    members = checkpoint(attendance_dimensions(status_sets(payers, sets, SCHOOL_YEAR)))
 
     warehouse = Warehouse(spark, output_dir)
+    exports = {name: warehouse.export(f"{name}_dimension") for name in _DIMENSIONS}
     with Background(spark) as background:
-        for name in _DIMENSIONS:
-            own = members.where(F.col("dimension") == name).drop("dimension")
-            background.start(write_csv, own, warehouse.export_folder(f"{name}_dimension"))
+        for name, export in exports.items():
+            background.start(export.write, members.where(F.col("dimension") == name).drop("dimension"))
     with Load(spark, str(warehouse.root), CLASS_TABLE) as load:
-        load.publish(read_csv(spark, warehouse.export_folder("class_dimension"), _DIMENSION_SCHEMA))
+        load.publish(exports["class"].read(_DIMENSION_SCHEMA))
     return members

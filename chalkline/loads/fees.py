@@ -15,7 +15,6 @@ from chalkline.records import Records
 from chalkline.records.fees import FOOTER_ROWS, LEDGER_ORDER, MONEY_COLUMNS, TERMS, ledger, type_fee_lines
 from chalkline.records.keys import FILE_ORDER, SHEET_ORDER, STUDENT, STUDENT_YEAR, YEAR
 from chalkline.session import Background
-from chalkline.sinks.exports import write_csv
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load, Warehouse
 from chalkline.sources.csv_records import screen_sheets, sheet_records
@@ -68,7 +67,7 @@ def load_ledger_dimensions(spark: SparkSession, input_dir: str, output_dir: str
     warehouse = Warehouse(spark, output_dir)
 
     def export(name: str, members: DataFrame, label: str) -> DataFrame:
-        write_csv(members, warehouse.export_folder(f"{name}_dimension"))
+        warehouse.export(f"{name}_dimension").write(members)
         return members.withColumnsRenamed({f"{name}_id": "member_id", label: "label"})
 
     with Background(spark) as background:

@@ -14,7 +14,7 @@ from chalkline.operators.screening import accepted
 from chalkline.records import Records
 from chalkline.records.fees import TERMS
 from chalkline.session import Background
-from chalkline.sinks.exports import folder_name, write_csv
+from chalkline.sinks.exports import folder_name
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.workbooks import unreadable_workbooks, workbook_rows
 from chalkline.storage import cached, checkpoint
@@ -57,10 +57,10 @@ def build_term_statements(
     read = workbook_rows(workbooks.select("workbook_id", "school_id", "file_name", "xlsx"))
     with cached(read) as rows, Background(spark) as background:
         statements = checkpoint(term_statements(accepted(rows)))
-        background.start(warehouse.set_aside, "term_statements/files", unreadable_workbooks(rows))
+        background.start(warehouse.rejects("term_statements/files").replace, unreadable_workbooks(rows))
 
         printed = statements.withColumns({name: blank_zero(name) for name in (*TERMS, *_TOTALS)})
-        background.start(write_csv, printed, warehouse.export_folder("term_statements"), order_by=_POSITION)
+        background.start(warehouse.export("term_statements").write, printed, order_by=_POSITION)
         by_class = printed.withColumn("section", folder_name("class_label"))
-        write_csv(by_class, warehouse.export_folder("term_statements_by_class"), ["school_id", "section"], _POSITION)
+        warehouse.export("term_statements_by_class").write(by_class, ["school_id", "section"], _POSITION)
     return statements

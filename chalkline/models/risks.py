@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import money_sum, or_zero, ratio
 from chalkline.models.risk_model import roc_auc, train
+from chalkline.operators.day_sets import any_of, both, count_days, days_before
 from chalkline.operators.joins import salted_lookup
 from chalkline.records import Records
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_YEAR, YEAR
-from chalkline.records.marks import CHRONIC_ABSENCES, count_marks
+from chalkline.records.marks import CHRONIC_ABSENCES
 from chalkline.session import Background
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.storage import checkpoint
@@ -135,16 +136,14 @@ def predict_chronic_absence(
     """
     records = Records(spark, input_dir)
     warehouse = Warehouse(spark, output_dir)
-    days_in = F.datediff("mark_date", "start_date")
-    is_early, is_absent = days_in < early_days, F.col("mark") == "A"
+    early = days_before(F.date_add("start_date", early_days))
     cases = (
-        records.years.with_details(records.years.by_day(records.day_marks), "start_date")
-        .where(F.col("mark").isin("A", "P"))
+        records.years.with_details(records.yearly_day_marks, "start_date")
         .groupBy(*STUDENT_YEAR)
         .agg(
-            F.count_if(is_early).alias("early_marks"),
-            F.count_if(is_early & is_absent).alias("early_absences"),
-            (count_marks("A") > CHRONIC_ABSENCES).alias("is_chronic"),
+            count_days(both(early, any_of("absent", "present"))).alias("early_marks"),
+            count_days(both(early, "absent")).alias("early_absences"),
+            (count_days("absent") > CHRONIC_ABSENCES).alias("is_chronic"),
         )
         .where("early_marks > 0")
         .withColumn("fold", F.pmod(F.hash(*STUDENT), F.lit(folds)))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from chalkline.records import Records
 from chalkline.records.keys import STUDENT_YEAR
 from chalkline.session import Background
-from chalkline.sinks.exports import write_csv
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.storage import checkpoint
 
@@ -59,5 +58,5 @@ def segment_payers(spark: SparkSession, input_dir: str, output_dir: str | None =
     segmented = cluster(checkpoint(payment_habits(Records(spark, input_dir))), HABITS, segments)
     means = (F.avg(name).alias(f"mean_{name}") for name in HABITS)
     profiles = segmented.groupBy("segment").agg(F.count("*").alias("size"), *means)
-    write_csv(profiles, Warehouse(spark, output_dir).export_folder("payer_segments"))
+    Warehouse(spark, output_dir).export("payer_segments").write(profiles)
     return segmented

@@ -1,51 +1,104 @@
-"""Sets of days held as bit masks, 64 days to a row.
+"""Sets of days held as bit masks, nine weeks to a row.
 
 Attendance has a row per student and day. Packing it while it is still in the reading task shrinks the
-shuffle many times over and removes repeats on the way.
+shuffle many times over and removes repeats on the way. Most questions are then answered from the masks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.text import as_column
+
 BLOCK = "day_block"
 
-_BLOCK_BITS = 6
-_DAYS_PER_BLOCK = 1 << _BLOCK_BITS
+# One day short of a full word, so that a mask is never negative and arithmetic on it cannot overflow.
+_DAYS_PER_BLOCK = 63
+EVERY_DAY = (1 << _DAYS_PER_BLOCK) - 1
+
+
+def block_of(day: Column | str) -> Column:
+    """The block that holds a day."""
+    return F.floor(F.unix_date(day) / _DAYS_PER_BLOCK).cast("int")
+
+
+def _place(day: Column | str) -> Column:
+    return F.pmod(F.unix_date(day), F.lit(_DAYS_PER_BLOCK))
+
 
+def _bit(day: Column | str) -> Column:
+    return F.call_function("shiftleft", F.expr("1L"), _place(day))
 
-def _place_in_block(day: str) -> Column:
-    return F.unix_date(day).bitwiseAND(_DAYS_PER_BLOCK - 1)
+
+def _day_at(place: Column) -> Column:
+    return F.date_from_unix_date(F.col(BLOCK) * _DAYS_PER_BLOCK + place)
 
 
 def pack_days(
     rows: DataFrame, keys: Sequence[str], day: str, sets: Mapping[str, Column], *aggregates: Column
 ) -> DataFrame:
     """One row per key and ``day_block``, with a mask for each set: the days on which its condition held."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_block(day))
+    bit = _bit(day)
     masks = (F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in sets.items())
-    return rows.groupBy(*keys, F.shiftright(F.unix_date(day), _BLOCK_BITS).alias(BLOCK)).agg(*masks, *aggregates)
+    return rows.groupBy(*keys, block_of(day).alias(BLOCK)).agg(*masks, *aggregates)
 
 
-def merge_day_sets(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The union of each set over all rows of a key and block."""
-    masks = (F.bit_or(name).alias(name) for name in packed.columns if name not in (*keys, BLOCK))
-    return packed.groupBy(*keys, BLOCK).agg(*masks)
+def merge_days(packed: DataFrame, keys: Sequence[str], masks: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The union of each of ``masks`` over all rows of a key and block."""
+    return packed.groupBy(*keys, BLOCK).agg(*(F.bit_or(name).alias(name) for name in masks), *aggregates)
 
 
 def unpack_days(packed: DataFrame, mask: str, day: str) -> DataFrame:
     """One row per day in ``mask``, with the date in the column ``day``."""
     return (
-        packed.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_BLOCK - 1))))
+        packed.withColumn("_place", F.expr(f"explode(sequence(0, {_DAYS_PER_BLOCK - 1}))"))
         .where(F.bit_get(mask, "_place") == 1)
-        .withColumn(day, F.date_from_unix_date(F.col(BLOCK) * _DAYS_PER_BLOCK + F.col("_place")))
+        .withColumn(day, _day_at(F.col("_place")))
         .drop("_place")
     )
 
 
-def has_day(mask: str, day: str) -> Column:
-    """On an unpacked row: whether its day is also in another of its masks."""
-    return F.bit_get(mask, _place_in_block(day)) == 1
+def any_of(*masks: Column | str) -> Column:
+    """The days that are in at least one of the masks."""
+    return reduce(lambda left, right: left.bitwiseOR(right), map(as_column, masks))
+
+
+def both(mask: Column | str, other: Column | str) -> Column:
+    """The days that are in both masks."""
+    return as_column(mask).bitwiseAND(as_column(other))
+
+
+def without(mask: Column | str, other: Column | str) -> Column:
+    """The days of ``mask`` that are not in ``other``."""
+    return both(mask, F.bitwise_not(other))
+
+
+def days_before(day: Column | str) -> Column:
+    """The mask of the days in the row's block that come before ``day``; empty for a null day."""
+    blocks_ahead = block_of(day) - F.col(BLOCK)
+    return F.when(blocks_ahead > 0, EVERY_DAY).when(blocks_ahead == 0, _bit(day) - 1).otherwise(0)
+
+
+def has_day(mask: Column | str, day: str) -> Column:
+    """Whether a day of the row's block is in the mask."""
+    return F.bit_get(mask, _place(day)) == 1
+
+
+def first_day(mask: Column | str) -> Column:
+    """The earliest day in the mask, null if it is empty."""
+    mask = as_column(mask)
+    return F.when(mask > 0, _day_at(F.bit_count(without(mask - 1, mask))))
+
+
+def last_day(mask: Column | str) -> Column:
+    """The latest day in the mask, null if it is empty."""
+    return F.when(as_column(mask) > 0, _day_at(F.length(F.bin(mask)) - 1))
+
+
+def count_days(mask: Column | str) -> Column:
+    """Aggregate: the days in all the masks of a group."""
+    return F.sum(F.bit_count(mask))

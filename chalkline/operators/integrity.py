@@ -14,13 +14,29 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
 
 
-def orphan_keys(children: DataFrame, parents: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The keys that no parent has, with the ``n_rows`` of children naming them per value of ``by``.
+def count_rows_and_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of rows and of distinct keys, which are equal if the key is unique.
 
-    Unlike ``NOT IN``, a null among the parents' keys hides nothing.
+    A key that ends in a day or a serial number is counted in bitmaps, so that a run of consecutive values
+    crosses the shuffle as one row.
     """
-    used = children.groupBy(*by, *keys).agg(F.count("*").alias("n_rows"))
-    return used.join(parents.select(*keys).distinct(), list(keys), "left_anti").select(*by, *keys, "n_rows")
+    *leading, last = keys
+    position = {"date": F.unix_date(last), "bigint": F.col(last)}.get(dict(rows.dtypes)[last])
+    if position is None:
+        groups, n_keys = rows.groupBy(*keys), F.lit(1)
+    else:
+        bit = F.call_function("shiftleft", F.expr("1L"), F.coalesce(position.bitwiseAND(63).cast("int"), F.lit(0)))
+        groups, n_keys = rows.groupBy(*leading, F.shiftright(position, 6)), F.bit_count(F.bit_or(bit))
+    counts = groups.agg(F.count("*").alias("n_rows"), n_keys.alias("n_keys"))
+    return tuple(counts.selectExpr("ifnull(sum(n_rows), 0)", "ifnull(sum(n_keys), 0)").first())
+
+
+def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The children, already reduced to a few rows per key, whose key no parent has.
+
+    Unlike with ``NOT IN``, a null among the parents' keys hides nothing.
+    """
+    return children.join(parents.select(*keys).distinct(), list(keys), "left_anti").select(*children.columns)
 
 
 def broken_rules(rows: DataFrame, keys: Sequence[str], rules: Iterable[tuple[Column, Mapping[str, Any]]]) -> DataFrame:

@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 
 SALTS = 32
 
+BROADCAST_LIMIT_BYTES = 32 << 20
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure flat rows, and mark them for broadcast only if they fit the limit. Larger ones get shuffled."""
+    sizes = (f"8 + ifnull(octet_length(`{name}`), 0)" if kind == "string" else "16" for name, kind in rows.dtypes)
+    size = rows.selectExpr(f"ifnull(sum(bigint({' + '.join(sizes)})), 0)").first()[0]
+    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+
 
 def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``details`` to ``facts`` in a way that lets adaptive execution split a hot key.

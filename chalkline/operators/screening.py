@@ -9,7 +9,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import month_start
 from chalkline.functions.text import first_match
 
 REASON = "reject_reason"
@@ -40,4 +39,6 @@ def narrow(rows: DataFrame, **wanted: Any) -> DataFrame:
 
 def narrow_to_month(rows: DataFrame, day: str, month: date | None) -> DataFrame:
     """Keep the rows whose ``day`` lies in the same month as ``month``, if that is given."""
-    return rows if month is None else rows.where(month_start(day) == month.replace(day=1))
+    if month is None:
+        return rows
+    return rows.where(F.col(day).between(month.replace(day=1), F.last_day(F.lit(month))))

@@ -2,9 +2,10 @@
 
 from chalkline.plans.attendance_merge import merge_attendance_exports
 from chalkline.plans.documents import extract_html_tables, scan_csv_records, scan_workbook_cells
-from chalkline.plans.ledger_upkeep import apply_fee_patches, cascade_removals, publish_checked_ledger
+from chalkline.plans.ledger_upkeep import apply_fee_patches, publish_checked_ledger
 from chalkline.plans.receipt_upkeep import reload_database_table, reload_one_year, snapshot_and_compare
 from chalkline.plans.refresh import refresh_warehouse
+from chalkline.plans.removals import cascade_removals
 from chalkline.plans.rosters import export_audit_csv, plan_download_batches
 
 __all__ = [

@@ -43,7 +43,7 @@ def merge_attendance_exports(
     marks = clean_marks(landing.raw("attendance_marks", spread_by="export_id"))
     screened = screen(marks, {"blank key": F.isnull("adm_no"), "no date": F.isnull("mark_date")})
     with Background(spark) as background:
-        background.start(warehouse.set_aside, f"{MERGED_MARKS.name}/rows", rejected(screened))
+        background.start(warehouse.rejects(f"{MERGED_MARKS.name}/rows").replace, rejected(screened))
         batch_no = delivery_number(landing.raw("attendance_marks"), batches)
         for number in range(batches):
             merge_marks(table, accepted(screened).where(batch_no == number))

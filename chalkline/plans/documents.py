@@ -39,7 +39,7 @@ def scan_workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | N
     table = warehouse.table(WORKBOOK_ROWS)
     table.replace(workbook_rows(files.select("workbook_id", "file_name", "xlsx")))
     rows = table.read()
-    warehouse.set_aside(f"{WORKBOOK_ROWS.name}/files", unreadable_workbooks(rows))
+    warehouse.rejects(f"{WORKBOOK_ROWS.name}/files").replace(unreadable_workbooks(rows))
 
     cells = rows.select("workbook_id", "row_no", F.posexplode("cells").alias("col_no", "cell_text"))
     return cells.where(F.isnotnull("cell_text")).withColumn("col_no", F.col("col_no") + 1)

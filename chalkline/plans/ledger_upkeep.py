@@ -1,26 +1,22 @@
-"""Changing a stored ledger: checked publishing, patches, and removals that reach dependent rows."""
+"""Changing a stored ledger: checked publishing, and patches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import money_sum, parse_money
 from chalkline.operators.integrity import repeated_keys
-from chalkline.operators.joins import flag_matches, lookup, salted_lookup, update_by_key, without_keys
-from chalkline.operators.stacking import stack
+from chalkline.operators.joins import lookup, salted_lookup, update_by_key, without_keys
 from chalkline.operators.survivors import keep_last
 from chalkline.records import Records
-from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_DAY, STUDENT_YEAR, YEAR
-from chalkline.session import Background
+from chalkline.records.keys import SCHOOL_YEAR, STUDENT_YEAR, YEAR
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load, Warehouse
 from chalkline.storage import checkpoint
 
 CHECKED_LEDGER = TableSpec("checked_ledger", key=STUDENT_YEAR, partition_by=YEAR)
 PATCHED_LEDGER = TableSpec("patched_ledger", key=STUDENT_YEAR, partition_by=YEAR)
-REMAINING_LEDGER = TableSpec("remaining_ledger", key=STUDENT_YEAR, partition_by=YEAR)
-REMAINING_ATTENDANCE = TableSpec("remaining_attendance", key=STUDENT_DAY, partition_by=YEAR)
 
 
 def publish_unique_school_years(warehouse: Warehouse, fee_lines: DataFrame) -> DataFrame:
@@ -40,7 +36,7 @@ def publish_unique_school_years(warehouse: Warehouse, fee_lines: DataFrame) -> D
         .withColumn("published", F.col("repeated_students") == 0)
     )
     offending = lookup(staged, repeated_keys(staged, STUDENT_YEAR), STUDENT_YEAR, "left_semi")
-    warehouse.set_aside(f"{CHECKED_LEDGER.name}/quarantine", offending)
+    warehouse.rejects(f"{CHECKED_LEDGER.name}/quarantine").replace(offending)
 
     passed = verdicts.where("published").select(*SCHOOL_YEAR)
     if years := table.partitions_of(passed):
@@ -76,45 +72,3 @@ def apply_fee_patches(spark: SparkSession, input_dir: str, output_dir: str | Non
         load.set_aside("patches", without_keys(patches, records.fee_lines, STUDENT_YEAR).distinct())
         stored = load.publish(patch_ledger(records.ledger, patches))
     return stored.select(*STUDENT_YEAR, "permission_upto", "fine", "patched")
-
-
-def remove_dependents(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, students: DataFrame, classes: DataFrame
-) -> DataFrame:
-    """Store ``rows`` without those of removed student-years, and with references to removed classes cleared."""
-    closed = classes.select("class_no", F.lit(True).alias("_closed"))
-    flagged = flag_matches(rows, students, STUDENT_YEAR, "_removed").join(closed, "class_no", "left")
-    is_removed, is_closed = F.col("_removed"), F.isnotnull("_closed")
-    counts = Observation()
-    remaining = (
-        flagged.observe(
-            counts, F.count_if(is_removed).alias("rows_removed"), F.count_if(is_closed & ~is_removed).alias("rows_cleared")
-        )
-        .where(~is_removed)
-        .withColumn("class_no", F.when(~is_closed, F.col("class_no")))
-    )
-    table = warehouse.table(spec)
-    table.replace(remaining.select(*rows.columns))
-    warehouse.report(spec.name, **counts.get)
-    return table.read()
-
-
-def cascade_removals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, closed_class: str = "Pre KG"
-) -> DataFrame:
-    """Take transferred students' years out of the ledger and attendance, and clear a closed class from both."""
-    records = Records(spark, input_dir)
-    warehouse = Warehouse(spark, output_dir)
-    closed = records.classes.table.where(F.col("class_label") == closed_class)
-    marks = records.years.by_day(records.class_day_marks, how="left")
-    children = {
-        "ledger": (REMAINING_LEDGER, records.ledger.select(*STUDENT_YEAR, "class_no")),
-        "attendance": (REMAINING_ATTENDANCE, marks.select(*STUDENT_YEAR, "mark_date", "class_no")),
-    }
-    with Background(spark) as background:
-        remaining = {
-            child: background.start(remove_dependents, warehouse, spec, rows, records.transfers, closed)
-            for child, (spec, rows) in children.items()
-        }
-    stacked = stack("child", {child: rows.result() for child, rows in remaining.items()})
-    return stacked.select("child", *STUDENT, YEAR, "mark_date", "class_no")

@@ -10,7 +10,6 @@ from chalkline.operators.stacking import stack
 from chalkline.records import Records
 from chalkline.records.keys import SCHOOL_YEAR, SHEET_ORDER, STUDENT_YEAR, YEAR
 from chalkline.session import Background
-from chalkline.sinks.exports import read_csv, write_csv
 from chalkline.sinks.warehouse import Warehouse
 
 # One form for people, and two for the bulk loaders of databases.
@@ -29,9 +28,9 @@ def export_audit_csv(spark: SparkSession, input_dir: str, output_dir: str | None
     warehouse = Warehouse(spark, output_dir)
 
     def round_trip(form: str) -> DataFrame:
-        folder = warehouse.export_folder(f"roster_{form}")
-        write_csv(lines, folder, split_by=[YEAR], **FILE_FORMS[form])
-        return read_csv(spark, folder, lines.schema, **FILE_FORMS[form])
+        export = warehouse.export(f"roster_{form}", **FILE_FORMS[form])
+        export.write(lines, split_by=[YEAR])
+        return export.read(lines.schema)
 
     with Background(spark) as background:
         copies = {form: background.start(round_trip, form) for form in FILE_FORMS}

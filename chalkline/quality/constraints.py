@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import parse_number
-from chalkline.operators.integrity import broken_rules, orphan_keys, repeated_keys
+from chalkline.operators.day_sets import count_days
+from chalkline.operators.integrity import broken_rules, orphans, repeated_keys
 from chalkline.operators.screening import accepted
 from chalkline.operators.stacking import stack
 from chalkline.records import Records
 from chalkline.records.fees import MONEY_COLUMNS
 from chalkline.records.keys import RECEIPT, SCHOOL_YEAR, SHEET_ORDER, STUDENT_DAY, STUDENT_YEAR
+from chalkline.records.marks import clean_marks
 
 # What the database behind the dashboard accepts: required cells, genders, text lengths and the size of money.
 REQUIRED_ROSTER_COLUMNS = ("student_name", "class_label", "gender", "phone_no", "dob", "class_no")
@@ -23,11 +25,12 @@ MONEY_LIMIT = 100_000_000
 def check_unique_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every key that comes more than once in the rosters, fee sheets, receipts or registers."""
     records = Records(spark, input_dir)
+    marks = clean_marks(records.landed_marks)
     keyed = {
         "roster": (records.roster_lines, STUDENT_YEAR),
         "ledger": (records.fee_lines, STUDENT_YEAR),
         "receipt": (records.receipt_lines, RECEIPT),
-        "attendance": (records.marks.dropna(subset=STUDENT_DAY), STUDENT_DAY),
+        "attendance": (marks.dropna(subset=STUDENT_DAY), STUDENT_DAY),
     }
     repeats = stack("rule", {rule: repeated_keys(rows, key) for rule, (rows, key) in keyed.items()})
     key_value = F.coalesce("adm_no", "receipt_no").alias("key_value")
@@ -64,23 +67,23 @@ def check_column_rules(spark: SparkSession, input_dir: str) -> DataFrame:
 def check_references(spark: SparkSession, input_dir: str) -> DataFrame:
     """The students and years that the ledger, receipts or registers name but no roster lists."""
     records = Records(spark, input_dir)
+    marks = records.years.by_block(records.day_marks, ["marked"], how="left")
     children = {
-        "ledger": records.fee_lines.select(*STUDENT_YEAR).distinct(),
-        "receipt": records.receipts.where(F.isnotnull("adm_no")).select(*STUDENT_YEAR),
-        "attendance": records.years.by_day(records.day_marks, how="left").select(*STUDENT_YEAR),
+        "ledger": (records.fee_lines, F.lit(1).cast("bigint")),
+        "receipt": (records.receipts.where(F.isnotnull("adm_no")), F.count("*")),
+        "attendance": (marks, count_days("marked")),
     }
-    return orphan_keys(stack("child", children), records.roster_lines, STUDENT_YEAR, by=["child"])
+    used = {name: rows.groupBy(*STUDENT_YEAR).agg(count.alias("n_rows")) for name, (rows, count) in children.items()}
+    return orphans(stack("child", used), records.roster_lines, STUDENT_YEAR)
 
 
 def orphan_class_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The class numbers that the sheets use and the class table lacks, with how widely they are used."""
     records = Records(spark, input_dir)
     sheets = {"roster_rows": records.roster_lines, "fee_sheet_rows": records.fee_lines}
-    return (
+    used = (
         stack("table_name", {name: lines.select("class_no", "school_id") for name, lines in sheets.items()})
         .groupBy("table_name", "class_no")
-        .agg(F.count("*").alias("n_lines"), F.count_distinct("school_id").alias("n_schools"))
-        .where(F.isnotnull("class_no"))
-        .join(records.classes.table, "class_no", "left_anti")
-        .select("table_name", "class_no", "n_lines", "n_schools")
+        .agg(F.count("class_no").alias("n_lines"), F.count_distinct("school_id").alias("n_schools"))
     )
+    return orphans(used.where("n_lines > 0"), records.classes.table, ["class_no"])

@@ -1,156 +1,5 @@
 """The cleaned records that jobs start from, so that a word like "ledger" means one thing everywhere."""
 
-from __future__ import annotations
+from chalkline.records.landed import Records
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from chalkline.operators.screening import accepted
-from chalkline.records import fees, gateway, marks, portal, receipts, rosters
-from chalkline.records.classes import ClassSections
-from chalkline.records.years import AcademicYears
-from chalkline.sources.folders import read_csv_files, read_workbook_files
-from chalkline.sources.landing import Landing
-
-
-class Records:
-    """Lazy DataFrames over a folder of landed tables. Nothing is computed until a job asks for rows.
-
-    With ``strict``, each table that is used is first checked against its declared layout.
-    """
-
-    def __init__(self, spark: SparkSession, input_dir: str, strict: bool = False):
-        self.landing = Landing(spark, input_dir, strict)
-
-    @cached_property
-    def years(self) -> AcademicYears:
-        """The academic years."""
-        return AcademicYears(self.landing.dimension("academic_years"))
-
-    @cached_property
-    def classes(self) -> ClassSections:
-        """The class table."""
-        return ClassSections(self.landing.dimension("class_sections"))
-
-    @cached_property
-    def screened_roster(self) -> DataFrame:
-        """Every roster row as text, with a reason if it is no roster line."""
-        return rosters.screen_roster(self.landing.cleaned("roster_rows"), self.years)
-
-    @cached_property
-    def roster_lines(self) -> DataFrame:
-        """The typed roster rows that have an admission number and a known year. Repeats stay."""
-        return rosters.type_roster_lines(accepted(self.screened_roster))
-
-    @cached_property
-    def enrolments(self) -> DataFrame:
-        """One roster line per student and year."""
-        return rosters.enrolments(self.roster_lines)
-
-    @cached_property
-    def transfers(self) -> DataFrame:
-        """The students and years on a transfer list."""
-        return rosters.transfers(self.landing.cleaned("transfer_rows"), self.years)
-
-    @cached_property
-    def screened_fee_sheets(self) -> DataFrame:
-        """Every fee sheet row above the footers as text, with a reason if it is no fee line."""
-        return fees.screen_fee_sheets(self.landing.cleaned("fee_sheet_rows"), self.years)
-
-    @cached_property
-    def fee_lines(self) -> DataFrame:
-        """The typed fee sheet rows that name a student and have a known year. Repeats stay."""
-        return fees.type_fee_lines(accepted(self.screened_fee_sheets))
-
-    @cached_property
-    def ledger(self) -> DataFrame:
-        """One fee line per student and year."""
-        return fees.ledger(self.fee_lines)
-
-    @cached_property
-    def receipt_lines(self) -> DataFrame:
-        """The dated, numbered lines of the flat receipts report. Repeats and corrections stay."""
-        return receipts.receipt_lines(self.landing.cleaned("receipt_rows"), self.years)
-
-    @cached_property
-    def receipts(self) -> DataFrame:
-        """One line per school, year and receipt number."""
-        return receipts.receipts(self.receipt_lines)
-
-    @cached_property
-    def gateway_entries(self) -> DataFrame:
-        """The gateway's rows that have a transaction id, legs and repeats included."""
-        return gateway.gateway_entries(self.landing.cleaned("gateway_rows"))
-
-    @cached_property
-    def transactions(self) -> DataFrame:
-        """One gateway row per school and transaction id; ``succeeded`` gives the outcome."""
-        return gateway.transactions(self.gateway_entries)
-
-    @cached_property
-    def marks(self) -> DataFrame:
-        """Every row of the register exports, cleaned."""
-        return marks.clean_marks(self.landing.raw("attendance_marks"))
-
-    @cached_property
-    def day_marks(self) -> DataFrame:
-        """One mark per real student and day."""
-        return marks.unpack_marks(marks.pack_marks(marks.valid_marks(self.marks)))
-
-    @cached_property
-    def class_day_marks(self) -> DataFrame:
-        """The day marks with their ``class_label`` and ``class_no``, which takes a larger shuffle."""
-        cleaned = marks.clean_marks(self.landing.raw("attendance_marks", spread_by="export_id"))
-        return self.classes.by_label(marks.labelled_day_marks(marks.valid_marks(cleaned)))
-
-    @cached_property
-    def absences(self) -> DataFrame:
-        """The day marks that say absent, with their ``class_label`` and ``class_no``."""
-        absent = marks.absence_rows(self.landing.raw("attendance_marks"))
-        return self.classes.by_label(marks.labelled_day_marks(absent))
-
-    @cached_property
-    def portal_receipts(self) -> DataFrame:
-        """The receipts of the portal's sectioned report."""
-        return portal.section_receipts(portal.receipt_sections(self.dated_pages("receipts")))
-
-    @cached_property
-    def portal_collection(self) -> DataFrame:
-        """The portal's fees, payments and dues per student and year. Repeats stay."""
-        return accepted(portal.screen_collection(self.dated_pages("collection")))
-
-    @cached_property
-    def concessions(self) -> DataFrame:
-        """The dated concessions of the portal's discount report."""
-        return accepted(portal.screen_concessions(self.dated_pages("concessions")))
-
-    @cached_property
-    def payment_legs(self) -> DataFrame:
-        """The legs of the online payments that the portal knows."""
-        return portal.payment_legs(portal.payment_tables(self.pages("payments")))
-
-    def pages(self, report_kind: str | None = None) -> DataFrame:
-        """The portal's pages, optionally of one report only."""
-        return self._pages if report_kind is None else self._pages.where(F.col("report_kind") == report_kind)
-
-    def dated_pages(self, report_kind: str) -> DataFrame:
-        """A report's pages of a known year, with the year's id and label."""
-        return self.years.with_details(self.years.by_url(self.pages(report_kind)), "academic_year")
-
-    def csv_files(self, file_kind: str, files_dir: str | None = None) -> DataFrame:
-        """The landed CSV files of one kind, or the files of a landing folder that holds that kind."""
-        if files_dir:
-            return read_csv_files(self.landing.spark, files_dir)
-        return self.landing.cleaned("csv_files", spread_by="file_id").where(F.col("file_kind") == file_kind)
-
-    def workbooks(self, files_dir: str | None = None) -> DataFrame:
-        """The landed fee workbooks, or those of a landing folder."""
-        if files_dir:
-            return read_workbook_files(self.landing.spark, files_dir)
-        return self.landing.cleaned("fee_workbooks", spread_by="workbook_id")
-
-    @cached_property
-    def _pages(self) -> DataFrame:
-        return self.landing.cleaned("portal_pages", spread_by="page_id")
+__all__ = ["Records"]

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.cells import cells_by_header, header_positions
-from chalkline.functions.dates import parse_date
-from chalkline.functions.text import clean_code, strip
-from chalkline.operators.screening import REASON
+from chalkline.functions.dates import parse_dates
+from chalkline.functions.text import clean_cell, strip
+from chalkline.operators.columns import with_columns_once
+from chalkline.operators.day_sets import pack_days
+from chalkline.operators.screening import rejected, screen
+from chalkline.records.keys import FILE_ORDER
+from chalkline.records.marks import MARKS
 from chalkline.sources.csv_records import csv_records, record_at
 
 DAY_FORMAT = "d.M.yyyy"
@@ -23,46 +29,41 @@ GRID_HEADERS = {
     "printed_total": "Toral Working Days",
 }
 
+# The day sets of a grid record. ``marked`` holds the days with any text at all.
+GRID_MASKS = ["absent", "present", "holiday", "marked"]
+
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``headers``, the ``days`` that they name (null for other columns) and ``is_grid``."""
-    headers = F.transform(record_at("csv_text", 1), strip)
-    # As a generator's output, the header is split once however many filters refer to it.
-    return files.withColumn("headers", F.explode(F.array(headers))).withColumns(
-        {
-            "days": F.transform("headers", lambda header: parse_date(header, DAY_FORMAT)),
-            "is_grid": F.array_contains("headers", GRID_HEADERS["adm_no"]).eqNullSafe(True),
-        }
-    )
+    headed = with_columns_once(files, {"headers": F.transform(record_at("csv_text", 1), strip)})
+    is_grid = F.array_contains("headers", GRID_HEADERS["adm_no"]).eqNullSafe(True)
+    return headed.withColumns({"days": parse_dates("headers", DAY_FORMAT), "is_grid": is_grid})
 
 
 def header_problems(headed: DataFrame) -> DataFrame:
     """The files that are no grid, and those with ``unknown_headers`` that are neither expected nor dates."""
     undated = F.zip_with("headers", "days", lambda header, day: F.when(day.isNull(), header))
     unknown = F.array_except(F.array_compact(undated), F.lit(list(GRID_HEADERS.values())))
-    reason = F.when(~F.col("is_grid"), "no grid").when(F.size("unknown_headers") > 0, "unknown header")
-    return (
-        headed.select("file_id", "school_id", "file_name", unknown.alias("unknown_headers"), "is_grid")
-        .withColumn(REASON, reason)
-        .where(F.isnotnull(REASON))
-        .drop("is_grid")
-    )
-
-
-def grid_days(headed: DataFrame) -> DataFrame:
-    """A row per grid and day column, with its ``mark_date``."""
-    return headed.where("is_grid").withColumn("mark_date", F.explode(F.array_compact("days")))
+    faults = {"no grid": ~F.col("is_grid"), "unknown header": F.size("unknown_headers") > 0}
+    files = with_columns_once(headed, {"unknown_headers": unknown})
+    return rejected(screen(files.select("file_id", "school_id", "file_name", "is_grid", "unknown_headers"), faults))
 
 
 def grid_records(headed: DataFrame) -> DataFrame:
-    """The grids' student records, with the named columns, all ``cells`` and the file's ``days``."""
+    """The records of the grids, the header being the first, with the named columns, ``cells`` and the file's ``days``."""
     positions = header_positions("headers", GRID_HEADERS.values(), "exact")
     records = csv_records(headed.where("is_grid").withColumn("positions", positions).drop("headers"))
-    return records.where("row_no > 1").withColumns(cells_by_header(GRID_HEADERS)).where(F.isnotnull("adm_no"))
+    return records.withColumns(cells_by_header(GRID_HEADERS))
+
 
+def grid_day_sets(records: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Unpivot the day columns into day sets: a row per record and block, with its ``scope``, student and class.
 
-def grid_marks(records: DataFrame) -> DataFrame:
-    """Unpivot student records: a row per non-blank cell of a day column, with ``mark_date`` and ``mark``."""
-    pairs = F.inline(F.arrays_zip("days", "cells")).alias("mark_date", "mark")
-    cells = records.select(*records.drop("days", "cells").columns, pairs).where(F.isnotnull("mark_date"))
-    return cells.where("mark != ''").withColumn("mark", clean_code("mark")).where(F.isnotnull("mark"))
+    The other columns fall into a null block, so a record without days still has a row. As the header has
+    text in every day column, its ``marked`` days are all the days of its file.
+    """
+    record = [*scope, *FILE_ORDER, "adm_no", "class_label"]
+    cells = records.select(*record, F.inline(F.arrays_zip("days", "cells")).alias("mark_date", "mark"))
+    sets = {name: F.col("mark") == mark for mark, name in MARKS.items() if name in GRID_MASKS}
+    cleaned = cells.withColumn("mark", clean_cell("mark"))
+    return pack_days(cleaned, record, "mark_date", {**sets, "marked": F.isnotnull("mark")})

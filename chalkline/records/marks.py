@@ -1,18 +1,29 @@
-"""The daily register exports."""
+"""The daily register exports.
+
+A student's *day mark* is the strongest of the marks sent for a day. Day marks are held as day sets: a row per
+student and block of days, with a mask for each kind of mark and ``marked`` for any of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.classes import plain_label
-from chalkline.functions.text import clean_code, first_match, recode
-from chalkline.operators.day_sets import BLOCK, has_day, pack_days, unpack_days
+from chalkline.functions.numbers import or_zero
+from chalkline.functions.text import clean_cell, recode
+from chalkline.operators.columns import with_columns_once
+from chalkline.operators.day_sets import BLOCK, any_of, block_of, both, has_day, pack_days, unpack_days, without
+from chalkline.operators.joins import broadcast_if_small, lookup
 from chalkline.operators.survivors import keep_best
 from chalkline.records.keys import STUDENT, STUDENT_DAY
+from chalkline.storage import checkpoint
 
-# Absent, present, holiday and transferred. When a student has several marks for a day, the earlier one wins.
-MARKS = ("A", "P", "H", "TC")
+# The marks and the masks that hold their days. When a student has several marks for a day, the earlier one wins.
+MARKS = {"A": "absent", "P": "present", "H": "holiday", "TC": "transferred"}
+MARK_MASKS = [*MARKS.values(), "marked"]
 
 # Staff try the portal out under this admission number, and under numbers that start with a letter.
 TRIAL_NUMBER = "786"
@@ -26,41 +37,76 @@ def is_real_student(trial_pattern: str = "^[A-Za-z]") -> Column:
     return (F.col("adm_no") != TRIAL_NUMBER) & ~F.col("adm_no").rlike(trial_pattern)
 
 
-def count_marks(mark: str) -> Column:
-    """Aggregate: the rows with that mark."""
-    return F.count_if(F.col("mark") == mark)
-
-
 def clean_marks(rows: DataFrame) -> DataFrame:
     """Landed marks with their text stripped and blanks as nulls."""
-    return rows.withColumns({name: clean_code(name) for name in ("adm_no", "class_label", "mark")})
-
-
-def valid_marks(marks: DataFrame) -> DataFrame:
-    """The cleaned rows with a real student, a date and a known mark. Repeats stay."""
-    return marks.where(F.isnotnull("mark_date") & F.col("mark").isin(*MARKS) & is_real_student())
+    return rows.withColumns({name: clean_cell(name) for name in ("adm_no", "class_label", "mark")})
 
 
 def absence_rows(rows: DataFrame) -> DataFrame:
-    """The valid landed rows that say absent. An absence beats every other mark, so no other row is needed."""
+    """The landed rows that say a real student was absent on some day, cleaned. Repeats stay."""
     # The test on the raw text reaches the Parquet scan and spares most rows the cleaning.
-    return valid_marks(clean_marks(rows.where(F.col("mark").contains("A")))).where("mark = 'A'")
+    likely = rows.where(F.col("mark").contains("A") & F.isnotnull("mark_date"))
+    return clean_marks(likely).where((F.col("mark") == "A") & is_real_student())
+
+
+def absences(rows: DataFrame) -> DataFrame:
+    """A row per student and absent day, with its plain ``class_label``. No other mark can beat an absence."""
+    return _winning_rows(absence_rows(rows)).select(*STUDENT_DAY, plain_label("class_label").alias("class_label"))
+
+
+def landed_days(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``days`` and ``n_rows`` of landed marks per school, block and spelling of the text ``columns``.
+
+    The text is cleaned after the packing, when a small part of the rows is left.
+    """
+    packed = pack_days(rows, ["school_id", *columns], "mark_date", {"days": F.lit(True)}, F.count("*").alias("n_rows"))
+    return with_columns_once(packed, {name: clean_cell(name) for name in columns})
+
+
+def sent_marks(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The days on which each mark was sent for a real student, winning or not, partitioned by student."""
+    landed = landed_days(rows.where(F.isnotnull("mark_date")), ["adm_no", "mark", *by])
+    valid = landed.where(F.col("mark").isin(*MARKS) & is_real_student())
+    masks = (F.expr(f"bit_or(if(mark = '{mark}', days, 0)) AS {name}") for mark, name in MARKS.items())
+    return valid.repartition(*STUDENT).groupBy(*STUDENT, *by, BLOCK).agg(*masks)
+
+
+def day_marks(sent: DataFrame, days_of: Callable[[str], Column] = F.col) -> DataFrame:
+    """Leave each day of ``sent_marks`` to its strongest mark. ``days_of`` gives all days that a mark was sent on."""
+    names = list(MARKS.values())
+    won = {name: without(name, any_of(*map(days_of, names[:rank]))) for rank, name in enumerate(names) if rank}
+    return sent.withColumns(won).withColumn("marked", any_of(*names))
+
+
+def labelled_day_marks(rows: DataFrame) -> DataFrame:
+    """The day marks of landed rows, kept apart by the plain ``class_label`` of the row that won each day.
 
+    The masks settle nearly every day. Where the winning mark came under two labels the latest export decides,
+    so only the rows of those disputed days are looked up again and ranked.
+    """
+    block = Window.partitionBy(*STUDENT, BLOCK)
+    earlier_labels = block.orderBy("class_label").rowsBetween(Window.unboundedPreceding, -1)
+    claims = checkpoint(
+        day_marks(sent_marks(rows, ["class_label"]), lambda name: F.bit_or(name).over(block))
+        .withColumn("disputed", both("marked", or_zero(F.bit_or("marked").over(earlier_labels))))
+        .withColumn("disputed", F.bit_or("disputed").over(block))
+    )
+    disputes = broadcast_if_small(claims.where("disputed > 0").select(*STUDENT, BLOCK, "disputed")).distinct()
+    keyed = with_columns_once(rows, {"adm_no": clean_cell("adm_no"), BLOCK: block_of("mark_date")})
+    rivals = lookup(keyed, disputes, [*STUDENT, BLOCK], "inner").where(has_day("disputed", "mark_date"))
 
-def pack_marks(valid: DataFrame) -> DataFrame:
-    """Each student's marks as day sets: one named after each mark, and ``marked`` for any."""
-    sets = {mark: F.col("mark") == mark for mark in MARKS}
-    return pack_days(valid, STUDENT, "mark_date", {**sets, "marked": F.lit(True)})
+    sets = {**{name: F.col("mark") == mark for mark, name in MARKS.items()}, "marked": F.lit(True)}
+    decided = pack_days(_winning_rows(clean_marks(rivals)), [*STUDENT, "class_label"], "mark_date", sets)
+    settled = claims.withColumns({name: without(name, "disputed") for name in MARK_MASKS}).where("marked > 0")
+    return settled.drop("disputed").unionByName(decided).withColumn("class_label", plain_label("class_label"))
 
 
-def unpack_marks(packed: DataFrame) -> DataFrame:
-    """The day marks in ``pack_marks``: one row per student and day, with the winning ``mark``."""
-    winner = first_match((has_day(mark, "mark_date"), mark) for mark in MARKS)
-    return unpack_days(packed, "marked", "mark_date").select(*STUDENT_DAY, BLOCK, winner.alias("mark"))
+def daily_counts(marks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of day marks per key and ``mark_date``: ``n_absent``, ``n_present`` and so on, and ``n_marked``."""
+    counts = (F.count_if(has_day(name, "mark_date")).alias(f"n_{name}") for name in MARK_MASKS)
+    return unpack_days(marks, "marked", "mark_date").groupBy(*keys, "mark_date").agg(*counts)
 
 
-def labelled_day_marks(valid: DataFrame) -> DataFrame:
-    """The day marks with the plain ``class_label`` of the winning row; of equal marks, the latest export's."""
-    rank = recode("mark", {mark: place for place, mark in enumerate(MARKS)})
-    best = keep_best(valid, STUDENT_DAY, [rank, F.desc("export_id"), "class_label"])
-    return best.select(*STUDENT_DAY, "mark", plain_label("class_label").alias("class_label"))
+def _winning_rows(marks: DataFrame) -> DataFrame:
+    rank = recode("mark", {mark: place for place, mark in enumerate(MARKS)}, len(MARKS))
+    return keep_best(marks, STUDENT_DAY, [rank, F.desc("export_id"), "class_label"])

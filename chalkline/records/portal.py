@@ -117,10 +117,10 @@ def screen_collection(pages: DataFrame) -> DataFrame:
     is_narrow = F.col("academic_year") == SINGLE_TERM_YEAR
     width = F.size("cells")
     amounts = {
-        "total_fees": cell(F.when(is_narrow, 5).otherwise(6)),
-        "total_fee_paid": cell(width - 3),
-        "discount_concession": cell(width - 2),
-        "total_due": cell(width - 1),
+        "total_fees": F.when(is_narrow, cell(5)).otherwise(cell(6)),
+        "total_fee_paid": cell(-3),
+        "discount_concession": cell(-2),
+        "total_due": cell(-1),
     }
     students = (
         rows.where((F.col("row_no") > 1) & ~F.get("cells", 0).startswith("Total").eqNullSafe(True))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.cells import cell, cells_by_position
 from chalkline.functions.dates import parse_date
 from chalkline.functions.numbers import money_sum, parse_number
+from chalkline.operators.columns import with_columns_once
 from chalkline.operators.survivors import keep_last
 from chalkline.records.keys import PAGE_ORDER, RECEIPT
 from chalkline.records.years import AcademicYears
@@ -20,17 +21,15 @@ _LEADING_CELLS = ("sno", "receipt_no", "class_label", "adm_no", "student_name",
 
 def bind_receipt_cells(rows: DataFrame) -> DataFrame:
     """Add a typed column for each cell of a receipt. They only mean something in rows of a known width."""
-    width = F.size("cells")
-    named = {**cells_by_position(_LEADING_CELLS), "received_amount": cell(width - 2), "remarks": cell(width - 1)}
-    return rows.withColumns(named).withColumns(
-        {"paid_on": parse_date("paid_on"), "received_amount": parse_number("received_amount")}
-    )
+    named = rows.withColumns({**cells_by_position(_LEADING_CELLS), "received_amount": cell(-2), "remarks": cell(-1)})
+    keyed = with_columns_once(named, {"receipt_no": F.col("receipt_no"), "paid_on": parse_date("paid_on")})
+    return keyed.withColumn("received_amount", parse_number("received_amount"))
 
 
 def receipt_lines(rows: DataFrame, years: AcademicYears) -> DataFrame:
     """The rows that state a receipt: a known width and year, a receipt number and a readable date."""
     bound = bind_receipt_cells(rows.where(F.size("cells").isin(*RECEIPT_WIDTHS)))
-    return years.by_label(bound.where(F.isnotnull("receipt_no") & F.isnotnull("paid_on"))).drop("cells")
+    return years.by_label(bound.where("receipt_no IS NOT NULL AND paid_on IS NOT NULL")).drop("cells")
 
 
 def receipts(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""The academic years, and the three ways in which a row names one."""
+"""The academic years, and the ways in which a row names one."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,14 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import days_from
 from chalkline.functions.text import as_column
+from chalkline.operators.day_sets import BLOCK, EVERY_DAY, any_of, both, pack_days, without
 from chalkline.records.keys import YEAR
 
 
+def _each_day() -> Column:
+    return F.explode(days_from("start_date", "end_date"))
+
+
 class AcademicYears:
     """Adds ``academic_year_id`` to rows. If several years fit, the smallest id counts.
 
@@ -32,7 +38,22 @@ class AcademicYears:
 
     def by_day(self, rows: DataFrame, day: Column | str = "mark_date", how: str = "inner") -> DataFrame:
         """From a day. The ranges are spelt out day by day, which makes this an ordinary equi-join."""
-        return self._attach(rows, as_column(day).cast("date"), F.explode(days_from("start_date", "end_date")), how)
+        return self._attach(rows, as_column(day).cast("date"), _each_day(), how)
+
+    def by_block(self, packed: DataFrame, masks: Sequence[str], how: str = "inner") -> DataFrame:
+        """For day sets: a row for each year that holds some of a row's days, with the ``masks`` cut down to it."""
+        parts = pack_days(self._ids_by(_each_day()), [YEAR], "_year_key", {"_days": F.lit(True)})
+        if how == "left":
+            unknown = F.lit(None).cast("bigint").alias(YEAR)
+            rest = F.struct(unknown, without(F.lit(EVERY_DAY), F.bit_or("_days")).alias("_days"))
+            divided = F.array_append(F.collect_list(F.struct(YEAR, "_days")), rest)
+            undivided = F.array(F.struct(unknown, F.lit(EVERY_DAY).alias("_days")))
+            joined = packed.join(parts.groupBy(BLOCK).agg(divided.alias("_parts")), BLOCK, "left")
+            dated = joined.select("*", F.inline(F.coalesce("_parts", undivided)))
+        else:
+            dated = packed.join(parts, BLOCK)
+        within = dated.withColumns({name: both(name, "_days") for name in masks})
+        return within.where(any_of(*masks) > 0).drop("_parts", "_days")
 
     def with_details(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of the year to rows that have its id."""
@@ -56,6 +77,8 @@ class AcademicYears:
     def _labels(self) -> dict[int, str]:
         return dict(sorted(self.table.select(YEAR, "academic_year").collect()))
 
+    def _ids_by(self, year_key: Column) -> DataFrame:
+        return self.table.select(year_key.alias("_year_key"), YEAR).groupBy("_year_key").agg(F.min(YEAR).alias(YEAR))
+
     def _attach(self, rows: DataFrame, row_key: Column, year_key: Column, how: str) -> DataFrame:
-        ids = self.table.select(year_key.alias("_year_key"), YEAR).groupBy("_year_key").agg(F.min(YEAR).alias(YEAR))
-        return rows.withColumn("_year_key", row_key).join(ids, "_year_key", how).drop("_year_key")
+        return rows.withColumn("_year_key", row_key).join(self._ids_by(year_key), "_year_key", how).drop("_year_key")

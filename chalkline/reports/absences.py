@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import month_start
 from chalkline.functions.numbers import ratio
+from chalkline.operators.day_sets import BLOCK, count_days, days_before, first_day, last_day, unpack_days, without
 from chalkline.operators.screening import narrow
 from chalkline.records import Records
 from chalkline.records.keys import STUDENT, STUDENT_DAY, STUDENT_YEAR, YEAR
-from chalkline.records.marks import CHRONIC_ABSENCES, absence_rows, count_marks
+from chalkline.records.marks import CHRONIC_ABSENCES, absence_rows
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Warehouse
 
@@ -54,12 +55,11 @@ def chronic_absentees(spark: SparkSession, input_dir: str, *, threshold: int = C
     """The students with more than ``threshold`` absences in a year."""
     records = Records(spark, input_dir)
     chronic = (
-        records.years.by_day(records.day_marks)
-        .groupBy(*STUDENT_YEAR)
+        records.yearly_day_marks.groupBy(*STUDENT_YEAR)
         .agg(
-            count_marks("A").alias("n_absent"),
-            count_marks("P").alias("n_present"),
-            F.max(F.when(F.col("mark") == "A", F.col("mark_date"))).alias("last_absent_on"),
+            count_days("absent").alias("n_absent"),
+            count_days("present").alias("n_present"),
+            F.max(last_day("absent")).alias("last_absent_on"),
         )
         .where(F.col("n_absent") > threshold)
     )
@@ -70,15 +70,18 @@ def chronic_absentees(spark: SparkSession, input_dir: str, *, threshold: int = C
 
 def absence_streaks(spark: SparkSession, input_dir: str, *, min_length: int = 3) -> DataFrame:
     """Runs of consecutive absences. Only a day present ends a run; holidays and unmarked days are skipped."""
-    marks = Records(spark, input_dir).day_marks.where(F.col("mark").isin("A", "P"))
-    # The absences of one run share their next day present. A student has at most one row per day.
-    latest_first = Window.partitionBy(*STUDENT).orderBy(F.desc("mark_date"))
-    returned_on = F.min(F.when(F.col("mark") == "P", F.col("mark_date"))).over(latest_first)
+    later_blocks = Window.partitionBy(*STUDENT).orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+    marks = Records(spark, input_dir).day_marks.withColumn("back_on", F.min(first_day("present")).over(later_blocks))
+    # The absences of one run share their next day present.
+    returned_on = F.coalesce(first_day(without("present", days_before("mark_date"))), "back_on")
     return (
-        marks.withColumn("returned_on", returned_on)
-        .where("mark = 'A'")
-        .groupBy(*STUDENT, "returned_on")
-        .agg(F.min("mark_date").alias("first_day"), F.max("mark_date").alias("last_day"), F.count("*").alias("n_absent"))
+        unpack_days(marks, "absent", "mark_date")
+        .groupBy(*STUDENT, returned_on.alias("returned_on"))
+        .agg(
+            F.min("mark_date").alias("first_day"),
+            F.max("mark_date").alias("last_day"),
+            F.count("*").alias("n_absent"),
+        )
         .where(F.col("n_absent") >= min_length)
         .select(*STUDENT, "first_day", "last_day", "n_absent", "returned_on")
     )
@@ -101,7 +104,7 @@ def approx_absent_students(spark: SparkSession, input_dir: str, output_dir: str
 
     A theta sketch depends only on the set of students, so repeated or reordered rows change no estimate.
     """
-    absences = absence_rows(Records(spark, input_dir).landing.raw("attendance_marks"))
+    absences = absence_rows(Records(spark, input_dir).landed_marks)
     sketches = Warehouse(spark, output_dir).table(ABSENCE_SKETCHES)
     sketches.replace(sketch_absent_students(absences))
     return roll_up_sketches(sketches.read())

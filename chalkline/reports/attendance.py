@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import days_from, month_start
-from chalkline.functions.numbers import ratio
+from chalkline.functions.numbers import or_zero, ratio
+from chalkline.functions.text import first_match
+from chalkline.operators.day_sets import BLOCK, count_days, first_day, last_day, merge_days, unpack_days
 from chalkline.operators.joins import salted_lookup
 from chalkline.operators.screening import narrow, narrow_to_month
 from chalkline.operators.stacking import summarise_grains
 from chalkline.records import Records
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_YEAR
-from chalkline.records.marks import MARKS, count_marks, is_real_student
+from chalkline.records.marks import MARK_MASKS, MARKS, daily_counts, is_real_student, labelled_day_marks, landed_days
+from chalkline.storage import checkpoint
 
 # An unusual day has at least this many absences, at over twice the rate of the days before it. Those make
 # a baseline if enough of them have marks.
@@ -33,15 +36,18 @@ def attendance_trend(
 ) -> DataFrame:
     """Each school's marks and attendance rate by day, month and class. Only present and absent make the rate."""
     records = Records(spark, input_dir)
-    marks = records.class_day_marks if year is None else records.years.by_day(records.class_day_marks)
-    marks = narrow_to_month(narrow(marks, academic_year_id=year, class_no=class_no, mark=mark), "mark_date", month)
+    marks = records.classes.by_label(labelled_day_marks(narrow_to_month(records.landed_marks, "mark_date", month)))
+    if year is not None:
+        marks = narrow(records.years.by_block(marks, MARK_MASKS), academic_year_id=year)
+    if mark is not None:
+        others = {name: F.expr("0L") for code, name in MARKS.items() if code != mark}
+        marks = marks.withColumns({**others, "marked": F.col(MARKS[mark])})
+    daily = daily_counts(narrow(marks, class_no=class_no), ["school_id", "class_no"])
     counts = summarise_grains(
-        marks.withColumn("month_start", month_start("mark_date")),
+        daily.withColumn("month_start", month_start("mark_date")),
         ["school_id"],
         {"day": ["mark_date"], "month": ["month_start"], "class": ["class_no"]},
-        F.count("*").alias("n_marked"),
-        count_marks("P").alias("n_present"),
-        count_marks("A").alias("n_absent"),
+        *(F.sum(name).alias(name) for name in ("n_marked", "n_present", "n_absent")),
     )
     period_start = F.coalesce("mark_date", "month_start").alias("period_start")
     rate = ratio("n_present", F.col("n_present") + F.col("n_absent")).alias("attendance_rate")
@@ -51,40 +57,39 @@ def attendance_trend(
 def attendance_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much attendance has landed per school, and how many of its students the ledger knows."""
     records = Records(spark, input_dir)
-    days = records.marks.groupBy("school_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("mark_date").alias("n_days"),
-        F.min("mark_date").alias("first_day"),
-        F.max("mark_date").alias("last_day"),
-    )
+    # One scan gives both a row per block of days and a row per student.
+    grains = {"block": [BLOCK], "student": ["adm_no"]}
+    totals = (F.bit_or("days").alias("days"), F.sum("n_rows").alias("n_rows"))
+    summaries = summarise_grains(landed_days(records.landed_marks, ["adm_no"]), ["school_id"], grains, *totals)
+    days, n_rows = (F.when(F.col("grain") == "block", F.col(name)) for name in ("days", "n_rows"))
     payers = records.fee_lines.select(*STUDENT).distinct().withColumn("in_ledger", F.lit(True))
-    students = (
-        records.marks.select(*STUDENT)
-        .distinct()
-        .join(payers, STUDENT, "left")
+    return (
+        summaries.join(payers, STUDENT, "left")
         .groupBy("school_id")
         .agg(
+            F.sum(n_rows).alias("n_rows"),
+            or_zero(count_days(days)).alias("n_days"),
+            F.min(first_day(days)).alias("first_day"),
+            F.max(last_day(days)).alias("last_day"),
             F.count("adm_no").alias("n_students"),
             F.count_if(is_real_student()).alias("n_valid"),
             F.count_if(is_real_student() & F.col("in_ledger")).alias("n_in_ledger"),
         )
     )
-    return days.join(students, "school_id")
 
 
 def first_attendance_day(spark: SparkSession, input_dir: str) -> DataFrame:
     """When each student was first and last marked in a year, and the school days that passed before that."""
-    records = Records(spark, input_dir)
-    marks = records.years.by_day(records.day_marks)
-    last_seen = {mark: F.max(F.when(F.col("mark") == mark, F.col("mark_date"))) for mark in MARKS}
+    marks = Records(spark, input_dir).yearly_day_marks
+    latest = F.max(last_day("marked"))
     spans = marks.groupBy(*STUDENT_YEAR).agg(
-        F.min("mark_date").alias("first_day"),
-        F.max("mark_date").alias("last_day"),
-        F.coalesce(*(F.when(day == F.max("mark_date"), mark) for mark, day in last_seen.items())).alias("last_mark"),
+        F.min(first_day("marked")).alias("first_day"),
+        latest.alias("last_day"),
+        first_match((F.max(last_day(name)) == latest, mark) for mark, name in MARKS.items()).alias("last_mark"),
     )
-    days_before = F.row_number().over(Window.partitionBy(*SCHOOL_YEAR).orderBy("first_day")).cast("bigint") - 1
-    school_days = marks.select(*SCHOOL_YEAR, F.col("mark_date").alias("first_day")).distinct()
-    school_days = school_days.withColumn("days_not_joined", days_before)
+    earlier_days = F.row_number().over(Window.partitionBy(*SCHOOL_YEAR).orderBy("first_day")).cast("bigint") - 1
+    school_days = unpack_days(merge_days(marks, SCHOOL_YEAR, ["marked"]), "marked", "first_day")
+    school_days = school_days.select(*SCHOOL_YEAR, "first_day", earlier_days.alias("days_not_joined"))
     joined = salted_lookup(spans, school_days, [*SCHOOL_YEAR, "first_day"], ["adm_no"], "inner")
     return joined.select(*spans.columns, "days_not_joined")
 
@@ -92,9 +97,11 @@ def first_attendance_day(spark: SparkSession, input_dir: str) -> DataFrame:
 def missing_registers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Days on which a class sent no register although its school was open, with the marks to expect."""
     records = Records(spark, input_dir)
-    marks = records.years.by_day(records.class_day_marks.where(F.isnotnull("class_no")))
-    registers = marks.groupBy(*SCHOOL_YEAR, "class_no", "mark_date").agg(
-        F.count("*").alias("n_expected"), F.bool_or(F.col("mark").isin("P", "A")).alias("was_open")
+    marks = records.classes.by_label(labelled_day_marks(records.landed_marks)).where(F.isnotnull("class_no"))
+    registers = checkpoint(
+        daily_counts(records.years.by_block(marks, MARK_MASKS), [*SCHOOL_YEAR, "class_no"]).selectExpr(
+            *SCHOOL_YEAR, "class_no", "mark_date", "n_marked AS n_expected", "n_present + n_absent > 0 AS was_open"
+        )
     )
     next_register = F.lead("mark_date").over(Window.partitionBy(*SCHOOL_YEAR, "class_no").orderBy("mark_date"))
     skipped = (
@@ -102,16 +109,17 @@ def missing_registers(spark: SparkSession, input_dir: str) -> DataFrame:
         .withColumnRenamed("mark_date", "previous_day")
         .withColumn("mark_date", F.explode(days_from(F.date_add("previous_day", 1), F.date_sub("next_day", 1))))
     )
-    open_days = registers.where("was_open").select("school_id", "mark_date")
+    open_days = registers.where("was_open").select("school_id", "mark_date").distinct()
     missing = skipped.join(open_days, ["school_id", "mark_date"], "left_semi")
     return missing.select("school_id", "class_no", "mark_date", "previous_day", "n_expected")
 
 
 def unusual_absence_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each school's daily absence rate beside that of the four weeks before, flagged where it more than doubles."""
-    marks = Records(spark, input_dir).day_marks.where(F.col("mark").isin("A", "P"))
-    daily = marks.groupBy("school_id", "mark_date").agg(
-        F.count("*").alias("n_marked"), count_marks("A").alias("n_absent")
+    daily = (
+        daily_counts(Records(spark, input_dir).day_marks, ["school_id"])
+        .selectExpr("school_id", "mark_date", "n_present + n_absent AS n_marked", "n_absent")
+        .where("n_marked > 0")
     )
     before = Window.partitionBy("school_id").orderBy(F.unix_date("mark_date")).rangeBetween(-BASELINE_DAYS, -1)
     has_baseline = F.count("*").over(before) >= MIN_BASELINE_DAYS

@@ -27,7 +27,7 @@ def reconcile_ledgers(spark: SparkSession, input_dir: str) -> DataFrame:
     records = Records(spark, input_dir)
     sheet_names, portal_names = zip(*_COMPARED_AMOUNTS.values())
     sheet = records.ledger.select(*STUDENT_YEAR, F.struct(*sheet_names).alias("sheet"))
-    first_listed = keep_best(records.portal_collection, STUDENT_YEAR, TABLE_ORDER)
+    first_listed = keep_best(records.portal_collection.where(F.isnotnull("adm_no")), STUDENT_YEAR, TABLE_ORDER)
     portal = first_listed.select(*STUDENT_YEAR, F.struct(*portal_names).alias("portal"))
 
     differences = {

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import money_sum, ratio
+from chalkline.operators.day_sets import count_days
 from chalkline.records import Records
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_YEAR, YEAR
-from chalkline.records.marks import count_marks
 from chalkline.records.rosters import adjacent_years
 
 TRACKED_DETAILS = ("student_name", "mother_name", "father_name", "phone_no")
@@ -121,9 +121,9 @@ def student_overview(spark: SparkSession, input_dir: str) -> DataFrame:
             F.max("paid_on").alias("last_paid_on"),
         ),
         online.groupBy(*STUDENT_YEAR).agg(money_sum("amount").alias("online_paid")),
-        records.years.by_day(records.day_marks)
-        .groupBy(*STUDENT_YEAR)
-        .agg(count_marks("P").alias("n_present"), count_marks("A").alias("n_absent")),
+        records.yearly_day_marks.groupBy(*STUDENT_YEAR).agg(
+            count_days("present").alias("n_present"), count_days("absent").alias("n_absent")
+        ),
     ]
     overview = records.enrolments.select(*STUDENT_YEAR, "student_name", "class_no")
     for summary in summaries:

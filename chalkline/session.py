@@ -27,6 +27,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles that adaptive execution must not merge."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class Background:
     """Submits independent Spark actions from threads, so that the cluster works on them together.
 

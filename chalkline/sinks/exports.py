@@ -1,14 +1,16 @@
-"""CSV exports that read back unchanged."""
+"""CSV exports that read back unchanged, and are replaced all at once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.functions.text import as_column
+from chalkline.session import shuffle_partitions
 from chalkline.storage import SharedPath
 
 # RFC 4180 quoting with ISO dates. Spark's defaults would trim text and escape quotes with backslashes, and
@@ -21,6 +23,7 @@ _CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_COMPLETE = "_SUCCESS"
 
 
 def folder_name(label: Column | str) -> Column:
@@ -28,30 +31,43 @@ def folder_name(label: Column | str) -> Column:
     return F.when(as_column(label).rlike(r"^[\w -]{1,100}\z"), as_column(label)).otherwise(F.md5(label))
 
 
-def write_csv(
-    rows: DataFrame,
-    folder: SharedPath | str,
-    split_by: Sequence[str] = (),
-    order_by: Sequence[str] = (),
-    header: bool = True,
-    sep: str = ",",
-) -> None:
-    """Export rows in place of an earlier export, with a subfolder for each value of ``split_by``.
+@dataclass(frozen=True)
+class CsvExport:
+    """A folder of numbered editions, of which the last complete one is the export.
 
-    With ``order_by``, the files of a folder hold the rows in that order when read by file name. The sort
-    is by range, so a large folder is still written by many tasks.
+    Writing replaces the export by adding an edition. So a failed run leaves the earlier one in force, and
+    nothing that lies in an output location is ever deleted.
     """
-    if order_by:
-        rows = rows.orderBy(*split_by, *order_by)
-    writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, partitionOverwriteMode="static")
-    writer.partitionBy(*split_by).csv(str(folder), header=header, sep=sep)
-
-
-def read_csv(
-    spark: SparkSession, folder: SharedPath | str, schema: StructType | str, header: bool = True, sep: str = ","
-) -> DataFrame:
-    """Read an export, or any CSV files with one layout, by a declared schema. A wrong header or cell fails."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
-    rows = reader.csv(str(folder), header=header, sep=sep, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return rows.select(*schema.fieldNames())
+
+    folder: SharedPath
+    header: bool = True
+    sep: str = ","
+
+    def write(self, rows: DataFrame, split_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
+        """Replace the export, with a subfolder for each value of ``split_by``.
+
+        With ``order_by``, the files of a folder hold the rows in that order when read by file name. The sort
+        is by range, so one large folder and many small ones are both written by many tasks.
+        """
+        if order_by:
+            order = [*split_by, *order_by]
+            rows = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+        edition = self.folder.next_numbered()
+        writer = rows.write.options(**_CSV_OPTIONS).partitionBy(*split_by)
+        writer.csv(str(edition), header=self.header, sep=self.sep)
+        if not (edition / _COMPLETE).exists():
+            (edition / _COMPLETE).write_text("")
+
+    def current(self) -> SharedPath:
+        """The folder that holds the export's files."""
+        for name in reversed(self.folder.names()):
+            if (self.folder / f"{name}/{_COMPLETE}").exists():
+                return self.folder / name
+        raise FileNotFoundError(f"nothing has been exported to {self.folder}")
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """Read the export by a declared schema. A wrong header or cell fails the job."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        reader = self.folder.spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+        rows = reader.csv(str(self.current()), header=self.header, sep=self.sep, multiLine=True)
+        return rows.select(*schema.fieldNames())

@@ -15,9 +15,9 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chalkline.operators.columns import conform
 from chalkline.storage import SharedPath
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -41,14 +41,6 @@ class Version:
     last_batch: int | None = None
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give rows a table's columns, in its order and types: extra ones are dropped, missing ones are null."""
-    present = set(rows.columns)
-    return rows.select(
-        *((F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
-    )
-
-
 def _in_partitions(folder: str, partitions: Collection[Any]) -> bool:
     return unquote(folder.rpartition("=")[2]) in {_NULL_PARTITION if v is None else str(v) for v in partitions}
 
@@ -103,8 +95,7 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Make a staged version the table."""
-        number = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0) + 1
-        (self._versions / f"{number:010d}.json").create_atomically(json.dumps(asdict(version)))
+        self._versions.next_numbered(".json").create_atomically(json.dumps(asdict(version)))
 
     def create_if_absent(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one."""

@@ -11,12 +11,12 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from chalkline.operators.integrity import count_rows_and_keys
 from chalkline.session import Background
-from chalkline.sinks.exports import write_csv
+from chalkline.sinks.exports import CsvExport
 from chalkline.sinks.tables import Table, TableSpec
-from chalkline.storage import SharedPath, cached, output_folder
+from chalkline.storage import cached, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,17 +48,17 @@ class Warehouse:
         for name in self.table_names():
             self.table(TableSpec(name)).read().createOrReplaceTempView(name)
 
-    def export_folder(self, name: str) -> SharedPath:
-        """Where the CSV export of that name lies."""
-        return self.root / f"exports/{name}"
+    def export(self, name: str, header: bool = True, sep: str = ",") -> CsvExport:
+        """A CSV export for readers outside the warehouse."""
+        return CsvExport(self.root / f"exports/{name}", header, sep)
 
-    def audit(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
-        """Keep a CSV copy of cleaned rows for the office to inspect, in place of the last run's."""
-        write_csv(rows, self.root / f"audit/{name}", split_by)
+    def audit(self, name: str) -> CsvExport:
+        """A CSV copy of cleaned rows, for the office to inspect."""
+        return CsvExport(self.root / f"audit/{name}")
 
-    def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Keep rows that a job could not use, in place of the last run's."""
-        rows.write.mode("overwrite").parquet(str(self.root / f"rejects/{name}"))
+    def rejects(self, name: str) -> Table:
+        """The rows that the last run of a job could not use."""
+        return Table(self.root / f"rejects/{name}")
 
     def report(self, name: str, **figures: Any) -> None:
         """Log the figures of a run and save them as JSON."""
@@ -108,11 +108,11 @@ class Load(ExitStack):
 
     def audit(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Start writing an audit CSV."""
-        self._background.start(self.warehouse.audit, name, rows, split_by)
+        self._background.start(self.warehouse.audit(name).write, rows, split_by)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Start writing rejected rows, under the table's name."""
-        self._background.start(self.warehouse.set_aside, f"{self._spec.name}/{name}", rows)
+        self._background.start(self.warehouse.rejects(f"{self._spec.name}/{name}").replace, rows)
 
     def count(self, figure: str, rows: DataFrame) -> None:
         """Start counting rows for the load's report."""
@@ -144,8 +144,8 @@ class Load(ExitStack):
     def _checked_count(self, staged: DataFrame) -> int:
         if not self._spec.key:
             return staged.count()
-        copies = F.col("count")
-        row_count, repeated = staged.groupBy(*self._spec.key).count().agg(F.sum(copies), F.count_if(copies > 1)).first()
-        if repeated:
-            raise RepeatedKeyError(f"{self._spec.name}: {repeated} values of ({', '.join(self._spec.key)}) repeat")
-        return row_count or 0
+        row_count, key_count = count_rows_and_keys(staged, self._spec.key)
+        if key_count < row_count:
+            key = ", ".join(self._spec.key)
+            raise RepeatedKeyError(f"{self._spec.name}: {row_count} rows have only {key_count} values of ({key})")
+        return row_count

@@ -16,8 +16,10 @@ from chalkline.operators.screening import screen
 # RFC 4180 with LF or CRLF. Every repetition is possessive, so long fields need no stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_UNQUOTED_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
+_RECORD = rf"(?>{_UNQUOTED_LINE}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+)"
 _BREAKS = r"(?:\r?\n)*+"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # The office's sheets have two rows of banners above the header.
 SHEET_HEADER_ROW = 3
@@ -35,7 +37,8 @@ def _fields(record: Column) -> Column:
 
 def record_at(text: Column | str, row_no: int) -> Column:
     """The cells of one of a text's first records, such as its header; null if the text is shorter."""
-    record = F.regexp_extract(text, rf"\A\x{{FEFF}}?+(?:{_BREAKS}{_RECORD}){{{row_no - 1}}}+{_BREAKS}({_RECORD})", 1)
+    earlier = rf"\A{_BYTE_ORDER_MARK}?+(?:{_BREAKS}{_RECORD}){{{row_no - 1}}}+"
+    record = F.regexp_extract(text, f"{earlier}{_BREAKS}({_RECORD})", 1)
     return F.get(F.transform(F.array_remove(F.array(record), ""), _fields), 0)
 
 
@@ -44,11 +47,12 @@ def csv_records(files: DataFrame, footer_rows: int = 0) -> DataFrame:
 
     A leading byte order mark and empty lines don't count. Each file's last ``footer_rows`` are left out.
     """
-    records = F.regexp_extract_all(F.regexp_replace("csv_text", r"\A\x{FEFF}", ""), F.lit(_RECORD), 0)
+    text = F.when(F.col("csv_text").startswith(_BYTE_ORDER_MARK), F.substr("csv_text", F.lit(2)))
+    records = F.regexp_extract_all(text.otherwise(F.col("csv_text")), F.lit(_RECORD), 0)
     if footer_rows:
         records = F.reverse(F.filter(F.reverse(records), lambda _, from_end: from_end >= footer_rows))
-    numbered = F.posexplode(F.transform(records, _fields)).alias("row_no", "cells")
-    return files.select(*files.drop("csv_text").columns, numbered).withColumn("row_no", F.col("row_no").cast("bigint") + 1)
+    numbered = files.select("*", F.posexplode(F.transform(records, _fields)).alias("row_no", "cells")).drop("csv_text")
+    return numbered.withColumn("row_no", F.col("row_no").cast("bigint") + 1)
 
 
 def screen_sheets(files: DataFrame, widths: Collection[int]) -> DataFrame:

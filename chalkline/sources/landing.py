@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import clock_seconds
-from chalkline.functions.text import clean_text_columns
+from chalkline.functions.text import clean_cells
 from chalkline.sources.layouts import LAYOUTS, schema_of
 from chalkline.storage import SharedPath
 
 # Whole documents are cleaned cell by cell, after they have been split.
 _DOCUMENT_COLUMNS = ("csv_text", "html")
 
-BROADCAST_LIMIT_BYTES = 1 << 20
+SMALL_DIMENSION_BYTES = 1 << 20
 _BYTES_TO_FILL_A_CORE = 4 << 20
 
 
@@ -23,7 +23,7 @@ class LayoutError(ValueError):
 
 def clean_landed(rows: DataFrame) -> DataFrame:
     """Strip the text of a landed table and turn blanks into nulls."""
-    return clean_text_columns(rows, skip=_DOCUMENT_COLUMNS)
+    return clean_cells(rows, skip=_DOCUMENT_COLUMNS)
 
 
 class Landing:
@@ -63,7 +63,7 @@ class Landing:
     def dimension(self, table: str) -> DataFrame:
         """A cleaned lookup table. It is marked for broadcast only if its files are measured to be small."""
         rows = self.cleaned(table)
-        return F.broadcast(rows) if self.path(table).size() <= BROADCAST_LIMIT_BYTES else rows
+        return F.broadcast(rows.coalesce(1)) if self.path(table).size() <= SMALL_DIMENSION_BYTES else rows
 
     def check_layout(self, table: str) -> None:
         """Raise ``LayoutError`` if columns are missing or unexpected, or text has been read as something else."""

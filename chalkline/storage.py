@@ -60,6 +60,11 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def next_numbered(self, suffix: str = "") -> SharedPath:
+        """The path that follows the last of this folder's numbered entries."""
+        number = max((int(name.removesuffix(suffix)) for name in self.names()), default=0) + 1
+        return self / f"{number:08d}{suffix}"
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

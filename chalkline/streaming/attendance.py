@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.operators.day_sets import BLOCK, merge_day_sets
+from chalkline.operators.day_sets import BLOCK, merge_days
 from chalkline.records import Records
 from chalkline.records.keys import STUDENT, STUDENT_YEAR, YEAR
-from chalkline.records.marks import (
-    CHRONIC_ABSENCES,
-    absence_rows,
-    clean_marks,
-    count_marks,
-    pack_marks,
-    unpack_marks,
-    valid_marks,
-)
+from chalkline.records.marks import CHRONIC_ABSENCES, MARKS, absence_rows, daily_counts, day_marks, sent_marks
 from chalkline.sinks.tables import TableSpec
 from chalkline.streaming.runner import StreamJob, upsert
 
@@ -24,12 +16,10 @@ PACKED_MARKS = TableSpec("packed_marks", key=[*STUDENT, BLOCK], partition_by=BLO
 DAILY_ATTENDANCE = TableSpec("daily_attendance", key=["school_id", "mark_date"], partition_by=BLOCK)
 ABSENCE_ALERTS = TableSpec("absence_alerts", key=STUDENT_YEAR, partition_by=YEAR)
 
-_COUNTED_MARKS = {"n_present": "P", "n_absent": "A", "n_holiday": "H", "n_transferred": "TC"}
 
-
-def _daily_counts(packed: DataFrame) -> DataFrame:
-    counts = (count_marks(mark).alias(name) for name, mark in _COUNTED_MARKS.items())
-    return unpack_marks(packed).groupBy(BLOCK, *DAILY_ATTENDANCE.key).agg(*counts)
+def _daily_counts(sent: DataFrame) -> DataFrame:
+    counts = daily_counts(day_marks(sent), [BLOCK, "school_id"])
+    return counts.select(BLOCK, *DAILY_ATTENDANCE.key, "n_present", "n_absent", "n_holiday", "n_transferred")
 
 
 def stream_daily_attendance(
@@ -37,21 +27,22 @@ def stream_daily_attendance(
 ) -> DataFrame:
     """Keep each school's counts per day current in ``daily_attendance``, through repeats and corrections.
 
-    All marks seen so far are kept in ``packed_marks``, a row per student and 64 days. Merging a batch into
+    All marks seen so far are kept in ``packed_marks``, as each student's day sets. Merging a batch into
     it twice changes nothing, and only the blocks of days that the batch touches are counted again.
     """
     job = StreamJob(spark, input_dir, output_dir, DAILY_ATTENDANCE, batches)
     seen = job.warehouse.table(PACKED_MARKS)
-    marks = valid_marks(clean_marks(job.feed("attendance_marks")))
+    marks = job.feed("attendance_marks")
 
     def update(packed: DataFrame, _: int) -> None:
         blocks = seen.partitions_of(packed)
-        seen.replace_partitions(merge_day_sets(seen.read(partitions=blocks).unionByName(packed), STUDENT), blocks)
+        merged = merge_days(seen.read(partitions=blocks).unionByName(packed), STUDENT, list(MARKS.values()))
+        seen.replace_partitions(merged, blocks)
         job.table.replace_partitions(_daily_counts(seen.read(partitions=blocks)), blocks)
 
-    seen.create_if_absent(pack_marks(marks).schema)
+    seen.create_if_absent(sent_marks(marks).schema)
     job.table.create_if_absent(_daily_counts(seen.read()).schema)
-    job.run(marks, "append", update, condense=pack_marks)
+    job.run(marks, "append", update, condense=sent_marks)
     return job.table.read().drop(BLOCK)
 
 

@@ -22,7 +22,7 @@ ODD_TEXTS = [
     *("ICSE (I/B)", "ICSE ()", "Pre KG -", "V - I", "XI", "not paid", "2 TERMS", "FeMale", "అనూష రావు", "😀"),
     *('say "hi", \\ twice', "two\r\nlines", "tab\there", "long " * 400),
 ]
-PADDINGS = [" ", "\t", "\xa0", " ", "\n", "　 "]
+PADDINGS = [" ", "\t", "\xa0", "\u2003", "\n", "\u3000 "]
 
 # For each table, the values that a third of its rows are given.
 HOT_KEYS = {
@@ -44,7 +44,7 @@ def _odd(text: str | None, chance: random.Random, rate: float) -> str | None:
 
 def _odd_csv(text: str, chance: random.Random) -> str:
     written = io.StringIO()
-    records = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""))
+    records = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
     csv.writer(written).writerows([_odd(cell, chance, 0.02) for cell in record] for record in records)
     return written.getvalue()
 
