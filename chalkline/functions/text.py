@@ -60,12 +60,12 @@ def without_markers(text: Column | str) -> Column:
 
 
 def remove_white_space(text: Column | str) -> Column:
-    """Text without any white space, null if nothing is left."""
-    return F.nullif(F.regexp_replace(text, f"[{WHITE_SPACE}]++", ""), F.lit(""))
+    """Text without any white space."""
+    return F.regexp_replace(text, r"\p{IsWhite_Space}", "")
 
 
 def name_key(name: Column | str) -> Column:
-    """The form in which people's names are compared: upper case, no white space."""
+    """The form in which people's cleaned names are compared: upper case, no white space."""
     return F.upper(remove_white_space(name))
 
 

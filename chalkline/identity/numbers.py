@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chalkline.functions.text import remove_white_space
+from chalkline.functions.text import as_column, remove_white_space
 
 
 def identity_number(text: Column | str, fewest_digits: int = 12, most_digits: int = 12) -> Column:
     """The digits without white space; null for anything else and for placeholders of one repeated digit."""
     shape = rf"^(?!(.)\1*+\z)[0-9]{{{fewest_digits},{most_digits}}}\z"
-    return F.regexp_substr(remove_white_space(text), F.lit(shape))
+    as_typed, closed_up = as_column(text), remove_white_space(text)
+    return F.when(as_typed.rlike(shape), as_typed).when(closed_up.rlike(shape), closed_up)

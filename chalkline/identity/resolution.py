@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.text import MISSING_MARKERS, name_key, recode
+from chalkline.functions.text import name_key, recode, without_markers
 from chalkline.identity.numbers import identity_number
 from chalkline.operators.components import connected_components, relabel
 from chalkline.operators.joins import lookup, without_keys
@@ -41,18 +41,18 @@ def _evidence(roster_lines: DataFrame) -> DataFrame:
     """Each line's usable details, with placeholders as nulls."""
 
     def name(column: str) -> Column:
-        return F.when(~F.col(column).isin(*MISSING_MARKERS), F.col(column))
+        return name_key(without_markers(column))
 
-    both_parents = F.concat(name_key(name("mother_name")), F.lit(" "), name_key(name("father_name")))
+    both_parents = F.concat(name("mother_name"), F.lit(" "), name("father_name"))
     parents = F.array(identity_number("father_aadhar"), identity_number("mother_aadhar"), both_parents)
     return roster_lines.select(
         F.struct(*STUDENT).alias("student"),
         YEAR,
         *SHEET_ORDER,
-        *(name(column).alias(column) for column in ("student_name", "mother_name", "father_name")),
+        *(without_markers(column).alias(column) for column in ("student_name", "mother_name", "father_name")),
         *(identity_number(column, 8, 18).alias(column) for column in OWN_NUMBERS),
         "dob",
-        name_key(name("student_name")).alias("name"),
+        name("student_name").alias("name"),
         F.array_compact(parents).alias("parents"),
     )
 

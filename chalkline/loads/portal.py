@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chalkline.operators.ordering import serial_number
 from chalkline.operators.screening import accepted, rejected
@@ -13,13 +12,13 @@ from chalkline.records.portal import (
     TABLE_ORDER,
     page_problems,
     payment_legs,
-    payment_tables,
     screen_collection,
     screen_concessions,
     undated_pages,
 )
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load
+from chalkline.sources.html_tables import has_table
 
 FEE_COLLECTION = TableSpec("fees_collection", key=["id"], partition_by=YEAR)
 CONCESSIONS = TableSpec("fee_concession_report", key=["id"], partition_by=YEAR)
@@ -53,7 +52,7 @@ def load_concessions(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def load_portal_payments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reload ``portal_payments``: a row per leg of each online payment that the portal has posted."""
-    tables = payment_tables(Records(spark, input_dir, strict=True).pages("payments"))
+    pages = Records(spark, input_dir, strict=True).pages("payments")
     with Load(spark, output_dir, PORTAL_PAYMENTS) as load:
-        load.set_aside("pages", page_problems(tables.where(F.isnull("table_no")), "no table"))
-        return load.publish(payment_legs(tables), audit=True)
+        load.set_aside("pages", page_problems(pages.where(~has_table()), "no table"))
+        return load.publish(payment_legs(pages), audit=True)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.operators.joins import salted_lookup
-from chalkline.operators.ordering import serial_number
+_BUCKET_BITS = 12
 
 
 def sample_exactly(
@@ -19,12 +18,21 @@ def sample_exactly(
 
     Rows are drawn in the order of a seeded hash of ``key``, which identifies a row within its stratum. So
     the sample depends on neither the order nor the partitioning of the input, and survives task retries.
+    No stratum is sorted whole: the hashes are counted by bucket, and the first buckets each fill a quota.
     """
     share = Decimal(str(share))
     if not 0 <= share <= 1:
         raise ValueError(f"the share must lie between 0 and 1, not {share}")
+    bucket = [*strata, "_bucket"]
     lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), *strata, *key))
-    drawn = serial_number(lots, "_draw", ["_lot", *key], within=strata)
-    sizes = drawn.groupBy(*strata).agg(F.count("*").alias("group_size"))
-    sized = salted_lookup(drawn, sizes, strata, key, "inner")
-    return sized.where(F.col("_draw") <= F.ceil(F.col("group_size") * share)).select(*rows.columns, "group_size")
+    lots = lots.withColumn("_bucket", F.shiftright("_lot", 64 - _BUCKET_BITS))
+
+    stratum = Window.partitionBy(*strata)
+    size = F.sum("count").over(stratum)
+    in_earlier_buckets = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
+    quota = F.ceil(size * share) - in_earlier_buckets
+    quotas = lots.groupBy(*bucket).count().select(*bucket, size.alias("group_size"), quota.alias("_quota"))
+
+    draw = F.row_number().over(Window.partitionBy(*bucket).orderBy("_lot", *key))
+    drawn = lots.join(quotas.where("_quota > 0"), bucket).withColumn("_draw", draw)
+    return drawn.where("_draw <= _quota").select(*rows.columns, "group_size")

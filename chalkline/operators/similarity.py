@@ -8,13 +8,18 @@ contain one of them, at positions that the edits can only have shifted slightly.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.storage import set_down
+
 MAX_DISTANCE = 2
 
+_SEGMENTS_BY_PASS = (3, 8, 20)
+
 
 def _alignments(segments: int) -> Iterator[tuple[int, int, int, int]]:
     """The ways a text can line up with a near one that is no longer.
@@ -46,23 +51,36 @@ def _signatures(
         part(first + 1, second, F.col("_shift")),
         part(second + 1, F.lit(segments), F.col("_extra")),
     ]
-    return aligned.where(length >= 0).select(F.xxhash64(*block, length, first, second, *kept).alias("_signature"), *block, text)
+    signature = F.xxhash64(*block, length, first, second, *kept)
+    return aligned.where(length >= 0).select(signature.alias("_signature"), *block, text)
 
 
-def near_pairs(texts: DataFrame, block: Sequence[str], text: str, segments: int = 4) -> DataFrame:
-    """Each pair of different texts of one block within two edits, once: ``text_a``, ``text_b``, ``distance``.
-
-    More ``segments`` make the signatures longer and so rarer, at the price of more of them per text.
-    """
-    distinct = texts.select(*block, text).dropna().distinct()
-    probes = list(_alignments(segments))
-    own = [alignment for alignment in probes if alignment[2:] == (0, 0)]
-    shorter = _signatures(distinct, block, text, segments, own).withColumnRenamed(text, "text_a")
-    longer = _signatures(distinct, block, text, segments, probes).withColumnRenamed(text, "text_b")
+def _verified(own: DataFrame, probes: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    shorter, longer = own.withColumnRenamed(text, "text_a"), probes.withColumnRenamed(text, "text_b")
     return (
         shorter.join(longer, ["_signature", *block])
         .where((F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b")))
         .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_DISTANCE).alias("distance"))
         .where("distance > 0")
-        .distinct()
     )
+
+
+def near_pairs(texts: DataFrame, block: Sequence[str], text: str, crowd: int = 64) -> DataFrame:
+    """Each pair of different texts of one block within two edits, once: ``text_a``, ``text_b``, ``distance``.
+
+    A signature that more than ``crowd`` texts have, as with a common surname, is not joined. All texts that
+    have it go into another pass with more segments, whose longer signatures tell them apart.
+    """
+    remaining = set_down(texts.select(*block, text).dropna().distinct())
+    found = []
+    for segments in _SEGMENTS_BY_PASS:
+        alignments = list(_alignments(segments))
+        probes = _signatures(remaining, block, text, segments, alignments)
+        own = _signatures(remaining, block, text, segments, [ways for ways in alignments if ways[2:] == (0, 0)])
+        crowded = own.groupBy("_signature").count().where(F.col("count") > crowd).drop("count")
+        if segments == _SEGMENTS_BY_PASS[-1] or (crowded := set_down(crowded)).isEmpty():
+            found.append(_verified(own, probes, block, text))
+            break
+        found.append(_verified(own.join(crowded, "_signature", "left_anti"), probes, block, text))
+        remaining = set_down(probes.join(crowded, "_signature", "left_semi").select(*block, text).distinct())
+    return reduce(lambda pairs, more: pairs.union(more), found).distinct()

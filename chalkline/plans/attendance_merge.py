@@ -40,7 +40,7 @@ def merge_attendance_exports(
     landing = Landing(spark, input_dir)
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(MERGED_MARKS)
-    marks = clean_marks(landing.raw("attendance_marks", spread_by="export_id"))
+    marks = clean_marks(landing.raw("attendance_marks"))
     screened = screen(marks, {"blank key": F.isnull("adm_no"), "no date": F.isnull("mark_date")})
     with Background(spark) as background:
         background.start(warehouse.rejects(f"{MERGED_MARKS.name}/rows").replace, rejected(screened))

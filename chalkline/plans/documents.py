@@ -47,5 +47,6 @@ def scan_workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def extract_html_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every table row of the portal's pages that has cells, with its table's class and headers."""
-    rows = table_rows(html_tables(Records(spark, input_dir).pages())).where(F.size("cells") > 0)
+    tables = html_tables(Records(spark, input_dir).pages().select("page_id", "html"))
+    rows = table_rows(tables).where(F.size("cells") > 0)
     return rows.select("page_id", "table_no", "row_no", "css_class", "headers", "cells")

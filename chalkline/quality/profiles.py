@@ -43,7 +43,7 @@ def missing_value_profile(rows: DataFrame) -> DataFrame:
 def profile_missing_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Missing and present values in every column of the raw sheets and the gateway export."""
     landing = Landing(spark, input_dir)
-    profiles = {name: missing_value_profile(landing.raw(name, spread_by="row_no")) for name in PROFILED_TABLES}
+    profiles = {name: missing_value_profile(landing.raw(name)) for name in PROFILED_TABLES}
     return stack("table_name", profiles)
 
 
@@ -68,7 +68,7 @@ def repeated_gateway_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def report_layout_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """The header layouts that each portal report has used and when, to catch a change before it spoils a load."""
-    tables = html_tables(Records(spark, input_dir).pages())
+    tables = html_tables(Records(spark, input_dir).pages(), with_rows=False)
     return tables.groupBy("report_kind", F.concat_ws("|", "headers").alias("layout")).agg(
         F.count("*").alias("n_tables"),
         F.count_distinct("page_id").alias("n_pages"),

@@ -127,7 +127,7 @@ class Records:
     @cached_property
     def payment_legs(self) -> DataFrame:
         """The legs of the online payments that the portal knows."""
-        return portal.payment_legs(portal.payment_tables(self.pages("payments")))
+        return portal.payment_legs(self.pages("payments"))
 
     def pages(self, report_kind: str | None = None) -> DataFrame:
         """The portal's pages, optionally of one report only."""

@@ -15,8 +15,8 @@ from chalkline.functions.classes import plain_label
 from chalkline.functions.numbers import or_zero
 from chalkline.functions.text import clean_cell, recode
 from chalkline.operators.columns import with_columns_once
-from chalkline.operators.day_sets import BLOCK, any_of, block_of, both, has_day, pack_days, unpack_days, without
-from chalkline.operators.joins import broadcast_if_small, lookup
+from chalkline.operators.day_sets import BLOCK, any_of, both, has_day, pack_days, unpack_days, without
+from chalkline.operators.joins import broadcast_if_small
 from chalkline.operators.survivors import keep_best
 from chalkline.records.keys import STUDENT, STUDENT_DAY
 from chalkline.storage import checkpoint
@@ -91,9 +91,10 @@ def labelled_day_marks(rows: DataFrame) -> DataFrame:
         .withColumn("disputed", both("marked", or_zero(F.bit_or("marked").over(earlier_labels))))
         .withColumn("disputed", F.bit_or("disputed").over(block))
     )
-    disputes = broadcast_if_small(claims.where("disputed > 0").select(*STUDENT, BLOCK, "disputed")).distinct()
-    keyed = with_columns_once(rows, {"adm_no": clean_cell("adm_no"), BLOCK: block_of("mark_date")})
-    rivals = lookup(keyed, disputes, [*STUDENT, BLOCK], "inner").where(has_day("disputed", "mark_date"))
+    disputes = unpack_days(claims.where("disputed > 0"), "disputed", "mark_date").select(*STUDENT_DAY)
+    rivals = with_columns_once(rows, {"adm_no": clean_cell("adm_no")}).join(
+        broadcast_if_small(disputes), STUDENT_DAY, "left_semi"
+    )
 
     sets = {**{name: F.col("mark") == mark for mark, name in MARKS.items()}, "marked": F.lit(True)}
     decided = pack_days(_winning_rows(clean_marks(rivals)), [*STUDENT, "class_label"], "mark_date", sets)

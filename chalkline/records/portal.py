@@ -16,6 +16,7 @@ from chalkline.functions.numbers import (
     parse_number,
     parse_whole_money,
 )
+from chalkline.operators.columns import with_columns_once
 from chalkline.operators.screening import REASON, screen
 from chalkline.records.keys import SCHOOL_YEAR, YEAR
 from chalkline.records.years import AcademicYears
@@ -47,6 +48,8 @@ SINGLE_TERM_YEAR = "2024-25"
 # The portal prints this day where there has been no refund.
 NO_REFUND = date(1970, 1, 1)
 
+_SECTION_LABELS = {"account_name": "Account Name", "payment_mode": "Payment Mode"}
+
 # For each report, the columns that are read and their headers. The payments report has two named Amount.
 _RECEIPT_HEADERS = {
     "adm_no": "Student Number",
@@ -90,20 +93,24 @@ def undated_pages(pages: DataFrame, years: AcademicYears) -> DataFrame:
 
 def receipt_sections(pages: DataFrame) -> DataFrame:
     """The account sections of receipts pages, without the cancelled receipts at the end."""
-    labels = {"account_name": "Account Name", "payment_mode": "Payment Mode"}
-    return html_sections(pages, "Account Name:", "CANCELLED RECEIPTS", labels).fillna("Unknown", list(labels))
+    return html_sections(pages, "Account Name:", "CANCELLED RECEIPTS")
 
 
 def section_receipts(sections: DataFrame, minimum: int = MINIMUM_RECEIPT) -> DataFrame:
     """The receipts in each section's first table. One with an unreadable date stays, with a null date."""
     headers = F.when(F.array_size("headers") > 0, F.col("headers")).otherwise(F.lit(DEFAULT_RECEIPT_HEADERS))
-    tables = html_tables(sections).where("table_no = 1").withColumn("headers", headers)
+    tables = (
+        html_tables(sections.select("page_id", *SCHOOL_YEAR, "html"), labels=_SECTION_LABELS)
+        .where("table_no = 1")
+        .fillna("Unknown", list(_SECTION_LABELS))
+        .withColumn("headers", headers)
+    )
+    rows = rows_by_header(tables, _RECEIPT_HEADERS).withColumn("sno", cell(0))
+    names_a_student = ~F.col("sno").isin(*SUBTOTAL_MARKS) & F.isnotnull("adm_no") & F.isnotnull("student_name")
     return (
-        rows_by_header(tables, _RECEIPT_HEADERS)
-        .withColumn("sno", cell(0))
-        .where(~F.col("sno").isin(*SUBTOTAL_MARKS) & F.isnotnull("adm_no") & F.isnotnull("student_name"))
-        .withColumns({"paid_on": parse_date("paid_on"), "received_amount": parse_grouped_number("received_amount")})
+        with_columns_once(rows, {"received_amount": F.when(names_a_student, parse_grouped_number("received_amount"))})
         .where(F.col("received_amount") >= minimum)
+        .withColumn("paid_on", parse_date("paid_on"))
         .select("page_id", *SCHOOL_YEAR, "sno", "adm_no", "paid_on", "received_amount", "account_name", "payment_mode")
     )
 
@@ -147,13 +154,9 @@ def screen_concessions(pages: DataFrame) -> DataFrame:
     return screen(typed, {"blank key": F.isnull("adm_no"), "date": F.isnull("granted_on")})
 
 
-def payment_tables(pages: DataFrame) -> DataFrame:
-    """The first table of each payments page; a page without one has a null ``table_no``."""
-    return html_tables(pages, keep_empty_pages=True).where("table_no IS NULL OR table_no = 1")
-
-
-def payment_legs(tables: DataFrame) -> DataFrame:
-    """A row per leg of an online payment. ``is_mismatch`` is the portal's own verdict on it."""
+def payment_legs(pages: DataFrame) -> DataFrame:
+    """A row per leg of an online payment, from each page's first table. ``is_mismatch`` is the portal's verdict."""
+    tables = html_tables(pages.select("page_id", "school_id", "html")).where("table_no = 1")
     rows = rows_by_header(tables, _PAYMENT_HEADERS).where(F.array_max("cells") != "")
     typed = {
         "sno": parse_integer("sno"),

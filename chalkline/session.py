@@ -15,6 +15,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Marks and documents compress so well that a few megabytes are already worth a task of their own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Tables have few partitions, so a task can keep a file open for each instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The jobs share their cleaning steps, and so can reuse each other's generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so wide layouts run faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning the wide layouts does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

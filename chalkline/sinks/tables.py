@@ -95,7 +95,8 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Make a staged version the table."""
-        self._versions.next_numbered(".json").create_atomically(json.dumps(asdict(version)))
+        with self._versions.next_numbered(".json").drafted() as draft:
+            draft.write_text(json.dumps(asdict(version)))
 
     def create_if_absent(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one."""

@@ -5,22 +5,20 @@ The id sets the source order. A file without one gets a stable id made from its
 
 from __future__ import annotations
 
-import sys
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_files
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.text import clean_text
+from chalkline.sources.documents import ship_with_tasks
 from chalkline.storage import SharedPath
 
-# Tasks get these few functions with their work, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # A name too long for one path segment continues in the next, after this mark.
 _SEGMENT_LENGTH = 200

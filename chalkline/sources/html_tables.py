@@ -1,94 +1,116 @@
-"""The tables of HTML report pages as ordered rows of cells, cut out with JVM regular expressions.
+"""The tables of HTML report pages as ordered rows of cells.
 
-The portal's tables are never nested, so no tree is needed. An element that lacks its end tag stops at the
-next one of its kind.
+Spark has no function that decodes HTML text, so tasks cut the tags out in Python. Sections, headers and types
+are dealt with in the JVM. The portal's tables are never nested, so no tree is needed: an element that lacks its
+end tag stops at the next one of its kind.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from html import unescape
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.cells import cells_by_header, header_positions
-from chalkline.functions.text import clean_text, labelled_value, strip
+from chalkline.functions.text import WHITE_SPACE, labelled_value
+from chalkline.sources.documents import explode_documents, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
-_UNSEEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
-_CLASS = r"""(?i)^(?:"[^"]*+"|'[^']*+'|(?!\sclass\s*=)[\s\S])*+\sclass\s*=\s*("[^"]*"|'[^']*'|\S*)"""
+_ATTRIBUTE = re.compile(r"""([^\s=]+)\s*=\s*("[^"]*"|'[^']*'|\S*)""")
+_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>")
+_UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|script\b.*?(?:</script\s*>|\Z))", re.IGNORECASE | re.DOTALL)
 
 
-def _element(name: str, siblings: str | None = None) -> Column:
-    """A pattern whose groups are an element's attributes and its content."""
-    return F.lit(rf"(?i)<{name}(?=[\s/>])({_ATTRIBUTES})>((?:[^<]++|<(?!/?{siblings or name}[\s/>]))*+)")
+def _element(name: str, siblings: str, attributes: str = _ATTRIBUTES) -> re.Pattern:
+    """A pattern whose last group is the element's content."""
+    content = rf"[^<]*+(?:<(?!/?{siblings}[\s/>])[^<]*+)*+"
+    return re.compile(rf"<{name}(?:>|(?=[\s/]){attributes}>)({content})", re.IGNORECASE)
 
 
-def _decode_entities(text: Column) -> Column:
-    # Commons Text ships with Spark and knows every entity of HTML 4; the apostrophe's came later.
-    known = F.replace(text, F.lit("&apos;"), F.lit("'"))
-    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), known)
-    return F.coalesce(decoded, text)
+_TABLE = _element("table", "table", f"({_ATTRIBUTES})")
+_ROW, _HEADER, _CELL = _element("tr", "tr"), _element("th", "t[dh]"), _element("td", "t[dh]")
 
+_TABLE_COLUMNS = "table_no int, css_class string, headers array<string>, rows array<array<string>>, lines array<string>"
 
-def _cell_text(content: Column) -> Column:
-    pieces = F.transform(F.split(content, _TAG), lambda piece: strip(_decode_entities(piece)))
-    has_markup = content.contains("<") | content.contains("&")
-    return F.when(has_markup, F.array_join(pieces, "")).otherwise(strip(content))
 
+def _texts(element: re.Pattern, row: str) -> list[str]:
+    """The text of each of a row's cells: the pieces between tags, decoded, stripped and joined."""
+    return [
+        "".join(unescape(piece).strip(WHITE_SPACE) for piece in _TAG.split(content))
+        if "<" in content or "&" in content
+        else content.strip(WHITE_SPACE)
+        for content in element.findall(row)
+    ]
 
-def _cells(row: Column, tag: str) -> Column:
-    return F.transform(F.regexp_extract_all(row, _element(tag, "t[dh]"), 2), _cell_text)
 
+def _css_class(attributes: str) -> str:
+    values = (value for name, value in _ATTRIBUTE.findall(attributes) if name.lower() == "class")
+    return unescape(next(values, "").strip("\"'")).strip(WHITE_SPACE)
 
-def _visible(html: Column | str) -> Column:
-    return F.regexp_replace(html, _UNSEEN, "")
 
+def _labelled_lines(page: str, labels: Sequence[str]) -> list[str]:
+    # Labels usually stand above the rows, which then need not be cut into lines.
+    next_tag = _TAG.search(page, max(map(page.rfind, labels), default=0))
+    pieces = _TAG.split(page[: next_tag.start()] if next_tag else page)
+    lines = (line for piece in pieces for line in unescape(piece).splitlines())
+    return [line for line in lines if any(label in line for label in labels)]
+
+
+def _tables(html: str | None, wanted_class: str | None, labels: Sequence[str], with_rows: bool) -> Iterator[tuple]:
+    page = _UNSEEN.sub("", html or "")
+    lines = _labelled_lines(page, labels)
+    for table_no, (attributes, content) in enumerate(_TABLE.findall(page), start=1):
+        css_class = _css_class(attributes)
+        if wanted_class is None or wanted_class in css_class.split():
+            first_row = _ROW.search(content)
+            rows = [_texts(_CELL, row) for row in _ROW.findall(content)] if with_rows else None
+            yield table_no, css_class or None, _texts(_HEADER, first_row[1]) if first_row else [], rows, lines
 
-def html_sections(pages: DataFrame, opener: str, stop: str, labels: Mapping[str, str]) -> DataFrame:
-    """Cut each page at ``stop`` and split it wherever ``opener`` stands.
 
-    Gives a row per section, with its ``section_no``, its own ``html`` and a column for each of ``labels``
-    holding the value printed after that label. A page without sections gives a row with a null ``section_no``.
+def html_tables(
+    pages: DataFrame, css_class: str | None = None, labels: Mapping[str, str] | None = None, with_rows: bool = True
+) -> DataFrame:
+    """A row per table: the pages' other columns, ``table_no``, ``css_class``, ``headers`` and ``rows`` of cells.
+
+    ``css_class`` keeps only the tables that have it among their classes. Each of ``labels`` (column name:
+    label) adds the value that the page prints after that label.
     """
-    body = F.substring_index(_visible("html"), stop, 1)
-    sections = F.filter(F.split(body, f"(?={re.escape(opener)})"), lambda piece: piece.startswith(opener))
-    any_label = "|".join(map(re.escape, labels.values()))
-    lines = F.filter(F.split("html", rf"(?:{_TAG}|\R)++"), lambda line: line.rlike(any_label))
-    return (
-        pages.select(*pages.drop("html").columns, F.posexplode_outer(sections).alias("section_no", "html"))
-        .withColumns({"section_no": F.col("section_no") + 1, "_lines": F.transform(lines, _decode_entities)})
-        .withColumns({name: labelled_value("_lines", label) for name, label in labels.items()})
-        .drop("_lines")
-    )
-
-
-def html_tables(pages: DataFrame, css_class: str | None = None, keep_empty_pages: bool = False) -> DataFrame:
-    """A row per table: the pages' other columns, ``table_no``, ``css_class``, ``headers`` and ``markup``.
-
-    ``css_class`` keeps only the tables that have it among their classes. With ``keep_empty_pages``, a page
-    without tables gives one row whose ``table_no`` is null.
+    labels = labels or {}
+    read = partial(_tables, wanted_class=css_class, labels=list(labels.values()), with_rows=with_rows)
+    values = (labelled_value("lines", label).alias(name) for name, label in labels.items())
+    return explode_documents(pages, "html", read, _TABLE_COLUMNS).select("*", *values).drop("lines")
+
+
+def _without_comments(html: str) -> Column:
+    return F.regexp_replace(html, r"<!--(?s:.*?)(?:-->|\z)", "")
+
+
+def has_table(html: str = "html") -> Column:
+    """Whether a page has a table outside its comments."""
+    return _without_comments(html).rlike(r"(?i)<table[\s/>]").eqNullSafe(True)
+
+
+def html_sections(pages: DataFrame, opener: str, stop: str) -> DataFrame:
+    """Cut each page at ``stop`` and split it wherever ``opener`` stands.
+
+    Gives a row per section, with its ``section_no`` from 1 and its own ``html``. A page without sections
+    gives a row in which both are null.
     """
-    explode = F.posexplode_outer if keep_empty_pages else F.posexplode
-    found = explode(F.regexp_extract_all(_visible("html"), _element("table"), 0))
-    attributes = F.regexp_extract("markup", rf"^<\w+({_ATTRIBUTES})>", 1)
-    tables = pages.select(*pages.drop("html").columns, found.alias("table_no", "markup")).withColumns(
-        {
-            "table_no": F.col("table_no") + 1,
-            "css_class": clean_text(F.btrim(F.regexp_extract(attributes, _CLASS, 1), F.lit("\"'"))),
-        }
-    )
-    if css_class:
-        tables = tables.where(F.array_contains(F.split("css_class", r"\s+"), css_class))
-    return tables.withColumn("headers", _cells(F.regexp_substr("markup", _element("tr")), "th"))
+    pieces = F.split(F.substring_index(_without_comments("html"), stop, 1), re.escape(opener))
+    sections = F.posexplode_outer(F.filter(pieces, lambda _, place: place > 0)).alias("section_no", "_section")
+    whole = {"section_no": F.col("section_no") + 1, "html": F.concat(F.lit(opener), "_section")}
+    return pages.select("*", sections).withColumns(whole).drop("_section")
 
 
 def table_rows(tables: DataFrame) -> DataFrame:
     """A row per ``tr`` of each table, with its ``row_no`` from 1 and the text of its ``td`` as ``cells``."""
-    rows = F.transform(F.regexp_extract_all("markup", _element("tr"), 2), lambda row: _cells(row, "td"))
-    exploded = tables.select(*tables.drop("markup").columns, F.posexplode(rows).alias("row_no", "cells"))
+    exploded = tables.select("*", F.posexplode("rows").alias("row_no", "cells")).drop("rows")
     return exploded.withColumn("row_no", F.col("row_no").cast("bigint") + 1)
 
 

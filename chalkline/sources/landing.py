@@ -44,7 +44,7 @@ class Landing:
     def raw(self, table: str, spread_by: str | None = None) -> DataFrame:
         """A table as it landed.
 
-        Documents and marks compress so well that a lot of work can sit in too few file splits. With
+        Documents compress so well that a lot of work can sit in too few file splits. With
         ``spread_by``, a table too small to give each core a split is shuffled by that column first.
         """
         if self._strict:

@@ -101,6 +101,6 @@ LAYOUTS: dict[str, dict[str, str]] = {
 }
 
 
-def schema_of(table: str) -> str:
-    """A landed table's layout as a DDL string."""
-    return ", ".join(f"{name} {kind}" for name, kind in LAYOUTS[table].items())
+def schema_of(table: str, columns: Iterable[str] | None = None) -> str:
+    """A landed table's layout, or that of some of its ``columns``, as a DDL string."""
+    return ", ".join(f"{name} {LAYOUTS[table][name]}" for name in columns or LAYOUTS[table])

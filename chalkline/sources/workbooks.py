@@ -4,24 +4,19 @@ from __future__ import annotations
 
 import io
 import posixpath
-import sys
 import zipfile
-from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from chalkline.functions.text import WHITE_SPACE
 from chalkline.operators.screening import REASON, rejected
+from chalkline.sources.documents import explode_documents, ship_with_tasks
 
-# Tasks get these few functions with their work, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
-_ROW_COLUMNS = {"row_no": "bigint", "last_row_no": "bigint", "cells": "array<string>", REASON: "string"}
-_ROW_TYPES = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.string())
+_ROW_COLUMNS = f"row_no bigint, last_row_no bigint, cells array<string>, {REASON} string"
 
 
 def _namespace(element: ElementTree.Element) -> str:
@@ -106,19 +101,7 @@ def workbook_rows(workbooks: DataFrame, content: str = "xlsx") -> DataFrame:
     ``cells`` holds the stripped values from column A on, null where blank, and ``last_row_no`` is where the
     sheet ends. An unreadable workbook gives one row that has only a ``reject_reason``.
     """
-    kept = workbooks.drop(content)
-    names = kept.columns
-    columns = {**dict(kept.dtypes), **_ROW_COLUMNS}
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, workbook in enumerate(batch[content]):
-                if rows := _sheet_rows(workbook.as_py()):
-                    repeated = [pa.repeat(batch[name][index], len(rows)) for name in names]
-                    own = [pa.array(values, kind) for values, kind in zip(zip(*rows), _ROW_TYPES)]
-                    yield pa.RecordBatch.from_arrays(repeated + own, names=list(columns))
-
-    return workbooks.mapInArrow(read, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    return explode_documents(workbooks, content, _sheet_rows, _ROW_COLUMNS)
 
 
 def unreadable_workbooks(rows: DataFrame) -> DataFrame:

@@ -81,10 +81,11 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_atomically(self, text: str) -> None:
-        """Create a small file that readers see whole or not at all; an existing file is an error."""
+    @contextmanager
+    def drafted(self) -> Iterator[SharedPath]:
+        """Give a hidden path to write a file or folder to, which takes this new name once the block succeeds."""
         draft = SharedPath(self.spark, f"{self._path.getParent().toString()}/_{uuid.uuid4().hex}")
-        draft.write_text(text)
+        yield draft
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was written by another run")
 

@@ -23,9 +23,11 @@ PAYMENT_MATCHES = TableSpec("payment_matches")
 PAYMENT_ATTEMPTS = TableSpec("payment_attempts")
 PAYMENT_SESSIONS = TableSpec("payment_sessions", key=[*STUDENT, "started_at"], partition_by="month")
 
+_STREAMED_COLUMNS = [*EXPORT_ORDER, *TRANSACTION, "udfex5", "amount", "txn_date", "description"]
+
 
 def _entries(job: StreamJob) -> DataFrame:
-    return gateway_entries(clean_landed(job.feed("gateway_rows")))
+    return gateway_entries(clean_landed(job.feed("gateway_rows", _STREAMED_COLUMNS)))
 
 
 def stream_gateway_transactions(

@@ -13,7 +13,7 @@ from chalkline.sinks.tables import Table, TableSpec
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import Landing, delivery_number
 from chalkline.sources.layouts import schema_of
-from chalkline.storage import cached
+from chalkline.storage import checkpoint
 
 # No row may be dropped for being late, so there are no watermarks and state only grows. RocksDB keeps it off
 # the heap and uploads only each batch's changes.
@@ -52,11 +52,14 @@ class StreamJob:
         self._home = self.warehouse.root / f"streams/{spec.name}"
         self._batches = batches
 
-    def feed(self, table: str) -> DataFrame:
-        """A landed table as a stream with its declared schema. The whole table makes about ``batches`` batches."""
-        path = self._landing.path(table)
-        source = str(path) if path.is_folder() else self._split_archive(table)
-        schema, options = schema_of(table), {"recursiveFileLookup": not path.is_folder()}
+    def feed(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """A landed table, or some ``columns`` of it, as a stream with the declared schema.
+
+        The whole table makes about ``batches`` batches.
+        """
+        path, schema = self._landing.path(table), schema_of(table, columns)
+        source = str(path) if path.is_folder() else self._split_archive(table, columns or ["*"])
+        options = {"recursiveFileLookup": not path.is_folder()}
         files = self._spark.read.schema(schema).options(**options).parquet(source).inputFiles()
         per_batch = max(1, math.ceil(len(files) / self._batches))
         return self._spark.readStream.schema(schema).options(**options, maxFilesPerTrigger=per_batch).parquet(source)
@@ -70,12 +73,11 @@ class StreamJob:
     ) -> None:
         """Pass each batch and its number to ``apply``, which must bear getting a batch again after a stop.
 
-        A batch is computed once and cached for ``apply``, after ``condense`` if that is given.
+        A batch is checkpointed for ``apply``, after ``condense`` if that is given, so its state changes once.
         """
 
         def apply_once_computed(batch: DataFrame, number: int) -> None:
-            with cached(condense(batch) if condense else batch) as rows:
-                apply(rows, number)
+            apply(checkpoint(condense(batch) if condense else batch), number)
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(apply_once_computed).trigger(availableNow=True)
         with _state_defaults(self._spark):
@@ -85,14 +87,15 @@ class StreamJob:
         finally:
             query.stop()
 
-    def _split_archive(self, table: str) -> str:
+    def _split_archive(self, table: str, columns: Sequence[str]) -> str:
         """Cut a table that landed as one file into deliveries by landing time: a stream takes files whole."""
         archive, folder = self._landing.path(table), self._home / f"deliveries/{table}"
         edition = folder / f"{archive.modified_at()}-{archive.size()}"
-        if not (edition / "_SUCCESS").exists():
+        if not edition.exists():
             rows = self._landing.raw(table)
-            deliveries = rows.withColumn("delivery", delivery_number(rows, self._batches))
-            deliveries.write.parquet(str(edition), mode="overwrite", partitionBy="delivery")
+            deliveries = rows.select(*columns, delivery_number(rows, self._batches).alias("delivery"))
+            with edition.drafted() as draft:
+                deliveries.write.parquet(str(draft), partitionBy="delivery")
         return str(folder)
 
 
@@ -101,4 +104,5 @@ def upsert(table: Table, key: Sequence[str], changed: DataFrame, rows: DataFrame
     if partitions:
         stored = table.read(partitions=partitions)
         kept = stored.join(changed.select(*key), list(key), "left_anti")
-        table.replace_partitions(kept.unionByName(rows.select(*stored.columns)).hint("rebalance", table.partition_by), partitions)
+        merged = kept.unionByName(rows.select(*stored.columns))
+        table.replace_partitions(merged.hint("rebalance", table.partition_by), partitions)
