@@ -8,133 +8,147 @@ claim rather than to each other, so the work grows with the records and not with
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.text import name_key, recode, without_markers
 from chalkline.identity.numbers import identity_number
 from chalkline.operators.components import connected_components, relabel
-from chalkline.operators.joins import lookup, without_keys
+from chalkline.operators.joins import broadcast_if_small, flag_matches, lookup
+from chalkline.operators.ordering import serial_number
 from chalkline.operators.similarity import near_pairs
 from chalkline.records import Records
-from chalkline.records.keys import SHEET_ORDER, STUDENT, YEAR
+from chalkline.records.keys import SHEET_ORDER, STUDENT, STUDENT_YEAR, YEAR
+from chalkline.session import Background
 from chalkline.storage import set_down
 
-# The kinds of claim, strongest first.
+# The kinds of claim, strongest first. The first two hold even if the records' other own numbers differ.
 RULES = {
     1: "own number and another detail",
-    2: "name and parents",
-    3: "similar name, birth date and parents",
-    4: "name, birth date and transfer certificate",
+    2: "name, birth date and parents",
+    3: "name and parents",
+    4: "similar name, birth date and parents",
+    5: "name, birth date and transfer certificate",
 }
-BY_NUMBER, BY_PARENTS, BY_SIMILAR_NAME, BY_TRANSFER = RULES
+BY_NUMBER, BY_BIRTH, BY_PARENTS, BY_SIMILAR_NAME, BY_TRANSFER = RULES
 
 OWN_NUMBERS = ("student_aadhar", "pen_number", "apaar_id")
 
 # A number written beside more names than this is a filler, and no evidence of anything.
 MAX_NAMES_PER_NUMBER = 5
 
-_MERGED_DETAILS = ("student_name", "dob", "mother_name", "father_name", *OWN_NUMBERS)
-
-
-def _evidence(roster_lines: DataFrame) -> DataFrame:
-    """Each line's usable details, with placeholders as nulls."""
+_NAMES = ("student_name", "mother_name", "father_name")
+_PARENTS = ("father_aadhar", "mother_aadhar", "parent_names")
+_MERGED_DETAILS = (*_NAMES, "dob", *OWN_NUMBERS)
+_CLAIM = ["rule", "digest", "second_digest"]
 
-    def name(column: str) -> Column:
-        return name_key(without_markers(column))
 
-    both_parents = F.concat(name("mother_name"), F.lit(" "), name("father_name"))
-    parents = F.array(identity_number("father_aadhar"), identity_number("mother_aadhar"), both_parents)
-    return roster_lines.select(
-        F.struct(*STUDENT).alias("student"),
+def _evidence(roster_lines: DataFrame, transfers: DataFrame, numbering: DataFrame) -> DataFrame:
+    """Each line's usable details under its student's ``record`` number, with placeholders as nulls."""
+    lines = flag_matches(lookup(roster_lines, numbering, STUDENT, "inner"), transfers, STUDENT_YEAR, "applied")
+    usable = lines.select(
+        "record",
         YEAR,
         *SHEET_ORDER,
-        *(without_markers(column).alias(column) for column in ("student_name", "mother_name", "father_name")),
-        *(identity_number(column, 8, 18).alias(column) for column in OWN_NUMBERS),
+        "applied",
         "dob",
-        name("student_name").alias("name"),
-        F.array_compact(parents).alias("parents"),
+        *(without_markers(name).alias(name) for name in _NAMES),
+        *(identity_number(name, 8, 18).alias(name) for name in OWN_NUMBERS),
+        *(identity_number(name).alias(name) for name in ("father_aadhar", "mother_aadhar")),
     )
+    parent_names = F.concat(name_key("mother_name"), F.lit(" "), name_key("father_name"))
+    compared = {"name": name_key("student_name"), "parent_names": parent_names}
+    return _without_fillers(set_down(usable.withColumns(compared)))
 
 
-def _claims(rows: DataFrame, rule: int, *details: str) -> DataFrame:
-    claim = F.array(*(F.col(detail).cast("string") for detail in details))
-    return rows.dropna(subset=details).select("student", F.lit(rule).alias("rule"), claim.alias("claim"))
+def _without_fillers(evidence: DataFrame) -> DataFrame:
+    uses = evidence.select("name", F.explode(F.array(*OWN_NUMBERS)).alias("filler")).dropna()
+    names = uses.groupBy("filler").agg(F.count_distinct("name").alias("n_names"))
+    fillers = broadcast_if_small(set_down(names.where(F.col("n_names") > MAX_NAMES_PER_NUMBER).select("filler")))
+    for number in OWN_NUMBERS:
+        flagged = lookup(evidence, fillers.withColumn(number, F.col("filler")), [number])
+        evidence = flagged.withColumn(number, F.when(F.isnull("filler"), F.col(number))).drop("filler")
+    return evidence
 
 
-def _number_claims(evidence: DataFrame) -> DataFrame:
-    """A student's own number counts when the name, the birth date or a second number bears it out."""
-    numbers = evidence.unpivot(["student", "name", "dob", *SHEET_ORDER], list(OWN_NUMBERS), "kind", "digits")
-    numbers = numbers.where(F.isnotnull("digits")).withColumn("number", F.concat_ws(" ", "kind", "digits"))
-    names = numbers.groupBy("number").agg(F.count_distinct("name").alias("n_names"))
-    lines = (
-        without_keys(numbers, names.where(F.col("n_names") > MAX_NAMES_PER_NUMBER), ["number"])
-        .groupBy("student", "name", "dob", *SHEET_ORDER)
-        .agg(F.collect_list("number").alias("numbers"))
-        .withColumn("number", F.explode("numbers"))
-    )
-    later_numbers = F.filter("numbers", lambda other: other > F.col("number"))
-    support = F.explode(F.concat(F.array("name", F.col("dob").cast("string")), later_numbers))
-    return _claims(lines.withColumn("support", support), BY_NUMBER, "number", "support")
+def _claim(rule: int, *details: str) -> Column:
+    """A claim as a 128-bit digest of its details, which keeps shuffles narrow; null if a detail is missing."""
+    listed, is_complete = ", ".join(details), " AND ".join(f"{detail} IS NOT NULL" for detail in details)
+    claim = f"struct({rule} AS rule, xxhash64({listed}) AS digest, xxhash64({rule}, {listed}) AS second_digest)"
+    return F.expr(f"CASE WHEN {is_complete} THEN {claim} END")
+
 
+def _claims(evidence: DataFrame, claims: list[Column]) -> DataFrame:
+    numbers = (F.col(name).cast("bigint") for name in OWN_NUMBERS)
+    return evidence.select("record", *numbers, F.inline(F.array(*claims))).where(F.isnotnull("rule"))
 
-def _parent_claims(evidence: DataFrame) -> DataFrame:
-    """Siblings don't share a name. Children of the same parents and birthday may differ by a misspelling."""
-    children = evidence.select("student", "name", "dob", F.explode("parents").alias("parent")).distinct()
+
+def _exact_claims(evidence: DataFrame) -> DataFrame:
+    """An own number counts when the name, the birth date or a second number bears it out. Siblings differ in name."""
+    backed = [*combinations(OWN_NUMBERS, 2), *((number, other) for number in OWN_NUMBERS for other in ("name", "dob"))]
+    claims = [
+        *(_claim(BY_NUMBER, *details) for details in backed),
+        *(_claim(BY_BIRTH, "name", "dob", parent) for parent in _PARENTS),
+        *(_claim(BY_PARENTS, "name", parent) for parent in _PARENTS),
+    ]
+    return _claims(evidence.select("record", "name", "dob", *OWN_NUMBERS, *_PARENTS).distinct(), claims)
+
+
+def _misspelling_claims(evidence: DataFrame) -> DataFrame:
+    """Children of the same parents and birthday whose names are within two edits."""
     birth = ["parent", "dob"]
-    spellings = children.groupBy(*birth).agg(F.count_distinct("name").alias("n_names"))
-    rivals = lookup(children, spellings.where("n_names > 1"), birth, "left_semi")
+    children = evidence.select("record", *OWN_NUMBERS, "name", "dob", F.explode(F.array(*_PARENTS)).alias("parent"))
+    children = children.dropna(subset=[*birth, "name"])
+    spelling = F.xxhash64("name")
+    varied = children.groupBy(*birth).agg((F.min(spelling) != F.max(spelling)).alias("varies")).where("varies")
+    rivals = set_down(lookup(children, varied, birth, "left_semi"))
     variants = near_pairs(rivals, birth, "name").withColumn("name", F.explode(F.array("text_a", "text_b")))
     misspelt = lookup(rivals, variants, [*birth, "name"], "inner")
-    return _claims(children, BY_PARENTS, "name", "parent").union(
-        _claims(misspelt, BY_SIMILAR_NAME, *birth, "text_a", "text_b")
-    )
-
+    return _claims(misspelt, [_claim(BY_SIMILAR_NAME, *birth, "text_a", "text_b")])
 
-def _transfer_claims(evidence: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Name and birthday alone count if just two records have them, and one left by certificate before the other came."""
-    applied = transfers.select(F.struct(*STUDENT).alias("student"), F.col(YEAR).alias("last_year"), F.lit(True).alias("applied"))
-    stays = (
-        evidence.groupBy("student", "name", "dob")
-        .agg(F.min(YEAR).alias("first_year"), F.max(YEAR).alias("last_year"))
-        .transform(lookup, applied, ["student", "last_year"])
-    )
-    left_in = F.min(F.when(F.col("applied"), F.col("last_year")))
-    moves = stays.groupBy("name", "dob").agg(
-        ((F.count("*") == 2) & (left_in < F.max("first_year"))).alias("is_move"),
-        F.array(F.min("student"), F.max("student")).alias("students"),
-    )
-    return _claims(moves.where("is_move").withColumn("student", F.explode("students")), BY_TRANSFER, "name", "dob")
 
+def _claim_links(claims: DataFrame) -> DataFrame:
+    """Edges from the first record making each shared claim to all that make it, with the claim's ``rule``.
 
-def _links(claims: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Edges from the first record making each shared claim to the others, with the claim's ``rule``.
-
-    A claim that rests on no own number is void if its records carry different ones, as twins' do.
+    A weak claim is void if its records carry different own numbers, as twins' do.
     """
-    numbers = evidence.groupBy("student").agg(*(F.min(F.col(name).cast("bigint")).alias(name) for name in OWN_NUMBERS))
-    claims = set_down(lookup(claims.distinct(), numbers, ["student"], "inner"))
+    claims = set_down(claims)
     conflict = F.greatest(*(F.min(name) != F.max(name) for name in OWN_NUMBERS), F.lit(False))
     upheld = (
-        claims.groupBy("rule", "claim")
-        .agg(F.min("student").alias("a"), F.count("*").alias("n_records"), conflict.alias("conflict"))
-        .where((F.col("n_records") > 1) & ((F.col("rule") == BY_NUMBER) | ~F.col("conflict")))
+        claims.groupBy(*_CLAIM)
+        .agg(F.min("record").alias("a"), F.max("record").alias("last"), conflict.alias("conflict"))
+        .where((F.col("a") < F.col("last")) & (F.col("rule").isin(BY_NUMBER, BY_BIRTH) | ~F.col("conflict")))
+    )
+    return lookup(claims, upheld, _CLAIM, "inner").select("a", F.col("record").alias("b"), "rule")
+
+
+def _transfer_links(evidence: DataFrame) -> DataFrame:
+    """Name and birthday alone link two records if no third has them, and one left by certificate before the other."""
+    stays = (
+        evidence.dropna(subset=["name", "dob"])
+        .groupBy("name", "dob", "record")
+        .agg(
+            F.min(YEAR).alias("came_in"),
+            F.when(F.max(F.when(F.col("applied"), F.col(YEAR))) == F.max(YEAR), F.max(YEAR)).alias("left_in"),
+        )
     )
-    return lookup(claims, upheld, ["rule", "claim"], "inner").select("a", F.col("student").alias("b"), "rule")
+    is_move = (F.count("*") == 2) & (F.min("left_in") < F.max("came_in"))
+    ends = (F.min("record").alias("a"), F.max("record").alias("last"))
+    moves = stays.groupBy("name", "dob").agg(is_move.alias("is_move"), *ends).where("is_move")
+    return moves.select("a", F.explode(F.array("a", "last")).alias("b"), F.lit(BY_TRANSFER).alias("rule"))
 
 
 def _merged_details(identified: DataFrame) -> DataFrame:
     """For each identity, the latest known value of every detail, and the details on which its lines disagree."""
 
     def latest(name: str) -> Column:
-        return F.max(F.when(F.isnotnull(name), F.struct(YEAR, *SHEET_ORDER, name)))[name].alias(name)
+        return F.max_by(name, F.when(F.isnotnull(name), F.struct(YEAR, *SHEET_ORDER))).alias(name)
 
     disputed = (F.when(F.min(name) != F.max(name), name) for name in ("name", "dob", *OWN_NUMBERS))
-    return identified.groupBy("identity").agg(
-        F.count_distinct("student").alias("n_records"),
-        *map(latest, _MERGED_DETAILS),
-        F.nullif(F.concat_ws(", ", *disputed), F.lit("")).alias("conflicts"),
-    )
+    conflicts = F.nullif(F.concat_ws(", ", *disputed), F.lit("")).alias("conflicts")
+    return identified.groupBy("identity").agg(*map(latest, _MERGED_DETAILS), conflicts)
 
 
 def student_identities(roster_lines: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -142,23 +156,23 @@ def student_identities(roster_lines: DataFrame, transfers: DataFrame) -> DataFra
 
     An identity is named after the child's smallest record, by school and admission number.
     """
-    evidence = set_down(_evidence(roster_lines))
-    claims = _number_claims(evidence).union(_parent_claims(evidence)).union(_transfer_claims(evidence, transfers))
-    links = set_down(_links(claims, evidence).groupBy("a", "b").agg(F.min("rule").alias("rule")))
-    identified = relabel(evidence.withColumn("identity", F.col("student")), "identity", connected_components(links))
-
-    members = identified.select("student", "identity").distinct()
-    names = members.groupBy("identity").agg(F.min("student").alias("first"))
-    rules = links.groupBy(F.col("b").alias("student")).agg(recode(F.min("rule"), RULES).alias("linked_by"))
-    described = lookup(members.join(rules, "student", "left"), names.join(_merged_details(identified), "identity"), ["identity"])
-    return described.select(
-        "student.*",
-        *(F.col("first")[name].alias(f"identity_{name}") for name in STUDENT),
-        "n_records",
-        "linked_by",
-        *_MERGED_DETAILS,
-        "conflicts",
-    )
+    numbering = serial_number(roster_lines.select(*STUDENT).distinct(), "record", STUDENT)
+    evidence = _evidence(roster_lines, transfers, numbering)
+    with Background(roster_lines.sparkSession) as background:
+        exact = background.start(_claim_links, _exact_claims(evidence))
+        misspelt = _claim_links(_misspelling_claims(evidence))
+    links = set_down(exact.result().union(misspelt).union(_transfer_links(evidence)))
+    components = set_down(connected_components(links))
+
+    def identify(rows: DataFrame) -> DataFrame:
+        return relabel(rows.withColumn("identity", F.col("record")), "identity", components)
+
+    rules = links.groupBy(F.col("b").alias("record")).agg(recode(F.min("rule"), RULES).alias("linked_by"))
+    names = {f"identity_{name}": F.min_by(name, "record") for name in STUDENT} | {"n_records": F.count("*")}
+    identities = identify(numbering).groupBy("identity").agg(*(value.alias(name) for name, value in names.items()))
+    described = identities.join(_merged_details(identify(evidence)), "identity")
+    members = lookup(identify(numbering).join(rules, "record", "left"), described, ["identity"], "inner")
+    return members.select(*STUDENT, *names, "linked_by", *_MERGED_DETAILS, "conflicts")
 
 
 def resolve_student_identities(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,39 +1,40 @@
 """Loading attendance grids into one row per student and day, and the dimensions drawn from those rows.
 
 The grids are read once, into day sets. Marks and calendars stay packed through every shuffle, and become a row
-per day only on the way out. The *scope* of a load names the columns whose grids are taken together.
+per day only on the way out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.classes import BRANCH_NAMES, GRADE_COLORS, GRADE_NAMES, grade_branch, label_grade, plain_label
+from chalkline.functions.classes import BRANCH_NAMES, GRADE_COLORS, GRADE_NAMES
 from chalkline.functions.numbers import or_zero
 from chalkline.functions.text import first_match, recode
-from chalkline.operators.day_sets import (
-    BLOCK,
-    any_of,
-    both,
-    days_before,
-    first_day,
-    has_day,
-    merge_days,
-    unpack_days,
-    without,
-)
-from chalkline.operators.joins import salted_lookup
+from chalkline.operators.day_sets import days_before, has_day, unpack_days, without
 from chalkline.operators.ordering import serial_number
 from chalkline.operators.survivors import keep_best
 from chalkline.records import Records
 from chalkline.records.classes import ClassSections
 from chalkline.records.fees import LEDGER_ORDER
-from chalkline.records.grids import GRID_MASKS, grid_day_sets, grid_records, header_problems, read_headers
-from chalkline.records.keys import FILE_ORDER, SCHOOL_YEAR, STUDENT, STUDENT_DAY, STUDENT_YEAR, YEAR
+from chalkline.records.grids import (
+    GRID_MASKS,
+    STATUS_IDS,
+    grid_day_sets,
+    grid_records,
+    grid_students,
+    header_problems,
+    read_headers,
+    status_sets,
+    yearly_day_sets,
+    yearly_students,
+)
+from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_DAY, STUDENT_YEAR, YEAR
 from chalkline.records.marks import is_real_student
 from chalkline.session import Background, shuffle_partitions
 from chalkline.sinks.tables import TableSpec
@@ -44,8 +45,6 @@ ATTENDANCE = TableSpec("attendance_report", key=[*STUDENT_YEAR, "mark_date"], pa
 POOLED_ATTENDANCE = TableSpec("attendance_all_years", key=STUDENT_DAY, partition_by=YEAR)
 CLASS_TABLE = TableSpec("class_table", key=["school_id", "member_id"])
 
-# The values of an attendance row's status_id, by the mask that holds the days, and their labels.
-STATUS_IDS = {"absent": 1, "present": 2, "not_joined": 3, "holiday": 4, "no_status": 0}
 STATUS_LABELS = {1: "Absent", 2: "Present", 3: "Not Joined", 4: "Holiday"}
 
 # The portal fills earlier grids for students admitted from this day on, whose numbers are above this one.
@@ -55,46 +54,6 @@ _DIMENSIONS = ("class", "grade", "branch", "status")
 _DIMENSION_SCHEMA = "school_id bigint, member_id bigint, label string, parent_id int, color string"
 
 
-def grid_students(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A row per student and scope: the first class given, the day ``first_marked``, and all ``marks`` by block."""
-    student = [*scope, "adm_no"]
-    first_label = F.min(F.when(F.isnotnull("class_label"), F.struct(*FILE_ORDER, "class_label")))
-    blocks = merge_days(sets.where("row_no > 1"), student, GRID_MASKS, first_label.alias("first_label"))
-    # Day columns are dated 1900 to 2099, which bounds a student's blocks.
-    marks = F.collect_list(F.when(F.isnotnull(BLOCK), F.struct(BLOCK, F.struct("absent", "present", "holiday"))))
-    return (
-        blocks.groupBy(*student)
-        .agg(
-            plain_label(F.min("first_label")["class_label"]).alias("class_label"),
-            F.min(first_day("marked")).alias("first_marked"),
-            F.map_from_entries(marks).alias("marks"),
-        )
-        .withColumn("grade_id", label_grade("class_label"))
-        .withColumn("branch_id", grade_branch("grade_id"))
-    )
-
-
-def status_sets(students: DataFrame, sets: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Give each student all days ``listed`` by the grids of their scope, divided among the ``STATUS_IDS`` masks."""
-    calendars = (
-        merge_days(sets.where((F.col("row_no") == 1) & F.isnotnull(BLOCK)), scope, ["marked"])
-        .groupBy(*scope)
-        .agg(F.sort_array(F.collect_list(F.struct(BLOCK, F.col("marked").alias("listed")))).alias("calendar"))
-    )
-    blocks = salted_lookup(students, calendars, scope, ["adm_no"], "inner").select("*", F.inline("calendar"))
-    own = F.try_element_at("marks", F.col(BLOCK))
-    absent, present, holiday = (or_zero(own[name]) for name in ("absent", "present", "holiday"))
-    not_joined = both("listed", days_before("first_marked"))
-    masks = {
-        "absent": absent,
-        "present": without(present, absent),
-        "holiday": without(holiday, any_of(absent, present)),
-        "not_joined": not_joined,
-        "no_status": without("listed", any_of(absent, present, holiday, not_joined)),
-    }
-    return blocks.withColumns(masks).drop("calendar", "marks", "first_marked")
-
-
 def attendance_rows(statuses: DataFrame) -> DataFrame:
     """Unpack the status sets of numbered students into a row per day, with its ``status_id`` and ``id``.
 
@@ -110,10 +69,6 @@ def attendance_rows(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _with_ledger_flag(students: DataFrame, ledger: DataFrame) -> DataFrame:
-    return students.join(ledger.select(*STUDENT_YEAR, F.lit(True).alias("in_ledger")).distinct(), STUDENT_YEAR, "left")
-
-
 def _number_payers(load: Load, students: DataFrame, in_ledger: Column, scope: Sequence[str]) -> DataFrame:
     """The students in the ledger, each with a ``student_no``. The head counts go into the load's report."""
     students = checkpoint(students)
@@ -122,11 +77,6 @@ def _number_payers(load: Load, students: DataFrame, in_ledger: Column, scope: Se
     return serial_number(students.where(in_ledger), "student_no", [*scope, "adm_no"])
 
 
-def _yearly_day_sets(records: Records, files: DataFrame) -> DataFrame:
-    entries = grid_records(read_headers(records.years.by_label(files)))
-    return checkpoint(grid_day_sets(entries, SCHOOL_YEAR))
-
-
 def load_attendance(
     spark: SparkSession,
     input_dir: str,
@@ -145,9 +95,9 @@ def load_attendance(
     ledger = records.fee_lines if ledger is None else ledger
     with Load(spark, output_dir, ATTENDANCE) as load:
         load.set_aside("files", header_problems(read_headers(files)))
-        sets = _yearly_day_sets(records, files)
-        students = _with_ledger_flag(grid_students(sets.where(is_real_student()), SCHOOL_YEAR), ledger)
-        payers = _number_payers(load, records.classes.by_label(students), F.col("in_ledger"), SCHOOL_YEAR)
+        sets = yearly_day_sets(files, records.years)
+        students = records.classes.by_label(yearly_students(sets, ledger))
+        payers = _number_payers(load, students, F.col("in_ledger"), SCHOOL_YEAR)
         rows = attendance_rows(status_sets(payers, sets, SCHOOL_YEAR))
         rows = rows.select("id", *ATTENDANCE.key, "class_no", "grade_id", "branch_id", "status_id")
         return load.publish(rows, audit=True)
@@ -201,14 +151,12 @@ def load_attendance_all_years(
 def attendance_dimensions(statuses: DataFrame) -> DataFrame:
     """The classes, grades, branches and statuses that occur in each school's status sets, null and 0 included."""
 
-    def member(
-        dimension: str, member_id: Column | int, label: Column | str | None, parent: str = "NULL", color: Column = None
-    ) -> Column:
+    def member(dimension: str, member_id: Any, label: Any, parent_id: Any = None, color: Any = None) -> Column:
         return F.struct(
             F.lit(dimension).alias("dimension"),
             F.lit(member_id).cast("bigint").alias("member_id"),
             F.lit(label).cast("string").alias("label"),
-            F.expr(parent).cast("int").alias("parent_id"),
+            F.lit(parent_id).cast("int").alias("parent_id"),
             F.lit(color).cast("string").alias("color"),
         )
 
@@ -218,8 +166,8 @@ def attendance_dimensions(statuses: DataFrame) -> DataFrame:
     )
     grade_color = recode("grade_id", dict(zip(GRADE_NAMES, GRADE_COLORS.values())))
     members = F.array(
-        member("class", F.col("class_no"), F.col("class_label"), "grade_id"),
-        member("grade", F.col("grade_id"), recode("grade_id", GRADE_NAMES), "branch_id", grade_color),
+        member("class", F.col("class_no"), F.col("class_label"), F.col("grade_id")),
+        member("grade", F.col("grade_id"), recode("grade_id", GRADE_NAMES), F.col("branch_id"), grade_color),
         member("branch", F.col("branch_id"), recode("branch_id", BRANCH_NAMES)),
         *(
             F.when(F.col(mask) > 0, member("status", status, STATUS_LABELS.get(status)))
@@ -232,12 +180,7 @@ def attendance_dimensions(statuses: DataFrame) -> DataFrame:
 
 def load_attendance_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the class, grade, branch and status dimensions of the attendance, and reload ``class_table``."""
-    records = Records(spark, input_dir, strict=True)
-    sets = _yearly_day_sets(records, records.csv_files("attendance"))
-    students = _with_ledger_flag(grid_students(sets.where(is_real_student()), SCHOOL_YEAR), records.fee_lines)
-    payers = records.classes.by_label(students.where("in_ledger"))
-    members = checkpoint(attendance_dimensions(status_sets(payers, sets, SCHOOL_YEAR)))
-
+    members = checkpoint(attendance_dimensions(Records(spark, input_dir, strict=True).grid_statuses()))
     warehouse = Warehouse(spark, output_dir)
     exports = {name: warehouse.export(f"{name}_dimension") for name in _DIMENSIONS}
     with Background(spark) as background:

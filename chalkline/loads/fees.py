@@ -41,7 +41,8 @@ def staff_members(fee_lines: DataFrame) -> DataFrame:
 def ledger_rows(fee_lines: DataFrame) -> DataFrame:
     """The ledger with its dimension ids. Lines are numbered before repeats go, so ``sno`` can have gaps."""
     kept = ["fb_no", *MONEY_COLUMNS, "class_no", "staff"]
-    lines = fee_lines.select(*STUDENT_YEAR, *SHEET_ORDER, *kept, "student_name", "staff_name", "payment_status", "total_fees")
+    labels = ["student_name", "staff_name", "payment_status"]
+    lines = fee_lines.select(*STUDENT_YEAR, *SHEET_ORDER, *kept, *labels, "total_fees")
     with Background(lines.sparkSession) as background:
         statuses, staff = background.start(payment_statuses, lines), background.start(staff_members, lines)
         rows = ledger(serial_number(lines, "sno", SHEET_ORDER))

@@ -59,7 +59,8 @@ def screen_flat_receipts(rows: DataFrame, years: AcademicYears) -> DataFrame:
     """
     shaped = with_source_shape(rows, "page_id", F.get("cells", 0).contains("TERM"))
     listed = shaped.where(~(F.col("in_summary") & F.col("academic_year").eqNullSafe(SINGLE_TERM_YEAR)))
-    typed = bind_receipt_cells(years.by_label(listed, "left")).withColumn("class_label", hyphenate_section("class_label"))
+    typed = bind_receipt_cells(years.by_label(listed, "left"))
+    typed = typed.withColumn("class_label", hyphenate_section("class_label"))
     faults = {
         "width": ~F.col("source_width").isin(*RECEIPT_WIDTHS) | (F.size("cells") != F.col("source_width")),
         "year": F.isnull(YEAR),

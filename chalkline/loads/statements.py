@@ -26,8 +26,8 @@ FIRST_CLASS = "LKG - A"
 NON_STUDENT_MARKS = ("S.No.", "Total")
 
 # Columns A to K. The activity and term fees, billed and paid, are skipped.
-_LAYOUT = ("first", "adm_no", "student_name", None, None, "fees", None, None, "total_fee_paid", "discount_concession", "total_due")
 _TOTALS = ["total_fee_paid", "discount_concession", "total_due"]
+_LAYOUT = ["first", "adm_no", "student_name", None, None, "fees", None, None, *_TOTALS]
 _POSITION = ["workbook_id", "row_no"]
 
 

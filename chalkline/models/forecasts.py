@@ -22,7 +22,12 @@ _GRADES = len(GRADE_NAMES)
 
 
 def forecast_collections(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, running_year: str = "2026-27", periods: int = 6
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    running_year: str = "2026-27",
+    periods: int = 6,
 ) -> DataFrame:
     """Forecast what each school collects in the first 30-day periods of the running year.
 
@@ -84,7 +89,8 @@ def grade_flows(enrolments: DataFrame) -> DataFrame:
             F.collect_set("school_next").alias("later_years"),
         )
     )
-    year_pairs = F.size(F.array_distinct(F.flatten(F.collect_list("later_years").over(Window.partitionBy("school_id")))))
+    later_years = F.flatten(F.collect_list("later_years").over(Window.partitionBy("school_id")))
+    year_pairs = F.size(F.array_distinct(later_years))
     moving_share = ratio("movers", F.sum("movers").over(Window.partitionBy("school_id", "grade")))
 
     def flow(source: Column, target: str, weight: Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +28,8 @@ def payment_habits(records: Records) -> DataFrame:
 def _standardised(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``features``: the columns scaled to mean 0 and variance 1, or to 0 if constant."""
     moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    scaled = {f"_{name}": (F.col(name) - (mean or 0.0)) / (spread or 1.0) for name, (mean, spread) in zip(columns, moments)}
-    return VectorAssembler(inputCols=list(scaled), outputCol="features").transform(rows.withColumns(scaled)).drop(*scaled)
+    scaled = ((F.col(name) - (mean or 0.0)) / (spread or 1.0) for name, (mean, spread) in zip(columns, moments))
+    return rows.withColumn("features", F.array(*scaled))
 
 
 def cluster(rows: DataFrame, columns: list[str], segments: int, starts: int = 4) -> DataFrame:
@@ -53,7 +52,9 @@ def cluster(rows: DataFrame, columns: list[str], segments: int, starts: int = 4)
     return best.transform(scaled).drop("features")
 
 
-def segment_payers(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, segments: int = 4) -> DataFrame:
+def segment_payers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, segments: int = 4
+) -> DataFrame:
     """Cluster students by how they pay, such as at once, late or in pieces, and export each segment's profile."""
     segmented = cluster(checkpoint(payment_habits(Records(spark, input_dir))), HABITS, segments)
     means = (F.avg(name).alias(f"mean_{name}") for name in HABITS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,3 +26,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = set(rows.columns)
     values = {field: F.col(field.name) if field.name in present else F.lit(None) for field in schema}
     return rows.select(*(value.cast(field.dataType).alias(field.name) for field, value in values.items()))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return conform(spark.range(1).limit(0).select(), StructType.fromDDL(schema) if isinstance(schema, str) else schema)

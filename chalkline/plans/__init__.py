@@ -2,6 +2,8 @@
 
 from chalkline.plans.attendance_merge import merge_attendance_exports
 from chalkline.plans.documents import extract_html_tables, scan_csv_records, scan_workbook_cells
+from chalkline.plans.housekeeping import compact_table, list_unused_folders, query_warehouse, restore_table
+from chalkline.plans.intake import take_in_files
 from chalkline.plans.ledger_upkeep import apply_fee_patches, publish_checked_ledger
 from chalkline.plans.receipt_upkeep import reload_database_table, reload_one_year, snapshot_and_compare
 from chalkline.plans.refresh import refresh_warehouse
@@ -11,15 +13,20 @@ from chalkline.plans.rosters import export_audit_csv, plan_download_batches
 __all__ = [
     "apply_fee_patches",
     "cascade_removals",
+    "compact_table",
     "export_audit_csv",
     "extract_html_tables",
+    "list_unused_folders",
     "merge_attendance_exports",
     "plan_download_batches",
     "publish_checked_ledger",
+    "query_warehouse",
     "refresh_warehouse",
     "reload_database_table",
     "reload_one_year",
+    "restore_table",
     "scan_csv_records",
     "scan_workbook_cells",
     "snapshot_and_compare",
+    "take_in_files",
 ]

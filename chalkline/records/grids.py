@@ -1,4 +1,7 @@
-"""Attendance grids: CSV files with a record per student and a column per day, each under its own header."""
+"""Attendance grids: CSV files with a record per student and a column per day, each under its own header.
+
+The *scope* of a step names the columns whose grids are taken together: a school's, or those of one of its years.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.cells import cells_by_header, header_positions
+from chalkline.functions.classes import grade_branch, label_grade, plain_label
 from chalkline.functions.dates import parse_dates
+from chalkline.functions.numbers import or_zero
 from chalkline.functions.text import clean_cell, strip
 from chalkline.operators.columns import with_columns_once
-from chalkline.operators.day_sets import pack_days
+from chalkline.operators.day_sets import BLOCK, any_of, both, days_before, first_day, merge_days, pack_days, without
+from chalkline.operators.joins import salted_lookup
 from chalkline.operators.screening import rejected, screen
-from chalkline.records.keys import FILE_ORDER
-from chalkline.records.marks import MARKS
+from chalkline.records.keys import FILE_ORDER, SCHOOL_YEAR, STUDENT_YEAR
+from chalkline.records.marks import MARKS, is_real_student
+from chalkline.records.years import AcademicYears
 from chalkline.sources.csv_records import csv_records, record_at
+from chalkline.storage import checkpoint
 
 DAY_FORMAT = "d.M.yyyy"
 
@@ -32,6 +40,9 @@ GRID_HEADERS = {
 # The day sets of a grid record. ``marked`` holds the days with any text at all.
 GRID_MASKS = ["absent", "present", "holiday", "marked"]
 
+# The values of an attendance row's status_id, by the mask that holds the days.
+STATUS_IDS = {"absent": 1, "present": 2, "not_joined": 3, "holiday": 4, "no_status": 0}
+
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``headers``, the ``days`` that they name (null for other columns) and ``is_grid``."""
@@ -50,7 +61,7 @@ def header_problems(headed: DataFrame) -> DataFrame:
 
 
 def grid_records(headed: DataFrame) -> DataFrame:
-    """The records of the grids, the header being the first, with the named columns, ``cells`` and the file's ``days``."""
+    """The grids' records, the header being the first, with the named columns, ``cells`` and the file's ``days``."""
     positions = header_positions("headers", GRID_HEADERS.values(), "exact")
     records = csv_records(headed.where("is_grid").withColumn("positions", positions).drop("headers"))
     return records.withColumns(cells_by_header(GRID_HEADERS))
@@ -67,3 +78,54 @@ def grid_day_sets(records: DataFrame, scope: Sequence[str]) -> DataFrame:
     sets = {name: F.col("mark") == mark for mark, name in MARKS.items() if name in GRID_MASKS}
     cleaned = cells.withColumn("mark", clean_cell("mark"))
     return pack_days(cleaned, record, "mark_date", {**sets, "marked": F.isnotnull("mark")})
+
+
+def grid_students(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A row per student and scope: the first class given, the day ``first_marked``, and all ``marks`` by block."""
+    student = [*scope, "adm_no"]
+    first_label = F.min(F.when(F.isnotnull("class_label"), F.struct(*FILE_ORDER, "class_label")))
+    blocks = merge_days(sets.where("row_no > 1"), student, GRID_MASKS, first_label.alias("first_label"))
+    # Day columns are dated 1900 to 2099, which bounds a student's blocks.
+    marks = F.collect_list(F.when(F.isnotnull(BLOCK), F.struct(BLOCK, F.struct("absent", "present", "holiday"))))
+    return (
+        blocks.groupBy(*student)
+        .agg(
+            plain_label(F.min("first_label")["class_label"]).alias("class_label"),
+            F.min(first_day("marked")).alias("first_marked"),
+            F.map_from_entries(marks).alias("marks"),
+        )
+        .withColumn("grade_id", label_grade("class_label"))
+        .withColumn("branch_id", grade_branch("grade_id"))
+    )
+
+
+def status_sets(students: DataFrame, sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Give each student all days ``listed`` by the grids of their scope, divided among the ``STATUS_IDS`` masks."""
+    calendars = (
+        merge_days(sets.where((F.col("row_no") == 1) & F.isnotnull(BLOCK)), scope, ["marked"])
+        .groupBy(*scope)
+        .agg(F.sort_array(F.collect_list(F.struct(BLOCK, F.col("marked").alias("listed")))).alias("calendar"))
+    )
+    blocks = salted_lookup(students, calendars, scope, ["adm_no"], "inner").select("*", F.inline("calendar"))
+    own = F.try_element_at("marks", F.col(BLOCK))
+    absent, present, holiday = (or_zero(own[name]) for name in ("absent", "present", "holiday"))
+    not_joined = both("listed", days_before("first_marked"))
+    masks = {
+        "absent": absent,
+        "present": without(present, absent),
+        "holiday": without(holiday, any_of(absent, present)),
+        "not_joined": not_joined,
+        "no_status": without("listed", any_of(absent, present, holiday, not_joined)),
+    }
+    return blocks.withColumns(masks).drop("calendar", "marks", "first_marked")
+
+
+def yearly_day_sets(files: DataFrame, years: AcademicYears) -> DataFrame:
+    """The day sets of the grids of known years, by school and year. This reads the files, once for all uses."""
+    return checkpoint(grid_day_sets(grid_records(read_headers(years.by_label(files))), SCHOOL_YEAR))
+
+
+def yearly_students(sets: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The real students of ``yearly_day_sets``; ``in_ledger`` is true for those whom that year's ledger has."""
+    payers = ledger.select(*STUDENT_YEAR).distinct().withColumn("in_ledger", F.lit(True))
+    return grid_students(sets.where(is_real_student()), SCHOOL_YEAR).join(payers, STUDENT_YEAR, "left")

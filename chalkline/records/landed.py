@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.screening import accepted
-from chalkline.records import fees, gateway, marks, portal, receipts, rosters
+from chalkline.records import fees, gateway, grids, marks, portal, receipts, rosters
 from chalkline.records.classes import ClassSections
+from chalkline.records.keys import SCHOOL_YEAR
 from chalkline.records.years import AcademicYears
 from chalkline.sources.folders import read_csv_files, read_workbook_files
 from chalkline.sources.landing import Landing
@@ -143,6 +144,12 @@ class Records:
             return read_csv_files(self.landing.spark, files_dir)
         return self.landing.cleaned("csv_files", spread_by="file_id").where(F.col("file_kind") == file_kind)
 
+    def grid_statuses(self) -> DataFrame:
+        """The status of each student in a year's ledger on each day of its grids, as day sets. This reads the grids."""
+        sets = grids.yearly_day_sets(self.csv_files("attendance"), self.years)
+        payers = self.classes.by_label(grids.yearly_students(sets, self.fee_lines).where("in_ledger"))
+        return grids.status_sets(payers, sets, SCHOOL_YEAR)
+
     def workbooks(self, files_dir: str | None = None) -> DataFrame:
         """The landed fee workbooks, or those of a landing folder."""
         if files_dir:

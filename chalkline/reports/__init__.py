@@ -14,6 +14,7 @@ from chalkline.reports.attendance import (
     missing_registers,
     unusual_absence_days,
 )
+from chalkline.reports.closed_years import grid_attendance_by_day, grid_attendance_by_student
 from chalkline.reports.fees import (
     carry_forward_arrears,
     concession_breakdown,
@@ -69,6 +70,8 @@ __all__ = [
     "first_attendance_day",
     "gateway_outcomes",
     "gateway_settlements",
+    "grid_attendance_by_day",
+    "grid_attendance_by_student",
     "largest_dues",
     "leavers_and_joiners",
     "missing_registers",

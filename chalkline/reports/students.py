@@ -95,13 +95,17 @@ def student_detail_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """The versions of each student's name, parents and phone number, with the years for which each held."""
     details = F.struct(*TRACKED_DETAILS)
     history = Window.partitionBy(*STUDENT).orderBy(YEAR)
-    changes = {"changed": ~details.eqNullSafe(F.lag(details).over(history)), "is_last": F.lead(YEAR).over(history).isNull()}
+    changed = ~details.eqNullSafe(F.lag(details).over(history))
     return (
         Records(spark, input_dir)
-        .enrolments.withColumns(changes)
+        .enrolments.withColumns({"changed": changed, "is_last": F.lead(YEAR).over(history).isNull()})
         .withColumn("version_no", F.count_if("changed").over(history).cast("int"))
         .groupBy(*STUDENT, "version_no", *TRACKED_DETAILS)
-        .agg(F.min(YEAR).alias("from_year_id"), F.max(YEAR).alias("to_year_id"), F.bool_or("is_last").alias("is_current"))
+        .agg(
+            F.min(YEAR).alias("from_year_id"),
+            F.max(YEAR).alias("to_year_id"),
+            F.bool_or("is_last").alias("is_current"),
+        )
         .select(*STUDENT, "version_no", "from_year_id", "to_year_id", "is_current", *TRACKED_DETAILS)
     )
 

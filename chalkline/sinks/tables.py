@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from chalkline.operators.columns import conform
+from chalkline.operators.columns import conform, no_rows
 from chalkline.storage import SharedPath
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -37,6 +37,7 @@ class Version:
     """The content of a table at one time. ``last_batch`` is the latest numbered batch appended to it."""
 
     schema: dict
+    partition_by: str | None
     folders: list[str]
     last_batch: int | None = None
 
@@ -70,10 +71,10 @@ class Table:
         version = version or self.current()
         folders = [f for f in version.folders if partitions is None or _in_partitions(f, partitions)]
         schema = StructType.fromJson(version.schema)
+        if not folders:
+            return no_rows(self._spark, schema)
         columns, base = schema.fieldNames(), str(self._data)
         reader = self._spark.read.schema(schema.add("load", "string")).option("basePath", base)
-        if not folders:
-            return conform(self._spark.range(0).select(), schema).select(*columns)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*columns)
 
     def stage(self, rows: DataFrame) -> Version:
@@ -82,7 +83,7 @@ class Table:
         folder = self._data / load
         rows.write.parquet(str(folder), partitionBy=self.partition_by)
         folders = [f"{load}/{name}" for name in folder.names()] if self.partition_by else [load]
-        return Version(rows.schema.jsonValue(), folders)
+        return Version(rows.schema.jsonValue(), self.partition_by, folders)
 
     def stage_beside(self, rows: DataFrame, replacing: Collection[Any] = ()) -> Version:
         """Stage the published rows, less the partitions in ``replacing``, plus ``rows`` in the table's schema."""
@@ -101,7 +102,7 @@ class Table:
     def create_if_absent(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one."""
         if not self.exists():
-            self.publish(Version(schema.jsonValue(), []))
+            self.publish(Version(schema.jsonValue(), self.partition_by, []))
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all its rows."""
@@ -126,6 +127,11 @@ class Table:
         rows = self.read(current).hint("rebalance", *filter(None, [self.partition_by]))
         self.publish(replace(current, folders=self.stage(rows).folders))
 
+    def unused_folders(self) -> list[SharedPath]:
+        """The folders of replaced and abandoned loads, of which the published version uses nothing."""
+        used = {folder.partition("/")[0] for folder in self.current().folders}
+        return [self._data / load for load in self._data.names() if load not in used]
+
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The few distinct values of the partition column in ``rows``."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]

@@ -43,6 +43,10 @@ class Warehouse:
         """The tables that have been published."""
         return [name for name in (self.root / "tables").names() if self.table(TableSpec(name)).exists()]
 
+    def stored_spec(self, name: str) -> TableSpec:
+        """How a published table is stored."""
+        return TableSpec(name, partition_by=self.table(TableSpec(name)).current().partition_by)
+
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self.table_names():

@@ -69,13 +69,14 @@ def _decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str | None, pattern: str) -> DataFrame:
     """The non-empty files of a landing folder whose names match a glob ``pattern``.
 
     Columns: ``file_id``, ``school_id``, ``academic_year``, ``file_name``, ``landed_at`` and the binary
-    ``content``. A file that lies in no school's folder fails the job.
+    ``content``. A file that lies in no school's folder fails the job. No ``folder`` means no files.
     """
-    files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
+    folders = [folder] if folder else []
+    files = spark.read.format("binaryFile").load(folders, pathGlobFilter=pattern, recursiveFileLookup=True)
     path = F.replace("path", F.lit(_CONTINUED))
 
     def part(shape: str) -> Column:
@@ -93,21 +94,21 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
-def _read_texts(spark: SparkSession, folder: str, pattern: str, column: str) -> DataFrame:
+def _read_texts(spark: SparkSession, folder: str | None, pattern: str, column: str) -> DataFrame:
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return read_files(spark, folder, pattern).withColumn(column, text).drop("content")
 
 
-def read_csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def read_csv_files(spark: SparkSession, folder: str | None, pattern: str = "*.csv") -> DataFrame:
     """A landing folder of UTF-8 CSV files, with each file's ``csv_text``."""
     return _read_texts(spark, folder, pattern, "csv_text")
 
 
-def read_html_files(spark: SparkSession, folder: str, pattern: str = "*.html") -> DataFrame:
+def read_html_files(spark: SparkSession, folder: str | None, pattern: str = "*.html") -> DataFrame:
     """A landing folder of saved report pages, with each one's ``page_id`` and ``html``."""
     return _read_texts(spark, folder, pattern, "html").withColumnRenamed("file_id", "page_id")
 
 
-def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+def read_workbook_files(spark: SparkSession, folder: str | None, pattern: str = "*.xlsx") -> DataFrame:
     """A landing folder of workbooks, with each one's ``workbook_id`` and ``xlsx``."""
     return read_files(spark, folder, pattern).withColumnsRenamed({"file_id": "workbook_id", "content": "xlsx"})

@@ -66,7 +66,8 @@ def stream_absence_alerts(
         .groupBy(*STUDENT_YEAR)
         .agg(F.sort_array(F.collect_set("mark_date")).alias("days"))
         .where(F.size("days") > threshold)
-        .select(*STUDENT_YEAR, F.get("days", threshold).alias("crossed_on"), F.size("days").cast("bigint").alias("n_absent"))
+        .withColumns({"crossed_on": F.get("days", threshold), "n_absent": F.size("days").cast("bigint")})
+        .drop("days")
     )
 
     def update(batch: DataFrame, _: int) -> None:

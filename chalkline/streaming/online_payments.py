@@ -124,7 +124,8 @@ def _rebuild_sessions(sessions: Table, attempts: Table, batch: DataFrame, gap: i
     def is_near(first: Column | int, last: Column | int) -> Column:
         return (F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap)
 
-    touched = lookup(sessions.read().where(is_near(earliest, latest)), batch.groupBy(*STUDENT).agg(*bounds), STUDENT, "inner")
+    nearby = sessions.read().where(is_near(earliest, latest))
+    touched = lookup(nearby, batch.groupBy(*STUDENT).agg(*bounds), STUDENT, "inner")
     with cached(touched.where(is_near(F.col("earliest"), F.col("latest")))) as stale:
         ends = stale.select(*STUDENT, "month", F.explode(F.array("session_start", "session_end")).alias("second"))
         moments = ends.unionByName(batch.select(*STUDENT, month_number("txn_date").alias("month"), "second"))

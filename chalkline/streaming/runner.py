@@ -100,7 +100,7 @@ class StreamJob:
 
 
 def upsert(table: Table, key: Sequence[str], changed: DataFrame, rows: DataFrame, partitions: Collection[Any]) -> None:
-    """Delete the keys of ``changed`` from a table and insert ``rows``, in one step that rewrites only ``partitions``."""
+    """Delete the keys of ``changed`` and insert ``rows``, in one step that rewrites only ``partitions``."""
     if partitions:
         stored = table.read(partitions=partitions)
         kept = stored.join(changed.select(*key), list(key), "left_anti")

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from chalkline.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import land
+from tests.untidy import untidy_copy
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +47,22 @@ def large(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def untidy(medium, tmp_path_factory) -> str:
+    return untidy_copy(medium, tmp_path_factory.mktemp("untidy"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def landed(tmp_path_factory):
+    """Make a landing folder out of lists of rows."""
+    return lambda **tables: land(tmp_path_factory.mktemp("landed"), **tables)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output location."""

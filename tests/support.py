@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import json
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from xml.dom import minidom
 from xml.sax.saxutils import escape
 
 import duckdb
@@ -18,6 +22,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from chalkline.crosscheck import complete
+from chalkline.sinks.exports import CsvExport
 from chalkline.sources.layouts import LAYOUTS
 
 ARROW_TYPES = {
@@ -54,6 +60,7 @@ CLASSES = [
     ]
 ]
 FOOTER = [{"adm_no": "Sign", "student_name": "Bursar"}] * 7
+SUCCESS = "TRANSACTION IS SUCCESSFUL"
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -74,6 +81,14 @@ def land(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def receipt(receipt_no: str, adm_no: str = "11", paid_on: str = "1-8-2024", amount: str = "500", **columns) -> dict:
+    return {"cells": ["1", receipt_no, "I/A", adm_no, "ANKA", paid_on, "-", "0", amount, amount, ""], **columns}
+
+
+def mark(adm_no: str | None, mark_date: date | None, letter: str | None = "P", **columns) -> dict:
+    return {"adm_no": adm_no, "mark_date": mark_date, "mark": letter, **columns}
+
+
 def html_table(headers: Sequence[str], *rows: Sequence, css_class: str = "table") -> str:
     lines = ["".join(f"<th>{header}</th>" for header in headers)]
     lines += ["".join(f"<td>{cell}</td>" for cell in row) for row in rows]
@@ -89,13 +104,14 @@ def xlsx(sheet_data: str, shared_strings: str = "") -> bytes:
     """A workbook that lists ``sheet2.xml`` first, with the given XML inside its ``sheetData``."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    targets = [("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "text.xml")]
+    targets = {"r0": "worksheets/sheet1.xml", "r1": "/xl/worksheets/sheet2.xml"}
+    related = "".join(f'<Relationship Id="{n}" Type="{links}/worksheet" Target="{to}"/>' for n, to in targets.items())
+    related += f'<Relationship Id="r2" Type="{links}/sharedStrings" Target="text.xml"/>'
+    sheets = '<sheets><sheet r:id="r1"/><sheet r:id="r0"/></sheets>'
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}"><sheets><sheet r:id="r1"/><sheet r:id="r0"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": "<Relationships>{}</Relationships>".format(
-            "".join(f'<Relationship Id="r{n}" Type="{links}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
-        ),
-        "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>',
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}">{sheets}</workbook>',
+        "xl/_rels/workbook.xml.rels": f"<Relationships>{related}</Relationships>",
+        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_data}</sheetData></worksheet>",
         "xl/text.xml": f"<sst {main}>{shared_strings}</sst>",
     }
@@ -115,12 +131,66 @@ def xlsx_of(rows: Iterable[Sequence]) -> bytes:
     return xlsx("".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows))
 
 
+def xlsx_cells(content: bytes | None) -> dict[tuple[int, int], str]:
+    """The non-blank cells of a workbook's first sheet by row and column, read in another way than the library's."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return {}
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def elements(part: str, tag: str) -> list:
+        return minidom.parseString(archive.read(part[1:] if part[0] == "/" else f"xl/{part}")).getElementsByTagName(tag)
+
+    def text(element, tag: str) -> str:
+        return "".join(node.data for found in element.getElementsByTagName(tag) for node in found.childNodes)
+
+    links = elements("_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    parts = [f"/{name}" for name in archive.namelist() if name.endswith(".xml")]
+    shared = [text(item, "t") for part in parts for item in elements(part, "si")]
+    cells = {}
+    for cell in elements(targets[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "c"):
+        value = shared[int(text(cell, "v"))] if cell.getAttribute("t") == "s" else text(cell, "v") + text(cell, "t")
+        address = cell.getAttribute("r")
+        cells[int(address[1:]), ord(address[0]) - ord("A") + 1] = value.strip()
+    return {place: value for place, value in cells.items() if value}
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def values_of(frame: DataFrame, column: str) -> list:
+    """One column's sorted values, nulls last."""
+    return [value for (value,) in rows_of(frame, column)]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def fail_once(monkeypatch, owner: object, method: str, after_calls: int = 0) -> None:
+    """Make one call of a method raise, as if the job had been stopped there."""
+    original, calls = getattr(owner, method), count()
+
+    def flaky(*args, **kwargs):
+        if next(calls) == after_calls:
+            raise OSError("stopped for the test")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, method, flaky)
+
+
+def csv_rows(export: CsvExport) -> list[dict]:
+    """The records of a headed export in file order, as the standard library reads them."""
+    files = sorted(Path(str(export.current()).removeprefix("file:")).rglob("*.csv"))
+    return [record for file in files for record in csv.DictReader(io.StringIO(file.read_bytes().decode(), newline=""))]
+
+
 def report_of(output_dir: str, name: str) -> dict:
     return json.loads(Path(output_dir, "reports", f"{name}.json").read_text())
 
@@ -134,6 +204,12 @@ def sql_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query that may select from the library's statements."""
+    with sql_over(folder) as connection:
+        return connection.sql(complete(query)).fetchall()
+
+
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare rows in any order; floats may differ by rounding."""
 
@@ -147,7 +223,8 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
     found_counts, expected_counts = Counter(exact for exact, _ in found), Counter(exact for exact, _ in expected)
     surplus, missing = found_counts - expected_counts, expected_counts - found_counts
     assert not surplus and not missing, f"surplus: {list(surplus)[:3]}\nmissing: {list(missing)[:3]}"
-    assert [v for _, floats in found for v in floats] == pytest.approx([v for _, floats in expected for v in floats], 1e-9)
+    found_floats, expected_floats = ([v for _, floats in rows for v in floats] for rows in (found, expected))
+    assert found_floats == pytest.approx(expected_floats, 1e-9)
 
 
 def assert_matches_sql(frame: DataFrame, folder: str, query: str) -> None:
