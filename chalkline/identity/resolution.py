@@ -24,23 +24,24 @@ from chalkline.records.keys import SHEET_ORDER, STUDENT, STUDENT_YEAR, YEAR
 from chalkline.session import Background
 from chalkline.storage import set_down
 
-# The kinds of claim, strongest first. The first two hold even if the records' other own numbers differ.
+# The kinds of claim, strongest first. The first two hold even if the records' own numbers differ.
 RULES = {
     1: "own number and another detail",
     2: "name, birth date and parents",
     3: "name and parents",
-    4: "similar name, birth date and parents",
+    4: "similar name, with own number or with birth date and parents",
     5: "name, birth date and transfer certificate",
 }
 BY_NUMBER, BY_BIRTH, BY_PARENTS, BY_SIMILAR_NAME, BY_TRANSFER = RULES
 
+# The first is issued once for life. A school that admits a child again sometimes gets one of the others anew.
 OWN_NUMBERS = ("student_aadhar", "pen_number", "apaar_id")
 
 # A number written beside more names than this is a filler, and no evidence of anything.
 MAX_NAMES_PER_NUMBER = 5
 
 _NAMES = ("student_name", "mother_name", "father_name")
-_PARENTS = ("father_aadhar", "mother_aadhar", "parent_names")
+_PARENTS = ("father_aadhar", "mother_aadhar", "phone_no", "parent_names")
 _MERGED_DETAILS = (*_NAMES, "dob", *OWN_NUMBERS)
 _CLAIM = ["rule", "digest", "second_digest"]
 
@@ -57,6 +58,7 @@ def _evidence(roster_lines: DataFrame, transfers: DataFrame, numbering: DataFram
         *(without_markers(name).alias(name) for name in _NAMES),
         *(identity_number(name, 8, 18).alias(name) for name in OWN_NUMBERS),
         *(identity_number(name).alias(name) for name in ("father_aadhar", "mother_aadhar")),
+        identity_number("phone_no", 10, 12).alias("phone_no"),
     )
     parent_names = F.concat(name_key("mother_name"), F.lit(" "), name_key("father_name"))
     compared = {"name": name_key("student_name"), "parent_names": parent_names}
@@ -97,25 +99,26 @@ def _exact_claims(evidence: DataFrame) -> DataFrame:
 
 
 def _misspelling_claims(evidence: DataFrame) -> DataFrame:
-    """Children of the same parents and birthday whose names are within two edits."""
-    birth = ["parent", "dob"]
-    children = evidence.select("record", *OWN_NUMBERS, "name", "dob", F.explode(F.array(*_PARENTS)).alias("parent"))
-    children = children.dropna(subset=[*birth, "name"])
+    """Names within two edits that have the same ``anchor``: an own number, or a birthday and a parent."""
+    births = (F.concat(parent, F.lit(" "), F.col("dob").cast("string")) for parent in _PARENTS)
+    anchor = F.explode(F.array(*OWN_NUMBERS, *births)).alias("anchor")
+    anchored = evidence.select("record", *OWN_NUMBERS, "name", anchor).dropna(subset=["anchor", "name"])
     spelling = F.xxhash64("name")
-    varied = children.groupBy(*birth).agg((F.min(spelling) != F.max(spelling)).alias("varies")).where("varies")
-    rivals = set_down(lookup(children, varied, birth, "left_semi"))
-    variants = near_pairs(rivals, birth, "name").withColumn("name", F.explode(F.array("text_a", "text_b")))
-    misspelt = lookup(rivals, variants, [*birth, "name"], "inner")
-    return _claims(misspelt, [_claim(BY_SIMILAR_NAME, *birth, "text_a", "text_b")])
+    varied = anchored.groupBy("anchor").agg((F.min(spelling) != F.max(spelling)).alias("varies")).where("varies")
+    rivals = set_down(lookup(anchored, varied, ["anchor"], "left_semi"))
+    variants = near_pairs(rivals, ["anchor"], "name").withColumn("name", F.explode(F.array("text_a", "text_b")))
+    misspelt = lookup(rivals, variants, ["anchor", "name"], "inner")
+    return _claims(misspelt, [_claim(BY_SIMILAR_NAME, "anchor", "text_a", "text_b")])
 
 
 def _claim_links(claims: DataFrame) -> DataFrame:
     """Edges from the first record making each shared claim to all that make it, with the claim's ``rule``.
 
-    A weak claim is void if its records carry different own numbers, as twins' do.
+    A weak claim is void if its records differ, as twins' do, in the lifelong number or in all the others.
     """
     claims = set_down(claims)
-    conflict = F.greatest(*(F.min(name) != F.max(name) for name in OWN_NUMBERS), F.lit(False))
+    lifelong, *reissued = (~F.min(name).eqNullSafe(F.max(name)) for name in OWN_NUMBERS)
+    conflict = lifelong | F.least(*reissued)
     upheld = (
         claims.groupBy(*_CLAIM)
         .agg(F.min("record").alias("a"), F.max("record").alias("last"), conflict.alias("conflict"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def _standardised(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``features``: the columns scaled to mean 0 and variance 1, or to 0 if constant."""
     moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
     scaled = ((F.col(name) - (mean or 0.0)) / (spread or 1.0) for name, (mean, spread) in zip(columns, moments))
-    return rows.withColumn("features", F.array(*scaled))
+    return rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
 
 def cluster(rows: DataFrame, columns: list[str], segments: int, starts: int = 4) -> DataFrame:
@@ -44,7 +45,8 @@ def cluster(rows: DataFrame, columns: list[str], segments: int, starts: int = 4)
 
     def fit(seed: int) -> KMeansModel:
         settings = {"k": segments, "initSteps": segments, "maxIter": 100, "tol": 1e-3, "seed": seed}
-        return KMeans(**settings, weightCol="count", predictionCol="segment").fit(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(**settings, solver="row", weightCol="count", predictionCol="segment").fit(points)
 
     with Background(rows.sparkSession) as background:
         fits = [background.start(fit, seed) for seed in range(starts)]

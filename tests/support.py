@@ -125,10 +125,12 @@ def xlsx(sheet_data: str, shared_strings: str = "") -> bytes:
 def xlsx_of(rows: Iterable[Sequence]) -> bytes:
     """A workbook with these rows from row 1 on; ``None`` is an empty cell."""
 
-    def cell(value) -> str:
-        return "<c/>" if value is None else f'<c t="inlineStr"><is><t>{escape(str(value))}</t></is></c>'
+    def cell(row_no: int, column: int, value) -> str:
+        address = f"{' AB'[column // 26].strip()}{chr(ord('A') + column % 26)}{row_no}"
+        return "" if value is None else f'<c r="{address}" t="inlineStr"><is><t>{escape(str(value))}</t></is></c>'
 
-    return xlsx("".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows))
+    lines = ("".join(cell(row_no, *item) for item in enumerate(row)) for row_no, row in enumerate(rows, start=1))
+    return xlsx("".join(f"<row>{line}</row>" for line in lines))
 
 
 def xlsx_cells(content: bytes | None) -> dict[tuple[int, int], str]:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from chalkline import identity
 from chalkline.identity import duplicates
+from chalkline.records import Records
 from tests.support import rows_of, sql_rows, values_of
 
 FATHER, MOTHER, STEPFATHER = "100000000001", "100000000002", "100000000003"
@@ -41,13 +44,18 @@ def test_a_crowd_of_namesakes_is_paired_whole(spark, landed, monkeypatch):
 def test_each_rule_links_and_lookalikes_stay_apart(spark, landed):
     parents = {"mother_name": "MIRA KOL", "father_name": "TOVAN KOL"}
     same_child = {
-        "a": [child("a1", "ANKA", "1-1-2015", pen_number="20000001"), child("a2", "A. RUL", "1-1-2015", pen_number="20000001")],
+        "a": [child(f"a{n}", name, "1-1-2015", pen_number="20000001") for n, name in ((1, "ANKA"), (2, "A. RUL"))],
         "b": [child(f"b{n}", "BORO", "2-1-2015", father_aadhar=FATHER, pen_number=f"3000000{n}") for n in (1, 2)],
         "c": [child("c1", "CIDA KOL", None, **parents), child("c2", "Cida  Kol", "3-1-2015", **parents)],
         "d": [child("d1", "DUVOREK", "4-1-2015", **parents), child("d2", "DUVORAK", "4-1-2015", **parents)],
         "e": [child("e1", "EMUL", "5-1-2015"), child("e2", "EMUL", "5-1-2015", school_id=2, academic_year="2025-26")],
     }
-    twins = [child(f"t{n}", f"TIMA{'LR'[n]}", "6-1-2015", father_aadhar=MOTHER, apaar_id=f"4000000{n}") for n in (0, 1)]
+    twins = [
+        child("t1", "TIMAL", "6-1-2015", father_aadhar=MOTHER, student_aadhar="400000000001"),
+        child("t2", "TIMAR", "6-1-2015", father_aadhar=MOTHER, student_aadhar="400000000002"),
+        child("u1", "ULMA", "9-1-2015", phone_no="5550100001", pen_number="50000001", apaar_id="60000001"),
+        child("u2", "ULMO", "9-1-2015", phone_no="5550100001", pen_number="50000002", apaar_id="60000002"),
+    ]
     namesakes = [child(f"n{n}", "NOLA", "7-1-2015", mother_name="nan", father_name="nan") for n in (0, 1)]
     with_filler = [child(f"f{n}", letter * 9, "8-1-2015", pen_number="12345678") for n, letter in enumerate("FGHIJK")]
     strangers = [*twins, *namesakes, *with_filler, child("blank")]
@@ -64,8 +72,8 @@ def test_each_rule_links_and_lookalikes_stay_apart(spark, landed):
 
 def test_identities_are_recovered_without_the_number_that_proves_them(spark, large):
     """The pupil number is held out from the rules, and then says which links are right."""
-    records = identity.resolution.Records(spark, large)
-    lines = records.roster_lines.withColumn("pen_number", records.roster_lines.student_name.substr(0, 0))
+    records = Records(spark, large)
+    lines = records.roster_lines.withColumn("pen_number", F.lit(None).cast("string"))
     resolved = identity.resolution.student_identities(lines, records.transfers)
     identities = {row[:2]: row[2:4] for row in resolved.collect()}
     holders = """SELECT list(DISTINCT (school_id, adm_no)) AS students FROM roster_lines
