@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.cells import cells_by_position
-from chalkline.operators.joins import lookup, salted_lookup
+from chalkline.operators.joins import broadcast_if_small, lookup, salted_lookup
 from chalkline.operators.ordering import serial_number
 from chalkline.operators.screening import accepted, rejected
 from chalkline.operators.stacking import stack
@@ -43,11 +43,12 @@ def ledger_rows(fee_lines: DataFrame) -> DataFrame:
     kept = ["fb_no", *MONEY_COLUMNS, "class_no", "staff"]
     labels = ["student_name", "staff_name", "payment_status"]
     lines = fee_lines.select(*STUDENT_YEAR, *SHEET_ORDER, *kept, *labels, "total_fees")
+    blank = {"payment_status": ""}
     with Background(lines.sparkSession) as background:
-        statuses, staff = background.start(payment_statuses, lines), background.start(staff_members, lines)
+        statuses = background.start(lambda: broadcast_if_small(payment_statuses(lines).fillna(blank)))
+        staff = background.start(staff_members, lines)
         rows = ledger(serial_number(lines, "sno", SHEET_ORDER))
-    blank = {"payment_status": ""}
-    rows = salted_lookup(rows.fillna(blank), statuses.result().fillna(blank), ["payment_status"], STUDENT, "inner")
+    rows = salted_lookup(rows.fillna(blank), statuses.result(), ["payment_status"], STUDENT, "inner")
     rows = lookup(rows, staff.result(), ["school_id", "staff_name"])
     return rows.select("sno", *STUDENT, *kept, "staff_id", YEAR, "total_fees", "payment_status_id")
 

@@ -62,6 +62,19 @@ def unpack_days(packed: DataFrame, mask: str, day: str) -> DataFrame:
     )
 
 
+def count_by_day(packed: DataFrame, keys: Sequence[str], day: str, counts: Mapping[str, str]) -> DataFrame:
+    """For each key and each day in any of the masks of ``counts`` (column name: mask), the rows that have it.
+
+    The rows of a key and block are brought together while still packed, so the days are added up before they
+    cross a shuffle. Adaptive execution splits a key that is too large for one task.
+    """
+    masks = list(counts.values())
+    together = packed.select(*dict.fromkeys([*keys, BLOCK, *masks])).hint("rebalance", *keys, BLOCK)
+    days = unpack_days(together.withColumn("_any", any_of(*masks)), "_any", day).withColumn("_place", _place(day))
+    totals = (F.sum(F.bit_get(mask, "_place")).alias(name) for name, mask in counts.items())
+    return days.groupBy(*keys, day).agg(*totals)
+
+
 def any_of(*masks: Column | str) -> Column:
     """The days that are in at least one of the masks."""
     return reduce(lambda left, right: left.bitwiseOR(right), map(as_column, masks))

@@ -14,6 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.operators.joins import broadcast_if_small
 from chalkline.storage import set_down
 
 MAX_DISTANCE = 2
@@ -65,6 +66,12 @@ def _verified(own: DataFrame, probes: DataFrame, block: Sequence[str], text: str
     )
 
 
+def _crowded(own: DataFrame, crowd: int) -> DataFrame | None:
+    """The signatures that more than ``crowd`` texts have, if there are any."""
+    crowded = set_down(own.groupBy("_signature").count().where(F.col("count") > crowd).drop("count"))
+    return None if crowded.isEmpty() else broadcast_if_small(crowded)
+
+
 def near_pairs(texts: DataFrame, block: Sequence[str], text: str, crowd: int = 64) -> DataFrame:
     """Each pair of different texts of one block within two edits, once: ``text_a``, ``text_b``, ``distance``.
 
@@ -77,10 +84,11 @@ def near_pairs(texts: DataFrame, block: Sequence[str], text: str, crowd: int = 6
         alignments = list(_alignments(segments))
         probes = _signatures(remaining, block, text, segments, alignments)
         own = _signatures(remaining, block, text, segments, [ways for ways in alignments if ways[2:] == (0, 0)])
-        crowded = own.groupBy("_signature").count().where(F.col("count") > crowd).drop("count")
-        if segments == _SEGMENTS_BY_PASS[-1] or (crowded := set_down(crowded)).isEmpty():
+        crowded = None if segments == _SEGMENTS_BY_PASS[-1] else _crowded(own, crowd)
+        if crowded is None:
             found.append(_verified(own, probes, block, text))
             break
-        found.append(_verified(own.join(crowded, "_signature", "left_anti"), probes, block, text))
+        uncrowded = (side.join(crowded, "_signature", "left_anti") for side in (own, probes))
+        found.append(_verified(*uncrowded, block, text))
         remaining = set_down(probes.join(crowded, "_signature", "left_semi").select(*block, text).distinct())
     return reduce(lambda pairs, more: pairs.union(more), found).distinct()

@@ -20,7 +20,7 @@ def scan_csv_records(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pattern: str = "*.csv"
 ) -> DataFrame:
     """Unpack the landed CSV texts into a landing folder, and read the files matching ``pattern`` as records."""
-    folder = Warehouse(spark, output_dir).root / "landing/csv_files"
+    folder = (Warehouse(spark, output_dir).root / "landing/csv_files").next_numbered()
     texts = Records(spark, input_dir).landing.cleaned("csv_files", spread_by="file_id")
     land_files(texts, folder, "file_id", "csv_text")
     files = read_csv_files(spark, str(folder), pattern)
@@ -30,7 +30,7 @@ def scan_csv_records(
 def scan_workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the landed workbooks into a landing folder, and read every non-blank cell of their first sheets."""
     warehouse = Warehouse(spark, output_dir)
-    folder = warehouse.root / "landing/fee_workbooks"
+    folder = (warehouse.root / "landing/fee_workbooks").next_numbered()
     workbooks = Records(spark, input_dir).workbooks()
     land_files(workbooks, folder, "workbook_id", "xlsx")
 

@@ -16,7 +16,6 @@ from chalkline.sinks.warehouse import Load, Warehouse
 from chalkline.storage import checkpoint
 
 CHECKED_LEDGER = TableSpec("checked_ledger", key=STUDENT_YEAR, partition_by=YEAR)
-PATCHED_LEDGER = TableSpec("patched_ledger", key=STUDENT_YEAR, partition_by=YEAR)
 
 
 def publish_unique_school_years(warehouse: Warehouse, fee_lines: DataFrame) -> DataFrame:
@@ -65,10 +64,14 @@ def patch_ledger(ledger: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def apply_fee_patches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the ledger with its extensions and fines patched, and set aside the patches that match no row."""
+    """Patch the extensions and fines of ``checked_ledger`` in place, and set aside the patches that match no row.
+
+    If no ledger has been stored yet, that of the landed fee sheets is patched and stored.
+    """
     records = Records(spark, input_dir, strict=True)
     patches = records.years.by_label(records.landing.cleaned("fee_patches"), "left")
-    with Load(spark, output_dir, PATCHED_LEDGER) as load:
-        load.set_aside("patches", without_keys(patches, records.fee_lines, STUDENT_YEAR).distinct())
-        stored = load.publish(patch_ledger(records.ledger, patches))
+    with Load(spark, output_dir, CHECKED_LEDGER) as load:
+        ledger = load.table.read() if load.table.exists() else load.cache(records.ledger)
+        load.set_aside("patches", without_keys(patches, ledger, STUDENT_YEAR).distinct())
+        stored = load.publish(patch_ledger(ledger, patches))
     return stored.select(*STUDENT_YEAR, "permission_upto", "fine", "patched")

@@ -15,7 +15,7 @@ from chalkline.functions.classes import plain_label
 from chalkline.functions.numbers import or_zero
 from chalkline.functions.text import clean_cell, recode
 from chalkline.operators.columns import with_columns_once
-from chalkline.operators.day_sets import BLOCK, any_of, both, has_day, pack_days, unpack_days, without
+from chalkline.operators.day_sets import BLOCK, any_of, both, count_by_day, pack_days, unpack_days, without
 from chalkline.operators.joins import broadcast_if_small
 from chalkline.operators.survivors import keep_best
 from chalkline.records.keys import STUDENT, STUDENT_DAY
@@ -104,8 +104,7 @@ def labelled_day_marks(rows: DataFrame) -> DataFrame:
 
 def daily_counts(marks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of day marks per key and ``mark_date``: ``n_absent``, ``n_present`` and so on, and ``n_marked``."""
-    counts = (F.count_if(has_day(name, "mark_date")).alias(f"n_{name}") for name in MARK_MASKS)
-    return unpack_days(marks, "marked", "mark_date").groupBy(*keys, "mark_date").agg(*counts)
+    return count_by_day(marks, keys, "mark_date", {f"n_{name}": name for name in MARK_MASKS})
 
 
 def _winning_rows(marks: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.dates import days_from, month_start
 from chalkline.functions.numbers import or_zero, ratio
 from chalkline.functions.text import first_match
-from chalkline.operators.day_sets import BLOCK, count_days, first_day, last_day, merge_days, unpack_days
+from chalkline.operators.day_sets import BLOCK, block_of, both, count_days, days_before, first_day, last_day, merge_days
 from chalkline.operators.joins import salted_lookup
 from chalkline.operators.screening import narrow, narrow_to_month
 from chalkline.operators.stacking import summarise_grains
@@ -87,11 +87,13 @@ def first_attendance_day(spark: SparkSession, input_dir: str) -> DataFrame:
         latest.alias("last_day"),
         first_match((F.max(last_day(name)) == latest, mark) for mark, name in MARKS.items()).alias("last_mark"),
     )
-    earlier_days = F.row_number().over(Window.partitionBy(*SCHOOL_YEAR).orderBy("first_day")).cast("bigint") - 1
-    school_days = unpack_days(merge_days(marks, SCHOOL_YEAR, ["marked"]), "marked", "first_day")
-    school_days = school_days.select(*SCHOOL_YEAR, "first_day", earlier_days.alias("days_not_joined"))
-    joined = salted_lookup(spans, school_days, [*SCHOOL_YEAR, "first_day"], ["adm_no"], "inner")
-    return joined.select(*spans.columns, "days_not_joined")
+    earlier_blocks = Window.partitionBy(*SCHOOL_YEAR).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    calendar = merge_days(marks, SCHOOL_YEAR, ["marked"])
+    calendar = calendar.withColumn("earlier", count_days("marked").over(earlier_blocks))
+    started = spans.withColumn(BLOCK, block_of("first_day"))
+    missed = or_zero("earlier") + F.bit_count(both("marked", days_before("first_day")))
+    joined = salted_lookup(started, calendar, [*SCHOOL_YEAR, BLOCK], ["adm_no"], "inner")
+    return joined.select(*spans.columns, missed.alias("days_not_joined"))
 
 
 def missing_registers(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import ratio
-from chalkline.operators.day_sets import count_days, has_day, unpack_days
+from chalkline.operators.day_sets import count_by_day, count_days
 from chalkline.operators.screening import narrow
 from chalkline.records import Records
 from chalkline.records.grids import STATUS_IDS
@@ -23,13 +23,8 @@ def grid_attendance_by_day(
 ) -> DataFrame:
     """For each school and day of the grids: the students in the ledger, how many had each status, and the rate."""
     statuses = narrow(Records(spark, input_dir).grid_statuses(), academic_year_id=year, class_no=class_no)
-    counts = (F.count_if(has_day(status, "mark_date")).alias(f"n_{status}") for status in STATUS_IDS)
-    return (
-        unpack_days(statuses, "listed", "mark_date")
-        .groupBy(*SCHOOL_YEAR, "mark_date")
-        .agg(F.count("*").alias("n_students"), *counts)
-        .withColumn("attendance_rate", _attendance_rate())
-    )
+    counts = {"n_students": "listed", **{f"n_{status}": status for status in STATUS_IDS}}
+    return count_by_day(statuses, SCHOOL_YEAR, "mark_date", counts).withColumn("attendance_rate", _attendance_rate())
 
 
 def grid_attendance_by_student(

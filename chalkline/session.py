@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -35,9 +37,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine and see its disk."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, for shuffles that adaptive execution must not merge."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for shuffles that adaptive execution cannot or must not merge.
+
+    It is the session's setting. Where that was left open on one machine, it is the number of cores.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and runs_on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 class Background:

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.session import runs_on_one_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_lock = threading.Lock()
@@ -37,6 +39,11 @@ class SharedPath:
         """The location as a percent-encoded URI."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the path is on a disk that is mounted on this machine."""
+        return self._files.getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
@@ -90,11 +97,6 @@ class SharedPath:
             raise FileExistsError(f"{self} was written by another run")
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks see this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     context = spark.sparkContext

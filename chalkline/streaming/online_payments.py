@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import clock_seconds, month_number
 from chalkline.functions.numbers import or_zero
-from chalkline.operators.joins import lookup
 from chalkline.operators.sessions import with_session_start
 from chalkline.records import Records
 from chalkline.records.gateway import gateway_entries, precedence
@@ -15,7 +14,6 @@ from chalkline.records.keys import EXPORT_ORDER, STUDENT, TRANSACTION
 from chalkline.records.receipts import receipt_lines
 from chalkline.sinks.tables import Table, TableSpec
 from chalkline.sources.landing import clean_landed
-from chalkline.storage import cached
 from chalkline.streaming.runner import StreamJob, upsert
 
 CURRENT_TRANSACTIONS = TableSpec("current_transactions", key=TRANSACTION, partition_by="month")
@@ -112,28 +110,23 @@ def payment_sessions(attempts: DataFrame, gap: int) -> DataFrame:
 
 
 def _rebuild_sessions(sessions: Table, attempts: Table, batch: DataFrame, gap: int) -> None:
-    """Work out again the sessions that a batch of attempts can start, extend or join.
+    """Work out again the sessions that come within ``gap`` of the batch's span of time.
 
-    The time limits reach the Parquet scans, so history outside the batch's span is skipped unread.
+    The time limits reach the Parquet scans, so history outside that span is skipped unread.
     """
-    bounds = [F.min("second").alias("earliest"), F.max("second").alias("latest")]
-    earliest, latest = batch.agg(*bounds).first()
+    span = (F.min("second"), F.max("second"), F.collect_set(month_number("txn_date")))
+    earliest, latest, months = batch.agg(*span).first()
     if earliest is None:
         return
+    is_near = (F.col("session_end") >= earliest - gap) & (F.col("session_start") <= latest + gap)
+    reach = (F.least(F.min("session_start"), F.lit(earliest)), F.greatest(F.max("session_end"), F.lit(latest)))
+    start, end, stored_months = sessions.read().where(is_near).agg(*reach, F.collect_set("month")).first()
 
-    def is_near(first: Column | int, last: Column | int) -> Column:
-        return (F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap)
-
-    nearby = sessions.read().where(is_near(earliest, latest))
-    touched = lookup(nearby, batch.groupBy(*STUDENT).agg(*bounds), STUDENT, "inner")
-    with cached(touched.where(is_near(F.col("earliest"), F.col("latest")))) as stale:
-        ends = stale.select(*STUDENT, "month", F.explode(F.array("session_start", "session_end")).alias("second"))
-        moments = ends.unionByName(batch.select(*STUDENT, month_number("txn_date").alias("month"), "second"))
-        earliest, latest, months = moments.agg(*bounds, F.collect_set("month")).first()
-        recent = attempts.read().where(F.col("second").between(earliest, latest))
-        involved = lookup(recent, moments.groupBy(*STUDENT).agg(*bounds), STUDENT, "inner")
-        fresh = payment_sessions(involved.where("second BETWEEN earliest AND latest"), gap)
-        upsert(sessions, PAYMENT_SESSIONS.key, stale, fresh, months)
+    # Other sessions may be cut off at either end of the reach, but none of those is near the batch.
+    fresh = payment_sessions(attempts.read().where(F.col("second").between(start, end)), gap).where(is_near)
+    months = {*months, *stored_months}
+    merged = sessions.read(partitions=months).where(~is_near).unionByName(fresh)
+    sessions.replace_partitions(merged.hint("rebalance", "month"), months)
 
 
 def stream_payment_sessions(
@@ -142,7 +135,7 @@ def stream_payment_sessions(
     """Keep each student's sessions of payment attempts in ``payment_sessions``, to spot families who gave up.
 
     Spark's session windows either drop late rows or emit all sessions in every batch. So the attempts are
-    kept in ``payment_attempts``, and each batch rebuilds only the sessions around its own rows.
+    kept in ``payment_attempts``, and each batch rebuilds only the sessions of its own span of time.
     """
     job = StreamJob(spark, input_dir, output_dir, PAYMENT_SESSIONS, batches)
     history, gap = job.warehouse.table(PAYMENT_ATTEMPTS), gap_minutes * 60

@@ -3,39 +3,50 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Iterator, Sequence
+import threading
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from chalkline.sinks.tables import Table, TableSpec
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import Landing, delivery_number
 from chalkline.sources.layouts import schema_of
 from chalkline.storage import checkpoint
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # No row may be dropped for being late, so there are no watermarks and state only grows. RocksDB keeps it off
 # the heap and uploads only each batch's changes.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a read before every write, and nothing here uses the count.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a local disk, Hadoop's newer file API starts several processes for each file that it renames.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
+_start_lock = threading.Lock()
+
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open, for a query that copies them as it starts."""
-    supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session leaves open, for a query that copies them as it starts."""
+    with _start_lock:
+        supplied = [name for name in settings if spark.conf.get(name, None) is None]
         for name in supplied:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in supplied:
+                spark.conf.unset(name)
 
 
 class StreamJob:
@@ -80,7 +91,10 @@ class StreamJob:
             apply(checkpoint(condense(batch) if condense else batch), number)
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(apply_once_computed).trigger(availableNow=True)
-        with _state_defaults(self._spark):
+        settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self._spark))}
+        if self._home.is_local:
+            settings |= _LOCAL_DISK_SETTINGS
+        with _defaults(self._spark, settings):
             query = writer.start(checkpointLocation=str(self._home / "progress"))
         try:
             query.awaitTermination()

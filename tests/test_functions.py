@@ -51,7 +51,8 @@ def test_numbers_agree_with_decimal_arithmetic(spark, texts):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_odd_numbers(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    unreadable = dict.fromkeys(["1,200", "nan", "Infinity", "1d", "१२", "12\n", "1e99999999999", "9999999999.995", None])
+    too_large = ["1e99999999999", "9999999999.995"]
+    unreadable = dict.fromkeys(["1,200", "nan", "Infinity", "1d", "१२", "12\n", None, *too_large])
     readable = {"1e3": 1000, ".5": Decimal("0.5"), "-0.005": Decimal("-0.01"), "1e-99999999": 0, "0e99": 0}
     assert_reads(spark, parse_number, {**readable, **unreadable, "0" * 50 + "7": 7})
     assert_reads(spark, parse_money, {"24.0": 24, **dict.fromkeys(unreadable, 0)})
@@ -86,8 +87,8 @@ def test_class_labels(spark):
 def test_names_and_statuses(spark):
     assert_reads(spark, name_key, {"an\xa0ka  ro": "ANKARO", None: None})
     assert_reads(spark, without_markers, {"nan": None, "None": None, "Nan": "Nan"})
-    groups = {"total PAID": "Paid", "2 Terms Paid": "Partially Paid", "rte": "RTE", "4 Terms": "Unknown", None: "Unknown"}
-    assert_reads(spark, status_group, groups)
+    groups = {"total PAID": "Paid", "2 Terms Paid": "Partially Paid", "rte": "RTE"}
+    assert_reads(spark, status_group, {**groups, "4 Terms": "Unknown", None: "Unknown"})
 
 
 def test_the_last_labelled_line_gives_the_value(spark):

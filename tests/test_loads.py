@@ -50,7 +50,7 @@ def test_enrolment_statuses(spark, landed, out):
 
 def test_the_master_prefers_named_parents_and_survives_a_bad_reload(spark, landed, out):
     lines = [("2024-25", None, "no parents"), ("2026-27", "MIRA", "later"), ("2025-26", "MIRA", "kept")]
-    roster = [{"adm_no": "1", "academic_year": year, "mother_name": name, "remarks": note} for year, name, note in lines]
+    roster = [dict(zip(("academic_year", "mother_name", "remarks"), line), adm_no="1") for line in lines]
     folder = landed(roster_rows=roster)
     assert values_of(loads.load_student_master(spark, folder, out), "remarks") == ["kept"]
 
@@ -150,7 +150,8 @@ def test_flat_receipts_are_rejected_with_a_reason(spark, landed, out):
 
 
 def test_the_portals_other_reports(spark, landed, out):
-    collection = html_table(["x"], (1, 11, "ANKA", 0, 0, "1,20,000", 0, 0, 12.9, "None", 1), range(13), css_class="x b-t")
+    amounts = (1, 11, "ANKA", 0, 0, "1,20,000", 0, 0, 12.9, "None", 1)
+    collection = html_table(["x"], amounts, range(13), css_class="x b-t")
     headers = ["Student Number", "DATE", "Discount Given", "Student Name", *"abcd"]
     granted = (11, "01-02-2025", 50, "ANKA", *"abcd")
     concessions = html_table(headers, granted, granted, (11, "2-30-2025", *granted[2:]), css_class="table_view")
@@ -218,7 +219,8 @@ def test_term_statements_agree_with_a_row_by_row_reading(spark, medium, landed,
     odd = xlsx_of([["banner"]] * 5 + body + [student] * 55)
     workbooks = pq.read_table(f"{medium}/fee_workbooks.parquet").to_pylist()
     workbooks += [{"workbook_id": -1, "school_id": -1, "xlsx": odd}, {"workbook_id": -2, "xlsx": odd[:50]}]
-    expected = [(book["workbook_id"], *line) for book in workbooks for line in statement_lines(xlsx_cells(book["xlsx"]))]
+    sheets = {workbook["workbook_id"]: xlsx_cells(workbook["xlsx"]) for workbook in workbooks}
+    expected = [(key, *line) for key, cells in sheets.items() for line in statement_lines(cells)]
 
     statements = loads.build_term_statements(spark, landed(fee_workbooks=workbooks), out)
     assert rows_of(statements.drop("school_id")) == sorted(expected)

@@ -42,7 +42,8 @@ def test_non_return_is_predicted_a_year_on(spark, large, out):
 
 def test_unpaid_dues_are_predicted_a_year_on(spark, large, out):
     scored = pd.DataFrame(row.asDict() for row in models.predict_unpaid_dues(spark, large, out).collect())
-    cases = """SELECT school_id, adm_no, total(if(paid_on < start_date + 120, received_amount, 0)), max(total_fee_due) > 0
+    cases = """SELECT school_id, adm_no, total(if(paid_on < start_date + 120, received_amount, 0)),
+            max(total_fee_due) > 0
         FROM ledger JOIN years USING (academic_year_id) LEFT JOIN receipts USING (school_id, academic_year_id, adm_no)
         WHERE academic_year_id = 2 AND exempted = 0 GROUP BY school_id, adm_no"""
     expected = pd.DataFrame(sql_rows(large, cases), columns=["school_id", "adm_no", "early_paid", "has_dues"])
@@ -67,7 +68,8 @@ def test_chronic_absence_is_predicted_for_unseen_students(spark, large, out):
 
 def test_the_forecast_is_about_as_good_as_the_mean_or_better(spark, large, out):
     forecast = {row[:2]: row for row in models.forecast_collections(spark, large, out).collect()}
-    periods = """SELECT school_id, period_no, total(if(paid_in = period_no AND academic_year_id = 3, received_amount, 0)),
+    periods = """SELECT school_id, period_no,
+            total(if(paid_in = period_no AND academic_year_id = 3, received_amount, 0)),
             total(if(paid_in = period_no AND academic_year_id < 3, received_amount, 0))
                 / count(DISTINCT academic_year_id) FILTER (academic_year_id < 3)
         FROM (

@@ -142,7 +142,8 @@ def test_a_filter_does_not_repeat_a_costly_column(skewed):
 
 def test_day_sets_hold_every_day_of_a_block(spark):
     days = [date(1969, 10, 1) + timedelta(n) for n in range(200)] + [date(26, 7, 1), date(9999, 12, 31)]
-    rows = spark.createDataFrame([(1, day) for day in days * 2] + [(2, day) for day in days[5:150:7]], "key int, day date")
+    marked = [(1, day) for day in days * 2] + [(2, day) for day in days[5:150:7]]
+    rows = spark.createDataFrame(marked, "key int, day date")
     packed = day_sets.pack_days(rows, ["key"], "day", {"days": F.lit(True)})
     assert rows_of(day_sets.unpack_days(packed, "days", "day"), "key", "day") == rows_of(rows.distinct())
 
@@ -162,7 +163,8 @@ def test_sessions_end_after_the_gap(spark):
     for before, second in zip(seconds, seconds[1:]):
         starts.append(starts[-1] if second - before <= 30 else second)
     events = spark.createDataFrame([(1, second) for second in seconds], "key int, second bigint")
-    assert rows_of(with_session_start(events, ["key"], "second", 30), "second", "session_start") == [*zip(seconds, starts)]
+    sessions = with_session_start(events, ["key"], "second", 30)
+    assert rows_of(sessions, "second", "session_start") == [*zip(seconds, starts)]
 
 
 def test_samples_are_exact_and_repeatable(skewed):

@@ -72,13 +72,14 @@ def test_a_school_year_with_a_repeated_student_keeps_its_old_rows(spark, landed,
 
 
 def test_the_latest_patch_wins_and_strays_are_listed(spark, landed, out):
-    early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
-    patches = [("1", "waived", late), ("1", "70", early), ("9", "70", early)]
+    entries = [("1", "waived", 2), ("1", "70", 1), ("9", "70", 1)]
+    patches = [{"adm_no": key, "fine": fine, "entered_at": datetime(2025, month, 1)} for key, fine, month in entries]
     ledger = fee_sheet({"adm_no": "1", "fine": "5", "permission_upto": "May"}, {"adm_no": "2", "fine": "5"})
-    folder = landed(fee_sheet_rows=ledger, fee_patches=[dict(zip(("adm_no", "fine", "entered_at"), p)) for p in patches])
-    patched = plans.apply_fee_patches(spark, folder, out)
-    assert rows_of(patched, "adm_no", "permission_upto", "fine", "patched") == [("1", None, 0, True), ("2", None, 5, False)]
-    assert values_of(Warehouse(spark, out).rejects("patched_ledger/patches").read(), "adm_no") == ["9"]
+    # The second run has no sheets, and so can only have patched the stored ledger.
+    for sheets in (ledger, []):
+        patched = plans.apply_fee_patches(spark, landed(fee_sheet_rows=sheets, fee_patches=patches), out)
+        assert [row[2:] for row in rows_of(patched)] == [("1", None, 0, True), ("2", None, 5, False)]
+    assert values_of(Warehouse(spark, out).rejects("checked_ledger/patches").read(), "adm_no") == ["9"]
 
 
 def test_removals_are_counted_per_table(spark, landed, out):

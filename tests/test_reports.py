@@ -70,7 +70,8 @@ def test_filters_keep_the_right_rows(spark, medium, report, filters, measure, so
 
 
 def test_a_days_class_comes_from_the_row_that_won_it(spark, landed):
-    sent = [(1, "P", "I - A", 1), (1, "P", "X - A", 2), (1, "p", "Pre KG", 3), (2, "A", "I - A", 1), (2, "P", "X - A", 2)]
+    sent = [(1, "P", "I - A", 1), (1, "P", "X - A", 2), (1, "p", "Pre KG", 3)]
+    sent += [(2, "A", "I - A", 1), (2, "P", "X - A", 2)]
     sent += [(3, "H", None, 5), (3, "H", "X - A", 5), (3, "H", "Pre KG", 5), (4, "P", None, 2), (4, "P", "I - A", 1)]
     marks = [mark("1", date(2026, 7, day), letter, class_label=label, export_id=n) for day, letter, label, n in sent]
     trend = reports.attendance_trend(spark, landed(attendance_marks=marks)).where("grain = 'class'")
@@ -86,7 +87,8 @@ def test_a_streak_runs_through_holidays_and_long_silences(spark, landed):
 
 def test_yesterday_is_a_calendar_day_across_months(spark, landed):
     folder = landed(attendance_marks=[mark(adm_no, date(2024, 2, 29), "A") for adm_no in ("2", "10", "2")])
-    assert values_of(reports.yesterday_absentees(spark, folder, run_date=date(2024, 3, 1)), "absentees") == [["10", "2"]]
+    listed = reports.yesterday_absentees(spark, folder, run_date=date(2024, 3, 1))
+    assert values_of(listed, "absentees") == [["10", "2"]]
 
 
 @pytest.mark.parametrize("folder", ["large", "untidy", "empty"])

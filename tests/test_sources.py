@@ -115,7 +115,8 @@ def test_workbook_cells_of_every_kind(spark):
 def test_workbooks_are_scanned_and_damaged_ones_listed(spark, medium, landed, out):
     workbooks = pq.read_table(f"{medium}/fee_workbooks.parquet").to_pylist()
     sound = xlsx('<row r="1"><c r="A1"><v>1</v></c></row>')
-    workbooks += [{"workbook_id": n, "xlsx": content} for n, content in enumerate([None, b"", sound[:99], sound, sound])]
+    contents = [None, b"", sound[:99], sound, sound]
+    workbooks += [{"workbook_id": number, "xlsx": content} for number, content in enumerate(contents)]
     cells = {workbook["workbook_id"]: xlsx_cells(workbook["xlsx"]) for workbook in workbooks}
 
     found = scan_workbook_cells(spark, landed(fee_workbooks=workbooks), out)
