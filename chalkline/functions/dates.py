@@ -14,7 +14,8 @@ DAY_FIRST = "d-M-yyyy"
 # What each field of a date format accepts. Years outside 1900 to 2099 are typing mistakes.
 _FIELD_SHAPES = {"d": "[0-9]{1,2}", "M": "[0-9]{1,2}", "MMM": "[A-Za-z]{3}", "yyyy": "(?:19|20)[0-9]{2}"}
 _CLOCK_SHAPE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_MONTHS = "january february march april may june july august september october november december".split()
+_SHORT_MONTHS = ",".join(name[:3] for name in _MONTHS)
 
 
 def _shape(date_format: str) -> str:
@@ -29,7 +30,7 @@ def _year_first(text: str, date_format: str) -> str:
         return f"substring_index({whole}, '{separator}', {count})"
 
     fields = dict(zip(date_format.split(separator), (piece(text, 1), piece(piece(text, 2), -1), piece(text, -1))))
-    month = fields.get("M") or f"string(find_in_set(lower({fields['MMM']}), '{_MONTH_NAMES}'))"
+    month = fields.get("M") or f"string(find_in_set(lower({fields['MMM']}), '{_SHORT_MONTHS}'))"
     return f"concat({fields['yyyy']}, '-', {month}, '-', {fields['d']})"
 
 
@@ -58,6 +59,12 @@ def parse_time(text: str, date_format: str = "d-MMM-yyyy") -> Column:
     return F.expr(rf"CASE WHEN {text} RLIKE r'^{_shape(date_format)} {_CLOCK_SHAPE}\z' THEN {time} END")
 
 
+def parse_month(text: str) -> Column:
+    """The first day of a month written out in English, as in ``August 2024``, else null."""
+    day = f"try_to_date({text}, 'MMMM yyyy')"
+    return F.expr(rf"CASE WHEN {text} RLIKE r'(?i)^(?:{'|'.join(_MONTHS)}) {_shape('yyyy')}\z' THEN {day} END")
+
+
 def clock_seconds(time: Column | str) -> Column:
     """The seconds from 1970-01-01 00:00 to a local time, ignoring daylight saving."""
     return (as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")

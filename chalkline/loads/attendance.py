@@ -71,10 +71,10 @@ def attendance_rows(statuses: DataFrame) -> DataFrame:
 
 def _number_payers(load: Load, students: DataFrame, in_ledger: Column, scope: Sequence[str]) -> DataFrame:
     """The students in the ledger, each with a ``student_no``. The head counts go into the load's report."""
-    students = checkpoint(students)
-    load.count("students_in_grids", students)
-    load.count("students_in_ledger", students.where(in_ledger))
-    return serial_number(students.where(in_ledger), "student_no", [*scope, "adm_no"])
+    numbered = serial_number(students, "student_no", [in_ledger.desc_nulls_last(), *scope, "adm_no"])
+    load.count("students_in_grids", numbered)
+    load.count("students_in_ledger", numbered.where(in_ledger))
+    return numbered.where(in_ledger)
 
 
 def load_attendance(
@@ -180,7 +180,7 @@ def attendance_dimensions(statuses: DataFrame) -> DataFrame:
 
 def load_attendance_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the class, grade, branch and status dimensions of the attendance, and reload ``class_table``."""
-    members = checkpoint(attendance_dimensions(Records(spark, input_dir, strict=True).grid_statuses()))
+    members = checkpoint(attendance_dimensions(Records(spark, input_dir, strict=True).grid_statuses))
     warehouse = Warehouse(spark, output_dir)
     exports = {name: warehouse.export(f"{name}_dimension") for name in _DIMENSIONS}
     with Background(spark) as background:

@@ -17,6 +17,11 @@ def stack(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A ``table_name`` and ``row_count`` for each table, empty ones included."""
+    return stack("table_name", {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()})
+
+
 def summarise_grains(
     rows: DataFrame, keys: Sequence[str], grains: Mapping[str, Sequence[str]], *measures: Column
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from chalkline.plans.receipt_upkeep import reload_database_table, reload_one_yea
 from chalkline.plans.refresh import refresh_warehouse
 from chalkline.plans.removals import cascade_removals
 from chalkline.plans.rosters import export_audit_csv, plan_download_batches
+from chalkline.plans.stored_records import store_records
 
 __all__ = [
     "apply_fee_patches",
@@ -28,5 +29,6 @@ __all__ = [
     "scan_csv_records",
     "scan_workbook_cells",
     "snapshot_and_compare",
+    "store_records",
     "take_in_files",
 ]

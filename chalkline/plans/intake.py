@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from chalkline.operators.columns import conform, no_rows
 from chalkline.operators.screening import accepted, rejected
-from chalkline.operators.stacking import stack
+from chalkline.operators.stacking import row_counts, stack
 from chalkline.session import Background
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources import intake
@@ -104,4 +104,4 @@ def take_in_files(spark: SparkSession, input_dir: str, output_dir: str | None =
     with Background(spark) as background:
         for table in LAYOUTS:
             background.start(land, table)
-    return stack("table_name", {table: landing.raw(table).agg(F.count("*").alias("row_count")) for table in LAYOUTS})
+    return row_counts({table: landing.raw(table) for table in LAYOUTS})

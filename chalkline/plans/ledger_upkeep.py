@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.numbers import money_sum, parse_money
+from chalkline.functions.numbers import money_sum
 from chalkline.operators.integrity import repeated_keys
-from chalkline.operators.joins import lookup, salted_lookup, update_by_key, without_keys
-from chalkline.operators.survivors import keep_last
+from chalkline.operators.joins import lookup, salted_lookup, without_keys
 from chalkline.records import Records
+from chalkline.records.fees import patch_ledger
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT_YEAR, YEAR
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load, Warehouse
@@ -56,20 +56,13 @@ def publish_checked_ledger(spark: SparkSession, input_dir: str, output_dir: str
     return publish_unique_school_years(Warehouse(spark, output_dir), Records(spark, input_dir, strict=True).fee_lines)
 
 
-def patch_ledger(ledger: DataFrame, patches: DataFrame) -> DataFrame:
-    """Give each ledger row the extension and fine of its latest patch, even blank ones, and flag it ``patched``."""
-    latest = keep_last(patches, STUDENT_YEAR, ["entered_at", "patch_id"])
-    values = latest.select(*STUDENT_YEAR, "permission_upto", parse_money("fine").alias("fine"))
-    return update_by_key(ledger, values, STUDENT_YEAR, "patched")
-
-
 def apply_fee_patches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Patch the extensions and fines of ``checked_ledger`` in place, and set aside the patches that match no row.
 
     If no ledger has been stored yet, that of the landed fee sheets is patched and stored.
     """
     records = Records(spark, input_dir, strict=True)
-    patches = records.years.by_label(records.landing.cleaned("fee_patches"), "left")
+    patches = records.fee_patches
     with Load(spark, output_dir, CHECKED_LEDGER) as load:
         ledger = load.table.read() if load.table.exists() else load.cache(records.ledger)
         load.set_aside("patches", without_keys(patches, ledger, STUDENT_YEAR).distinct())

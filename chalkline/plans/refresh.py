@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chalkline.loads.attendance import ATTENDANCE, load_attendance
 from chalkline.loads.fees import FEE_LEDGER, load_fee_ledger
@@ -22,7 +21,7 @@ from chalkline.loads.portal import (
 )
 from chalkline.loads.receipts import SECTIONED_RECEIPTS, load_sectioned_receipts
 from chalkline.loads.students import ENROLMENTS, STUDENT_MASTER, load_enrolments, load_student_master
-from chalkline.operators.stacking import stack
+from chalkline.operators.stacking import row_counts
 from chalkline.session import Background
 from chalkline.sinks.warehouse import Warehouse, run_stamp
 
@@ -77,5 +76,4 @@ def refresh_warehouse(
             background.start(once, spec.name, load, *locations)
     warehouse.report("refresh", run_time=run_time.isoformat(), finished=True)
 
-    row_count = F.count("*").alias("row_count")
-    return stack("table_name", {spec.name: warehouse.table(spec).read().agg(row_count) for spec in TABLES})
+    return row_counts({spec.name: warehouse.table(spec).read() for spec in TABLES})

@@ -11,7 +11,6 @@ from chalkline.operators.joins import flag_matches
 from chalkline.operators.stacking import stack
 from chalkline.records import Records
 from chalkline.records.keys import STUDENT, STUDENT_DAY, STUDENT_YEAR, YEAR
-from chalkline.records.marks import labelled_day_marks
 from chalkline.session import Background, shuffle_partitions
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Warehouse
@@ -55,8 +54,8 @@ def cascade_removals(
         return store(REMAINING_LEDGER, *remove_dependents(ledger, students, classes, F.lit(1)))
 
     def prune_attendance() -> DataFrame:
-        marks = records.classes.by_label(labelled_day_marks(records.landed_marks))
-        sets = records.years.by_block(marks, ["marked"], "left").select(*STUDENT_YEAR, "class_no", BLOCK, "marked")
+        marks = records.years.by_block(records.class_day_marks, ["marked"], "left")
+        sets = marks.select(*STUDENT_YEAR, "class_no", BLOCK, "marked")
         kept, counts = remove_dependents(sets, students, classes, F.bit_count("marked"))
         days = unpack_days(kept.repartition(shuffle_partitions(spark), *STUDENT), "marked", "mark_date")
         return store(REMAINING_ATTENDANCE, days.select(*STUDENT_YEAR, "mark_date", "class_no"), counts)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.fees import add_money
 from chalkline.functions.numbers import parse_integer, parse_money
+from chalkline.operators.joins import update_by_key
 from chalkline.operators.layout import trim_footer
 from chalkline.operators.screening import screen
-from chalkline.operators.survivors import keep_best
+from chalkline.operators.survivors import keep_best, keep_last
 from chalkline.records.keys import SHEET_ORDER, STUDENT_YEAR, YEAR
 from chalkline.records.years import AcademicYears
 
@@ -48,3 +49,10 @@ def type_fee_lines(lines: DataFrame) -> DataFrame:
 def ledger(fee_lines: DataFrame) -> DataFrame:
     """One fee line per student and year."""
     return keep_best(fee_lines, STUDENT_YEAR, LEDGER_ORDER)
+
+
+def patch_ledger(ledger: DataFrame, patches: DataFrame) -> DataFrame:
+    """Give each ledger row the extension and fine of its latest patch, even blank ones, and flag it ``patched``."""
+    latest = keep_last(patches, STUDENT_YEAR, ["entered_at", "patch_id"])
+    values = latest.select(*STUDENT_YEAR, "permission_upto", parse_money("fine").alias("fine"))
+    return update_by_key(ledger, values, STUDENT_YEAR, "patched")

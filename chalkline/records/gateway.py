@@ -10,7 +10,9 @@ from chalkline.functions.numbers import parse_number
 from chalkline.operators.survivors import keep_best
 from chalkline.records.keys import EXPORT_ORDER, TRANSACTION
 
+# The description of a payment that went through, and the product of the row with a split payment's total.
 SUCCESS = "TRANSACTION IS SUCCESSFUL"
+SPLIT_TOTAL = "Multi"
 
 # The gateway's user-defined fields, and what the school keeps in them.
 _SCHOOL_FIELDS = {

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,39 @@ from chalkline.records import fees, gateway, grids, marks, portal, receipts, ros
 from chalkline.records.classes import ClassSections
 from chalkline.records.keys import SCHOOL_YEAR
 from chalkline.records.years import AcademicYears
+from chalkline.sinks.tables import Table
 from chalkline.sources.folders import read_csv_files, read_workbook_files
 from chalkline.sources.landing import Landing
+from chalkline.storage import SharedPath
+
+# The file that marks a folder of stored records as complete, and names the landed tables behind it.
+SOURCE_FILE = "source.txt"
+
+STORED_RECORDS: list[str] = []
+
+
+def _storable(derive: Callable[[Records], DataFrame]) -> cached_property:
+    """A kind of record that ``store_records`` writes, and that is read back instead of derived where it has."""
+    STORED_RECORDS.append(derive.__name__)
+
+    @wraps(derive)
+    def read_or_derive(records: Records) -> DataFrame:
+        return Table(records.stored / derive.__name__).read() if records.stored else derive(records)
+
+    return cached_property(read_or_derive)
 
 
 class Records:
-    """Lazy DataFrames over a folder of landed tables. Nothing is computed until a job asks for rows.
+    """The records in a folder of landed tables, or in one that ``store_records`` has made of it.
 
-    With ``strict``, each table that is used is first checked against its declared layout.
+    With ``strict``, each landed table that is used is first checked against its declared layout.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, strict: bool = False):
-        self.landing = Landing(spark, input_dir, strict)
+        folder = SharedPath(spark, input_dir)
+        source = folder / SOURCE_FILE
+        self.stored = folder if source.exists() else None
+        self.landing = Landing(spark, source.read_text() if self.stored else input_dir, strict)
 
     @cached_property
     def years(self) -> AcademicYears:
@@ -38,14 +60,14 @@ class Records:
     @cached_property
     def screened_roster(self) -> DataFrame:
         """Every roster row as text, with a reason if it is no roster line."""
-        return rosters.screen_roster(self.landing.cleaned("roster_rows"), self.years)
+        return rosters.screen_roster(self.landing.cleaned("roster_rows", spread_by="row_no"), self.years)
 
-    @cached_property
+    @_storable
     def roster_lines(self) -> DataFrame:
         """The typed roster rows that have an admission number and a known year. Repeats stay."""
         return rosters.type_roster_lines(accepted(self.screened_roster))
 
-    @cached_property
+    @_storable
     def enrolments(self) -> DataFrame:
         """One roster line per student and year."""
         return rosters.enrolments(self.roster_lines)
@@ -58,24 +80,29 @@ class Records:
     @cached_property
     def screened_fee_sheets(self) -> DataFrame:
         """Every fee sheet row above the footers as text, with a reason if it is no fee line."""
-        return fees.screen_fee_sheets(self.landing.cleaned("fee_sheet_rows"), self.years)
+        return fees.screen_fee_sheets(self.landing.cleaned("fee_sheet_rows", spread_by="row_no"), self.years)
 
-    @cached_property
+    @_storable
     def fee_lines(self) -> DataFrame:
         """The typed fee sheet rows that name a student and have a known year. Repeats stay."""
         return fees.type_fee_lines(accepted(self.screened_fee_sheets))
 
-    @cached_property
+    @_storable
     def ledger(self) -> DataFrame:
         """One fee line per student and year."""
         return fees.ledger(self.fee_lines)
 
+    @cached_property
+    def fee_patches(self) -> DataFrame:
+        """The changes of extensions and fines as text, with their year if it is known. Repeats stay."""
+        return self.years.by_label(self.landing.cleaned("fee_patches"), "left")
+
     @cached_property
     def receipt_lines(self) -> DataFrame:
         """The dated, numbered lines of the flat receipts report. Repeats and corrections stay."""
         return receipts.receipt_lines(self.landing.cleaned("receipt_rows"), self.years)
 
-    @cached_property
+    @_storable
     def receipts(self) -> DataFrame:
         """One line per school, year and receipt number."""
         return receipts.receipts(self.receipt_lines)
@@ -85,7 +112,7 @@ class Records:
         """The gateway's rows that have a transaction id, legs and repeats included."""
         return gateway.gateway_entries(self.landing.cleaned("gateway_rows"))
 
-    @cached_property
+    @_storable
     def transactions(self) -> DataFrame:
         """One gateway row per school and transaction id; ``succeeded`` gives the outcome."""
         return gateway.transactions(self.gateway_entries)
@@ -95,7 +122,7 @@ class Records:
         """Every row of the register exports, as it was sent."""
         return self.landing.raw("attendance_marks")
 
-    @cached_property
+    @_storable
     def day_marks(self) -> DataFrame:
         """One mark per real student and day, as day sets."""
         return marks.day_marks(marks.sent_marks(self.landed_marks))
@@ -105,27 +132,39 @@ class Records:
         """The day marks that lie in a known year, with its id."""
         return self.years.by_block(self.day_marks, marks.MARK_MASKS)
 
-    @cached_property
+    @_storable
+    def class_day_marks(self) -> DataFrame:
+        """The day marks kept apart by ``class_label`` and ``class_no``. Deriving them reads the marks at once."""
+        return self.classes.by_label(marks.labelled_day_marks(self.landed_marks))
+
+    @_storable
     def absences(self) -> DataFrame:
         """A row per student and absent day, with its ``class_label`` and ``class_no``."""
         return self.classes.by_label(marks.absences(self.landed_marks))
 
-    @cached_property
+    @_storable
+    def grid_statuses(self) -> DataFrame:
+        """The ledger's students' statuses on the grids' days, as day sets. Deriving them reads the grids at once."""
+        sets = grids.yearly_day_sets(self.csv_files("attendance"), self.years)
+        payers = self.classes.by_label(grids.yearly_students(sets, self.fee_lines).where("in_ledger"))
+        return grids.status_sets(payers, sets, SCHOOL_YEAR)
+
+    @_storable
     def portal_receipts(self) -> DataFrame:
         """The receipts of the portal's sectioned report."""
         return portal.section_receipts(portal.receipt_sections(self.dated_pages("receipts")))
 
-    @cached_property
+    @_storable
     def portal_collection(self) -> DataFrame:
         """The portal's fees, payments and dues per student and year. Repeats stay."""
-        return accepted(portal.screen_collection(self.dated_pages("collection")))
+        return accepted(portal.screen_collection(self.dated_pages("collection"))).drop("cells")
 
-    @cached_property
+    @_storable
     def concessions(self) -> DataFrame:
         """The dated concessions of the portal's discount report."""
         return accepted(portal.screen_concessions(self.dated_pages("concessions")))
 
-    @cached_property
+    @_storable
     def payment_legs(self) -> DataFrame:
         """The legs of the online payments that the portal knows."""
         return portal.payment_legs(self.pages("payments"))
@@ -144,12 +183,6 @@ class Records:
             return read_csv_files(self.landing.spark, files_dir)
         return self.landing.cleaned("csv_files", spread_by="file_id").where(F.col("file_kind") == file_kind)
 
-    def grid_statuses(self) -> DataFrame:
-        """The status of each student in a year's ledger on each day of its grids, as day sets. This reads the grids."""
-        sets = grids.yearly_day_sets(self.csv_files("attendance"), self.years)
-        payers = self.classes.by_label(grids.yearly_students(sets, self.fee_lines).where("in_ledger"))
-        return grids.status_sets(payers, sets, SCHOOL_YEAR)
-
     def workbooks(self, files_dir: str | None = None) -> DataFrame:
         """The landed fee workbooks, or those of a landing folder."""
         if files_dir:

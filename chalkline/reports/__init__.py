@@ -15,17 +15,20 @@ from chalkline.reports.attendance import (
     unusual_absence_days,
 )
 from chalkline.reports.closed_years import grid_attendance_by_day, grid_attendance_by_student
+from chalkline.reports.dues import carry_forward_arrears, lapsed_extensions, largest_dues, term_dues, unpaid_students
 from chalkline.reports.fees import (
-    carry_forward_arrears,
     concession_breakdown,
     fee_summary,
-    largest_dues,
     payments_by_branch,
     staff_children_fees,
     students_by_payment_status,
-    unpaid_students,
 )
-from chalkline.reports.online_payments import failed_payment_recovery, gateway_outcomes, gateway_settlements
+from chalkline.reports.online_payments import (
+    failed_payment_recovery,
+    gateway_account_totals,
+    gateway_outcomes,
+    gateway_settlements,
+)
 from chalkline.reports.receipts import (
     approx_receipt_quantiles,
     collection_pace,
@@ -36,9 +39,11 @@ from chalkline.reports.receipts import (
 )
 from chalkline.reports.reconciliation import (
     assign_unkeyed_receipts,
+    reconcile_concessions,
     reconcile_ledgers,
     reconcile_online_payments,
     reconcile_receipts_to_ledger,
+    reconcile_roster_to_ledger,
 )
 from chalkline.reports.students import (
     branches_with_many_classes,
@@ -68,24 +73,29 @@ __all__ = [
     "failed_payment_recovery",
     "fee_summary",
     "first_attendance_day",
+    "gateway_account_totals",
     "gateway_outcomes",
     "gateway_settlements",
     "grid_attendance_by_day",
     "grid_attendance_by_student",
+    "lapsed_extensions",
     "largest_dues",
     "leavers_and_joiners",
     "missing_registers",
     "non_cash_receipts",
     "payments_by_branch",
+    "reconcile_concessions",
     "reconcile_ledgers",
     "reconcile_online_payments",
     "reconcile_receipts_to_ledger",
+    "reconcile_roster_to_ledger",
     "school_calendar",
     "staff_children_fees",
     "student_detail_history",
     "student_fee_history",
     "student_overview",
     "students_by_payment_status",
+    "term_dues",
     "unpaid_students",
     "unusual_absence_days",
     "yesterday_absentees",

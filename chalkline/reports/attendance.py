@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from chalkline.functions.dates import days_from, month_start
 from chalkline.functions.numbers import or_zero, ratio
 from chalkline.functions.text import first_match
-from chalkline.operators.day_sets import BLOCK, block_of, both, count_days, days_before, first_day, last_day, merge_days
+from chalkline.operators.day_sets import (
+    BLOCK,
+    block_of,
+    both,
+    count_days,
+    days_before,
+    first_day,
+    last_day,
+    merge_days,
+    without,
+)
 from chalkline.operators.joins import salted_lookup
-from chalkline.operators.screening import narrow, narrow_to_month
+from chalkline.operators.screening import narrow
 from chalkline.operators.stacking import summarise_grains
 from chalkline.records import Records
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_YEAR
-from chalkline.records.marks import MARK_MASKS, MARKS, daily_counts, is_real_student, labelled_day_marks, landed_days
+from chalkline.records.marks import MARK_MASKS, MARKS, daily_counts, is_real_student, landed_days
 from chalkline.storage import checkpoint
 
 # An unusual day has at least this many absences, at over twice the rate of the days before it. Those make
@@ -36,7 +46,11 @@ def attendance_trend(
 ) -> DataFrame:
     """Each school's marks and attendance rate by day, month and class. Only present and absent make the rate."""
     records = Records(spark, input_dir)
-    marks = records.classes.by_label(labelled_day_marks(narrow_to_month(records.landed_marks, "mark_date", month)))
+    marks = records.class_day_marks
+    if month is not None:
+        start = F.lit(month.replace(day=1))
+        in_month = without(days_before(F.add_months(start, 1)), days_before(start))
+        marks = marks.withColumns({name: both(name, in_month) for name in MARK_MASKS}).where("marked > 0")
     if year is not None:
         marks = narrow(records.years.by_block(marks, MARK_MASKS), academic_year_id=year)
     if mark is not None:
@@ -99,7 +113,7 @@ def first_attendance_day(spark: SparkSession, input_dir: str) -> DataFrame:
 def missing_registers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Days on which a class sent no register although its school was open, with the marks to expect."""
     records = Records(spark, input_dir)
-    marks = records.classes.by_label(labelled_day_marks(records.landed_marks)).where(F.isnotnull("class_no"))
+    marks = records.class_day_marks.where(F.isnotnull("class_no"))
     registers = checkpoint(
         daily_counts(records.years.by_block(marks, MARK_MASKS), [*SCHOOL_YEAR, "class_no"]).selectExpr(
             *SCHOOL_YEAR, "class_no", "mark_date", "n_marked AS n_expected", "n_present + n_absent > 0 AS was_open"

@@ -1,4 +1,4 @@
-"""Reports over the fee ledger: who has paid, who owes, and what was conceded."""
+"""Reports over the fee ledger: the dashboard's totals, and what was conceded."""
 
 from __future__ import annotations
 
@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import month_start
 from chalkline.functions.fees import status_group
-from chalkline.functions.numbers import MONEY, money_sum, ratio
-from chalkline.operators.joins import lookup, salted_lookup
-from chalkline.operators.ordering import serial_number
+from chalkline.functions.numbers import money_sum, ratio
+from chalkline.operators.joins import lookup
 from chalkline.operators.screening import narrow, narrow_to_month
 from chalkline.operators.stacking import summarise_grains
-from chalkline.operators.survivors import top_rows
 from chalkline.records import Records
-from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_YEAR, YEAR
+from chalkline.records.keys import SCHOOL_YEAR, STUDENT_YEAR, YEAR
 
 
 def slice_ledger(ledger: DataFrame, year: int | None, class_no: int | None, payment_status: str | None) -> DataFrame:
@@ -90,27 +88,6 @@ def students_by_payment_status(
     return counts.withColumn("student_share", ratio("n_students", everyone))
 
 
-def unpaid_students(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The numbered call list of students whom the office marked as not paid, with dues and a phone number."""
-    records = Records(spark, input_dir)
-    details = ["student_name", "class_no", "total_fee_due", "permission_upto"]
-    unpaid = records.ledger.where(status_group("payment_status") == "Not Paid").select(*STUDENT_YEAR, *details)
-    reachable = unpaid.join(records.enrolments.select(*STUDENT_YEAR, "phone_no"), STUDENT_YEAR, "left")
-    listed = serial_number(reachable, "list_no", ["class_no", "student_name", "adm_no"], within=SCHOOL_YEAR)
-    return listed.select(*STUDENT_YEAR, "list_no", *details, "phone_no")
-
-
-def largest_dues(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
-    """The students who owe most in each school and year, with their share of everything owed there."""
-    owing = Records(spark, input_dir).ledger.where("total_fee_due > 0")
-    owed = owing.groupBy(*SCHOOL_YEAR).agg(F.sum("total_fee_due").alias("owed"))
-    top = top_rows(owing, SCHOOL_YEAR, [F.desc("total_fee_due"), "class_no", "adm_no"], count, "due_rank")
-    share = ratio("total_fee_due", "owed").alias("due_share")
-    return top.join(owed, SCHOOL_YEAR).select(
-        *SCHOOL_YEAR, "due_rank", "adm_no", "student_name", "class_no", "total_fee_due", share
-    )
-
-
 def staff_children_fees(spark: SparkSession, input_dir: str) -> DataFrame:
     """The children of each staff member, with their fees and concessions, per year."""
     children = Records(spark, input_dir).ledger.where(F.isnotnull("staff_name"))
@@ -121,25 +98,6 @@ def staff_children_fees(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def carry_forward_arrears(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each student's dues carried from year to year, flagged where the student has left without settling."""
-    records = Records(spark, input_dir)
-    students = records.roster_lines.groupBy(*STUDENT).agg(F.max(YEAR).alias("last_enrolled"))
-    schools = students.groupBy("school_id").agg(F.max("last_enrolled").alias("last_roster"))
-
-    carried = F.sum("total_fee_due").over(Window.partitionBy(*STUDENT).orderBy(YEAR)).cast(MONEY)
-    arrears = records.ledger.withColumn("carried_forward", carried).join(students, STUDENT, "left")
-    has_left = (F.col("last_roster") > F.col(YEAR)) & ~(F.col("last_enrolled") > F.col(YEAR)).eqNullSafe(True)
-    return salted_lookup(arrears, schools, ["school_id"], ["adm_no"]).select(
-        *STUDENT,
-        YEAR,
-        (F.col("carried_forward") - F.col("total_fee_due")).cast(MONEY).alias("brought_forward"),
-        F.col("total_fee_due").alias("year_due"),
-        "carried_forward",
-        (has_left & (F.col("carried_forward") > 0)).eqNullSafe(True).alias("left_in_arrears"),
-    )
-
-
 def concession_breakdown(
     spark: SparkSession,
     input_dir: str,

@@ -9,7 +9,7 @@ from chalkline.functions.dates import clock_seconds, month_start
 from chalkline.functions.numbers import money_sum, ratio
 from chalkline.operators.ordering import running_min, with_running
 from chalkline.records import Records
-from chalkline.records.gateway import type_settlement
+from chalkline.records.gateway import SPLIT_TOTAL, type_settlement
 from chalkline.records.keys import STUDENT, TRANSACTION
 
 
@@ -42,6 +42,25 @@ def gateway_settlements(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def gateway_account_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each of a school's bank accounts received online per day, with split payments broken into their legs.
+
+    A leg counts once however often it was exported, and only if its transaction as a whole succeeded.
+    """
+    records = Records(spark, input_dir)
+    legs = (
+        records.gateway_entries.where(F.col("succeeded") & ~F.col("product").eqNullSafe(SPLIT_TOTAL))
+        .groupBy(*TRANSACTION, F.col("product").alias("account_name"))
+        .agg(F.max("amount").alias("amount"))
+    )
+    days = records.transactions.where("succeeded").select(*TRANSACTION, F.col("txn_date").cast("date").alias("txn_day"))
+    return (
+        legs.join(days, TRANSACTION)
+        .groupBy("school_id", "account_name", "txn_day")
+        .agg(F.count("*").alias("n_payments"), money_sum("amount").alias("total_amount"))
+    )
+
+
 def failed_payment_recovery(spark: SparkSession, input_dir: str, *, within_hours: int = 168) -> DataFrame:
     """Each failed online payment with the student's next successful one, if that came soon enough.
 

@@ -1,4 +1,4 @@
-"""Comparing two records of the same money: sheets, portal, receipts and gateway."""
+"""Comparing two records of the same thing: rosters, fee sheets, portal, receipts and gateway."""
 
 from __future__ import annotations
 
@@ -102,6 +102,51 @@ def reconcile_receipts_to_ledger(spark: SparkSession, input_dir: str) -> DataFra
     )
 
 
+def reconcile_concessions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each concession in the ledger is backed by those that the portal shows as granted, and the reverse."""
+    records = Records(spark, input_dir)
+    ledger = records.ledger.selectExpr(*STUDENT_YEAR, "concession_type", "discount_concession AS ledger_concession")
+    portal = records.concessions.groupBy(*STUDENT_YEAR).agg(
+        F.count("*").alias("n_granted"), money_sum("discount_given").alias("granted")
+    )
+    outcome = (
+        F.when(F.isnull("ledger_concession"), "no_ledger_row")
+        .when(F.col("concession_diff") == 0, "match")
+        .when(F.col("n_granted") == 0, "not_granted")
+        .otherwise("mismatch")
+    )
+    return (
+        ledger.join(portal, STUDENT_YEAR, "full")
+        .fillna(0, ["n_granted", "granted"])
+        .where("ledger_concession != 0 OR n_granted > 0")
+        .withColumn("concession_diff", (F.col("ledger_concession") - F.col("granted")).cast(MONEY))
+        .withColumn("outcome", outcome)
+    )
+
+
+def reconcile_roster_to_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Students who are enrolled but not billed, billed but not enrolled, or billed under another class or name."""
+    records = Records(spark, input_dir)
+    details = F.struct("student_name", "class_no")
+    roster = records.enrolments.select(*STUDENT_YEAR, details.alias("roster"))
+    ledger = records.ledger.select(*STUDENT_YEAR, details.alias("ledger"))
+    finding = (
+        F.when(F.isnull("ledger"), "not_billed")
+        .when(F.isnull("roster"), "not_enrolled")
+        .when(F.col("roster.class_no") != F.col("ledger.class_no"), "other_class")
+        .when(name_key("roster.student_name") != name_key("ledger.student_name"), "other_name")
+    )
+    findings = roster.join(ledger, STUDENT_YEAR, "full").withColumn("finding", finding).where(F.isnotnull("finding"))
+    return findings.selectExpr(
+        *STUDENT_YEAR,
+        "finding",
+        "roster.student_name AS roster_name",
+        "roster.class_no AS roster_class_no",
+        "ledger.student_name AS ledger_name",
+        "ledger.class_no AS ledger_class_no",
+    )
+
+
 def assign_unkeyed_receipts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Receipts whose admission number is blank or unknown, with the one enrolled student of that name, if any."""
     records = Records(spark, input_dir)

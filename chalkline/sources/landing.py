@@ -34,17 +34,17 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
         self.spark = spark
-        self._folder = folder
+        self.folder = folder
         self._strict = strict
 
     def path(self, table: str) -> SharedPath:
         """Where a table lies."""
-        return SharedPath(self.spark, f"{self._folder}/{table}.parquet")
+        return SharedPath(self.spark, f"{self.folder}/{table}.parquet")
 
     def raw(self, table: str, spread_by: str | None = None) -> DataFrame:
         """A table as it landed.
 
-        Documents compress so well that a lot of work can sit in too few file splits. With
+        Documents and sheets compress so well that a lot of work can sit in too few file splits. With
         ``spread_by``, a table too small to give each core a split is shuffled by that column first.
         """
         if self._strict:

@@ -17,6 +17,8 @@ from chalkline.sources.landing import Landing, delivery_number
 from chalkline.sources.layouts import schema_of
 from chalkline.storage import checkpoint
 
+_MAX_FILES_PER_BATCH = 2000
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # No row may be dropped for being late, so there are no watermarks and state only grows. RocksDB keeps it off
@@ -66,13 +68,13 @@ class StreamJob:
     def feed(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A landed table, or some ``columns`` of it, as a stream with the declared schema.
 
-        The whole table makes about ``batches`` batches.
+        The whole table makes about ``batches`` batches, or more if it has very many files.
         """
         path, schema = self._landing.path(table), schema_of(table, columns)
         source = str(path) if path.is_folder() else self._split_archive(table, columns or ["*"])
         options = {"recursiveFileLookup": not path.is_folder()}
         files = self._spark.read.schema(schema).options(**options).parquet(source).inputFiles()
-        per_batch = max(1, math.ceil(len(files) / self._batches))
+        per_batch = min(max(1, math.ceil(len(files) / self._batches)), _MAX_FILES_PER_BATCH)
         return self._spark.readStream.schema(schema).options(**options, maxFilesPerTrigger=per_batch).parquet(source)
 
     def run(

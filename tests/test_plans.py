@@ -7,14 +7,29 @@ from pathlib import Path
 
 import pytest
 
-from chalkline import loads, plans
+from chalkline import loads, plans, reports
+from chalkline.cli import JOBS
+from chalkline.crosscheck import statement
 from chalkline.plans import refresh
 from chalkline.plans.ledger_upkeep import CHECKED_LEDGER
 from chalkline.sinks.tables import Table
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import Landing
 from chalkline.sources.layouts import GATEWAY_COLUMNS
-from tests.support import FOOTER, SUCCESS, fail_once, html_table, mark, receipt, report_of, rows_of, values_of, xlsx_of
+from tests.support import (
+    FOOTER,
+    SUCCESS,
+    assert_matches_sql,
+    fail_once,
+    html_table,
+    mark,
+    plan_of,
+    receipt,
+    report_of,
+    rows_of,
+    values_of,
+    xlsx_of,
+)
 
 
 def fee_sheet(*lines: dict) -> list[dict]:
@@ -148,3 +163,17 @@ def test_sent_files_become_landed_tables(spark, tmp_path, out):
         ("008", "50", None, None),
     ]
     assert values_of(loads.load_fee_collection(spark, out), "academic_year_id") == [2]
+
+
+def test_reports_give_the_same_rows_from_stored_records(spark, small, out):
+    counts = dict(plans.store_records(spark, small, out).collect())
+    assert all(counts.values())
+    names = """student_overview check_references attendance_trend absentee_list grid_attendance_by_day non_cash_receipts
+        reconcile_ledgers reconcile_concessions reconcile_online_payments receipt_number_gaps""".split()
+    for name in names:
+        assert_matches_sql(JOBS[name](spark, out), small, statement(name))
+
+    plan = plan_of(reports.fee_summary(spark, out, year=2))
+    assert "fee_sheet_rows" not in plan and "PartitionFilters: [isnotnull(academic_year_id" in plan
+    with pytest.raises(FileExistsError):
+        plans.store_records(spark, small, out)

@@ -6,12 +6,13 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 from statistics import mean
 
 import pytest
 
 from chalkline import quality, reports
-from tests.support import mark, rows_of, sql_rows, values_of
+from tests.support import CLASSES, FOOTER, mark, rows_of, sql_rows, values_of
 
 SEPTEMBER = "BETWEEN '2026-09-01' AND '2026-09-30'"
 
@@ -91,6 +92,21 @@ def test_yesterday_is_a_calendar_day_across_months(spark, landed):
     assert values_of(listed, "absentees") == [["10", "2"]]
 
 
+def test_a_concession_comes_off_the_last_terms(spark, landed):
+    classes = [{**CLASSES[1], **dict.fromkeys(["term1", "term2", "term3", "term4"], Decimal(100))}]
+    line = {"adm_no": "1", "student_name": "ANKA", "class_no": "7", "term1": "120", "discount_concession": "130"}
+    dues = reports.term_dues(spark, landed(class_sections=classes, fee_sheet_rows=[line, *FOOTER]))
+    assert rows_of(dues, "term_no", "billed", "outstanding") == [(1, 100, 0), (2, 100, 100), (3, 70, 70), (4, 0, 0)]
+
+
+def test_an_extension_lasts_to_the_end_of_its_month(spark, landed):
+    months = ["AUGUST 2024", "September 2024", "Aug 2024", "soon", None]
+    lines = [{"adm_no": str(n), "permission_upto": month, "total_fee_due": "5"} for n, month in enumerate(months)]
+    folder = landed(fee_sheet_rows=[{"student_name": "ANKA", **line} for line in lines] + FOOTER)
+    lapsed = reports.lapsed_extensions(spark, folder, as_of=date(2024, 9, 30))
+    assert rows_of(lapsed, "adm_no", "allowed_until", "days_overdue") == [("0", date(2024, 8, 31), 30)]
+
+
 @pytest.mark.parametrize("folder", ["large", "untidy", "empty"])
 def test_absent_students_are_estimated_closely(spark, request, folder):
     folder = request.getfixturevalue(folder)
