@@ -14,14 +14,19 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return set_down(ends.distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, its ``component`` so far: whichever of itself and its neighbours hashes lowest."""
+def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each ``node``, its ``component`` so far: whichever of itself and its neighbours hashes lowest.
+
+    That only halves the leaves of a hub, so in every other pass a node with one neighbour follows it instead.
+    """
 
     def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+        return F.xxhash64(F.lit(pass_no), node)
 
+    leader = F.min_by(F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b")), F.least(lot("a"), lot("b")))
+    if pass_no % 2:
+        leader = F.when(F.count("*") == 1, F.min("b")).otherwise(leader)
     both_ways = edges.union(edges.select("b", "a"))
-    leader = F.min(F.least(lot("a"), lot("b")))["node"]
     return set_down(both_ways.groupBy(F.col("a").alias("node")).agg(leader.alias("component")))
 
 
@@ -32,7 +37,7 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each linked ``node`` of the edges ``(a, b)`` with its ``component``, which is one of its nodes.
+    """Label each linked ``node`` of the numbered edges ``(a, b)`` with its ``component``, one of its nodes.
 
     Each pass merges every node into a leader among its neighbours and drops the edges inside a merged
     group. The graph shrinks by a constant factor on average, so even a long chain takes a logarithmic number
@@ -41,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _distinct_links(edges)
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        passes.append(_choose_leaders(edges, seed=len(passes)))
+        passes.append(_choose_leaders(edges, len(passes)))
         edges = _distinct_links(relabel(relabel(edges, "a", passes[-1]), "b", passes[-1]))
 
     components = passes.pop() if passes else edges.toDF("node", "component")

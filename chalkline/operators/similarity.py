@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import broadcast_if_small
+from chalkline.session import shuffle_partitions
 from chalkline.storage import set_down
 
 MAX_DISTANCE = 2
@@ -66,6 +67,11 @@ def _verified(own: DataFrame, probes: DataFrame, block: Sequence[str], text: str
     )
 
 
+def _distinct_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # A stated number of partitions, as each short text is about to become many signatures.
+    return set_down(rows.select(*columns).dropna().distinct().repartition(shuffle_partitions(rows.sparkSession)))
+
+
 def _crowded(own: DataFrame, crowd: int) -> DataFrame | None:
     """The signatures that more than ``crowd`` texts have, if there are any."""
     crowded = set_down(own.groupBy("_signature").count().where(F.col("count") > crowd).drop("count"))
@@ -78,7 +84,7 @@ def near_pairs(texts: DataFrame, block: Sequence[str], text: str, crowd: int = 6
     A signature that more than ``crowd`` texts have, as with a common surname, is not joined. All texts that
     have it go into another pass with more segments, whose longer signatures tell them apart.
     """
-    remaining = set_down(texts.select(*block, text).dropna().distinct())
+    remaining = _distinct_texts(texts, [*block, text])
     found = []
     for segments in _SEGMENTS_BY_PASS:
         alignments = list(_alignments(segments))
@@ -90,5 +96,5 @@ def near_pairs(texts: DataFrame, block: Sequence[str], text: str, crowd: int = 6
             break
         uncrowded = (side.join(crowded, "_signature", "left_anti") for side in (own, probes))
         found.append(_verified(*uncrowded, block, text))
-        remaining = set_down(probes.join(crowded, "_signature", "left_semi").select(*block, text).distinct())
+        remaining = _distinct_texts(probes.join(crowded, "_signature", "left_semi"), [*block, text])
     return reduce(lambda pairs, more: pairs.union(more), found).distinct()

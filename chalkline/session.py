@@ -11,30 +11,46 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-DEFAULT_SETTINGS = {
+# Settings that cannot change once Spark has started.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share their cleaning steps, and so can reuse each other's generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs more than planning the wide layouts does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Marks and documents compress so well that a few megabytes are already worth a task of their own.
     "spark.sql.files.openCostInBytes": "512k",
     # Tables have few partitions, so a task can keep a file open for each instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # The jobs share their cleaning steps, and so can reuse each other's generated code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so wide layouts run faster without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column costs more than planning the wide layouts does.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session suited to these jobs. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("chalkline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session suited to these jobs. Without ``master``, ``spark-submit`` decides where it runs.
+
+    The jobs give the same results in any other session.
+    """
+    builder = SparkSession.builder.appName("chalkline").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    supply_settings(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Set those of ``settings`` that the session leaves open, and return their names."""
+    supplied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in supplied:
+        spark.conf.set(name, settings[name])
+    return supplied
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

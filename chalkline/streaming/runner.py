@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from chalkline.session import SHUFFLE_PARTITIONS, shuffle_partitions, supply_settings
 from chalkline.sinks.tables import Table, TableSpec
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import Landing, delivery_number
@@ -41,9 +41,7 @@ _start_lock = threading.Lock()
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply the settings that the session leaves open, for a query that copies them as it starts."""
     with _start_lock:
-        supplied = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in supplied:
-            spark.conf.set(name, settings[name])
+        supplied = supply_settings(spark, settings)
         try:
             yield
         finally:
