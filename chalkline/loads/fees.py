@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.cells import cells_by_position
-from chalkline.operators.joins import broadcast_if_small, lookup, salted_lookup
+from chalkline.operators.joins import broadcast_if_small, lookup
 from chalkline.operators.ordering import serial_number
 from chalkline.operators.screening import accepted, rejected
 from chalkline.operators.stacking import stack
@@ -48,7 +48,7 @@ def ledger_rows(fee_lines: DataFrame) -> DataFrame:
         statuses = background.start(lambda: broadcast_if_small(payment_statuses(lines).fillna(blank)))
         staff = background.start(staff_members, lines)
         rows = ledger(serial_number(lines, "sno", SHEET_ORDER))
-    rows = salted_lookup(rows.fillna(blank), statuses.result(), ["payment_status"], STUDENT, "inner")
+    rows = lookup(rows.fillna(blank), statuses.result(), ["payment_status"], "inner")
     rows = lookup(rows, staff.result(), ["school_id", "staff_name"])
     return rows.select("sno", *STUDENT, *kept, "staff_id", YEAR, "total_fees", "payment_status_id")
 

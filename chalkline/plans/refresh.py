@@ -64,14 +64,11 @@ def refresh_warehouse(
             action(*args, **kwargs)
             (finished / step).write_text("")
 
-    def load_ledger_then_attendance() -> None:
-        once(FEE_LEDGER.name, load_fee_ledger, *locations)
-        once(ATTENDANCE.name, load_attendance, *locations, ledger=warehouse.table(FEE_LEDGER).read())
-
     warehouse.report("refresh", run_time=run_time.isoformat(), finished=False)
     once("backup", back_up, warehouse, run_time)
+    once(FEE_LEDGER.name, load_fee_ledger, *locations)
     with Background(spark) as background:
-        background.start(load_ledger_then_attendance)
+        background.start(once, ATTENDANCE.name, load_attendance, *locations, ledger=warehouse.table(FEE_LEDGER).read())
         for spec, load in INDEPENDENT_LOADS:
             background.start(once, spec.name, load, *locations)
     warehouse.report("refresh", run_time=run_time.isoformat(), finished=True)

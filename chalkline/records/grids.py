@@ -22,7 +22,8 @@ from chalkline.operators.screening import rejected, screen
 from chalkline.records.keys import FILE_ORDER, SCHOOL_YEAR, STUDENT_YEAR
 from chalkline.records.marks import MARKS, is_real_student
 from chalkline.records.years import AcademicYears
-from chalkline.sources.csv_records import csv_records, record_at
+from chalkline.session import shuffle_partitions
+from chalkline.sources.csv_records import csv_parts, part_records, record_at
 from chalkline.storage import checkpoint
 
 DAY_FORMAT = "d.M.yyyy"
@@ -61,10 +62,14 @@ def header_problems(headed: DataFrame) -> DataFrame:
 
 
 def grid_records(headed: DataFrame) -> DataFrame:
-    """The grids' records, the header being the first, with the named columns, ``cells`` and the file's ``days``."""
+    """The grids' records, the header being the first, with the named columns, ``cells`` and the file's ``days``.
+
+    Records are dealt out in parts before they are parsed, so a long file is shared by many tasks.
+    """
     positions = header_positions("headers", GRID_HEADERS.values(), "exact")
-    records = csv_records(headed.where("is_grid").withColumn("positions", positions).drop("headers"))
-    return records.withColumns(cells_by_header(GRID_HEADERS))
+    parts = csv_parts(headed.where("is_grid").withColumn("positions", positions).drop("headers"))
+    shared = parts.repartition(shuffle_partitions(parts.sparkSession), "file_id", "part_no")
+    return part_records(shared).withColumns(cells_by_header(GRID_HEADERS))
 
 
 def grid_day_sets(records: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -73,11 +78,12 @@ def grid_day_sets(records: DataFrame, scope: Sequence[str]) -> DataFrame:
     The other columns fall into a null block, so a record without days still has a row. As the header has
     text in every day column, its ``marked`` days are all the days of its file.
     """
-    record = [*scope, *FILE_ORDER, "adm_no", "class_label"]
+    # With the part in the key, Spark knows that a record's cells are together and needs no shuffle to pack them.
+    record = [*scope, *FILE_ORDER, "part_no", "adm_no", "class_label"]
     cells = records.select(*record, F.inline(F.arrays_zip("days", "cells")).alias("mark_date", "mark"))
     sets = {name: F.col("mark") == mark for mark, name in MARKS.items() if name in GRID_MASKS}
     cleaned = cells.withColumn("mark", clean_cell("mark"))
-    return pack_days(cleaned, record, "mark_date", {**sets, "marked": F.isnotnull("mark")})
+    return pack_days(cleaned, record, "mark_date", {**sets, "marked": F.isnotnull("mark")}).drop("part_no")
 
 
 def grid_students(sets: DataFrame, scope: Sequence[str]) -> DataFrame:

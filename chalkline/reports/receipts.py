@@ -75,18 +75,31 @@ def student_fee_history(
 def school_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every day of each school's years, with holidays and the amount collected, so that charts have no gaps."""
     records = Records(spark, input_dir)
-    day = F.col("calendar_date")
-    daily = records.receipts.groupBy(*SCHOOL_YEAR, F.col("paid_on").alias("calendar_date")).agg(*receipt_totals())
-    years = records.years.with_details(daily.select(*SCHOOL_YEAR).distinct(), "start_date", "end_date", "holidays")
-    calendar = years.withColumn("calendar_date", F.explode(days_from("start_date", "end_date"))).select(
+    day_in_year = F.when(F.expr("paid_on BETWEEN start_date AND end_date"), F.col("paid_on")).alias("day")
+    dated = records.years.with_details(records.receipts, "start_date", "end_date")
+    # A school-year's totals fit one row, as there is at most one for each of its days.
+    entry = F.when(F.isnotnull("day"), F.struct("day", F.struct("n_receipts", "total_amount")))
+    school_years = (
+        dated.groupBy(*SCHOOL_YEAR, day_in_year)
+        .agg(*receipt_totals())
+        .groupBy(*SCHOOL_YEAR)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("totals"))
+    )
+    years = records.years.with_details(school_years, "start_date", "end_date", "holidays")
+    entries = F.transform(
+        days_from("start_date", "end_date"),
+        lambda day: F.struct(day, F.array_contains("holidays", day), F.try_element_at("totals", day)),
+    )
+    calendar = years.select(*SCHOOL_YEAR, F.inline(entries).alias("calendar_date", "is_listed", "totals"))
+    return calendar.select(
         *SCHOOL_YEAR,
-        day,
-        F.year(day).alias("calendar_year"),
-        F.date_format(day, "MMM").alias("month_name"),
-        F.date_format(day, "EEEE").alias("weekday_name"),
-        F.array_contains("holidays", day).eqNullSafe(True).cast("int").alias("is_holiday"),
+        "calendar_date",
+        F.year("calendar_date").alias("calendar_year"),
+        F.date_format("calendar_date", "MMM").alias("month_name"),
+        F.date_format("calendar_date", "EEEE").alias("weekday_name"),
+        or_zero(F.col("is_listed").cast("int")).alias("is_holiday"),
+        *(or_zero(f"totals.{name}").alias(name) for name in ("n_receipts", "total_amount")),
     )
-    return calendar.join(daily, [*SCHOOL_YEAR, "calendar_date"], "left").fillna(0, ["n_receipts", "total_amount"])
 
 
 def collection_pace(spark: SparkSession, input_dir: str) -> DataFrame:

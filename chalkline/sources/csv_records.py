@@ -21,6 +21,8 @@ _RECORD = rf"(?>{_UNQUOTED_LINE}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+)"
 _BREAKS = r"(?:\r?\n)*+"
 _BYTE_ORDER_MARK = "\ufeff"
 
+_RECORDS_PER_PART = 1000
+
 # The office's sheets have two rows of banners above the header.
 SHEET_HEADER_ROW = 3
 
@@ -42,17 +44,28 @@ def record_at(text: Column | str, row_no: int) -> Column:
     return F.get(F.transform(F.array_remove(F.array(record), ""), _fields), 0)
 
 
-def csv_records(files: DataFrame, footer_rows: int = 0) -> DataFrame:
-    """A row per record of ``csv_text``: the files' other columns, ``row_no`` from 1 and the unquoted ``cells``.
+def csv_parts(files: DataFrame, footer_rows: int = 0) -> DataFrame:
+    """Cut each ``csv_text`` into runs of unparsed ``records``, numbered by ``part_no``, so that tasks can share a file.
 
     A leading byte order mark and empty lines don't count. Each file's last ``footer_rows`` are left out.
     """
     text = F.when(F.col("csv_text").startswith(_BYTE_ORDER_MARK), F.substr("csv_text", F.lit(2)))
-    records = F.regexp_extract_all(text.otherwise(F.col("csv_text")), F.lit(_RECORD), 0)
-    if footer_rows:
-        records = F.reverse(F.filter(F.reverse(records), lambda _, from_end: from_end >= footer_rows))
-    numbered = files.select("*", F.posexplode(F.transform(records, _fields)).alias("row_no", "cells")).drop("csv_text")
-    return numbered.withColumn("row_no", F.col("row_no").cast("bigint") + 1)
+    split = files.withColumn("_all", F.regexp_extract_all(text.otherwise(F.col("csv_text")), F.lit(_RECORD), 0))
+    kept, step = F.array_size("_all") - footer_rows, F.lit(_RECORDS_PER_PART)
+    starts = F.when(kept > 0, F.sequence(F.lit(0), kept - 1, step))
+    parts = F.transform(starts, lambda start: F.slice("_all", start + 1, F.least(kept - start, step)))
+    return split.select("*", F.posexplode(parts).alias("part_no", "records")).drop("csv_text", "_all")
+
+
+def part_records(parts: DataFrame) -> DataFrame:
+    """A row per record of ``csv_parts``, with its ``row_no`` in the file, from 1, and the unquoted ``cells``."""
+    numbered = parts.select("*", F.posexplode(F.transform("records", _fields)).alias("row_no", "cells")).drop("records")
+    return numbered.withColumn("row_no", F.col("part_no").cast("bigint") * _RECORDS_PER_PART + F.col("row_no") + 1)
+
+
+def csv_records(files: DataFrame, footer_rows: int = 0) -> DataFrame:
+    """A row per record of ``csv_text``: the files' other columns, ``row_no`` and ``cells``."""
+    return part_records(csv_parts(files, footer_rows)).drop("part_no")
 
 
 def screen_sheets(files: DataFrame, widths: Collection[int]) -> DataFrame:

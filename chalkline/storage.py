@@ -138,9 +138,13 @@ def set_down(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during a ``with`` block. Lost blocks are computed again."""
+    """Keep ``rows`` on the executors during a ``with`` block. Lost blocks are computed again.
+
+    They are computed at once, so that jobs which then start together don't each begin to compute them.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -40,6 +40,14 @@ def test_csv_records_agree_with_the_csv_module(spark):
     assert rows_of(csv_records(texts)) == expected
 
 
+@pytest.mark.parametrize("footer_rows", [0, 7])
+def test_long_files_are_numbered_across_their_parts(spark, footer_rows):
+    lengths = [0, 7, 8, 1000, 1007, 2003]
+    texts = [(length, "\n".join(map(str, range(1, length + 1)))) for length in lengths]
+    records = csv_records(spark.createDataFrame(texts, "file_id int, csv_text string"), footer_rows)
+    assert rows_of(records) == [(size, n, [str(n)]) for size in lengths for n in range(1, size - footer_rows + 1)]
+
+
 def test_long_fields_and_broken_quotes_do_not_fail(spark):
     long_field = 'a"b\n' * 50_000
     texts = [(1, '"' + long_field.replace('"', '""') + '",end'), (2, 'a,"never closed\nb,c"d"e')]
