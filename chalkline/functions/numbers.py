@@ -9,18 +9,13 @@ from chalkline.functions.text import as_column
 
 MONEY = "decimal(18,2)"
 
-_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"[eE][+-]?[0-9]++"
+_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def _number(text: str) -> str:
-    rounded = f"try_cast({text} AS DECIMAL(12, 2))"
     # Rescaling something like 1e-99999999 as a decimal would stall the task.
-    rounds_to_zero = f"abs(try_cast({text} AS DOUBLE)) < 0.001"
-    return rf"""CAST(CASE
-        WHEN {text} RLIKE r'^{_DIGITS}\z' THEN {rounded}
-        WHEN {text} RLIKE r'^{_DIGITS}{_EXPONENT}\z' THEN if({rounds_to_zero}, 0, {rounded})
-    END AS {MONEY})"""
+    rounded = f"if(abs(double({text})) < 0.001, 0, try_cast({text} AS DECIMAL(12, 2)))"
+    return f"CAST(CASE WHEN {text} RLIKE r'{_NUMBER}' THEN {rounded} END AS {MONEY})"
 
 
 def parse_number(text: str) -> Column:

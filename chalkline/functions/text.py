@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 
@@ -14,6 +15,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_TIDY_ENDINGS = f"{string.digits}{string.ascii_uppercase}).-{string.ascii_lowercase}"
+
 # What spreadsheet tooling leaves behind where a value was missing.
 MISSING_MARKERS = ("nan", "NaN", "NaT", "None")
 
@@ -34,15 +37,15 @@ def clean_text(text: Column | str) -> Column:
 
 
 def _cleaned(cell: str) -> str:
-    last_byte, stripped = f"substring(CAST({cell} AS BINARY), -1)", f"btrim({cell}, '{WHITE_SPACE}')"
-    is_tidy = f"{cell} >= '!' AND {cell} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    last_byte, stripped = f"string(substring(binary({cell}), -1))", f"btrim({cell}, '{WHITE_SPACE}')"
+    is_tidy = f"{cell} >= '!' AND {cell} <= '~' AND contains('{_TIDY_ENDINGS}', {last_byte})"
     return f"CASE WHEN {is_tidy} THEN {cell} WHEN {stripped} != '' THEN {stripped} END"
 
 
 def clean_cell(cell: str) -> Column:
     """``clean_text`` for a column, or a cheap SQL expression, with very many rows.
 
-    Text that starts and ends in printable ASCII skips the trim, which would take most of a scan's time.
+    Text that plainly has nothing to strip skips the trim, which would take most of a scan's time.
     """
     return F.expr(_cleaned(cell))
 

@@ -47,7 +47,7 @@ CLASS_TABLE = TableSpec("class_table", key=["school_id", "member_id"])
 
 STATUS_LABELS = {1: "Absent", 2: "Present", 3: "Not Joined", 4: "Holiday"}
 
-# The portal fills earlier grids for students admitted from this day on, whose numbers are above this one.
+# Students admitted from this day on have numbers above this one, so any earlier marks of theirs are spurious.
 INTAKE_DAY, LAST_EARLIER_NUMBER = date(2024, 4, 1), 17165
 
 _DIMENSIONS = ("class", "grade", "branch", "status")
@@ -103,9 +103,7 @@ def load_attendance(
         return load.publish(rows, audit=True)
 
 
-def drop_marks_before_admission(
-    sets: DataFrame, intake_day: date = INTAKE_DAY, last_earlier_number: int = LAST_EARLIER_NUMBER
-) -> DataFrame:
+def drop_marks_before_admission(sets: DataFrame, intake_day: date, last_earlier_number: int) -> DataFrame:
     """Clear the marks dated before their student, going by the admission number, can have been admitted."""
     number = F.when(F.col("adm_no").rlike(r"^[0-9]+\z"), F.col("adm_no").try_cast("double"))
     too_early = F.when(number > last_earlier_number, days_before(F.lit(intake_day))).otherwise(0)
@@ -121,12 +119,19 @@ def classes_by_year(fee_lines: DataFrame, classes: ClassSections) -> DataFrame:
 
 
 def load_attendance_all_years(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_dir: str | None = None,
+    intake_day: date = INTAKE_DAY,
+    last_earlier_number: int = LAST_EARLIER_NUMBER,
 ) -> DataFrame:
     """Reload ``attendance_all_years`` from all of each school's grids, with each day's year and class.
 
     A day's class is the one in that year's ledger. Students missing from it are left out for that year,
-    except in the first year, whose ledger is incomplete.
+    except in the first year, where their class is 0. Marks before ``intake_day`` don't count for admission
+    numbers above ``last_earlier_number``.
     """
     records = Records(spark, input_dir, strict=True)
     grids = read_headers(records.csv_files("attendance", files_dir))
@@ -135,7 +140,8 @@ def load_attendance_all_years(
     with Load(spark, output_dir, POOLED_ATTENDANCE) as load:
         load.set_aside("files", header_problems(grids))
         sets = checkpoint(grid_day_sets(grid_records(grids), school))
-        admitted = drop_marks_before_admission(sets.where(is_real_student(trial_pattern=r"^[A-Za-z]+\z")))
+        real = sets.where(is_real_student(trial_pattern=r"^[A-Za-z]+\z"))
+        admitted = drop_marks_before_admission(real, intake_day, last_earlier_number)
         students = grid_students(admitted, school).join(classes, STUDENT, "left")
         payers = _number_payers(load, students, F.isnotnull("year_classes"), school)
         statuses = (

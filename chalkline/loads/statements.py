@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.cells import cells_by_position
 from chalkline.functions.classes import names_a_grade
-from chalkline.functions.fees import allocate_terms
+from chalkline.functions.fees import ACTIVITY_FEE, allocate_terms
 from chalkline.functions.numbers import blank_zero, parse_number
 from chalkline.operators.layout import fill_down
 from chalkline.operators.screening import accepted
@@ -31,22 +31,28 @@ _LAYOUT = ["first", "adm_no", "student_name", None, None, "fees", None, None, *_
 _POSITION = ["workbook_id", "row_no"]
 
 
-def term_statements(rows: DataFrame) -> DataFrame:
+def term_statements(rows: DataFrame, activity_fee: int, summary_rows: int) -> DataFrame:
     """A statement line per student row of the workbooks, under the class heading that stands above it."""
-    body = rows.where(F.col("row_no").between(HEADER_ROW + 1, F.col("last_row_no") - SUMMARY_ROWS))
+    body = rows.where(F.col("row_no").between(HEADER_ROW + 1, F.col("last_row_no") - summary_rows))
     named = body.withColumns(cells_by_position(_LAYOUT))
     heading = F.when(names_a_grade("first"), F.col("first"))
     return (
         fill_down(named, "workbook_id", "class_label", heading, FIRST_CLASS)
         .where(~F.col("first").isin(*NON_STUDENT_MARKS) & F.isnotnull("adm_no"))
         .withColumns({name: parse_number(name) for name in ("fees", *_TOTALS)})
-        .withColumns(allocate_terms("class_label", "fees", "total_fee_paid", "discount_concession"))
+        .withColumns(allocate_terms("class_label", "fees", "total_fee_paid", "discount_concession", activity_fee))
         .select(*_POSITION, "school_id", "adm_no", "student_name", "class_label", *TERMS, *_TOTALS)
     )
 
 
 def build_term_statements(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_dir: str | None = None,
+    activity_fee: int = ACTIVITY_FEE,
+    summary_rows: int = SUMMARY_ROWS,
 ) -> DataFrame:
     """Spread each student's payments over four terms, and export the statement whole and per class section.
 
@@ -56,7 +62,7 @@ def build_term_statements(
     warehouse = Warehouse(spark, output_dir)
     read = workbook_rows(workbooks.select("workbook_id", "school_id", "file_name", "xlsx"))
     with cached(read) as rows, Background(spark) as background:
-        statements = checkpoint(term_statements(accepted(rows)))
+        statements = checkpoint(term_statements(accepted(rows), activity_fee, summary_rows))
         background.start(warehouse.rejects("term_statements/files").replace, unreadable_workbooks(rows))
 
         printed = statements.withColumns({name: blank_zero(name) for name in (*TERMS, *_TOTALS)})

@@ -2,7 +2,13 @@
 
 from chalkline.plans.attendance_merge import merge_attendance_exports
 from chalkline.plans.documents import extract_html_tables, scan_csv_records, scan_workbook_cells
-from chalkline.plans.housekeeping import compact_table, list_unused_folders, query_warehouse, restore_table
+from chalkline.plans.housekeeping import (
+    compact_table,
+    copy_to_database,
+    list_unused_folders,
+    query_warehouse,
+    restore_table,
+)
 from chalkline.plans.intake import take_in_files
 from chalkline.plans.ledger_upkeep import apply_fee_patches, publish_checked_ledger
 from chalkline.plans.receipt_upkeep import reload_database_table, reload_one_year, snapshot_and_compare
@@ -15,6 +21,7 @@ __all__ = [
     "apply_fee_patches",
     "cascade_removals",
     "compact_table",
+    "copy_to_database",
     "export_audit_csv",
     "extract_html_tables",
     "list_unused_folders",

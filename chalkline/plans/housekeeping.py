@@ -1,4 +1,4 @@
-"""Working with a warehouse as it stands: ad hoc SQL, undoing a reload, and finding space to free."""
+"""Working with a warehouse as it stands: ad hoc SQL, feeding a database, undoing a reload, freeing space."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.sinks.database import Database, DatabaseTable
 from chalkline.sinks.warehouse import Warehouse
 
 
@@ -15,6 +16,23 @@ def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) ->
     return spark.sql(statement)
 
 
+def copy_to_database(
+    spark: SparkSession,
+    warehouse_dir: str,
+    url: str,
+    *,
+    user: str | None = None,
+    password: str | None = None,
+    connections: int = 4,
+) -> DataFrame:
+    """Reload every published table into the database behind the dashboard, and return the rows that each holds."""
+    warehouse, database = Warehouse(spark, warehouse_dir), Database(url, user, password, connections)
+    counts = [
+        (name, DatabaseTable(spark, database, name).reload(table.read())) for name, table in warehouse.tables().items()
+    ]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 def restore_table(spark: SparkSession, warehouse_dir: str, table_name: str, run_time: datetime) -> DataFrame:
     """Give a table back the rows that it had before the run at ``run_time``, from that run's snapshot."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -36,7 +54,6 @@ def list_unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
     A load that is running has not published its folder yet, so take the list while the warehouse is idle.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    tables = {name: warehouse.table(warehouse.stored_spec(name)) for name in warehouse.table_names()}
+    tables = Warehouse(spark, warehouse_dir).tables()
     unused = [(name, str(folder), folder.size()) for name, table in tables.items() for folder in table.unused_folders()]
     return spark.createDataFrame(unused, "table_name string, folder string, n_bytes bigint")

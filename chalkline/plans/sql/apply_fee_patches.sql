@@ -4,7 +4,8 @@ WITH latest AS (
     FROM fee_patches p
     JOIN year_labels y ON y.academic_year = as_text(p.academic_year)
     QUALIFY row_number() OVER (
-        PARTITION BY school_id, academic_year_id, as_text(p.adm_no) ORDER BY entered_at DESC, patch_id DESC
+        PARTITION BY school_id, academic_year_id, as_text(p.adm_no)
+        ORDER BY entered_at DESC, patch_id DESC, as_text(p.permission_upto) DESC, as_text(p.fine) DESC
     ) = 1
 )
 SELECT school_id, academic_year_id, adm_no,

@@ -53,6 +53,6 @@ def ledger(fee_lines: DataFrame) -> DataFrame:
 
 def patch_ledger(ledger: DataFrame, patches: DataFrame) -> DataFrame:
     """Give each ledger row the extension and fine of its latest patch, even blank ones, and flag it ``patched``."""
-    latest = keep_last(patches, STUDENT_YEAR, ["entered_at", "patch_id"])
+    latest = keep_last(patches, STUDENT_YEAR, ["entered_at", "patch_id", "permission_upto", "fine"])
     values = latest.select(*STUDENT_YEAR, "permission_upto", parse_money("fine").alias("fine"))
     return update_by_key(ledger, values, STUDENT_YEAR, "patched")

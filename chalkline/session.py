@@ -11,8 +11,7 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Settings that cannot change once Spark has started.
-START_SETTINGS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -22,27 +21,14 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that apply unless the cluster or the caller has chosen otherwise.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Marks and documents compress so well that a few megabytes are already worth a task of their own.
-    "spark.sql.files.openCostInBytes": "512k",
-    # Tables have few partitions, so a task can keep a file open for each instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # The JVM never compiles a longer method, so wide layouts run faster without whole-stage code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Without ``master``, ``spark-submit`` decides where it runs.
 
     The jobs give the same results in any other session.
     """
-    builder = SparkSession.builder.appName("chalkline").config(map={**START_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    supply_settings(spark, DEFAULT_SETTINGS)
-    return spark
+    builder = SparkSession.builder.appName("chalkline").config(map={**SESSION_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -39,9 +39,10 @@ class Warehouse:
         """A table of this warehouse, which need not exist yet."""
         return Table(self.root / f"tables/{spec.name}", spec.partition_by)
 
-    def table_names(self) -> list[str]:
-        """The tables that have been published."""
-        return [name for name in (self.root / "tables").names() if self.table(TableSpec(name)).exists()]
+    def tables(self) -> dict[str, Table]:
+        """The tables that have been published, by name."""
+        names = (name for name in (self.root / "tables").names() if self.table(TableSpec(name)).exists())
+        return {name: self.table(self.stored_spec(name)) for name in names}
 
     def stored_spec(self, name: str) -> TableSpec:
         """How a published table is stored."""
@@ -49,8 +50,8 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
-        for name in self.table_names():
-            self.table(TableSpec(name)).read().createOrReplaceTempView(name)
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
 
     def export(self, name: str, header: bool = True, sep: str = ",") -> CsvExport:
         """A CSV export for readers outside the warehouse."""

@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import clock_seconds
 from chalkline.functions.text import clean_cells
+from chalkline.session import supply_settings
 from chalkline.sources.layouts import LAYOUTS, schema_of
 from chalkline.storage import SharedPath
 
 # Whole documents are cleaned cell by cell, after they have been split.
 _DOCUMENT_COLUMNS = ("csv_text", "html")
 
+# Tuning for reading these tables. It changes no result, and yields to what the cluster or the caller has set.
+READ_SETTINGS = {
+    # Marks and documents compress so well that half a megabyte is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM never compiles a longer method, which is what cleaning a wide layout makes of a whole stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 SMALL_DIMENSION_BYTES = 1 << 20
 _BYTES_TO_FILL_A_CORE = 4 << 20
 
@@ -27,7 +36,7 @@ def clean_landed(rows: DataFrame) -> DataFrame:
 
 
 class Landing:
-    """Reads landed tables with their declared layouts.
+    """Reads landed tables with their declared layouts, and gives the session the ``READ_SETTINGS`` that it lacks.
 
     With ``strict``, the files' own columns are first compared with the layout, as every load does.
     """
@@ -36,6 +45,7 @@ class Landing:
         self.spark = spark
         self.folder = folder
         self._strict = strict
+        supply_settings(spark, READ_SETTINGS)
 
     def path(self, table: str) -> SharedPath:
         """Where a table lies."""

@@ -6,6 +6,7 @@ import re
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -229,5 +230,7 @@ def test_term_statements_agree_with_a_row_by_row_reading(spark, medium, landed,
     printed = csv_rows(warehouse.export("term_statements"))
     assert [(int(row["workbook_id"]), int(row["row_no"])) for row in printed] == sorted(row[:2] for row in expected)
     assert [printed[0][f"term{number}"] for number in (1, 2, 3)] == ["6050", "2950", ""]
-    assert len(csv_rows(warehouse.export("term_statements_by_class"))) == len(expected)
+    by_class, section = csv_rows(warehouse.export("term_statements_by_class")), itemgetter("workbook_id", "class_label")
+    in_sections = ([row["row_no"] for row in sorted(rows, key=section)] for rows in (by_class, printed))
+    assert next(in_sections) == next(in_sections)
     assert len(list(Path(out).glob("exports/term_statements_by_class/*/school_id=-1/section=*"))) == 2

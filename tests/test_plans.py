@@ -12,6 +12,7 @@ from chalkline.cli import JOBS
 from chalkline.crosscheck import statement
 from chalkline.plans import refresh
 from chalkline.plans.ledger_upkeep import CHECKED_LEDGER
+from chalkline.sinks.database import Database, DatabaseTable
 from chalkline.sinks.tables import Table
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import Landing
@@ -44,11 +45,11 @@ def test_a_stopped_refresh_is_finished_by_a_restart(spark, small, landed, out, m
     with pytest.raises(OSError, match="stopped"):
         plans.refresh_warehouse(spark, small, out, run_time=run_time)
     assert report_of(out, "refresh")["finished"] is False
-    assert "attendance_report" not in warehouse.table_names()
+    assert "attendance_report" not in warehouse.tables()
     ledger_before = warehouse.table(refresh.FEE_LEDGER).current()
 
     counts = dict(plans.refresh_warehouse(spark, small, out, run_time=run_time).collect())
-    assert counts == {name: report_of(out, name)["row_count"] for name in warehouse.table_names()}
+    assert counts == {name: report_of(out, name)["row_count"] for name in warehouse.tables()}
     assert len(counts) == 9 and all(counts.values())
     assert warehouse.table(refresh.FEE_LEDGER).current() == ledger_before
 
@@ -58,6 +59,18 @@ def test_a_stopped_refresh_is_finished_by_a_restart(spark, small, landed, out, m
     assert values_of(plans.restore_table(spark, out, "student_list", run_time), "adm_no") == ["old"]
 
 
+def test_published_tables_are_copied_to_a_database(spark, small, out):
+    expected = {
+        "gateway_transactions": loads.load_gateway_transactions(spark, small, out),
+        "fee_concession_report": loads.load_concessions(spark, small, out),
+    }
+    database = Database.embedded(spark)
+    counts = dict(plans.copy_to_database(spark, out, database.url).collect())
+    assert counts == {name: rows.count() for name, rows in expected.items()}
+    copy = DatabaseTable(spark, database, "gateway_transactions").read("id")
+    assert rows_of(copy) == rows_of(expected["gateway_transactions"])
+
+
 def test_merges_depend_on_neither_order_nor_repeats(spark, landed, out):
     day, later = date(2026, 7, 1), datetime(2026, 8, 1)
     first = landed(attendance_marks=[mark("1", day, "A"), mark("2", date(2026, 9, 1)), mark(" ", day), mark("1", None)])

@@ -13,12 +13,13 @@ from tests.support import assert_matches_sql
 
 STATED_JOBS = [name for name in statement_names() if name in JOBS]
 
-# The jobs with eager steps of each kind, in which a table without rows could trip something.
-EAGER_JOBS = [
+# A job for each kind of step that a table without rows could trip.
+ON_EMPTY_TABLES = [
     "attendance_trend",
     "export_audit_csv",
     "family_groups",
     "merge_attendance_exports",
+    "profile_missing_values",
     "refresh_warehouse",
     "reload_database_table",
     "scan_csv_records",
@@ -27,7 +28,7 @@ EAGER_JOBS = [
     "student_fee_history",
 ]
 CASES = [(folder, job) for folder in ("medium", "untidy") for job in STATED_JOBS]
-CASES += [("empty", job) for job in EAGER_JOBS]
+CASES += [("empty", job) for job in ON_EMPTY_TABLES]
 
 
 @pytest.fixture(scope="module")

@@ -148,6 +148,12 @@ def test_a_file_outside_every_school_fails_the_read(spark, tmp_path):
         read_csv_files(spark, str(tmp_path)).collect()
 
 
+def test_tuning_yields_to_the_callers_settings(spark, configure, empty):
+    configure({"spark.sql.files.openCostInBytes": "1234"})
+    Landing(spark, empty)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "1234"
+
+
 def test_a_changed_layout_is_named(spark, landed):
     folder = landed()
     changed = arrow_table("transfer_rows", []).rename_columns({"adm_no": "number"})
