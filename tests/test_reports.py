@@ -12,6 +12,7 @@ from statistics import mean
 import pytest
 
 from chalkline import quality, reports
+from chalkline.reports.absences import roll_up_sketches, sketch_absent_students
 from tests.support import CLASSES, FOOTER, mark, rows_of, sql_rows, values_of
 
 SEPTEMBER = "BETWEEN '2026-09-01' AND '2026-09-30'"
@@ -117,6 +118,15 @@ def test_absent_students_are_estimated_closely(spark, request, folder):
     assert estimates == pytest.approx({row[:2]: row[2] for row in sql_rows(folder, exact)}, rel=0.05, abs=2)
 
 
+def test_large_estimates_depend_on_neither_repeats_nor_order(spark):
+    columns = ["id % 3 AS school_id", "string(id) AS adm_no", "DATE '2026-07-01' AS mark_date"]
+    absences = spark.range(90_000).selectExpr(*columns)
+    repeated = absences.union(absences.where("adm_no < '5'")).repartition(3, "adm_no")
+    once, again = (rows_of(roll_up_sketches(sketch_absent_students(rows))) for rows in (absences, repeated))
+    assert once == again
+    assert [row[2] for row in once] == pytest.approx([30_000] * 6 + [90_000] * 2, rel=0.05)
+
+
 @pytest.mark.parametrize("folder", ["large", "untidy"])
 def test_quantiles_are_real_amounts_near_their_rank(spark, request, folder):
     folder = request.getfixturevalue(folder)
