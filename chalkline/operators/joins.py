@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.session import shuffle_partitions
+
 SALTS = 32
 
 BROADCAST_LIMIT_BYTES = 32 << 20
@@ -44,6 +46,20 @@ def salted_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread_lookup(
+    facts: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join many details to facts among which a few keys are very frequent.
+
+    As in ``salted_lookup``, a key's facts are dealt over the tasks by ``spread_by``, but a detail is copied
+    only to the salts that its key has. ``facts`` is read twice.
+    """
+    salts = shuffle_partitions(facts.sparkSession)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(details, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def flag_matches(facts: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that says whether the row's key occurs in ``others``."""
     found = others.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,17 @@ def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     return supplied
 
 
+@contextmanager
+def supplied_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set those of ``settings`` that the session leaves open, for the length of a ``with`` block."""
+    supplied = supply_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine and see its disk."""
     return spark.sparkContext.master.startswith("local")
