@@ -96,6 +96,17 @@ def days_before(day: Column | str) -> Column:
     return F.when(blocks_ahead > 0, EVERY_DAY).when(blocks_ahead == 0, _bit(day) - 1).otherwise(0)
 
 
+def days_between(first: Column | str, last: Column | str) -> Column:
+    """The mask of the days in the row's block that lie in an inclusive range."""
+    return without(days_before(F.date_add(last, 1)), days_before(first))
+
+
+def keep_days(packed: DataFrame, masks: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """Cut ``masks`` down to an inclusive range of days, and drop the rows that have none left."""
+    near = packed.where(F.col(BLOCK).between(block_of(first), block_of(last)))
+    return near.withColumns({name: both(name, days_between(first, last)) for name in masks}).where(any_of(*masks) > 0)
+
+
 def has_day(mask: Column | str, day: str) -> Column:
     """Whether a day of the row's block is in the mask."""
     return F.bit_get(mask, _place(day)) == 1

@@ -15,10 +15,10 @@ from chalkline.operators.survivors import top_rows
 _ROWS_PER_BLOCK = 8192
 
 
-def trim_footer(rows: DataFrame, source: str, length: int) -> DataFrame:
-    """Drop each source's last ``length`` rows. Row numbers may have gaps."""
+def trim_footer(rows: DataFrame, source: str, length: int, among: DataFrame | None = None) -> DataFrame:
+    """Drop each source's last ``length`` rows, counted ``among`` more if ``rows`` are a part. Gaps don't matter."""
     position = [source, "row_no"]
-    footers = top_rows(rows.select(*position), [source], [F.desc("row_no")], length, "_from_end")
+    footers = top_rows((among or rows).select(*position), [source], [F.desc("row_no")], length, "_from_end")
     return rows.join(footers, position, "left_anti")
 
 

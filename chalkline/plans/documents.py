@@ -21,7 +21,7 @@ def scan_csv_records(
 ) -> DataFrame:
     """Unpack the landed CSV texts into a landing folder, and read the files matching ``pattern`` as records."""
     folder = (Warehouse(spark, output_dir).root / "landing/csv_files").next_numbered()
-    texts = Records(spark, input_dir).landing.cleaned("csv_files", spread_by="file_id")
+    texts = Records(spark, input_dir).landing.cleaned("csv_files")
     land_files(texts, folder, "file_id", "csv_text")
     files = read_csv_files(spark, str(folder), pattern)
     return csv_records(files.select("file_id", "school_id", "file_name", "csv_text"))

@@ -25,10 +25,10 @@ MONEY_COLUMNS = [*TERMS, *FEE_PARTS, "fine"]
 LEDGER_ORDER = ["class_no", "student_name", *SHEET_ORDER]
 
 
-def screen_fee_sheets(rows: DataFrame, years: AcademicYears) -> DataFrame:
-    """Cleaned fee sheet rows above the footers, with their year and a reason on those that are no fee line."""
+def screen_fee_sheets(rows: DataFrame, years: AcademicYears, landed: DataFrame) -> DataFrame:
+    """Cleaned rows above the footers of the ``landed`` sheets, with their year and a reason if they are no fee line."""
     faults = {"unknown year": F.isnull(YEAR), "blank key": F.isnull("adm_no") | F.isnull("student_name")}
-    return screen(years.by_label(trim_footer(rows, "sheet_id", FOOTER_ROWS), "left"), faults)
+    return screen(years.by_label(trim_footer(rows, "sheet_id", FOOTER_ROWS, landed), "left"), faults)
 
 
 def type_fee_lines(lines: DataFrame) -> DataFrame:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import cached_property, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.operators.screening import accepted
+from chalkline.operators.day_sets import keep_days
+from chalkline.operators.screening import accepted, narrow
 from chalkline.records import fees, gateway, grids, marks, portal, receipts, rosters
 from chalkline.records.classes import ClassSections
-from chalkline.records.keys import SCHOOL_YEAR
+from chalkline.records.keys import SCHOOL_YEAR, YEAR
 from chalkline.records.years import AcademicYears
 from chalkline.sinks.tables import Table
 from chalkline.sources.folders import read_csv_files, read_workbook_files
-from chalkline.sources.landing import Landing
+from chalkline.sources.landing import Landing, clean_landed
 from chalkline.storage import SharedPath
 
 # The file that marks a folder of stored records as complete, and names the landed tables behind it.
@@ -30,7 +32,8 @@ def _storable(derive: Callable[[Records], DataFrame]) -> cached_property:
 
     @wraps(derive)
     def read_or_derive(records: Records) -> DataFrame:
-        return Table(records.stored / derive.__name__).read() if records.stored else derive(records)
+        rows = Table(records.stored / derive.__name__).read() if records.stored else derive(records)
+        return rows if records.year is None or YEAR not in rows.columns else rows.where(F.col(YEAR) == records.year)
 
     return cached_property(read_or_derive)
 
@@ -39,9 +42,21 @@ class Records:
     """The records in a folder of landed tables, or in one that ``store_records`` has made of it.
 
     With ``strict``, each landed table that is used is first checked against its declared layout.
+
+    Records that have a year can be limited to one ``year``, and register marks also to the ``month`` of a date.
+    These limits reach the scans, so that rows outside them are never cleaned, parsed or shuffled.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, strict: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        strict: bool = False,
+        *,
+        year: int | None = None,
+        month: date | None = None,
+    ):
+        self.year, self._month = year, month
         folder = SharedPath(spark, input_dir)
         source = folder / SOURCE_FILE
         self.stored = folder if source.exists() else None
@@ -60,7 +75,7 @@ class Records:
     @cached_property
     def screened_roster(self) -> DataFrame:
         """Every roster row as text, with a reason if it is no roster line."""
-        return rosters.screen_roster(self.landing.cleaned("roster_rows", spread_by="row_no"), self.years)
+        return rosters.screen_roster(self._labelled("roster_rows"), self.years)
 
     @_storable
     def roster_lines(self) -> DataFrame:
@@ -80,7 +95,7 @@ class Records:
     @cached_property
     def screened_fee_sheets(self) -> DataFrame:
         """Every fee sheet row above the footers as text, with a reason if it is no fee line."""
-        return fees.screen_fee_sheets(self.landing.cleaned("fee_sheet_rows", spread_by="row_no"), self.years)
+        return fees.screen_fee_sheets(self._labelled("fee_sheet_rows"), self.years, self.landing.raw("fee_sheet_rows"))
 
     @_storable
     def fee_lines(self) -> DataFrame:
@@ -100,7 +115,7 @@ class Records:
     @cached_property
     def receipt_lines(self) -> DataFrame:
         """The dated, numbered lines of the flat receipts report. Repeats and corrections stay."""
-        return receipts.receipt_lines(self.landing.cleaned("receipt_rows"), self.years)
+        return receipts.receipt_lines(self._labelled("receipt_rows"), self.years)
 
     @_storable
     def receipts(self) -> DataFrame:
@@ -120,7 +135,7 @@ class Records:
     @cached_property
     def landed_marks(self) -> DataFrame:
         """Every row of the register exports, as it was sent."""
-        return self.landing.raw("attendance_marks")
+        return self.in_period(self.landing.raw("attendance_marks"))
 
     @_storable
     def day_marks(self) -> DataFrame:
@@ -130,7 +145,8 @@ class Records:
     @cached_property
     def yearly_day_marks(self) -> DataFrame:
         """The day marks that lie in a known year, with its id."""
-        return self.years.by_block(self.day_marks, marks.MARK_MASKS)
+        dated = self.years.by_block(self.in_period(self.day_marks), marks.MARK_MASKS)
+        return narrow(dated, academic_year_id=self.year)
 
     @_storable
     def class_day_marks(self) -> DataFrame:
@@ -175,20 +191,42 @@ class Records:
 
     def dated_pages(self, report_kind: str) -> DataFrame:
         """A report's pages of a known year, with the year's id and label."""
-        return self.years.with_details(self.years.by_url(self.pages(report_kind)), "academic_year")
+        pages = narrow(self.years.by_url(self.pages(report_kind)), academic_year_id=self.year)
+        return self.years.with_details(pages, "academic_year")
 
     def csv_files(self, file_kind: str, files_dir: str | None = None) -> DataFrame:
         """The landed CSV files of one kind, or the files of a landing folder that holds that kind."""
         if files_dir:
             return read_csv_files(self.landing.spark, files_dir)
-        return self.landing.cleaned("csv_files", spread_by="file_id").where(F.col("file_kind") == file_kind)
+        return self._labelled("csv_files").where(F.col("file_kind") == file_kind)
 
     def workbooks(self, files_dir: str | None = None) -> DataFrame:
         """The landed fee workbooks, or those of a landing folder."""
         if files_dir:
             return read_workbook_files(self.landing.spark, files_dir)
-        return self.landing.cleaned("fee_workbooks", spread_by="workbook_id")
+        return self.landing.cleaned("fee_workbooks")
+
+    def in_period(self, rows: DataFrame) -> DataFrame:
+        """Cut rows with a ``mark_date``, or day marks, down to the days of the year's range and of the month."""
+        periods: list[tuple[Column, Column]] = []
+        if self.year is not None:
+            periods.append((self.years.detail(self.year, "start_date"), self.years.detail(self.year, "end_date")))
+        if self._month is not None:
+            periods.append((F.lit(self._month.replace(day=1)), F.last_day(F.lit(self._month))))
+        for first, last in periods:
+            if "mark_date" in rows.columns:
+                rows = rows.where(F.col("mark_date").between(first, last))
+            else:
+                rows = keep_days(rows, marks.MARK_MASKS, first, last)
+        return rows
+
+    def _labelled(self, table: str) -> DataFrame:
+        """A cleaned table without the rows whose label, which may be padded, cannot be the year's."""
+        rows = self.landing.raw(table)
+        if self.year is not None:
+            rows = rows.where(F.col("academic_year").contains(self.years.detail(self.year, "academic_year")))
+        return clean_landed(rows)
 
     @cached_property
     def _pages(self) -> DataFrame:
-        return self.landing.cleaned("portal_pages", spread_by="page_id")
+        return self.landing.cleaned("portal_pages")

@@ -92,8 +92,10 @@ def labelled_day_marks(rows: DataFrame) -> DataFrame:
         .withColumn("disputed", F.bit_or("disputed").over(block))
     )
     disputes = unpack_days(claims.where("disputed > 0"), "disputed", "mark_date").select(*STUDENT_DAY)
-    rivals = with_columns_once(rows, {"adm_no": clean_cell("adm_no")}).join(
-        broadcast_if_small(disputes), STUDENT_DAY, "left_semi"
+    days = [f"DATE '{day}'" for (day,) in disputes.select(F.col("mark_date").cast("string")).distinct().collect()]
+    on_those_days = rows.where(f"mark_date IN ({', '.join(days) or 'NULL'})")
+    rivals = with_columns_once(on_those_days, {"adm_no": clean_cell("adm_no")}).join(
+        broadcast_if_small(disputes) if days else disputes, STUDENT_DAY, "left_semi"
     )
 
     sets = {**{name: F.col("mark") == mark for mark, name in MARKS.items()}, "marked": F.lit(True)}

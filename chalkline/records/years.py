@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import days_from
@@ -67,15 +67,19 @@ class AcademicYears:
 
     def ids(self) -> list[int]:
         """The ids of all years, in the order in which the years follow each other."""
-        return list(self._labels)
+        return list(self._by_id)
 
     def id_of(self, label: str) -> int | None:
         """The id of the year with that label, ``None`` if it is unknown."""
-        return next((year_id for year_id, known in self._labels.items() if known == label), None)
+        return next((year_id for year_id, year in self._by_id.items() if year.academic_year == label), None)
+
+    def detail(self, year_id: int, column: str) -> Column:
+        """A column of one year as a constant, which a scan can filter by; null if the year is unknown."""
+        return F.lit(self._by_id[year_id][column] if year_id in self._by_id else None)
 
     @cached_property
-    def _labels(self) -> dict[int, str]:
-        return dict(sorted(self.table.select(YEAR, "academic_year").collect()))
+    def _by_id(self) -> dict[int, Row]:
+        return {year[YEAR]: year for year in sorted(self.table.collect(), key=lambda year: year[YEAR])}
 
     def _ids_by(self, year_key: Column) -> DataFrame:
         return self.table.select(year_key.alias("_year_key"), YEAR).groupBy("_year_key").agg(F.min(YEAR).alias(YEAR))

@@ -22,6 +22,14 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Tuning for reading the landed tables. It changes no result, and yields to what the cluster or the caller has set.
+READ_SETTINGS = {
+    # Marks and documents compress so well that half a megabyte is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM never compiles a longer method, which is what cleaning a wide layout makes of a whole stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Without ``master``, ``spark-submit`` decides where it runs.
@@ -29,7 +37,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     The jobs give the same results in any other session.
     """
     builder = SparkSession.builder.appName("chalkline").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    supply_settings(spark, READ_SETTINGS)
+    return spark
 
 
 def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -38,7 +38,7 @@ def land_files(documents: DataFrame, folder: SharedPath, id_column: str, content
 
     A file appears whole or not at all, and a retried task writes the same files again.
     """
-    uri = folder.uri.replace("s3a://", "s3://", 1)
+    uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = arrow_files.FileSystem.from_uri(uri)

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs as arrow_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import clock_seconds
 from chalkline.functions.text import clean_cells
-from chalkline.session import supply_settings
+from chalkline.sources.documents import ship_with_tasks
 from chalkline.sources.layouts import LAYOUTS, schema_of
 from chalkline.storage import SharedPath
 
+ship_with_tasks(__name__)
+
 # Whole documents are cleaned cell by cell, after they have been split.
 _DOCUMENT_COLUMNS = ("csv_text", "html")
 
-# Tuning for reading these tables. It changes no result, and yields to what the cluster or the caller has set.
-READ_SETTINGS = {
-    # Marks and documents compress so well that half a megabyte is already worth a task of its own.
-    "spark.sql.files.openCostInBytes": "512k",
-    # The JVM never compiles a longer method, which is what cleaning a wide layout makes of a whole stage.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
 SMALL_DIMENSION_BYTES = 1 << 20
-_BYTES_TO_FILL_A_CORE = 4 << 20
 
 
 class LayoutError(ValueError):
@@ -35,40 +34,59 @@ def clean_landed(rows: DataFrame) -> DataFrame:
     return clean_cells(rows, skip=_DOCUMENT_COLUMNS)
 
 
+def _layout_faults(declared: dict[str, str], is_text: dict[str, bool]) -> str:
+    """What is wrong with columns, given as whether each holds text; empty if nothing is."""
+    faults = {
+        "missing": [name for name in declared if name not in is_text],
+        "unexpected": [name for name in is_text if name not in declared],
+        "not text": [name for name in is_text if declared.get(name) == "string" and not is_text[name]],
+    }
+    return "; ".join(f"{fault}: {', '.join(names)}" for fault, names in faults.items() if names)
+
+
+def _first_faulty_file(folder: SharedPath, declared: dict[str, str]) -> str:
+    """The faults of some file under a folder that has any. Tasks read the footers, and nothing else."""
+
+    def faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+            files, path = arrow_files.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            footer = pq.read_metadata(path, filesystem=files).schema
+            texts = {column.path for column in footer if column.logical_type.type == "STRING"}
+            in_folder_names = {name: True for name in re.findall(r"/(\w+)=", path) if name in declared}
+            stored = {name: name in texts for name in footer.to_arrow_schema().names}
+            if found := _layout_faults(declared, in_folder_names | stored):
+                yield pa.record_batch({"faults": [f"{found}; in {path}"]})
+                return
+
+    listed = folder.spark.read.format("binaryFile").load(str(folder)).select("_metadata.file_path")
+    return listed.mapInArrow(faults, "faults string").agg(F.min("faults")).first()[0] or ""
+
+
 class Landing:
-    """Reads landed tables with their declared layouts, and gives the session the ``READ_SETTINGS`` that it lacks.
+    """Reads landed tables with their declared layouts.
 
-    With ``strict``, the files' own columns are first compared with the layout, as every load does.
+    With ``strict``, the columns of every file are first compared with the layout, as every load does.
     """
 
     def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
         self.spark = spark
         self.folder = folder
-        self._strict = strict
-        supply_settings(spark, READ_SETTINGS)
+        self._unchecked = set(LAYOUTS) if strict else set()
 
     def path(self, table: str) -> SharedPath:
         """Where a table lies."""
         return SharedPath(self.spark, f"{self.folder}/{table}.parquet")
 
-    def raw(self, table: str, spread_by: str | None = None) -> DataFrame:
-        """A table as it landed.
-
-        Documents and sheets compress so well that a lot of work can sit in too few file splits. With
-        ``spread_by``, a table too small to give each core a split is shuffled by that column first.
-        """
-        if self._strict:
+    def raw(self, table: str) -> DataFrame:
+        """A table as it landed."""
+        if table in self._unchecked:
             self.check_layout(table)
-        path = self.path(table)
-        rows = self.spark.read.schema(schema_of(table)).parquet(str(path))
-        cores = self.spark.sparkContext.defaultParallelism
-        if spread_by and path.size() < cores * _BYTES_TO_FILL_A_CORE:
-            return rows.repartition(cores, spread_by)
-        return rows
+            self._unchecked.discard(table)
+        return self.spark.read.schema(schema_of(table)).parquet(str(self.path(table)))
 
-    def cleaned(self, table: str, spread_by: str | None = None) -> DataFrame:
+    def cleaned(self, table: str) -> DataFrame:
         """A table with its text stripped and blanks as nulls."""
-        return clean_landed(self.raw(table, spread_by))
+        return clean_landed(self.raw(table))
 
     def dimension(self, table: str) -> DataFrame:
         """A cleaned lookup table. It is marked for broadcast only if its files are measured to be small."""
@@ -76,16 +94,15 @@ class Landing:
         return F.broadcast(rows.coalesce(1)) if self.path(table).size() <= SMALL_DIMENSION_BYTES else rows
 
     def check_layout(self, table: str) -> None:
-        """Raise ``LayoutError`` if columns are missing or unexpected, or text has been read as something else."""
-        declared, found = LAYOUTS[table], dict(self.spark.read.parquet(str(self.path(table))).dtypes)
-        faults = {
-            "missing": [name for name in declared if name not in found],
-            "unexpected": [name for name in found if name not in declared],
-            "not text": [name for name, kind in found.items() if declared.get(name) == "string" != kind],
-        }
-        if any(faults.values()):
-            details = "; ".join(f"{fault}: {', '.join(names)}" for fault, names in faults.items() if names)
-            raise LayoutError(f"{table} differs from its declared layout ({details})")
+        """Raise ``LayoutError`` if any file lacks a column, has an unexpected one, or stores text as something else."""
+        path = self.path(table)
+        if path.exists() and path.is_folder():
+            faults = _first_faulty_file(path, LAYOUTS[table])
+        else:
+            found = self.spark.read.parquet(str(path)).dtypes
+            faults = _layout_faults(LAYOUTS[table], {name: kind == "string" for name, kind in found})
+        if faults:
+            raise LayoutError(f"{table} differs from its declared layout ({faults})")
 
 
 def delivery_number(rows: DataFrame, deliveries: int) -> Column:

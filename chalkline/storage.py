@@ -36,8 +36,8 @@ class SharedPath:
 
     @property
     def uri(self) -> str:
-        """The location as a percent-encoded URI."""
-        return self._path.toUri().toASCIIString()
+        """The location as a percent-encoded URI, with the scheme that PyArrow knows it by."""
+        return self._path.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     @property
     def is_local(self) -> bool:

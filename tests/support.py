@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import threading
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,10 +21,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.crosscheck import complete
 from chalkline.sinks.exports import CsvExport
+from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.layouts import LAYOUTS
 
 ARROW_TYPES = {
@@ -62,6 +64,11 @@ CLASSES = [
 FOOTER = [{"adm_no": "Sign", "student_name": "Bursar"}] * 7
 SUCCESS = "TRANSACTION IS SUCCESSFUL"
 
+# The options that a job cannot do without, with the values that its statement assumes.
+REQUIRED_OPTIONS = {"yesterday_absentees": {"run_date": date(2026, 12, 1)}}
+
+_PRINTING = threading.Lock()
+
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """A landed table in which ids, positions, the school, the year and the landing time have defaults."""
@@ -89,6 +96,23 @@ def mark(adm_no: str | None, mark_date: date | None, letter: str | None = "P", *
     return {"adm_no": adm_no, "mark_date": mark_date, "mark": letter, **columns}
 
 
+def in_year(number: int, **columns) -> dict:
+    return {"academic_year": YEARS[number - 1]["academic_year"], **columns}
+
+
+def fee_sheet(*lines: dict) -> list[dict]:
+    return [{"student_name": "ANKA", **line} for line in lines] + FOOTER
+
+
+def attempt(txn_id: str, time: str = "10:00:00", amount: str = "500", outcome: str = SUCCESS, **columns) -> dict:
+    entry = {"txn_id": txn_id, "udfex5": "11", "amount": amount, "description": outcome}
+    return {**entry, "txn_date": f"31-Jul-2024 {time}", **columns}
+
+
+def grid(text: str | None, **columns) -> dict:
+    return {"file_kind": "attendance", "csv_text": text, **columns}
+
+
 def html_table(headers: Sequence[str], *rows: Sequence, css_class: str = "table") -> str:
     lines = ["".join(f"<th>{header}</th>" for header in headers)]
     lines += ["".join(f"<td>{cell}</td>" for cell in row) for row in rows]
@@ -100,6 +124,25 @@ def page(report_kind: str, html: str | None, code: int = 1, **columns) -> dict:
     return {"report_kind": report_kind, "url": url, "html": html, **columns}
 
 
+def collection_page(*students: tuple) -> dict:
+    """The first year's collection report; a student is a number, fees, amount paid, concession and due."""
+    rows = ((1, adm_no, "ANKA", 0, 0, fees, 0, 0, *rest) for adm_no, fees, *rest in students)
+    return page("collection", html_table(["x"], *rows, css_class="b-t"))
+
+
+def concessions_page(*granted: tuple) -> dict:
+    """The first year's discount report; a concession is a student, a day and an amount."""
+    headers = ["Student Number", "Date", "Discount Given", *"abcde"]
+    return page("concessions", html_table(headers, *((*row, *"abcde") for row in granted), css_class="table_view"))
+
+
+def receipts_page(**by_mode: Sequence[tuple]) -> dict:
+    """The first year's receipts of one account; a receipt is a student, a day and an amount."""
+    headers = ["S.No", "Student Name", "Student Number", "Date Added", "Total Received Amount"]
+    tables = {mode: html_table(headers, *((1, "ANKA", *row) for row in rows)) for mode, rows in by_mode.items()}
+    return page("receipts", "".join(f"Account Name: FEES<br>Payment Mode: {mode}{tables[mode]}" for mode in tables))
+
+
 def xlsx(sheet_data: str, shared_strings: str = "") -> bytes:
     """A workbook that lists ``sheet2.xml`` first, with the given XML inside its ``sheetData``."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -170,7 +213,7 @@ def values_of(frame: DataFrame, column: str) -> list:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 
@@ -193,6 +236,11 @@ def csv_rows(export: CsvExport) -> list[dict]:
     return [record for file in files for record in csv.DictReader(io.StringIO(file.read_bytes().decode(), newline=""))]
 
 
+def stored_files(spark: SparkSession, output_dir: str) -> dict[str, set[str]]:
+    """The files that each table of a warehouse consists of."""
+    return {name: set(table.read().inputFiles()) for name, table in Warehouse(spark, output_dir).tables().items()}
+
+
 def report_of(output_dir: str, name: str) -> dict:
     return json.loads(Path(output_dir, "reports", f"{name}.json").read_text())
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.text import WHITE_SPACE
 from chalkline.plans import extract_html_tables, scan_workbook_cells
 from chalkline.records import Records
+from chalkline.session import build_session
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.csv_records import csv_records
 from chalkline.sources.folders import land_files, read_csv_files
@@ -148,10 +149,14 @@ def test_a_file_outside_every_school_fails_the_read(spark, tmp_path):
         read_csv_files(spark, str(tmp_path)).collect()
 
 
-def test_tuning_yields_to_the_callers_settings(spark, configure, empty):
+def test_tuning_yields_to_the_callers_settings_and_a_read_changes_none(spark, configure, empty):
     configure({"spark.sql.files.openCostInBytes": "1234"})
-    Landing(spark, empty)
-    assert spark.conf.get("spark.sql.files.openCostInBytes") == "1234"
+    assert build_session().conf.get("spark.sql.files.openCostInBytes") == "1234"
+
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    Landing(plain, empty, strict=True).raw("roster_rows")
+    assert plain.conf.getAll == before
 
 
 def test_a_changed_layout_is_named(spark, landed):
