@@ -60,9 +60,10 @@ def parse_time(text: str, date_format: str = "d-MMM-yyyy") -> Column:
 
 
 def parse_month(text: str) -> Column:
-    """The first day of a month written out in English, as in ``August 2024``, else null."""
-    day = f"try_to_date({text}, 'MMMM yyyy')"
-    return F.expr(rf"CASE WHEN {text} RLIKE r'(?i)^(?:{'|'.join(_MONTHS)}) {_shape('yyyy')}\z' THEN {day} END")
+    """The first day of an English month and year, as in ``August 2024``, ``Aug. 2024`` or ``SEPT-2024``, else null."""
+    names = "|".join([*_MONTHS, *_SHORT_MONTHS.split(","), "sept"])
+    day = f"make_date(int(right({text}, 4)), find_in_set(lower(left({text}, 3)), '{_SHORT_MONTHS}'), 1)"
+    return F.expr(rf"CASE WHEN {text} RLIKE r'(?i)^(?:{names})[ .,/-]*{_shape('yyyy')}\z' THEN {day} END")
 
 
 def clock_seconds(time: Column | str) -> Column:

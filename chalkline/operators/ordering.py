@@ -9,12 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import or_zero
+from chalkline.operators.joins import broadcast_if_small
 from chalkline.storage import checkpoint
 
+# The most rows of one group that are sorted in one task.
+ROWS_PER_WINDOW = 100_000
+
 
 def sort_keys(order: Sequence[Column | str]) -> list[Column]:
     """Read a bare column name as ascending with nulls last, which is how the office sorts."""
@@ -30,6 +34,11 @@ class Running:
     value: Column | str
     includes_own_row: bool = True
 
+    def after(self, earlier: Column, piece: WindowSpec) -> Column:
+        """The aggregate along an ordered ``piece`` of a group, given its value over the rows before the piece."""
+        frame = piece.rowsBetween(Window.unboundedPreceding, 0 if self.includes_own_row else -1)
+        return self.combine(earlier, self.aggregate(self.value).over(frame))
+
 
 def running_sum(value: Column | str) -> Running:
     """The total up to and including the row; nulls count 0."""
@@ -87,18 +96,31 @@ def with_running(
         carried = F.broadcast(carried)
 
     piece = Window.partitionBy("_piece").orderBy(*order)
-
-    def result(name: str, running: Running) -> Column:
-        frame = piece.rowsBetween(Window.unboundedPreceding, 0 if running.includes_own_row else -1)
-        return running.combine(F.col(f"_carried.{name}"), running.aggregate(running.value).over(frame))
-
     return (
         blocks.join(carried, "_piece", "left")
-        .withColumns({name: result(name, running) for name, running in aggregates.items()})
+        .withColumns({name: running.after(F.col(f"_carried.{name}"), piece) for name, running in aggregates.items()})
         .drop("_piece", "_pieces_before", "_carried")
     )
 
 
+def with_running_by_size(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], among: DataFrame, **aggregates: Running
+) -> DataFrame:
+    """``with_running`` for groups that are nearly all small, and take one plain window.
+
+    Only the groups with very many rows ``among`` a cheaper superset of ``rows`` are split between tasks.
+    """
+    group = Window.partitionBy(*within).orderBy(*sort_keys(order))
+    in_one_window = {name: running.after(F.lit(None), group) for name, running in aggregates.items()}
+    sizes = among.groupBy(F.struct(*within).alias("_group")).count()
+    large = sizes.where(F.col("count") > ROWS_PER_WINDOW).select("_group")
+    if large.isEmpty():
+        return rows.withColumns(in_one_window)
+    large, is_member = broadcast_if_small(checkpoint(large)), F.struct(*within) == F.col("_group")
+    split = with_running(rows.join(large, is_member, "left_semi"), within, order, **aggregates)
+    return rows.join(large, is_member, "left_anti").withColumns(in_one_window).unionByName(split)
+
+
 def serial_number(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Number the rows 1..N without gaps in ``order``, over the whole table or ``within`` groups."""
     if within:

@@ -27,23 +27,25 @@ def absentee_list(
     spark: SparkSession,
     input_dir: str,
     *,
+    year: int | None = None,
     class_no: int | None = None,
     from_day: date | None = None,
     to_day: date | None = None,
 ) -> DataFrame:
     """Who was absent on which day, with name, class and phone number. The date range is inclusive."""
-    records = Records(spark, input_dir)
-    absences = narrow(records.absences, class_no=class_no)
+    records = Records(spark, input_dir, year=year)
+    absences = narrow(records.in_period(records.absences), class_no=class_no)
     if from_day:
         absences = absences.where(F.col("mark_date") >= from_day)
     if to_day:
         absences = absences.where(F.col("mark_date") <= to_day)
     contacts = records.enrolments.select(*STUDENT_YEAR, "student_name", "phone_no")
-    listed = records.years.by_day(absences, how="left").join(contacts, STUDENT_YEAR, "left")
+    dated = narrow(records.years.by_day(absences, how="left"), academic_year_id=year)
+    listed = dated.join(contacts, STUDENT_YEAR, "left")
     return listed.select(*STUDENT_DAY, YEAR, "class_label", "student_name", "phone_no")
 
 
-def yesterday_absentees(spark: SparkSession, input_dir: str, *, run_date: date = date(2026, 12, 1)) -> DataFrame:
+def yesterday_absentees(spark: SparkSession, input_dir: str, *, run_date: date) -> DataFrame:
     """The absentees of the day before ``run_date``, class by class. The clock is never read."""
     absences = narrow(Records(spark, input_dir).absences, mark_date=run_date - timedelta(days=1))
     return absences.groupBy("school_id", "class_no", "mark_date").agg(
@@ -51,9 +53,16 @@ def yesterday_absentees(spark: SparkSession, input_dir: str, *, run_date: date =
     )
 
 
-def chronic_absentees(spark: SparkSession, input_dir: str, *, threshold: int = CHRONIC_ABSENCES) -> DataFrame:
-    """The students with more than ``threshold`` absences in a year."""
-    records = Records(spark, input_dir)
+def chronic_absentees(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    year: int | None = None,
+    class_no: int | None = None,
+    threshold: int = CHRONIC_ABSENCES,
+) -> DataFrame:
+    """The students with more than ``threshold`` absences in a year. ``class_no`` is that of their enrolment."""
+    records = Records(spark, input_dir, year=year)
     chronic = (
         records.yearly_day_marks.groupBy(*STUDENT_YEAR)
         .agg(
@@ -64,7 +73,8 @@ def chronic_absentees(spark: SparkSession, input_dir: str, *, threshold: int = C
         .where(F.col("n_absent") > threshold)
     )
     rate = ratio("n_absent", F.col("n_absent") + F.col("n_present")).alias("absence_rate")
-    named = chronic.join(records.enrolments.select(*STUDENT_YEAR, "student_name"), STUDENT_YEAR, "left")
+    enrolments = records.enrolments.select(*STUDENT_YEAR, "student_name", "class_no")
+    named = narrow(chronic.join(enrolments, STUDENT_YEAR, "left"), class_no=class_no)
     return named.select(*STUDENT_YEAR, "student_name", "n_absent", "n_present", rate, "last_absent_on")
 
 

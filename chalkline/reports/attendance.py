@@ -19,7 +19,6 @@ from chalkline.operators.day_sets import (
     first_day,
     last_day,
     merge_days,
-    without,
 )
 from chalkline.operators.joins import salted_lookup
 from chalkline.operators.screening import narrow
@@ -45,12 +44,8 @@ def attendance_trend(
     mark: str | None = None,
 ) -> DataFrame:
     """Each school's marks and attendance rate by day, month and class. Only present and absent make the rate."""
-    records = Records(spark, input_dir)
-    marks = records.class_day_marks
-    if month is not None:
-        start = F.lit(month.replace(day=1))
-        in_month = without(days_before(F.add_months(start, 1)), days_before(start))
-        marks = marks.withColumns({name: both(name, in_month) for name in MARK_MASKS}).where("marked > 0")
+    records = Records(spark, input_dir, year=year, month=month)
+    marks = records.in_period(records.class_day_marks)
     if year is not None:
         marks = narrow(records.years.by_block(marks, MARK_MASKS), academic_year_id=year)
     if mark is not None:

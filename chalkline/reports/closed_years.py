@@ -22,7 +22,7 @@ def grid_attendance_by_day(
     spark: SparkSession, input_dir: str, *, year: int | None = None, class_no: int | None = None
 ) -> DataFrame:
     """For each school and day of the grids: the students in the ledger, how many had each status, and the rate."""
-    statuses = narrow(Records(spark, input_dir).grid_statuses, academic_year_id=year, class_no=class_no)
+    statuses = narrow(Records(spark, input_dir, year=year).grid_statuses, class_no=class_no)
     counts = {"n_students": "listed", **{f"n_{status}": status for status in STATUS_IDS}}
     return count_by_day(statuses, SCHOOL_YEAR, "mark_date", counts).withColumn("attendance_rate", _attendance_rate())
 
@@ -36,7 +36,7 @@ def grid_attendance_by_student(
     threshold: int = CHRONIC_ABSENCES,
 ) -> DataFrame:
     """For each student and year of the grids: the days of each status, the rate, and whether absence was chronic."""
-    statuses = narrow(Records(spark, input_dir).grid_statuses, academic_year_id=year, class_no=class_no)
+    statuses = narrow(Records(spark, input_dir, year=year).grid_statuses, class_no=class_no)
     return (
         statuses.groupBy(*STUDENT_YEAR, "class_no")
         .agg(*(count_days(status).alias(f"n_{status}") for status in STATUS_IDS))

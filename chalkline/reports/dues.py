@@ -12,38 +12,39 @@ from chalkline.functions.fees import add_money, status_group
 from chalkline.functions.numbers import MONEY, money_sum, or_zero, ratio
 from chalkline.operators.joins import salted_lookup
 from chalkline.operators.ordering import serial_number
-from chalkline.operators.screening import narrow
 from chalkline.operators.survivors import top_rows
 from chalkline.records import Records
 from chalkline.records.fees import TERMS, patch_ledger
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_YEAR, YEAR
+from chalkline.storage import checkpoint
 
 
 def term_dues(spark: SparkSession, input_dir: str, *, year: int | None = None) -> DataFrame:
     """What each class was billed for each term under its fee structure, what it paid, and how many are behind.
 
-    Concessions and exemptions come off the last terms first. Students of an unknown class are left out.
+    Concessions and exemptions come off the last terms first. A class that the class table lacks has no fee
+    structure: its students and payments are counted, and ``billed``, ``n_behind`` and ``outstanding`` are null.
     """
-    records = Records(spark, input_dir)
+    records = Records(spark, input_dir, year=year)
     structure = records.classes.table.select("class_no", *(or_zero(term).alias(f"{term}_fee") for term in TERMS))
     fees, relief = [f"{term}_fee" for term in TERMS], add_money("discount_concession", "exempted")
 
     def instalment(place: int) -> Column:
-        billed = F.greatest(F.least(fees[place], add_money(*fees[place:]) - relief), F.lit(0))
+        after_relief = F.greatest(F.least(fees[place], add_money(*fees[place:]) - relief), F.lit(0))
+        billed = F.when(F.isnotnull(fees[place]), after_relief)
         return F.struct(F.lit(place + 1).alias("term_no"), billed.alias("billed"), F.col(TERMS[place]).alias("paid"))
 
-    shortfall = F.greatest(F.col("billed") - F.col("paid"), F.lit(0))
+    shortfall = F.col("billed") - F.least("billed", "paid")
     return (
-        narrow(records.ledger, academic_year_id=year)
-        .join(structure, "class_no")
+        records.ledger.join(structure, "class_no", "left")
         .select(*SCHOOL_YEAR, "class_no", F.inline(F.array(*map(instalment, range(len(TERMS))))))
         .groupBy(*SCHOOL_YEAR, "class_no", "term_no")
         .agg(
             F.count("*").alias("n_students"),
-            F.count_if(shortfall > 0).alias("n_behind"),
-            money_sum("billed").alias("billed"),
+            F.sum((shortfall > 0).cast("int")).alias("n_behind"),
+            F.sum("billed").cast(MONEY).alias("billed"),
             money_sum("paid").alias("paid"),
-            money_sum(shortfall).alias("outstanding"),
+            F.sum(shortfall).cast(MONEY).alias("outstanding"),
         )
     )
 
@@ -51,17 +52,19 @@ def term_dues(spark: SparkSession, input_dir: str, *, year: int | None = None) -
 def lapsed_extensions(spark: SparkSession, input_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Students who still owe after the month up to which they were allowed to pay, patches included.
 
-    ``days_overdue`` is counted to ``as_of``, or to the end of the student's year.
+    ``days_overdue`` is counted to ``as_of``, or to the end of the student's year. A debtor whose extension names
+    no month and year is listed too, with its text and without ``allowed_until`` and ``days_overdue``.
     """
     records = Records(spark, input_dir)
     owing = patch_ledger(records.ledger.where("total_fee_due > 0"), records.fee_patches)
     days_overdue = F.datediff(F.col("end_date") if as_of is None else F.lit(as_of), "allowed_until")
+    details = ["student_name", "class_no", "total_fee_due", "fine", "permission_upto"]
     return (
         records.years.with_details(owing, "end_date")
         .withColumn("allowed_until", F.last_day(parse_month("permission_upto")))
         .withColumn("days_overdue", days_overdue)
-        .where("days_overdue > 0")
-        .select(*STUDENT_YEAR, "student_name", "class_no", "total_fee_due", "fine", "allowed_until", "days_overdue")
+        .where("days_overdue > 0 OR (permission_upto IS NOT NULL AND allowed_until IS NULL)")
+        .select(*STUDENT_YEAR, *details, "allowed_until", "days_overdue")
     )
 
 
@@ -77,7 +80,8 @@ def unpaid_students(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def largest_dues(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
     """The students who owe most in each school and year, with their share of everything owed there."""
-    owing = Records(spark, input_dir).ledger.where("total_fee_due > 0")
+    dues = Records(spark, input_dir).ledger.select(*STUDENT_YEAR, "student_name", "class_no", "total_fee_due")
+    owing = checkpoint(dues.where("total_fee_due > 0"))
     owed = owing.groupBy(*SCHOOL_YEAR).agg(F.sum("total_fee_due").alias("owed"))
     top = top_rows(owing, SCHOOL_YEAR, [F.desc("total_fee_due"), "class_no", "adm_no"], count, "due_rank")
     share = ratio("total_fee_due", "owed").alias("due_share")

@@ -17,9 +17,9 @@ from chalkline.records import Records
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT_YEAR, YEAR
 
 
-def slice_ledger(ledger: DataFrame, year: int | None, class_no: int | None, payment_status: str | None) -> DataFrame:
+def slice_ledger(ledger: DataFrame, class_no: int | None, payment_status: str | None) -> DataFrame:
     """Apply the dashboard's filters. ``payment_status`` is a typed status or a group, such as ``Partially Paid``."""
-    rows = narrow(ledger, academic_year_id=year, class_no=class_no)
+    rows = narrow(ledger, class_no=class_no)
     if payment_status is None:
         return rows
     names = (F.upper("payment_status"), F.upper(status_group("payment_status")))
@@ -39,7 +39,7 @@ def fee_summary(
     payment_status: str | None = None,
 ) -> DataFrame:
     """The headline figures of each year, per school and (with a null ``school_id``) for all schools."""
-    ledger = slice_ledger(Records(spark, input_dir).ledger, year, class_no, payment_status)
+    ledger = slice_ledger(Records(spark, input_dir, year=year).ledger, class_no, payment_status)
     totals = ledger.groupingSets([[YEAR, "school_id"], [YEAR]], YEAR, "school_id").agg(
         F.count("*").alias("n_students"),
         money_sum("total_fees").alias("total_fees"),
@@ -61,8 +61,8 @@ def payments_by_branch(
     payment_status: str | None = None,
 ) -> DataFrame:
     """Students, fees and payments by branch and payment status, with subtotals per branch and year."""
-    records = Records(spark, input_dir)
-    ledger = records.classes.with_details(slice_ledger(records.ledger, year, class_no, payment_status), "branch_name")
+    records = Records(spark, input_dir, year=year)
+    ledger = records.classes.with_details(slice_ledger(records.ledger, class_no, payment_status), "branch_name")
     labels = ["branch_name", "payment_status"]
     amounts = ["total_fees", "total_fee_paid", "total_fee_due"]
     grains = {"status": labels, "branch": ["branch_name"], "year": []}
@@ -81,7 +81,7 @@ def students_by_payment_status(
     payment_status: str | None = None,
 ) -> DataFrame:
     """How many of each school-year's students have paid in full, in part or not at all, and their share."""
-    ledger = slice_ledger(Records(spark, input_dir).ledger, year, class_no, payment_status)
+    ledger = slice_ledger(Records(spark, input_dir, year=year).ledger, class_no, payment_status)
     group = status_group("payment_status").alias("status_group")
     counts = ledger.groupBy(*SCHOOL_YEAR, group).agg(F.count("*").alias("n_students"))
     everyone = F.sum("n_students").over(Window.partitionBy(*SCHOOL_YEAR))
@@ -107,9 +107,9 @@ def concession_breakdown(
     month: date | None = None,
 ) -> DataFrame:
     """The concessions granted in each school and year, by student, by class and by month."""
-    records = Records(spark, input_dir)
+    records = Records(spark, input_dir, year=year)
     granted = lookup(records.concessions, records.enrolments.select(*STUDENT_YEAR, "class_no"), STUDENT_YEAR)
-    granted = narrow_to_month(narrow(granted, academic_year_id=year, class_no=class_no), "granted_on", month)
+    granted = narrow_to_month(narrow(granted, class_no=class_no), "granted_on", month)
     totals = summarise_grains(
         granted.withColumns({"month_start": month_start("granted_on"), "student": F.col("adm_no")}),
         SCHOOL_YEAR,

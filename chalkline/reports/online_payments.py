@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import clock_seconds, month_start
-from chalkline.functions.numbers import money_sum, ratio
+from chalkline.functions.numbers import money_sum, or_zero, ratio
 from chalkline.operators.ordering import running_min, with_running
 from chalkline.records import Records
 from chalkline.records.gateway import SPLIT_TOTAL, type_settlement
@@ -45,19 +45,28 @@ def gateway_settlements(spark: SparkSession, input_dir: str) -> DataFrame:
 def gateway_account_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """What each of a school's bank accounts received online per day, with split payments broken into their legs.
 
-    A leg counts once however often it was exported, and only if its transaction as a whole succeeded.
+    A leg counts once however often it was exported, and only if its transaction as a whole succeeded. What the
+    legs leave of a payment, because some have not landed or cannot be read, is under a null ``account_name``.
     """
     records = Records(spark, input_dir)
     legs = (
-        records.gateway_entries.where(F.col("succeeded") & ~F.col("product").eqNullSafe(SPLIT_TOTAL))
+        records.gateway_entries.where(F.col("succeeded") & (F.col("product") != SPLIT_TOTAL))
         .groupBy(*TRANSACTION, F.col("product").alias("account_name"))
-        .agg(F.max("amount").alias("amount"))
+        .agg(F.max("amount").alias("part"))
+    )
+    txn_day = F.col("txn_date").cast("date").alias("txn_day")
+    payments = records.transactions.where("succeeded").select(*TRANSACTION, txn_day, "amount")
+    assigned = legs.groupBy(*TRANSACTION).agg(money_sum("part").alias("assigned"))
+    remainders = (
+        payments.join(assigned, TRANSACTION, "left")
+        .withColumn("part", F.col("amount") - or_zero("assigned"))
+        .where("assigned IS NULL OR part > 0")
     )
-    days = records.transactions.where("succeeded").select(*TRANSACTION, F.col("txn_date").cast("date").alias("txn_day"))
     return (
-        legs.join(days, TRANSACTION)
+        legs.join(payments, TRANSACTION)
+        .unionByName(remainders, allowMissingColumns=True)
         .groupBy("school_id", "account_name", "txn_day")
-        .agg(F.count("*").alias("n_payments"), money_sum("amount").alias("total_amount"))
+        .agg(F.count("*").alias("n_payments"), money_sum("part").alias("total_amount"))
     )
 
 

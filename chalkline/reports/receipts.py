@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import days_from, month_start
 from chalkline.functions.numbers import MONEY, money_sum, or_zero
-from chalkline.operators.joins import lookup
-from chalkline.operators.ordering import running_count, running_sum, with_running
+from chalkline.operators.ordering import running_count, running_sum, with_running_by_size
 from chalkline.operators.screening import narrow, narrow_to_month
 from chalkline.operators.stacking import summarise_grains
 from chalkline.records import Records
@@ -22,7 +21,7 @@ def collections_by_date(
     spark: SparkSession, input_dir: str, *, year: int | None = None, month: date | None = None
 ) -> DataFrame:
     """The receipts, paying students and amount collected in each school and year, by day and by month."""
-    receipts = narrow_to_month(narrow(Records(spark, input_dir).receipts, academic_year_id=year), "paid_on", month)
+    receipts = narrow_to_month(Records(spark, input_dir, year=year).receipts, "paid_on", month)
     totals = summarise_grains(
         receipts.withColumn("month_start", month_start("paid_on")),
         SCHOOL_YEAR,
@@ -50,18 +49,20 @@ def student_fee_history(
     adm_no: str | None = None,
 ) -> DataFrame:
     """Each student's receipts in date order, with the total paid so far and the balance left after each."""
-    records = Records(spark, input_dir)
-    wanted = {YEAR: year, "school_id": school_id, "adm_no": adm_no}
+    records = Records(spark, input_dir, year=year)
+    wanted = {"school_id": school_id, "adm_no": adm_no}
     receipts = narrow(records.receipts.where(F.isnotnull("adm_no")), **wanted)
-    history = with_running(
+    lines = receipts if records.stored else narrow(records.receipt_lines.where(F.isnotnull("adm_no")), **wanted)
+    history = with_running_by_size(
         receipts.select(*RECEIPT, *PAGE_ORDER, "adm_no", "paid_on", "received_amount"),
         STUDENT_YEAR,
         ["paid_on", *PAGE_ORDER],
+        among=lines,
         payment_no=running_count(),
         running_paid=running_sum("received_amount"),
     )
     payable = (F.col("total_fee_paid") + F.col("total_fee_due")).alias("payable")
-    return lookup(history, narrow(records.ledger, **wanted).select(*STUDENT_YEAR, payable), STUDENT_YEAR).select(
+    return history.join(narrow(records.ledger, **wanted).select(*STUDENT_YEAR, payable), STUDENT_YEAR, "left").select(
         *RECEIPT,
         "adm_no",
         "payment_no",

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import MONEY, money_sum, or_zero
 from chalkline.functions.text import name_key
-from chalkline.operators.joins import lookup, without_keys
+from chalkline.operators.integrity import broken_rules
+from chalkline.operators.joins import flag_matches, lookup, without_keys
+from chalkline.operators.screening import narrow
 from chalkline.operators.survivors import keep_best
 from chalkline.records import Records
 from chalkline.records.keys import RECEIPT, SCHOOL_YEAR, STUDENT_YEAR
@@ -22,12 +24,11 @@ _COMPARED_AMOUNTS = {
 }
 
 
-def reconcile_ledgers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The office's fee sheets minus the portal's figures, per student and year on either side."""
-    records = Records(spark, input_dir)
+def compare_ledgers(ledger: DataFrame, collection: DataFrame) -> DataFrame:
+    """The ledger's rows and the portal's other students, with an ``outcome`` and each amount less the portal's."""
     sheet_names, portal_names = zip(*_COMPARED_AMOUNTS.values())
-    sheet = records.ledger.select(*STUDENT_YEAR, F.struct(*sheet_names).alias("sheet"))
-    first_listed = keep_best(records.portal_collection.where(F.isnotnull("adm_no")), STUDENT_YEAR, TABLE_ORDER)
+    sheet = ledger.withColumn("sheet", F.struct(*sheet_names))
+    first_listed = keep_best(collection.where(F.isnotnull("adm_no")), STUDENT_YEAR, TABLE_ORDER)
     portal = first_listed.select(*STUDENT_YEAR, F.struct(*portal_names).alias("portal"))
 
     differences = {
@@ -41,7 +42,23 @@ def reconcile_ledgers(spark: SparkSession, input_dir: str) -> DataFrame:
         .otherwise("mismatch")
     )
     compared = sheet.join(portal, STUDENT_YEAR, "full").withColumns(differences)
-    return compared.select(*STUDENT_YEAR, outcome.alias("outcome"), *differences)
+    return compared.withColumn("outcome", outcome).drop("sheet", "portal")
+
+
+def reconcile_ledgers(
+    spark: SparkSession, input_dir: str, *, year: int | None = None, class_no: int | None = None
+) -> DataFrame:
+    """The office's fee sheets minus the portal's figures, per student and year on either side.
+
+    ``class_no`` is that of the student's ledger row or, without one, of their enrolment.
+    """
+    records = Records(spark, input_dir, year=year)
+    compared = compare_ledgers(records.ledger, records.portal_collection)
+    if class_no is not None:
+        compared = flag_matches(compared, narrow(records.enrolments, class_no=class_no), STUDENT_YEAR, "enrolled")
+        is_unbilled = F.col("outcome") == "portal_only"
+        compared = compared.where((F.col("class_no") == class_no) | (is_unbilled & F.col("enrolled")))
+    return compared.select(*STUDENT_YEAR, "outcome", *_COMPARED_AMOUNTS)
 
 
 def reconcile_online_payments(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -125,18 +142,23 @@ def reconcile_concessions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def reconcile_roster_to_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Students who are enrolled but not billed, billed but not enrolled, or billed under another class or name."""
+    """Students who are enrolled but not billed, billed but not enrolled, or billed under another class or name.
+
+    Each finding is a row. A class or name that only one side gives counts as another.
+    """
     records = Records(spark, input_dir)
     details = F.struct("student_name", "class_no")
     roster = records.enrolments.select(*STUDENT_YEAR, details.alias("roster"))
     ledger = records.ledger.select(*STUDENT_YEAR, details.alias("ledger"))
-    finding = (
-        F.when(F.isnull("ledger"), "not_billed")
-        .when(F.isnull("roster"), "not_enrolled")
-        .when(F.col("roster.class_no") != F.col("ledger.class_no"), "other_class")
-        .when(name_key("roster.student_name") != name_key("ledger.student_name"), "other_name")
-    )
-    findings = roster.join(ledger, STUDENT_YEAR, "full").withColumn("finding", finding).where(F.isnotnull("finding"))
+    in_both = F.isnotnull("roster") & F.isnotnull("ledger")
+    faults = {
+        "not_billed": F.isnull("ledger"),
+        "not_enrolled": F.isnull("roster"),
+        "other_class": in_both & ~F.col("roster.class_no").eqNullSafe(F.col("ledger.class_no")),
+        "other_name": in_both & ~name_key("roster.student_name").eqNullSafe(name_key("ledger.student_name")),
+    }
+    rules = [(applies, {"finding": finding}) for finding, applies in faults.items()]
+    findings = broken_rules(roster.join(ledger, STUDENT_YEAR, "full"), [*STUDENT_YEAR, "roster", "ledger"], rules)
     return findings.selectExpr(
         *STUDENT_YEAR,
         "finding",

@@ -1,15 +1,6 @@
 SELECT *, n_students / sum(n_students) OVER (PARTITION BY school_id, academic_year_id) AS student_share
 FROM (
-    SELECT school_id, academic_year_id,
-        CASE
-            WHEN payment_status ILIKE 'total paid' THEN 'Paid'
-            WHEN regexp_full_match(lower(payment_status), '(1 term|2 terms|3 terms)( paid)?') THEN 'Partially Paid'
-            WHEN payment_status ILIKE 'not paid' THEN 'Not Paid'
-            WHEN payment_status ILIKE 'rte' THEN 'RTE'
-            WHEN payment_status ILIKE 'exempted' THEN 'Exempted'
-            ELSE 'Unknown'
-        END AS status_group,
-        count(*) AS n_students
+    SELECT school_id, academic_year_id, status_group(payment_status) AS status_group, count(*) AS n_students
     FROM ledger
     GROUP BY ALL
 )

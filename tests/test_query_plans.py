@@ -6,33 +6,87 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from chalkline import quality, reports
+from chalkline import identity, loads, models, quality, reports
 from chalkline.cli import JOBS
+from chalkline.loads.fees import ledger_rows
+from chalkline.records import Records
 from chalkline.sources import landing
-from tests.support import plan_of
+from tests.support import REQUIRED_OPTIONS, plan_of
 
 
 @pytest.fixture(autouse=True)
 def as_if_large(configure, monkeypatch):
-    """Plan as for tables that are too large to broadcast or to be worth spreading."""
+    """Plan as for tables that are too large to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(landing, "SMALL_DIMENSION_BYTES", -1)
-    monkeypatch.setattr(landing, "_BYTES_TO_FILL_A_CORE", 0)
 
 
-@pytest.mark.parametrize("name", [*quality.__all__, *reports.__all__])
-def test_no_step_pairs_all_rows_uses_one_task_or_calls_python_per_row(spark, empty, monkeypatch, name):
-    plans, checkpoint = [], DataFrame.checkpoint
+@pytest.fixture
+def all_plans(spark, empty, monkeypatch):
+    """Run a job, and give the plans of everything that it checkpoints, writes as Parquet or returns."""
+    plans, checkpoint, parquet = [], DataFrame.checkpoint, DataFrameWriter.parquet
 
     def record_and_checkpoint(rows: DataFrame) -> DataFrame:
         plans.append(plan_of(rows))
         return checkpoint(rows)
 
+    def record_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append(plan_of(writer._df))
+        parquet(writer, *args, **kwargs)
+
+    def run(name: str, **options) -> list[str]:
+        result = JOBS[name](spark, empty, **REQUIRED_OPTIONS.get(name, {}), **options)
+        return [*plans, plan_of(result)]
+
     monkeypatch.setattr(DataFrame, "checkpoint", record_and_checkpoint)
-    plans.append(plan_of(JOBS[name](spark, empty)))
-    assert re.findall("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", "".join(plans)) == []
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return run
+
+
+@pytest.mark.parametrize(
+    "name",
+    [*quality.__all__, *reports.__all__, *loads.__all__, *identity.__all__, *models.__all__, "refresh_dashboard"],
+)
+def test_no_step_pairs_all_rows_uses_one_task_or_calls_python_per_row(all_plans, name):
+    assert re.findall("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", "".join(all_plans(name))) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "options", "table", "pushed"),
+    [
+        ("attendance_trend", {"month": date(2026, 9, 9)}, "attendance_marks", "LessThanOrEqual(mark_date,2026-09-30)"),
+        *(
+            (name, {"year": 2}, "attendance_marks", "GreaterThanOrEqual(mark_date,2025-06-16)")
+            for name in ("attendance_trend", "chronic_absentees", "absentee_list")
+        ),
+        *(
+            (name, {"year": 2}, table, "StringContains(academic_year,2025-26)")
+            for table, names in {
+                "csv_files": "grid_attendance_by_day grid_attendance_by_student",
+                "fee_sheet_rows": "fee_summary payments_by_branch students_by_payment_status term_dues",
+                "receipt_rows": "collections_by_date student_fee_history",
+            }.items()
+            for name in names.split()
+        ),
+    ],
+)
+def test_a_year_or_month_reaches_the_scan(all_plans, name, options, table, pushed):
+    scans = re.findall(rf"{table}\.parquet\]\nPushedFilters: (.*)", "".join(all_plans(name, **options)))
+    assert any(pushed in filters for filters in scans)
+
+
+def test_the_fee_history_checkpoints_nothing(all_plans):
+    (plan,) = all_plans("student_fee_history")
+    assert "rangepartitioning" not in plan
+
+
+def test_only_ledger_rows_with_a_staff_name_meet_the_staff(spark, empty):
+    plan = plan_of(ledger_rows(Records(spark, empty).fee_lines))
+    assert re.findall(r"Left keys.*staff_name.*\n.*\nJoin type: (\w+)", plan) == ["Inner"]
+    assert "isnotnull(staff_name" in plan
 
 
 def test_scans_read_only_the_columns_in_use(spark, empty):
@@ -41,6 +95,7 @@ def test_scans_read_only_the_columns_in_use(spark, empty):
 
 
 def test_date_filters_reach_the_scan(spark, empty):
-    assert "EqualTo(mark_date,2026-11-30)" in plan_of(reports.yesterday_absentees(spark, empty))
+    yesterday = reports.yesterday_absentees(spark, empty, run_date=date(2026, 12, 1))
+    assert "EqualTo(mark_date,2026-11-30)" in plan_of(yesterday)
     listed = reports.absentee_list(spark, empty, from_day=date(2026, 9, 1))
     assert "GreaterThanOrEqual(mark_date,2026-09-01)" in plan_of(listed)

@@ -58,6 +58,13 @@ SEPTEMBER = "BETWEEN '2026-09-01' AND '2026-09-30'"
             "sum(n_concessions) / 3",
             f"load_concessions WHERE academic_year_id = 3 AND granted_on {SEPTEMBER}",
         ),
+        (
+            reports.grid_attendance_by_day,
+            {"year": 2, "class_no": 7},
+            "sum(n_students)",
+            "labelled_attendance WHERE academic_year_id = 2 AND class_no = 7",
+        ),
+        (reports.term_dues, {"year": 1}, "sum(n_students) / 4", "ledger WHERE academic_year_id = 1"),
         (
             reports.student_fee_history,
             {"year": 1, "school_id": 1},
@@ -105,7 +112,11 @@ def test_an_extension_lasts_to_the_end_of_its_month(spark, landed):
     lines = [{"adm_no": str(n), "permission_upto": month, "total_fee_due": "5"} for n, month in enumerate(months)]
     folder = landed(fee_sheet_rows=[{"student_name": "ANKA", **line} for line in lines] + FOOTER)
     lapsed = reports.lapsed_extensions(spark, folder, as_of=date(2024, 9, 30))
-    assert rows_of(lapsed, "adm_no", "allowed_until", "days_overdue") == [("0", date(2024, 8, 31), 30)]
+    assert rows_of(lapsed, "permission_upto", "allowed_until", "days_overdue") == [
+        ("AUGUST 2024", date(2024, 8, 31), 30),
+        ("Aug 2024", date(2024, 8, 31), 30),
+        ("soon", None, None),
+    ]
 
 
 @pytest.mark.parametrize("folder", ["large", "untidy", "empty"])
