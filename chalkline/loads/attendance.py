@@ -32,7 +32,6 @@ from chalkline.records.grids import (
     read_headers,
     status_sets,
     yearly_day_sets,
-    yearly_students,
 )
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_DAY, STUDENT_YEAR, YEAR
 from chalkline.records.marks import is_real_student
@@ -69,12 +68,13 @@ def attendance_rows(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _number_payers(load: Load, students: DataFrame, in_ledger: Column, scope: Sequence[str]) -> DataFrame:
-    """The students in the ledger, each with a ``student_no``. The head counts go into the load's report."""
-    numbered = serial_number(students, "student_no", [in_ledger.desc_nulls_last(), *scope, "adm_no"])
-    load.count("students_in_grids", numbered)
-    load.count("students_in_ledger", numbered.where(in_ledger))
-    return numbered.where(in_ledger)
+def _payers(load: Load, sets: DataFrame, numbered: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The students of day sets whom the ``numbered`` ledger has. The head counts go into the load's report."""
+    student = [*scope, "adm_no"]
+    listed = sets.where("row_no > 1").select(*student).distinct()
+    load.count("students_in_grids", listed)
+    load.count("students_in_ledger", listed.join(numbered, student))
+    return grid_students(sets, scope).join(numbered, student)
 
 
 def load_attendance(
@@ -92,12 +92,13 @@ def load_attendance(
     """
     records = Records(spark, input_dir, strict=True)
     files = records.csv_files("attendance", files_dir)
-    ledger = records.fee_lines if ledger is None else ledger
+    billed = (records.fee_lines if ledger is None else ledger).select(*STUDENT_YEAR).distinct()
     with Load(spark, output_dir, ATTENDANCE) as load:
         load.set_aside("files", header_problems(read_headers(files)))
-        sets = yearly_day_sets(files, records.years)
-        students = records.classes.by_label(yearly_students(sets, ledger))
-        payers = _number_payers(load, students, F.col("in_ledger"), SCHOOL_YEAR)
+        with Background(spark) as background:
+            numbered = background.start(serial_number, billed, "student_no", STUDENT_YEAR)
+            sets = yearly_day_sets(files, records.years)
+        payers = records.classes.by_label(_payers(load, sets.where(is_real_student()), numbered.result(), SCHOOL_YEAR))
         rows = attendance_rows(status_sets(payers, sets, SCHOOL_YEAR))
         rows = rows.select("id", *ATTENDANCE.key, "class_no", "grade_id", "branch_id", "status_id")
         return load.publish(rows, audit=True)
@@ -142,8 +143,7 @@ def load_attendance_all_years(
         sets = checkpoint(grid_day_sets(grid_records(grids), school))
         real = sets.where(is_real_student(trial_pattern=r"^[A-Za-z]+\z"))
         admitted = drop_marks_before_admission(real, intake_day, last_earlier_number)
-        students = grid_students(admitted, school).join(classes, STUDENT, "left")
-        payers = _number_payers(load, students, F.isnotnull("year_classes"), school)
+        payers = _payers(load, admitted, serial_number(classes, "student_no", STUDENT), school)
         statuses = (
             records.years.by_block(status_sets(payers, sets, school), ["listed"])
             .withColumn("class_no", F.try_element_at("year_classes", F.col(YEAR)))

@@ -19,10 +19,20 @@ from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load, Warehouse
 from chalkline.sources.csv_records import screen_sheets, sheet_records
 from chalkline.sources.layouts import OLDER_FEE_SHEET_COLUMNS
+from chalkline.storage import checkpoint
 
 FEE_LEDGER = TableSpec("fees_table", key=STUDENT_YEAR, partition_by=YEAR)
 OLDER_FEE_LEDGER = TableSpec("older_fees_table", ["school_id", "academic_year", "adm_no"], "academic_year")
 
+LEDGER_COLUMNS = [
+    *("sno", *STUDENT, "fb_no", *MONEY_COLUMNS),
+    *("class_no", "staff", "staff_id", YEAR, "total_fees", "payment_status_id"),
+]
+# What the stored ledger also holds, for the jobs that patch it or publish parts of it.
+_UPKEEP_COLUMNS = ["permission_upto", "payment_status", "staff_name"]
+
+_BLANK_STATUS = {"payment_status": ""}
+
 
 def payment_statuses(fee_lines: DataFrame) -> DataFrame:
     """The distinct ``payment_status`` of all schools, numbered alphabetically; a blank one comes first."""
@@ -38,29 +48,48 @@ def staff_members(fee_lines: DataFrame) -> DataFrame:
     return serial_number(first_lines, "staff_id", order, ["school_id"]).select("school_id", "staff_name", "staff_id")
 
 
-def ledger_rows(fee_lines: DataFrame) -> DataFrame:
-    """The ledger with its dimension ids. Lines are numbered before repeats go, so ``sno`` can have gaps."""
-    kept = ["fb_no", *MONEY_COLUMNS, "class_no", "staff"]
-    labels = ["student_name", "staff_name", "payment_status"]
-    lines = fee_lines.select(*STUDENT_YEAR, *SHEET_ORDER, *kept, *labels, "total_fees")
-    blank = {"payment_status": ""}
+def _with_stored_ids(members: DataFrame, stored: DataFrame | None, member_id: str) -> DataFrame:
+    """Let members keep the ids that a stored ledger has for them, and move those of new ones above all of these."""
+    if stored is None:
+        return members
+    labels = [name for name in members.columns if name != member_id]
+    known = checkpoint(stored.fillna(_BLANK_STATUS).groupBy(*labels).agg(F.min(member_id).alias("known_id")))
+    highest = known.agg(F.max("known_id")).first()[0] or 0
+    lasting_id = F.coalesce("known_id", F.col(member_id) + highest).alias(member_id)
+    return members.join(known, labels, "left").select(*labels, lasting_id)
+
+
+def ledger_rows(fee_lines: DataFrame, beside: DataFrame | None = None) -> DataFrame:
+    """The rows of ``fees_table``, with dimension ids that agree with any stored rows that they go ``beside``.
+
+    Lines are numbered before repeats go, so ``sno`` can have gaps.
+    """
+    kept = ["fb_no", *MONEY_COLUMNS, "class_no", "staff", "total_fees", *_UPKEEP_COLUMNS]
+    lines = fee_lines.select(*STUDENT_YEAR, *SHEET_ORDER, "student_name", *kept)
+
+    def status_ids() -> DataFrame:
+        statuses = payment_statuses(lines).fillna(_BLANK_STATUS)
+        return broadcast_if_small(_with_stored_ids(statuses, beside, "payment_status_id"))
+
     with Background(lines.sparkSession) as background:
-        statuses = background.start(lambda: broadcast_if_small(payment_statuses(lines).fillna(blank)))
-        staff = background.start(staff_members, lines)
+        statuses = background.start(status_ids)
+        staff = background.start(lambda: _with_stored_ids(staff_members(lines), beside, "staff_id"))
         rows = ledger(serial_number(lines, "sno", SHEET_ORDER))
-    rows = lookup(rows.fillna(blank), statuses.result(), ["payment_status"], "inner")
-    rows = lookup(rows, staff.result(), ["school_id", "staff_name"])
-    return rows.select("sno", *STUDENT, *kept, "staff_id", YEAR, "total_fees", "payment_status_id")
+    # Few rows name a member of staff. The others skip the join, in which each school's would share one key.
+    named = lookup(rows.where(F.isnotnull("staff_name")), staff.result(), ["school_id", "staff_name"], "inner")
+    rows = named.unionByName(rows.where(F.isnull("staff_name")), allowMissingColumns=True)
+    rows = lookup(rows.fillna(_BLANK_STATUS), statuses.result(), ["payment_status"], "inner")
+    return rows.replace("", None, "payment_status").select(*LEDGER_COLUMNS, *_UPKEEP_COLUMNS)
 
 
 def load_fee_ledger(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reload ``fees_table``: one typed row per student and year, with total fees and dimension ids."""
     records = Records(spark, input_dir, strict=True)
     with Load(spark, output_dir, FEE_LEDGER) as load:
-        lines = load.cache(records.fee_lines)
         load.set_aside("rows", rejected(records.screened_fee_sheets))
+        lines = load.cache(records.fee_lines)
         load.audit("fee_lines", lines)
-        return load.publish(ledger_rows(lines))
+        return load.publish(ledger_rows(lines)).select(*LEDGER_COLUMNS)
 
 
 def load_ledger_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

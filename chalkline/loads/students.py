@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from chalkline.functions.classes import grade_branch
 from chalkline.operators.joins import flag_matches, lookup
 from chalkline.operators.ordering import serial_number
-from chalkline.operators.screening import rejected
+from chalkline.operators.screening import accepted, rejected
 from chalkline.operators.survivors import keep_best
 from chalkline.records import Records
 from chalkline.records.keys import SHEET_ORDER, STUDENT, STUDENT_YEAR, YEAR
-from chalkline.records.rosters import adjacent_years
+from chalkline.records.rosters import adjacent_years, type_roster_lines
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load
 
@@ -67,9 +67,11 @@ def student_master(roster_lines: DataFrame) -> DataFrame:
 def load_enrolments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reload ``students``: each roster line as graduated, transfer applied, not coming, new or continuing."""
     records = Records(spark, input_dir, strict=True)
-    lines, transfers = records.roster_lines, records.transfers
+    screened, transfers = records.screened_roster, records.transfers
     with Load(spark, output_dir, ENROLMENTS) as load:
-        load.set_aside("rows", rejected(records.screened_roster))
+        screened = load.cache(screened)
+        lines = type_roster_lines(accepted(screened))
+        load.set_aside("rows", rejected(screened))
         load.audit("roster_lines", lines)
         return load.publish(enrolment_rows(lines, transfers))
 

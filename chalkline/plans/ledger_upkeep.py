@@ -1,4 +1,4 @@
-"""Changing a stored ledger: checked publishing, and patches."""
+"""Changing the stored ledger: checked publishing, and patches."""
 
 from __future__ import annotations
 
@@ -6,27 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import money_sum
+from chalkline.loads.fees import FEE_LEDGER, ledger_rows, load_fee_ledger
 from chalkline.operators.integrity import repeated_keys
-from chalkline.operators.joins import lookup, salted_lookup, without_keys
+from chalkline.operators.joins import flag_matches, lookup, salted_lookup, without_keys
 from chalkline.records import Records
 from chalkline.records.fees import patch_ledger
-from chalkline.records.keys import SCHOOL_YEAR, STUDENT_YEAR, YEAR
-from chalkline.sinks.tables import TableSpec
+from chalkline.records.keys import SCHOOL_YEAR, STUDENT_YEAR
 from chalkline.sinks.warehouse import Load, Warehouse
-from chalkline.storage import checkpoint
-
-CHECKED_LEDGER = TableSpec("checked_ledger", key=STUDENT_YEAR, partition_by=YEAR)
+from chalkline.storage import checkpoint, set_down
 
 
 def publish_unique_school_years(warehouse: Warehouse, fee_lines: DataFrame) -> DataFrame:
-    """Publish each school-year of fee lines to ``checked_ledger`` unless some student comes twice in it.
+    """Publish each school-year of fee lines to ``fees_table`` unless some student comes twice in it.
 
     A refused school-year keeps its stored rows, and its offending lines go to a quarantine. All accepted
     ones appear in one step. Returns the verdict on each school-year and what the table then holds for it.
     """
-    table = warehouse.table(CHECKED_LEDGER)
-    table.create_if_absent(fee_lines.schema)
-    staged = table.read(table.stage(fee_lines))
+    table = warehouse.table(FEE_LEDGER)
+    staged = set_down(fee_lines)
     verdicts = checkpoint(
         staged.groupBy(*STUDENT_YEAR)
         .count()
@@ -35,12 +32,14 @@ def publish_unique_school_years(warehouse: Warehouse, fee_lines: DataFrame) -> D
         .withColumn("published", F.col("repeated_students") == 0)
     )
     offending = lookup(staged, repeated_keys(staged, STUDENT_YEAR), STUDENT_YEAR, "left_semi")
-    warehouse.rejects(f"{CHECKED_LEDGER.name}/quarantine").replace(offending)
+    warehouse.rejects(f"{FEE_LEDGER.name}/quarantine").replace(offending)
 
     passed = verdicts.where("published").select(*SCHOOL_YEAR)
+    accepted = salted_lookup(staged, passed, SCHOOL_YEAR, ["adm_no"], "left_semi")
+    fresh = ledger_rows(set_down(accepted), beside=table.read() if table.exists() else None)
+    table.create_if_absent(fresh.schema)
     if years := table.partitions_of(passed):
         kept = salted_lookup(table.read(partitions=years), passed, SCHOOL_YEAR, ["adm_no"], "left_anti")
-        fresh = salted_lookup(staged, passed, SCHOOL_YEAR, ["adm_no"], "left_semi")
         table.replace_partitions(kept.unionByName(fresh), years)
 
     stored = (
@@ -57,14 +56,16 @@ def publish_checked_ledger(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def apply_fee_patches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Patch the extensions and fines of ``checked_ledger`` in place, and set aside the patches that match no row.
+    """Patch the extensions and fines of ``fees_table`` in place, and set aside the patches that match no row.
 
-    If no ledger has been stored yet, that of the landed fee sheets is patched and stored.
+    If no ledger has been stored yet, it is loaded first. Loading or publishing brings back the values of the
+    sheets, so patch after them.
     """
-    records = Records(spark, input_dir, strict=True)
-    patches = records.fee_patches
-    with Load(spark, output_dir, CHECKED_LEDGER) as load:
-        ledger = load.table.read() if load.table.exists() else load.cache(records.ledger)
+    patches = Records(spark, input_dir, strict=True).fee_patches
+    with Load(spark, output_dir, FEE_LEDGER) as load:
+        if not load.table.exists():
+            load_fee_ledger(spark, input_dir, str(load.warehouse.root))
+        ledger = load.table.read()
         load.set_aside("patches", without_keys(patches, ledger, STUDENT_YEAR).distinct())
-        stored = load.publish(patch_ledger(ledger, patches))
-    return stored.select(*STUDENT_YEAR, "permission_upto", "fine", "patched")
+        stored = load.publish(patch_ledger(ledger, patches).select(*ledger.columns))
+    return flag_matches(stored.select(*STUDENT_YEAR, "permission_upto", "fine"), patches, STUDENT_YEAR, "patched")

@@ -40,13 +40,15 @@ def adjacent_years(roster_lines: DataFrame) -> DataFrame:
     are their highest grade in this year and that next one. The ``school_`` columns say the same of the school.
     """
 
-    def timeline(owner: list[str], prefix: str) -> DataFrame:
-        years = roster_lines.groupBy(*owner, YEAR).agg(F.max("grade_id").alias(f"{prefix}_grade"))
+    def timeline(years: DataFrame, owner: list[str], prefix: str) -> DataFrame:
         in_order = Window.partitionBy(*owner).orderBy(YEAR)
         neighbours = {"previous": F.lag(YEAR), "next": F.lead(YEAR), "next_grade": F.lead(f"{prefix}_grade")}
         return years.withColumns({f"{prefix}_{name}": value.over(in_order) for name, value in neighbours.items()})
 
-    return salted_lookup(timeline(STUDENT, "own"), timeline(["school_id"], "school"), SCHOOL_YEAR, ["adm_no"], "inner")
+    students = roster_lines.groupBy(*STUDENT, YEAR).agg(F.max("grade_id").alias("own_grade"))
+    schools = students.groupBy(*SCHOOL_YEAR).agg(F.max("own_grade").alias("school_grade"))
+    own, school = timeline(students, STUDENT, "own"), timeline(schools, ["school_id"], "school")
+    return salted_lookup(own, school, SCHOOL_YEAR, ["adm_no"], "inner")
 
 
 def transfers(rows: DataFrame, years: AcademicYears) -> DataFrame:

@@ -124,12 +124,12 @@ class Load(ExitStack):
         self._counts[figure] = self._background.start(rows.count)
 
     def publish(
-        self, rows: DataFrame, *, audit: bool = False, append: bool = False, unless_empty: bool = False
+        self, rows: DataFrame, *, audit: bool = False, append: bool = False, unless_empty: bool = False, **known: int
     ) -> DataFrame:
         """Stage the rows, check the table's key, publish, report the count, and return the stored table.
 
         ``audit`` also writes the staged table as an audit CSV, ``append`` keeps the stored rows, and
-        ``unless_empty`` leaves an existing table alone if there are no rows.
+        ``unless_empty`` leaves an existing table alone if there are no rows. ``known`` figures go into the report.
         """
         version = self.table.stage_beside(rows) if append else self.table.stage(rows)
         staged = self.table.read(version)
@@ -137,7 +137,7 @@ class Load(ExitStack):
             self.audit(self._spec.name, staged)
         row_count = self._checked_count(staged)
         self._background.wait()
-        figures = {figure: count.result() for figure, count in self._counts.items()}
+        figures = {figure: count.result() for figure, count in self._counts.items()} | known
         if row_count == 0 and unless_empty and self.table.exists():
             kept = self.table.read()
             self.warehouse.report(self._spec.name, row_count=kept.count(), published=False, **figures)

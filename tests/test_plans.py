@@ -10,8 +10,8 @@ import pytest
 from chalkline import loads, plans, reports
 from chalkline.cli import JOBS
 from chalkline.crosscheck import statement
+from chalkline.loads.fees import FEE_LEDGER, LEDGER_COLUMNS
 from chalkline.plans import refresh
-from chalkline.plans.ledger_upkeep import CHECKED_LEDGER
 from chalkline.sinks.database import Database, DatabaseTable
 from chalkline.sinks.tables import Table
 from chalkline.sinks.warehouse import Warehouse
@@ -22,21 +22,19 @@ from tests.support import (
     SUCCESS,
     assert_matches_sql,
     fail_once,
+    fee_sheet,
     html_table,
     mark,
     plan_of,
     receipt,
     report_of,
     rows_of,
+    stored_files,
     values_of,
     xlsx_of,
 )
 
 
-def fee_sheet(*lines: dict) -> list[dict]:
-    return [{"student_name": "ANKA", **line} for line in lines] + FOOTER
-
-
 def test_a_stopped_refresh_is_finished_by_a_restart(spark, small, landed, out, monkeypatch):
     warehouse, run_time = Warehouse(spark, out), datetime(2026, 12, 20, 2)
     loads.load_student_master(spark, landed(roster_rows=[{"adm_no": "old"}]), out)
@@ -82,6 +80,39 @@ def test_merges_depend_on_neither_order_nor_repeats(spark, landed, out):
     assert values_of(rejects, "reject_reason") == ["blank key", "no date"]
 
 
+def test_a_merge_rewrites_only_the_days_that_it_touches(spark, landed, out):
+    days = [date(2026, 7, number) for number in (1, 2, 3)]
+    plans.merge_attendance_exports(spark, landed(attendance_marks=[mark("1", day) for day in days]), out)
+    before = stored_files(spark, out)["merged_marks"]
+    plans.merge_attendance_exports(spark, landed(attendance_marks=[mark("2", days[1])]), out)
+    (replaced,) = before - stored_files(spark, out)["merged_marks"]
+    assert "mark_date=2026-07-02" in replaced
+
+
+def test_loading_patching_and_publishing_share_one_ledger(spark, landed, out):
+    patches = [{"adm_no": adm_no, "fine": "70", "entered_at": datetime(2025, 1, 1)} for adm_no in "13"]
+    first = {"adm_no": "1", "fine": "5", "payment_status": "Total Paid"}
+    other_school = {"adm_no": "2", "school_id": 2, "payment_status": "RTE"}
+    folder = landed(fee_sheet_rows=fee_sheet(first, other_school), fee_patches=patches)
+
+    def stored(columns: str = "adm_no, fine") -> list[tuple]:
+        return rows_of(plans.query_warehouse(spark, out, f"SELECT {columns} FROM fees_table"))
+
+    assert loads.load_fee_ledger(spark, folder, out).columns == LEDGER_COLUMNS
+    patched = plans.apply_fee_patches(spark, folder, out)
+    assert rows_of(patched) == [(1, 1, "1", None, 70, True), (2, 1, "2", None, 0, False)]
+    assert stored() == [("1", 70), ("2", 0)]
+
+    resent = landed(fee_sheet_rows=fee_sheet(first, {"adm_no": "4", "payment_status": "Not Paid"}))
+    assert rows_of(plans.publish_checked_ledger(spark, resent, out)) == [(1, 1, 2, 0, True, 2, 0)]
+    assert stored("adm_no, fine, payment_status_id") == [("1", 5, 2), ("2", 0, 1), ("4", 0, 3)]
+
+    folder = landed(fee_sheet_rows=fee_sheet(first, {"adm_no": "3"}), fee_patches=patches)
+    loads.load_fee_ledger(spark, folder, out)
+    assert values_of(plans.apply_fee_patches(spark, folder, out), "patched") == [True, True]
+    assert stored() == [("1", 70), ("3", 70)]
+
+
 def test_a_school_year_with_a_repeated_student_keeps_its_old_rows(spark, landed, out, monkeypatch):
     def sheets(paid: str, *schools: int) -> str:
         lines = ({"school_id": school, "adm_no": "1", "total_fee_paid": paid} for school in schools)
@@ -92,11 +123,11 @@ def test_a_school_year_with_a_repeated_student_keeps_its_old_rows(spark, landed,
     fail_once(monkeypatch, Table, "publish", after_calls=1)
     with pytest.raises(OSError, match="stopped"):
         plans.publish_checked_ledger(spark, sheets("20", 1, 2, 2), out)
-    assert values_of(warehouse.table(CHECKED_LEDGER).read(), "total_fee_paid") == [10, 10]
+    assert values_of(warehouse.table(FEE_LEDGER).read(), "total_fee_paid") == [10, 10]
 
     verdicts = plans.publish_checked_ledger(spark, sheets("20", 1, 2, 2), out)
     assert rows_of(verdicts, "school_id", "published", "stored_paid") == [(1, True, 20), (2, False, 10)]
-    assert values_of(warehouse.rejects("checked_ledger/quarantine").read(), "school_id") == [2, 2]
+    assert values_of(warehouse.rejects("fees_table/quarantine").read(), "school_id") == [2, 2]
 
 
 def test_the_latest_patch_wins_and_strays_are_listed(spark, landed, out):
@@ -107,7 +138,7 @@ def test_the_latest_patch_wins_and_strays_are_listed(spark, landed, out):
     for sheets in (ledger, []):
         patched = plans.apply_fee_patches(spark, landed(fee_sheet_rows=sheets, fee_patches=patches), out)
         assert [row[2:] for row in rows_of(patched)] == [("1", None, 0, True), ("2", None, 5, False)]
-    assert values_of(Warehouse(spark, out).rejects("checked_ledger/patches").read(), "adm_no") == ["9"]
+    assert values_of(Warehouse(spark, out).rejects("fees_table/patches").read(), "adm_no") == ["9"]
 
 
 def test_removals_are_counted_per_table(spark, landed, out):
@@ -151,7 +182,9 @@ def test_sent_files_become_landed_tables(spark, tmp_path, out):
         "flat_receipts/1-page.html": html_table(["x"], receipt("5")["cells"]) + html_table([], ["legend"]),
         "collection/1-page.html": html_table(["x"], range(13), css_class="b-t"),
         "gateway/1-usual.xlsx": xlsx_of([headers, payment]),
-        "gateway/2-moved.xlsx": xlsx_of([["Description", "Amount", "Txn ID"], [SUCCESS, 50, "008"]]),
+        "gateway/2-moved.xlsx": xlsx_of([[], ["Description", "Amount", "Txn ID", "Note"], [SUCCESS, 50, "008", "x"]]),
+        "gateway/3-foreign.xlsx": xlsx_of([[*"abcdefg"], [*"xxxxx", 24200, "x"]]),
+        "gateway/4-blank.xlsx": xlsx_of([]),
     }
     files = {name.replace("/", "/school_id=3/academic_year=2025-26/"): content for name, content in documents.items()}
     files["academic_years/years.csv"] = (
@@ -175,6 +208,8 @@ def test_sent_files_become_landed_tables(spark, tmp_path, out):
         ("007", "900", "merchant_name", "settlement_date_2"),
         ("008", "50", None, None),
     ]
+    unfit = Warehouse(spark, out).rejects("gateway_rows/files").read()
+    assert rows_of(unfit, "workbook_id", "reject_reason") == [(3, "no txn_id"), (4, "blank sheet")]
     assert values_of(loads.load_fee_collection(spark, out), "academic_year_id") == [2]
 
 
