@@ -17,7 +17,7 @@ from chalkline.sources import intake
 from chalkline.sources.folders import read_csv_files, read_html_files, read_workbook_files
 from chalkline.sources.landing import Landing
 from chalkline.sources.layouts import LAYOUTS, schema_of
-from chalkline.sources.workbooks import unreadable_workbooks, workbook_rows
+from chalkline.sources.workbooks import workbook_rows
 from chalkline.storage import SharedPath, checkpoint
 
 # The inbox's subfolders: for each table of sheet rows, each kind of CSV file, and each report of the portal.
@@ -61,7 +61,7 @@ class Inbox:
 
     def _academic_years(self) -> DataFrame:
         years = self._plain_csv("academic_years", schema_of("academic_years").replace("array<date>", "string"))
-        return years.withColumn("holidays", F.split("holidays", " "))
+        return years.withColumn("holidays", F.split("holidays", " ").cast("array<date>"))
 
     def _sheet_rows(self, table: str) -> DataFrame:
         files = read_csv_files(self._spark, self._subfolder(SHEET_FOLDERS[table]))
@@ -74,8 +74,9 @@ class Inbox:
 
     def _gateway_rows(self) -> DataFrame:
         rows = checkpoint(workbook_rows(read_workbook_files(self._spark, self._subfolder("gateway"))))
-        self._warehouse.rejects("gateway_rows/files").replace(unreadable_workbooks(rows))
-        return intake.gateway_rows(accepted(rows))
+        workbooks = checkpoint(intake.screen_gateway_workbooks(rows))
+        self._warehouse.rejects("gateway_rows/files").replace(rejected(workbooks).drop("positions"))
+        return intake.gateway_rows(rows, workbooks)
 
     def _csv_files(self) -> DataFrame:
         kinds = {kind: read_csv_files(self._spark, self._subfolder(name)) for kind, name in CSV_FOLDERS.items()}

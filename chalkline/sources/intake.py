@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.cells import cells_by_header, cells_by_position, header_positions
+from chalkline.functions.cells import cells_by_header, cells_by_position, header_positions, squash_header
+from chalkline.operators.columns import with_columns_once
 from chalkline.operators.joins import lookup
-from chalkline.operators.screening import screen
+from chalkline.operators.screening import REASON, accepted, screen
+from chalkline.operators.survivors import keep_best
 from chalkline.sources.csv_records import SHEET_HEADER_ROW, record_at, screen_sheets, sheet_records
 from chalkline.sources.html_tables import html_tables, table_rows
 from chalkline.sources.layouts import FEE_SHEET_COLUMNS, GATEWAY_COLUMNS, LAYOUTS, ROSTER_COLUMNS
@@ -23,8 +25,11 @@ _TRANSFER_HEADERS = {
     "applied_on": "Applied On",
 }
 
-# The gateway's columns that are the second under their header.
-_REPEATED_GATEWAY_HEADERS = {"settlement_date_2": "settlement_date"}
+# The gateway's columns that are not named after their header, those without which a workbook is no export, and
+# the endings of the headers that begin with the gateway's brand.
+_GATEWAY_HEADERS = {"settlement_date_2": "settlement_date", "state_name": "state"}
+_REQUIRED_GATEWAY_COLUMNS = ("txn_id", "amount", "description")
+_BRANDED_ENDINGS = {"txn_id": "txnid", "gateway_mid": "mid", "gateway_tid": "tid", "proc_code": "proccode"}
 
 
 def screen_exported_sheets(files: DataFrame, table: str) -> DataFrame:
@@ -48,18 +53,29 @@ def receipt_rows(pages: DataFrame) -> DataFrame:
     return rows.where(F.size("cells") > 0).select(*LAYOUTS["receipt_rows"])
 
 
-def gateway_rows(rows: DataFrame) -> DataFrame:
-    """The rows of the gateway's workbooks, each bound by the header in its own first row.
+def screen_gateway_workbooks(rows: DataFrame) -> DataFrame:
+    """One row per workbook of ``workbook_rows``: its header, the columns' ``positions``, and a reason if it is unfit.
 
-    Headers match whatever their case and punctuation. The gateway puts its brand into a few of them, so a
-    column whose header is not found is taken from its usual place, unless another column stands there.
+    The header is the first row that is not blank, and matches whatever its case and punctuation. A header that
+    begins with the gateway's brand is known by its ending and its usual place.
     """
-    names = [_REPEATED_GATEWAY_HEADERS.get(name, name) for name in GATEWAY_COLUMNS]
-    found = rows.where("row_no = 1").select("workbook_id", header_positions("cells", names, "loose").alias("found"))
-    positions = F.transform(
-        "found", lambda place, usual: F.when((place < 0) & ~F.array_contains("found", usual), usual).otherwise(place)
-    )
-    headers = found.select("workbook_id", positions.alias("positions"))
-    bound = lookup(rows.where("row_no > 1"), headers, ["workbook_id"], "inner")
+    names = [_GATEWAY_HEADERS.get(name, name) for name in GATEWAY_COLUMNS]
+    endings = F.lit([_BRANDED_ENDINGS.get(name) for name in GATEWAY_COLUMNS])
+
+    def or_branded(place: Column, usual: Column) -> Column:
+        is_branded = squash_header(F.get("cells", usual)).endswith(F.get(endings, usual))
+        return F.when((place < 0) & is_branded & ~F.array_contains("found", usual), usual).otherwise(place)
+
+    headers = keep_best(rows, ["workbook_id"], ["row_no"]).withColumnRenamed(REASON, "damage")
+    found = with_columns_once(headers, {"found": header_positions("cells", names, "loose")})
+    located = with_columns_once(found, {"positions": F.transform("found", or_branded)})
+    faults = {f"no {name}": F.col("positions")[GATEWAY_COLUMNS.index(name)] < 0 for name in _REQUIRED_GATEWAY_COLUMNS}
+    return screen(located, faults).withColumn(REASON, F.coalesce("damage", REASON)).drop("damage", "found")
+
+
+def gateway_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """The rows under the header of those ``workbooks`` that passed ``screen_gateway_workbooks``."""
+    headers = accepted(workbooks).select("workbook_id", F.col("row_no").alias("header_row"), "positions")
+    bound = lookup(rows, headers, ["workbook_id"], "inner").where("row_no > header_row")
     named = bound.withColumns({**cells_by_header(GATEWAY_COLUMNS), "export_id": F.col("workbook_id")})
     return named.select(*LAYOUTS["gateway_rows"])

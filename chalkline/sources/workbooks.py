@@ -92,14 +92,14 @@ def _sheet_rows(content: bytes | None) -> list[tuple]:
         # Damage surfaces as ZIP, zlib, XML, lookup and conversion errors alike.
         return [(None, None, None, f"{type(damage).__name__}: {damage}")]
     last_row_no = max(rows, default=0)
-    return [(row_no, last_row_no, cells, None) for row_no, cells in rows.items()]
+    return [(row_no, last_row_no, cells, None) for row_no, cells in rows.items()] or [(None, None, None, "blank sheet")]
 
 
 def workbook_rows(workbooks: DataFrame, content: str = "xlsx") -> DataFrame:
     """A row per non-blank row of each workbook's first sheet, after the workbooks' other columns.
 
     ``cells`` holds the stripped values from column A on, null where blank, and ``last_row_no`` is where the
-    sheet ends. An unreadable workbook gives one row that has only a ``reject_reason``.
+    sheet ends. An unreadable or blank workbook gives one row that has only a ``reject_reason``.
     """
     return explode_documents(workbooks, content, _sheet_rows, _ROW_COLUMNS)
 
