@@ -22,6 +22,7 @@ from chalkline.operators.similarity import near_pairs
 from chalkline.records import Records
 from chalkline.records.keys import SHEET_ORDER, STUDENT, STUDENT_YEAR, YEAR
 from chalkline.session import Background
+from chalkline.sinks.warehouse import Warehouse
 from chalkline.storage import set_down
 
 # The kinds of claim, strongest first. The first two hold even if the records' own numbers differ.
@@ -37,24 +38,22 @@ BY_NUMBER, BY_BIRTH, BY_PARENTS, BY_SIMILAR_NAME, BY_TRANSFER = RULES
 # The first is issued once for life. A school that admits a child again sometimes gets one of the others anew.
 OWN_NUMBERS = ("student_aadhar", "pen_number", "apaar_id")
 
-# A number written beside more names than this is a filler, and no evidence of anything.
-MAX_NAMES_PER_NUMBER = 5
-
 _NAMES = ("student_name", "mother_name", "father_name")
 _PARENTS = ("father_aadhar", "mother_aadhar", "phone_no", "parent_names")
 _MERGED_DETAILS = (*_NAMES, "dob", *OWN_NUMBERS)
+_TELLTALES = (*OWN_NUMBERS, "gender")
+_GENDERS = {"F": 0, "FEMALE": 0, "M": 1, "MALE": 1}
 _CLAIM = ["rule", "digest", "second_digest"]
 
 
-def _evidence(roster_lines: DataFrame, transfers: DataFrame, numbering: DataFrame) -> DataFrame:
-    """Each line's usable details under its student's ``record`` number, with placeholders as nulls."""
-    lines = flag_matches(lookup(roster_lines, numbering, STUDENT, "inner"), transfers, STUDENT_YEAR, "applied")
-    usable = lines.select(
-        "record",
-        YEAR,
+def line_evidence(roster_lines: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Each line's usable details, with placeholders as nulls, and whether its student ``applied`` to leave."""
+    usable = flag_matches(roster_lines, transfers, STUDENT_YEAR, "applied").select(
+        *STUDENT_YEAR,
         *SHEET_ORDER,
         "applied",
         "dob",
+        recode("gender", _GENDERS).alias("gender"),
         *(without_markers(name).alias(name) for name in _NAMES),
         *(identity_number(name, 8, 18).alias(name) for name in OWN_NUMBERS),
         *(identity_number(name).alias(name) for name in ("father_aadhar", "mother_aadhar")),
@@ -62,17 +61,37 @@ def _evidence(roster_lines: DataFrame, transfers: DataFrame, numbering: DataFram
     )
     parent_names = F.concat(name_key("mother_name"), F.lit(" "), name_key("father_name"))
     compared = {"name": name_key("student_name"), "parent_names": parent_names}
-    return _without_fillers(set_down(usable.withColumns(compared)))
+    return set_down(usable.withColumns(compared))
+
+
+def filler_numbers(evidence: DataFrame) -> DataFrame:
+    """The own numbers that stand beside different children, and so prove nothing: ``filler`` and ``n_lines``.
+
+    However many spellings a number is seen with, it is a filler only if the birth dates disagree as well, and
+    so does all that is known of the parents.
+    """
+
+    def varies(name: str) -> Column:
+        value = F.when(F.isnotnull(name), F.xxhash64(name))
+        return F.min(value) != F.max(value)
+
+    other_parents = F.least(*(varies(name) | (F.count(name) < 2) for name in _PARENTS))
+    return (
+        evidence.select("name", "dob", *_PARENTS, F.explode(F.array_compact(F.array(*OWN_NUMBERS))).alias("filler"))
+        .groupBy("filler")
+        .agg(F.count("*").alias("n_lines"), (varies("name") & varies("dob") & other_parents).alias("is_filler"))
+        .where("is_filler")
+        .drop("is_filler")
+    )
 
 
-def _without_fillers(evidence: DataFrame) -> DataFrame:
-    uses = evidence.select("name", F.explode(F.array(*OWN_NUMBERS)).alias("filler")).dropna()
-    names = uses.groupBy("filler").agg(F.count_distinct("name").alias("n_names"))
-    fillers = broadcast_if_small(set_down(names.where(F.col("n_names") > MAX_NAMES_PER_NUMBER).select("filler")))
-    for number in OWN_NUMBERS:
-        flagged = lookup(evidence, fillers.withColumn(number, F.col("filler")), [number])
-        evidence = flagged.withColumn(number, F.when(F.isnull("filler"), F.col(number))).drop("filler")
-    return evidence
+def _without_fillers(evidence: DataFrame, fillers: DataFrame) -> DataFrame:
+    """Blank the fillers. Only numbers that are present are looked up, so missing ones make no hot key."""
+    uses = evidence.select(*SHEET_ORDER, F.explode(F.array_compact(F.array(*OWN_NUMBERS))).alias("filler"))
+    spoilt = lookup(uses, broadcast_if_small(fillers.select("filler")), ["filler"], "left_semi")
+    flagged = evidence.join(spoilt.groupBy(*SHEET_ORDER).agg(F.collect_set("filler").alias("bad")), SHEET_ORDER, "left")
+    kept = {name: F.when(~F.array_contains("bad", F.col(name)).eqNullSafe(True), F.col(name)) for name in OWN_NUMBERS}
+    return flagged.withColumns(kept).drop("bad")
 
 
 def _claim(rule: int, *details: str) -> Column:
@@ -83,8 +102,8 @@ def _claim(rule: int, *details: str) -> Column:
 
 
 def _claims(evidence: DataFrame, claims: list[Column]) -> DataFrame:
-    numbers = (F.col(name).cast("bigint") for name in OWN_NUMBERS)
-    return evidence.select("record", *numbers, F.inline(F.array(*claims))).where(F.isnotnull("rule"))
+    telltales = (F.col(name).cast("bigint") for name in _TELLTALES)
+    return evidence.select("record", *telltales, F.inline(F.array(*claims))).where(F.isnotnull("rule"))
 
 
 def _exact_claims(evidence: DataFrame) -> DataFrame:
@@ -95,14 +114,14 @@ def _exact_claims(evidence: DataFrame) -> DataFrame:
         *(_claim(BY_BIRTH, "name", "dob", parent) for parent in _PARENTS),
         *(_claim(BY_PARENTS, "name", parent) for parent in _PARENTS),
     ]
-    return _claims(evidence.select("record", "name", "dob", *OWN_NUMBERS, *_PARENTS).distinct(), claims)
+    return _claims(evidence.select("record", "name", "dob", *_TELLTALES, *_PARENTS).distinct(), claims)
 
 
 def _misspelling_claims(evidence: DataFrame) -> DataFrame:
     """Names within two edits that have the same ``anchor``: an own number, or a birthday and a parent."""
     births = (F.concat(parent, F.lit(" "), F.col("dob").cast("string")) for parent in _PARENTS)
     anchor = F.explode(F.array(*OWN_NUMBERS, *births)).alias("anchor")
-    anchored = evidence.select("record", *OWN_NUMBERS, "name", anchor).dropna(subset=["anchor", "name"])
+    anchored = evidence.select("record", *_TELLTALES, "name", anchor).dropna(subset=["anchor", "name"])
     spelling = F.xxhash64("name")
     varied = anchored.groupBy("anchor").agg((F.min(spelling) != F.max(spelling)).alias("varies")).where("varies")
     rivals = set_down(lookup(anchored, varied, ["anchor"], "left_semi"))
@@ -111,36 +130,83 @@ def _misspelling_claims(evidence: DataFrame) -> DataFrame:
     return _claims(misspelt, [_claim(BY_SIMILAR_NAME, "anchor", "text_a", "text_b")])
 
 
+def _is_strong() -> Column:
+    return F.col("rule").isin(BY_NUMBER, BY_BIRTH)
+
+
+def _differs(name: str) -> Column:
+    """Aggregate: whether the records give more than one value of a detail; null unless two of them give any."""
+    holder = F.when(F.isnotnull(name), F.col("record"))
+    return F.when(F.min(holder) < F.max(holder), F.min(name) != F.max(name))
+
+
+def _in_conflict(all_numbered: Column, readmitted: Column) -> Column:
+    """Aggregate: whether the records, like those of twins, are told apart by the details that they do have.
+
+    Different lifelong numbers are a conflict, and one that ``all_numbered`` records share rules any out. Otherwise
+    they conflict if their genders differ, or all the other numbers that can be compared do. A child that may have
+    been ``readmitted`` is allowed a single new number.
+    """
+    lifelong, *reissued = map(_differs, OWN_NUMBERS)
+    all_new = F.least(*(F.when(readmitted, differs.eqNullSafe(True)).otherwise(differs) for differs in reissued))
+    return F.coalesce(F.when(lifelong | all_numbered, lifelong), F.greatest(_differs("gender"), all_new), F.lit(False))
+
+
 def _claim_links(claims: DataFrame) -> DataFrame:
     """Edges from the first record making each shared claim to all that make it, with the claim's ``rule``.
 
-    A weak claim is void if its records differ, as twins' do, in the lifelong number or in all the others.
+    A weak claim is void if its records are plainly in conflict. Closer cases are left to ``_sound_components``.
     """
     claims = set_down(claims)
-    lifelong, *reissued = (~F.min(name).eqNullSafe(F.max(name)) for name in OWN_NUMBERS)
-    conflict = lifelong | F.least(*reissued)
+    conflict = _in_conflict(all_numbered=F.lit(True), readmitted=F.col("rule") != BY_TRANSFER).alias("conflict")
     upheld = (
         claims.groupBy(*_CLAIM)
-        .agg(F.min("record").alias("a"), F.max("record").alias("last"), conflict.alias("conflict"))
-        .where((F.col("a") < F.col("last")) & (F.col("rule").isin(BY_NUMBER, BY_BIRTH) | ~F.col("conflict")))
+        .agg(F.min("record").alias("a"), F.max("record").alias("last"), conflict)
+        .where((F.col("a") < F.col("last")) & (_is_strong() | ~F.col("conflict")))
     )
     return lookup(claims, upheld, _CLAIM, "inner").select("a", F.col("record").alias("b"), "rule")
 
 
-def _transfer_links(evidence: DataFrame) -> DataFrame:
-    """Name and birthday alone link two records if no third has them, and one left by certificate before the other."""
+def _transfer_claims(evidence: DataFrame) -> DataFrame:
+    """Name and birthday alone link two records if no third has them, and one left by certificate before the other.
+
+    They don't if the two name different mothers and different fathers.
+    """
     stays = (
         evidence.dropna(subset=["name", "dob"])
         .groupBy("name", "dob", "record")
         .agg(
             F.min(YEAR).alias("came_in"),
             F.when(F.max(F.when(F.col("applied"), F.col(YEAR))) == F.max(YEAR), F.max(YEAR)).alias("left_in"),
+            *(F.max(name_key(parent)).alias(parent) for parent in ("mother_name", "father_name")),
         )
     )
-    is_move = (F.count("*") == 2) & (F.min("left_in") < F.max("came_in"))
-    ends = (F.min("record").alias("a"), F.max("record").alias("last"))
-    moves = stays.groupBy("name", "dob").agg(is_move.alias("is_move"), *ends).where("is_move")
-    return moves.select("a", F.explode(F.array("a", "last")).alias("b"), F.lit(BY_TRANSFER).alias("rule"))
+    other_parents = (_differs("mother_name") & _differs("father_name")).eqNullSafe(True)
+    is_move = (F.count("*") == 2) & (F.min("left_in") < F.max("came_in")) & ~other_parents
+    moves = stays.groupBy("name", "dob").agg(is_move.alias("is_move")).where("is_move")
+    return _claims(lookup(evidence, moves, ["name", "dob"], "left_semi"), [_claim(BY_TRANSFER, "name", "dob")])
+
+
+def _sound_components(links: DataFrame, evidence: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links that stand, and their components.
+
+    A chain of weak links can join two children by way of a record that lacks what tells them apart. So a
+    component whose records are in conflict keeps only its strong links. Records that share a year are no
+    readmission.
+    """
+    components = set_down(connected_components(links))
+    details = evidence.join(components, F.col("record") == F.col("node"))
+    numbered = F.count_distinct(F.when(F.isnotnull(OWN_NUMBERS[0]), F.col("record")))
+    one_after_another = F.count_distinct(YEAR) == F.count_distinct("record", YEAR)
+    is_torn = _in_conflict(numbered == F.count_distinct("record"), one_after_another).alias("is_torn")
+    torn = details.groupBy("component").agg(is_torn).where("is_torn")
+    doubtful = set_down(lookup(components, torn, ["component"], "left_semi").select("node"))
+    if doubtful.isEmpty():
+        return links, components
+    flagged = flag_matches(links, doubtful.toDF("a"), ["a"], "is_doubtful")
+    standing = flagged.where(_is_strong() | ~F.col("is_doubtful"))
+    rebuilt = connected_components(standing.where("is_doubtful"))
+    return standing, set_down(components.join(doubtful, "node", "left_anti").unionByName(rebuilt))
 
 
 def _merged_details(identified: DataFrame) -> DataFrame:
@@ -154,18 +220,17 @@ def _merged_details(identified: DataFrame) -> DataFrame:
     return identified.groupBy("identity").agg(*map(latest, _MERGED_DETAILS), conflicts)
 
 
-def student_identities(roster_lines: DataFrame, transfers: DataFrame) -> DataFrame:
+def student_identities(evidence: DataFrame, fillers: DataFrame) -> DataFrame:
     """A row per student record, with the child's identity, the strongest rule that linked it and merged details.
 
     An identity is named after the child's smallest record, by school and admission number.
     """
-    numbering = serial_number(roster_lines.select(*STUDENT).distinct(), "record", STUDENT)
-    evidence = _evidence(roster_lines, transfers, numbering)
-    with Background(roster_lines.sparkSession) as background:
-        exact = background.start(_claim_links, _exact_claims(evidence))
+    numbering = serial_number(evidence.select(*STUDENT).distinct(), "record", STUDENT)
+    evidence = set_down(lookup(_without_fillers(evidence, fillers), numbering, STUDENT, "inner").drop(*STUDENT))
+    with Background(evidence.sparkSession) as background:
+        exact = background.start(_claim_links, _exact_claims(evidence).union(_transfer_claims(evidence)))
         misspelt = _claim_links(_misspelling_claims(evidence))
-    links = set_down(exact.result().union(misspelt).union(_transfer_links(evidence)))
-    components = set_down(connected_components(links))
+    links, components = _sound_components(set_down(exact.result().union(misspelt)), evidence)
 
     def identify(rows: DataFrame) -> DataFrame:
         return relabel(rows.withColumn("identity", F.col("record")), "identity", components)
@@ -178,7 +243,13 @@ def student_identities(roster_lines: DataFrame, transfers: DataFrame) -> DataFra
     return members.select(*STUDENT, *names, "linked_by", *_MERGED_DETAILS, "conflicts")
 
 
-def resolve_student_identities(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every student record the identity of its child, weighing names, parents, birth dates and numbers."""
+def resolve_student_identities(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every student record the identity of its child, weighing names, parents, birth dates and numbers.
+
+    The numbers that were discarded as fillers go to the rejects.
+    """
     records = Records(spark, input_dir)
-    return student_identities(records.roster_lines, records.transfers)
+    evidence = line_evidence(records.roster_lines, records.transfers)
+    fillers = Warehouse(spark, output_dir).rejects("student_identities/filler_numbers")
+    fillers.replace(filler_numbers(evidence))
+    return student_identities(evidence, fillers.read())

@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.joins import broadcast_if_small
+from chalkline.operators.joins import SALTS, broadcast_if_small
 from chalkline.session import shuffle_partitions
 from chalkline.storage import set_down
 
@@ -57,10 +57,14 @@ def _signatures(
     return aligned.where(length >= 0).select(signature.alias("_signature"), *block, text)
 
 
-def _verified(own: DataFrame, probes: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    shorter, longer = own.withColumnRenamed(text, "text_a"), probes.withColumnRenamed(text, "text_b")
+def _verified(own: DataFrame, probes: DataFrame, block: Sequence[str], text: str, salts: int = 1) -> DataFrame:
+    """Compare the texts that share a signature, in ``salts`` tasks. Repeats go within the join's own shuffle."""
+    key = ["_signature", "_salt", *block]
+    dealt = own.withColumn("_salt", F.pmod(F.hash(text), F.lit(salts))).withColumnRenamed(text, "text_a")
+    copied = probes.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")).withColumnRenamed(text, "text_b")
+    shorter, longer = (side.repartition(*key).distinct() for side in (dealt, copied))
     return (
-        shorter.join(longer, ["_signature", *block])
+        shorter.join(longer, key)
         .where((F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b")))
         .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_DISTANCE).alias("distance"))
         .where("distance > 0")
@@ -82,7 +86,8 @@ def near_pairs(texts: DataFrame, block: Sequence[str], text: str, crowd: int = 6
     """Each pair of different texts of one block within two edits, once: ``text_a``, ``text_b``, ``distance``.
 
     A signature that more than ``crowd`` texts have, as with a common surname, is not joined. All texts that
-    have it go into another pass with more segments, whose longer signatures tell them apart.
+    have it go into another pass with more segments, whose longer signatures tell them apart. What is still crowded
+    in the last pass is salted.
     """
     remaining = _distinct_texts(texts, [*block, text])
     found = []
@@ -90,11 +95,15 @@ def near_pairs(texts: DataFrame, block: Sequence[str], text: str, crowd: int = 6
         alignments = list(_alignments(segments))
         probes = _signatures(remaining, block, text, segments, alignments)
         own = _signatures(remaining, block, text, segments, [ways for ways in alignments if ways[2:] == (0, 0)])
-        crowded = None if segments == _SEGMENTS_BY_PASS[-1] else _crowded(own, crowd)
+        crowded = _crowded(own, crowd)
         if crowded is None:
             found.append(_verified(own, probes, block, text))
             break
         uncrowded = (side.join(crowded, "_signature", "left_anti") for side in (own, probes))
         found.append(_verified(*uncrowded, block, text))
-        remaining = _distinct_texts(probes.join(crowded, "_signature", "left_semi"), [*block, text])
+        own, probes = (side.join(crowded, "_signature", "left_semi") for side in (own, probes))
+        if segments == _SEGMENTS_BY_PASS[-1]:
+            found.append(_verified(own, probes, block, text, SALTS))
+        else:
+            remaining = _distinct_texts(probes, [*block, text])
     return reduce(lambda pairs, more: pairs.union(more), found).distinct()

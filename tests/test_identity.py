@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import random
+import string
+from collections import defaultdict
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from chalkline import identity
 from chalkline.identity import duplicates
+from chalkline.identity.resolution import filler_numbers, line_evidence, student_identities
 from chalkline.records import Records
+from chalkline.sinks.warehouse import Warehouse
 from tests.support import rows_of, sql_rows, values_of
 
 FATHER, MOTHER, STEPFATHER = "100000000001", "100000000002", "100000000003"
@@ -18,6 +23,14 @@ def child(adm_no: str, name: str | None = None, dob: str | None = None, **detail
     return {"adm_no": adm_no, "student_name": name, "dob": dob, **details}
 
 
+def identities_of(spark, folder: str, out: str | None = None) -> list[list[str]]:
+    """The admission numbers of each identity."""
+    members = defaultdict(list)
+    for row in identity.resolve_student_identities(spark, folder, out).collect():
+        members[row.identity_adm_no].append(row.adm_no)
+    return sorted(map(sorted, members.values()))
+
+
 def test_families_follow_chains_but_not_placeholders(spark, landed):
     roster = [
         child("1", father_aadhar=FATHER, school_id=2),
@@ -57,7 +70,7 @@ def test_each_rule_links_and_lookalikes_stay_apart(spark, landed):
         child("u2", "ULMO", "9-1-2015", phone_no="5550100001", pen_number="50000002", apaar_id="60000002"),
     ]
     namesakes = [child(f"n{n}", "NOLA", "7-1-2015", mother_name="nan", father_name="nan") for n in (0, 1)]
-    with_filler = [child(f"f{n}", letter * 9, "8-1-2015", pen_number="12345678") for n, letter in enumerate("FGHIJK")]
+    with_filler = [child(f"f{n}", "FGHIJK"[n] * 9, f"8-{n + 1}-2015", pen_number="12345678") for n in range(6)]
     strangers = [*twins, *namesakes, *with_filler, child("blank")]
     roster = [*(row for rows in same_child.values() for row in rows), *strangers]
 
@@ -70,11 +83,62 @@ def test_each_rule_links_and_lookalikes_stay_apart(spark, landed):
     assert (str(found["c1"].dob), found["c1"].conflicts, found["b1"].conflicts) == ("2015-01-03", None, "pen_number")
 
 
+def test_many_spellings_are_one_child_and_conflicts_keep_children_apart(spark, landed, out):
+    spellings = ["ANKA RUL", "A. RUL", "RUL ANKA", "ANKA R", "ANKHA ROOL", "MISS RUL"]
+    roster = [child(f"a{n}", name, "1-1-2015", student_aadhar="700000000001") for n, name in enumerate(spellings)]
+    roster += [
+        child(f"f{n}", name, dob, pen_number="12345678", phone_no=f"555010001{n}")
+        for n, (name, dob) in enumerate([("FALO", "2-1-2015"), ("GURIM", "2-1-2015"), ("HESTA", "3-1-2015")])
+    ]
+    roster += [
+        child("n1", "NOLA", "4-1-2015", student_aadhar="700000000002"),
+        child("n2", "NOLA", "4-1-2015", student_aadhar="700000000003", academic_year="2025-26"),
+        child("p1", "PELO", "4-1-2015", mother_name="MIRA", father_name="TOVAN"),
+        child("p2", "PELO", "4-1-2015", mother_name="SUNA", father_name="DORIK", academic_year="2025-26"),
+        child("t1", "RAMA KOL", "5-1-2015", phone_no="5550100001", pen_number="50000001"),
+        child("t2", "RAJU KOL", "5-1-2015", phone_no="5550100001", pen_number="50000002"),
+        child("u1", "ULMA", "6-1-2015", phone_no="5550100002", gender="Female"),
+        child("u2", "ULMO", "6-1-2015", phone_no="5550100002", gender="male"),
+    ]
+    # The middle record has no number, and a weak link to each of two children who have different ones.
+    roster += [
+        child("w1", "WIRA", phone_no="5550100003", student_aadhar="700000000004"),
+        child("w2", "WIRA", phone_no="5550100003", father_aadhar=FATHER),
+        child("w3", "WIRA", father_aadhar=FATHER, student_aadhar="700000000005"),
+        child("w4", "WIRA", student_aadhar="700000000005"),
+    ]
+    found = identities_of(spark, landed(roster_rows=roster, transfer_rows=[{"adm_no": "n1"}, {"adm_no": "p1"}]), out)
+    assert [members for members in found if len(members) > 1] == [[f"a{n}" for n in range(6)], ["w3", "w4"]]
+    assert rows_of(Warehouse(spark, out).rejects("student_identities/filler_numbers").read()) == [("12345678", 3)]
+
+
+def test_planted_identities_are_found_with_high_precision_and_recall(spark, landed):
+    """Families of twins with alike names, drawn from few names and birthdays. Each record loses some details."""
+    draw, roster = random.Random(1), []
+    names = ["".join(draw.choices(string.ascii_uppercase, k=7)) for _ in range(25)]
+    for family in range(150):
+        name, dob = draw.choice(names), f"{draw.randint(1, 5)}-1-2015"
+        home = {"father_aadhar": f"2{family:011}", "mother_aadhar": f"3{family:011}", "phone_no": f"55501{family:05}"}
+        for twin in range(2):
+            own = {"student_aadhar": f"4{twin}{family:010}", "pen_number": f"5{twin}{family:09}", "dob": dob}
+            details = {**home, **own, "gender": draw.choice(["Male", "Female"])}
+            for record in range(draw.randint(1, 3)):
+                written = {key: value for key, value in details.items() if draw.random() < 0.85}
+                roster.append(child(f"{family}.{twin}/{record}", name[draw.random() < 0.2 :] + "AU"[twin], **written))
+
+    found = {pair for members in identities_of(spark, landed(roster_rows=roster)) for pair in combinations(members, 2)}
+    pairs = combinations(sorted(row["adm_no"] for row in roster), 2)
+    planted = {(one, other) for one, other in pairs if one.split("/")[0] == other.split("/")[0]}
+    assert len(found & planted) >= 0.97 * len(found)
+    assert len(found & planted) >= 0.95 * len(planted)
+
+
 def test_identities_are_recovered_without_the_number_that_proves_them(spark, large):
     """The pupil number is held out from the rules, and then says which links are right."""
     records = Records(spark, large)
     lines = records.roster_lines.withColumn("pen_number", F.lit(None).cast("string"))
-    resolved = identity.resolution.student_identities(lines, records.transfers)
+    evidence = line_evidence(lines, records.transfers)
+    resolved = student_identities(evidence, filler_numbers(evidence))
     identities = {row[:2]: row[2:4] for row in resolved.collect()}
     holders = """SELECT list(DISTINCT (school_id, adm_no)) AS students FROM roster_lines
         WHERE pen_number SIMILAR TO '[0-9]{11}' GROUP BY pen_number HAVING len(students) > 1"""
