@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,38 @@ from chalkline.storage import checkpoint
 
 PERIOD_DAYS = 30
 
-# A roster that differs from an earlier one by more than this factor is more likely unfinished than true.
-MAX_GROWTH = 1.25
+# The powers of a school's growth in students that are tried: from collections in proportion, down to unrelated.
+GROWTH_WEIGHTS = [tenths / 10 for tenths in range(10, -1, -1)]
 
 _GRADES = len(GRADE_NAMES)
 
 
+def _forecasts(history: DataFrame, year_id: int | None, weights: Sequence[float]) -> DataFrame:
+    """Per school and period of a year: one of ``forecasts`` for each weight, ``actual_amount`` and ``baseline``."""
+    is_target = F.col(YEAR) == year_id
+    students_then = F.max(F.when(is_target, F.col("students"))).over(Window.partitionBy("school_id"))
+    earlier_amount = F.when(F.col(YEAR) < year_id, F.col("amount").cast("double"))
+    scaled = (F.avg((earlier_amount * F.pow("growth", weight)).cast(MONEY)) for weight in weights)
+    return (
+        history.withColumn("growth", F.coalesce(ratio(students_then, "students"), F.lit(1.0)))
+        .select("*", F.posexplode("amounts").alias("period_no", "amount"))
+        .groupBy("school_id", "period_no")
+        .agg(
+            F.array(*(F.greatest(mean, F.lit(0)) for mean in scaled)).alias("forecasts"),
+            money_sum(F.when(is_target, F.col("amount"))).alias("actual_amount"),
+            F.avg(earlier_amount).alias("baseline"),
+        )
+        .where(F.isnotnull("baseline"))
+    )
+
+
+def _best_weight(history: DataFrame, year_id: int | None) -> float:
+    """The weight of growth that would have forecast a closed year best; the greatest if several would."""
+    tried = _forecasts(history, year_id, GROWTH_WEIGHTS).select("actual_amount", F.posexplode("forecasts"))
+    errors = tried.groupBy("pos").agg(F.sum(F.abs(F.col("col") - F.col("actual_amount")))).collect()
+    return GROWTH_WEIGHTS[min(((error, place) for place, error in errors), default=(0, 0))[1]]
+
+
 def forecast_collections(
     spark: SparkSession,
     input_dir: str,
@@ -31,12 +59,12 @@ def forecast_collections(
 ) -> DataFrame:
     """Forecast what each school collects in the first 30-day periods of the running year.
 
-    Each earlier year's amount for a period is scaled by the school's growth in students since then, and
-    these are averaged. The errors of this forecast and of the unscaled average go into the run's report.
+    Each earlier year's amount for a period is scaled by a power of the school's growth in students since then,
+    and these are averaged. The power is learned over all schools from the last closed year. It goes into the
+    run's report, with the errors of the forecast and of the unscaled average.
     """
     records = Records(spark, input_dir)
     running_id = records.years.id_of(running_year)
-    is_running = F.col(YEAR) == running_id
     period_no = F.greatest(F.floor(F.datediff("paid_on", "start_date") / PERIOD_DAYS), F.lit(0))
     by_period = (money_sum(F.when(period_no == period, F.col("received_amount"))) for period in range(periods))
     collected = (
@@ -45,27 +73,18 @@ def forecast_collections(
         .agg(F.array(*by_period).alias("amounts"))
     )
     sizes = records.roster_lines.groupBy(*SCHOOL_YEAR).agg(F.count_distinct("adm_no").alias("students"))
-    students_now = F.max(F.when(is_running, F.col("students"))).over(Window.partitionBy("school_id"))
-    growth = sizes.select(*SCHOOL_YEAR, ratio(students_now, "students").alias("growth"))
+    history = checkpoint(collected.join(sizes, SCHOOL_YEAR, "full"))
+    closed = [year_id for year_id in records.years.ids() if running_id is not None and year_id < running_id]
+    weight = _best_weight(history, max(closed, default=None))
 
-    earlier_amount = F.when(F.col(YEAR) < running_id, F.col("amount").cast("double"))
-    scale = F.least(F.greatest(F.coalesce("growth", F.lit(1.0)), F.lit(1 / MAX_GROWTH)), F.lit(MAX_GROWTH))
-    forecast = checkpoint(
-        collected.join(growth, SCHOOL_YEAR, "left")
-        .select("*", F.posexplode("amounts").alias("period_no", "amount"))
-        .groupBy("school_id", "period_no")
-        .agg(
-            F.greatest(F.avg((earlier_amount * scale).cast(MONEY)), F.lit(0)).cast("double").alias("forecast_amount"),
-            money_sum(F.when(is_running, F.col("amount"))).alias("actual_amount"),
-            F.avg(earlier_amount).alias("baseline"),
-        )
-        .where(F.isnotnull("baseline"))
+    forecast = _forecasts(history, running_id, [weight]).selectExpr(
+        "school_id", "period_no", "double(forecasts[0]) AS forecast_amount", "actual_amount", "baseline"
     )
     errors = forecast.agg(
         F.sum(F.abs(F.col("forecast_amount") - F.col("actual_amount"))).alias("forecast_error"),
         F.sum(F.abs(F.col("baseline") - F.col("actual_amount"))).alias("baseline_error"),
     )
-    Warehouse(spark, output_dir).report("collections_forecast", **errors.first().asDict())
+    Warehouse(spark, output_dir).report("collections_forecast", growth_weight=weight, **errors.first().asDict())
     return forecast.drop("baseline")
 
 

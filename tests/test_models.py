@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkline import models
-from tests.support import receipt, report_of, rows_of, sql_rows, values_of
+from tests.support import in_year, receipt, report_of, rows_of, sql_rows, values_of
 
 
 def auc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -84,7 +84,21 @@ def test_the_forecast_is_about_as_good_as_the_mean_or_better(spark, large, out):
         "baseline_error": sum(abs(float(baseline) - float(actual)) for *_, actual, baseline in expected),
     }
     assert errors["forecast_error"] <= 1.25 * errors["baseline_error"]
-    assert report_of(out, "collections_forecast") == pytest.approx(errors)
+    report = report_of(out, "collections_forecast")
+    assert {name: report[name] for name in errors} == pytest.approx(errors)
+
+
+@pytest.mark.parametrize(
+    ("students", "amounts", "weight", "forecast"),
+    [((1, 1, 3), (1000, 1000), 1, 3000), ((1, 4, 16), (1000, 2000), 0.5, 4000), ((1, 2, 9), (1000, 1000), 0, 1000)],
+)
+def test_growth_counts_as_much_as_it_did_the_year_before(spark, landed, out, students, amounts, weight, forecast):
+    roster = [in_year(year, adm_no=str(n)) for year, count in enumerate(students, start=1) for n in range(count)]
+    days = ("17-7-2024", "16-6-2025")
+    receipts = [receipt("1", paid_on=days[n], amount=str(amounts[n]), **in_year(n + 1)) for n in range(2)]
+    found = models.forecast_collections(spark, landed(roster_rows=roster, receipt_rows=receipts), out, periods=1)
+    assert rows_of(found) == [(1, 0, forecast, 0)]
+    assert report_of(out, "collections_forecast")["growth_weight"] == weight
 
 
 def test_the_year_to_predict_does_not_leak_into_predictions(spark, medium, landed):
