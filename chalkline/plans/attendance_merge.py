@@ -5,32 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import month_number
-from chalkline.operators.screening import accepted, rejected, screen
+from chalkline.operators.screening import REASON, screen
 from chalkline.operators.survivors import keep_best
-from chalkline.records.keys import STUDENT_DAY
+from chalkline.records.keys import STUDENT, STUDENT_DAY
 from chalkline.records.marks import clean_marks
 from chalkline.session import Background
 from chalkline.sinks.tables import Table, TableSpec
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import Landing, delivery_number
+from chalkline.storage import output_folder
 
-MERGED_MARKS = TableSpec("merged_marks", key=STUDENT_DAY, partition_by="month")
+MERGED_MARKS = TableSpec("merged_marks", key=STUDENT_DAY, partition_by="mark_date")
 
 _COLUMNS = [*STUDENT_DAY, "mark", "class_label", "export_id", "landed_at"]
 
 
 def merge_marks(table: Table, batch: DataFrame) -> None:
-    """Upsert keyed marks so that the latest export wins, rewriting only the months that the batch touches.
+    """Upsert keyed marks so that the latest export wins, rewriting only the days that the batch touches.
 
     Stored rows compete on the same terms as new ones, so batches may come in any order or more than once.
     """
-    batch = batch.select(*_COLUMNS, month_number("mark_date").alias("month"))
+    batch = batch.select(*_COLUMNS)
     table.create_if_absent(batch.schema)
-    months = table.partitions_of(batch)
+    days = table.partitions_of(batch)
     latest_first = [F.desc("landed_at"), F.desc("export_id"), "mark", "class_label"]
-    merged = keep_best(table.read(partitions=months).unionByName(batch), ["month", *STUDENT_DAY], latest_first)
-    table.replace_partitions(merged, months)
+    # Ranges that begin with the day split a large day between tasks, and give each task few folders to write.
+    key = ["mark_date", *STUDENT]
+    rivals = table.read(partitions=days).unionByName(batch).repartitionByRange(*key)
+    table.replace_partitions(keep_best(rivals, key, latest_first), days)
 
 
 def merge_attendance_exports(
@@ -42,9 +44,12 @@ def merge_attendance_exports(
     table = warehouse.table(MERGED_MARKS)
     marks = clean_marks(landing.raw("attendance_marks"))
     screened = screen(marks, {"blank key": F.isnull("adm_no"), "no date": F.isnull("mark_date")})
+    batch_no = F.when(F.isnull(REASON), delivery_number(landing.raw("attendance_marks"), batches))
+    staged = Table(output_folder(spark), "batch_no")
+    staged.replace(screened.withColumn("batch_no", batch_no))
     with Background(spark) as background:
-        background.start(warehouse.rejects(f"{MERGED_MARKS.name}/rows").replace, rejected(screened))
-        batch_no = delivery_number(landing.raw("attendance_marks"), batches)
+        unusable = staged.read(partitions=[None]).drop("batch_no")
+        background.start(warehouse.rejects(f"{MERGED_MARKS.name}/rows").replace, unusable)
         for number in range(batches):
-            merge_marks(table, accepted(screened).where(batch_no == number))
-    return table.read().select(*_COLUMNS)
+            merge_marks(table, staged.read(partitions=[number]))
+    return table.read()

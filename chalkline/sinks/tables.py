@@ -42,8 +42,9 @@ class Version:
     last_batch: int | None = None
 
 
-def _in_partitions(folder: str, partitions: Collection[Any]) -> bool:
-    return unquote(folder.rpartition("=")[2]) in {_NULL_PARTITION if v is None else str(v) for v in partitions}
+def _folders_of(version: Version, partitions: Collection[Any]) -> list[str]:
+    names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    return [folder for folder in version.folders if unquote(folder.rpartition("=")[2]) in names]
 
 
 class Table:
@@ -69,7 +70,7 @@ class Table:
     def read(self, version: Version | None = None, partitions: Collection[Any] | None = None) -> DataFrame:
         """The published rows or those of a staged ``version``, optionally of some partitions only."""
         version = version or self.current()
-        folders = [f for f in version.folders if partitions is None or _in_partitions(f, partitions)]
+        folders = version.folders if partitions is None else _folders_of(version, partitions)
         schema = StructType.fromJson(version.schema)
         if not folders:
             return no_rows(self._spark, schema)
@@ -91,7 +92,8 @@ class Table:
             return self.stage(rows)
         current = self.current()
         added = self.stage(conform(rows, StructType.fromJson(current.schema)))
-        kept = [folder for folder in current.folders if not _in_partitions(folder, replacing)]
+        replaced = set(_folders_of(current, replacing))
+        kept = [folder for folder in current.folders if folder not in replaced]
         return replace(current, folders=kept + added.folders)
 
     def publish(self, version: Version) -> None:
@@ -132,6 +134,7 @@ class Table:
         used = {folder.partition("/")[0] for folder in self.current().folders}
         return [self._data / load for load in self._data.names() if load not in used]
 
-    def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The few distinct values of the partition column in ``rows``."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The few distinct values of the partition column in ``rows``, spelt as in the names of their folders."""
+        values = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
+        return [value for (value,) in values.collect()]

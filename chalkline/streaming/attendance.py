@@ -6,44 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.day_sets import BLOCK, merge_days
+from chalkline.operators.joins import broadcast_if_small, lookup
 from chalkline.records import Records
 from chalkline.records.keys import STUDENT, STUDENT_YEAR, YEAR
 from chalkline.records.marks import CHRONIC_ABSENCES, MARKS, absence_rows, daily_counts, day_marks, sent_marks
 from chalkline.sinks.tables import TableSpec
-from chalkline.streaming.runner import StreamJob, upsert
+from chalkline.streaming.runner import BUCKETS, PART, StreamJob, upsert
+from chalkline.storage import checkpoint
 
-PACKED_MARKS = TableSpec("packed_marks", key=[*STUDENT, BLOCK], partition_by=BLOCK)
-DAILY_ATTENDANCE = TableSpec("daily_attendance", key=["school_id", "mark_date"], partition_by=BLOCK)
-ABSENCE_ALERTS = TableSpec("absence_alerts", key=STUDENT_YEAR, partition_by=YEAR)
+PACKED_MARKS = TableSpec("packed_marks", key=[*STUDENT, BLOCK], partition_by=PART)
+DAILY_ATTENDANCE = TableSpec("daily_attendance", key=["school_id", "mark_date"], partition_by=PART)
+ABSENCE_ALERTS = TableSpec("absence_alerts", key=STUDENT_YEAR, partition_by=PART)
+
+_SCHOOL_BLOCK = ["school_id", BLOCK]
 
 
 def _daily_counts(sent: DataFrame) -> DataFrame:
-    counts = daily_counts(day_marks(sent), [BLOCK, "school_id"])
+    counts = daily_counts(day_marks(sent), _SCHOOL_BLOCK)
     return counts.select(BLOCK, *DAILY_ATTENDANCE.key, "n_present", "n_absent", "n_holiday", "n_transferred")
 
 
 def stream_daily_attendance(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep each school's counts per day current in ``daily_attendance``, through repeats and corrections.
 
     All marks seen so far are kept in ``packed_marks``, as each student's day sets. Merging a batch into
-    it twice changes nothing, and only the blocks of days that the batch touches are counted again.
+    it twice changes nothing, and only the schools and blocks of days that the batch touches are counted again.
     """
     job = StreamJob(spark, input_dir, output_dir, DAILY_ATTENDANCE, batches)
     seen = job.warehouse.table(PACKED_MARKS)
-    marks = job.feed("attendance_marks")
+    marks, part = job.feed("attendance_marks"), job.parts(buckets)(BLOCK)
 
     def update(packed: DataFrame, _: int) -> None:
-        blocks = seen.partitions_of(packed)
-        merged = merge_days(seen.read(partitions=blocks).unionByName(packed), STUDENT, list(MARKS.values()))
-        seen.replace_partitions(merged, blocks)
-        job.table.replace_partitions(_daily_counts(seen.read(partitions=blocks)), blocks)
-
-    seen.create_if_absent(sent_marks(marks).schema)
-    job.table.create_if_absent(_daily_counts(seen.read()).schema)
+        touched = broadcast_if_small(packed.select(*_SCHOOL_BLOCK).distinct())
+        parts = seen.partitions_of(packed.withColumn(PART, part))
+        earlier = lookup(seen.read(partitions=parts).drop(PART), touched, _SCHOOL_BLOCK, "left_semi")
+        merged = checkpoint(merge_days(earlier.unionByName(packed), STUDENT, list(MARKS.values())))
+        upsert(seen, _SCHOOL_BLOCK, touched, merged.withColumn(PART, part), parts)
+        upsert(job.table, _SCHOOL_BLOCK, touched, _daily_counts(merged).withColumn(PART, part), parts)
+
+    seen.create_if_absent(sent_marks(marks).withColumn(PART, part).schema)
+    job.table.create_if_absent(_daily_counts(seen.read()).withColumn(PART, part).schema)
     job.run(marks, "append", update, condense=sent_marks)
-    return job.table.read().drop(BLOCK)
+    return job.table.read().drop(BLOCK, PART)
 
 
 def stream_absence_alerts(
@@ -53,6 +59,7 @@ def stream_absence_alerts(
     *,
     threshold: int = CHRONIC_ABSENCES,
     batches: int = 3,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Put an alert in ``absence_alerts`` as soon as a student's absent days in a year exceed ``threshold``.
 
@@ -67,6 +74,7 @@ def stream_absence_alerts(
         .agg(F.sort_array(F.collect_set("mark_date")).alias("days"))
         .where(F.size("days") > threshold)
         .withColumns({"crossed_on": F.get("days", threshold), "n_absent": F.size("days").cast("bigint")})
+        .withColumn(PART, job.parts(buckets)(YEAR))
         .drop("days")
     )
 
@@ -75,4 +83,4 @@ def stream_absence_alerts(
 
     job.table.create_if_absent(alerts.schema)
     job.run(alerts, "update", update)
-    return job.table.read()
+    return job.table.read().drop(PART)

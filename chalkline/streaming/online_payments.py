@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import clock_seconds, month_number
-from chalkline.functions.numbers import or_zero
+from chalkline.operators.joins import lookup
 from chalkline.operators.sessions import with_session_start
 from chalkline.records import Records
 from chalkline.records.gateway import gateway_entries, precedence
@@ -14,12 +16,13 @@ from chalkline.records.keys import EXPORT_ORDER, STUDENT, TRANSACTION
 from chalkline.records.receipts import receipt_lines
 from chalkline.sinks.tables import Table, TableSpec
 from chalkline.sources.landing import clean_landed
-from chalkline.streaming.runner import StreamJob, upsert
+from chalkline.streaming.runner import BUCKETS, PART, StreamJob, upsert
+from chalkline.storage import checkpoint
 
-CURRENT_TRANSACTIONS = TableSpec("current_transactions", key=TRANSACTION, partition_by="month")
+CURRENT_TRANSACTIONS = TableSpec("current_transactions", key=TRANSACTION, partition_by=PART)
 PAYMENT_MATCHES = TableSpec("payment_matches")
-PAYMENT_ATTEMPTS = TableSpec("payment_attempts")
-PAYMENT_SESSIONS = TableSpec("payment_sessions", key=[*STUDENT, "started_at"], partition_by="month")
+PAYMENT_ATTEMPTS = TableSpec("payment_attempts", partition_by="month")
+PAYMENT_SESSIONS = TableSpec("payment_sessions", key=[*STUDENT, "started_at"], partition_by=PART)
 
 _STREAMED_COLUMNS = [*EXPORT_ORDER, *TRANSACTION, "udfex5", "amount", "txn_date", "description"]
 
@@ -29,29 +32,29 @@ def _entries(job: StreamJob) -> DataFrame:
 
 
 def stream_gateway_transactions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep the successful online payments current in ``current_transactions`` as overlapping exports land.
 
     The state holds each transaction's leading row, failed or not, so a larger row replaces a leg and a
-    larger failed one deletes the payment. It also holds the months in which the table can have the payment.
+    larger failed one deletes the payment. It also holds the parts in which the table can have the payment.
     """
     job = StreamJob(spark, input_dir, output_dir, CURRENT_TRANSACTIONS, batches)
     columns = [*TRANSACTION, "adm_no", "amount", "txn_date", *EXPORT_ORDER]
-    leading_row = F.min(precedence("adm_no", "amount", "txn_date", "succeeded", "month"))
+    leading_row = F.min(precedence("adm_no", "amount", "txn_date", "succeeded", PART))
     changes = (
         _entries(job)
-        .withColumn("month", or_zero(month_number("txn_date")))
+        .withColumn(PART, job.parts(buckets)(month_number("txn_date")))
         .groupBy(*TRANSACTION)
-        .agg(leading_row.alias("row"), F.collect_set("month").alias("months"))
-        .select(*TRANSACTION, "row.*", "months")
+        .agg(leading_row.alias("row"), F.collect_set(PART).alias("parts"))
+        .select(*TRANSACTION, "row.*", "parts")
     )
 
     def update(batch: DataFrame, _: int) -> None:
-        months = job.table.partitions_of(batch.select(F.explode("months").alias("month")))
-        upsert(job.table, TRANSACTION, batch, batch.where("succeeded"), months)
+        parts = job.table.partitions_of(batch.select(F.explode("parts").alias(PART)))
+        upsert(job.table, TRANSACTION, batch, batch.where("succeeded"), parts)
 
-    job.table.create_if_absent(changes.select(*columns, "month").schema)
+    job.table.create_if_absent(changes.select(*columns, PART).schema)
     job.run(changes, "update", update)
     return job.table.read().select(*columns)
 
@@ -101,7 +104,6 @@ def payment_sessions(attempts: DataFrame, gap: int) -> DataFrame:
     sessions = with_session_start(attempts, STUDENT, "second", gap).groupBy(*STUDENT, "session_start")
     return sessions.agg(
         F.max("second").alias("session_end"),
-        month_number(F.min("txn_date")).alias("month"),
         F.min("txn_date").alias("started_at"),
         F.max("txn_date").alias("ended_at"),
         F.count_distinct("txn_id").alias("n_attempts"),
@@ -109,44 +111,72 @@ def payment_sessions(attempts: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _rebuild_sessions(sessions: Table, attempts: Table, batch: DataFrame, gap: int) -> None:
-    """Work out again the sessions that come within ``gap`` of the batch's span of time.
+def _overlaps(first: str, last: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """Whether the span between two columns meets one of some inclusive ranges, in a form that scans can skip by."""
+    merged: list[list[int]] = []
+    for low, high in sorted(ranges):
+        if merged and low <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    return F.expr(" OR ".join(f"{last} >= {low} AND {first} <= {high}" for low, high in merged))
+
+
+def _monthly_spans(rows: DataFrame, first: str, last: str) -> list[tuple[int, int, int, int]]:
+    """For the rows that begin in each month: that month, the last that they reach, and their first and last second."""
+    ends = (F.max(month_number(last)), F.min(clock_seconds(first)), F.max(clock_seconds(last)))
+    return rows.groupBy(month_number(first)).agg(*ends).collect()
 
-    The time limits reach the Parquet scans, so history outside that span is skipped unread.
+
+def _rebuild_sessions(sessions: Table, attempts: Table, batch: DataFrame, gap: int, part: Column) -> None:
+    """Work out again those sessions of the batch's students that come within ``gap`` of its times.
+
+    The times are taken month by month and reach the scans, so the history between a late attempt and the
+    current ones is skipped unread.
     """
-    span = (F.min("second"), F.max("second"), F.collect_set(month_number("txn_date")))
-    earliest, latest, months = batch.agg(*span).first()
-    if earliest is None:
+    if not (spans := _monthly_spans(batch, "txn_date", "txn_date")):
         return
-    is_near = (F.col("session_end") >= earliest - gap) & (F.col("session_start") <= latest + gap)
-    reach = (F.least(F.min("session_start"), F.lit(earliest)), F.greatest(F.max("session_end"), F.lit(latest)))
-    start, end, stored_months = sessions.read().where(is_near).agg(*reach, F.collect_set("month")).first()
+    students = batch.select(*STUDENT).distinct()
+    is_near = _overlaps("session_start", "session_end", ((first - gap, last + gap) for *_, first, last in spans))
+    stale = checkpoint(lookup(sessions.read().where(is_near), students, STUDENT, "left_semi"))
 
+    spans += _monthly_spans(stale, "started_at", "ended_at")
+    in_months = _overlaps("month", "month", (span[:2] for span in spans))
+    in_reach = attempts.read().where(in_months & _overlaps("second", "second", (span[2:] for span in spans)))
     # Other sessions may be cut off at either end of the reach, but none of those is near the batch.
-    fresh = payment_sessions(attempts.read().where(F.col("second").between(start, end)), gap).where(is_near)
-    months = {*months, *stored_months}
-    merged = sessions.read(partitions=months).where(~is_near).unionByName(fresh)
-    sessions.replace_partitions(merged.hint("rebalance", "month"), months)
+    fresh = payment_sessions(lookup(in_reach, students, STUDENT, "left_semi"), gap).where(is_near)
+
+    # A new session starts where an old one did, or with one of the batch's attempts.
+    starts = stale.select("school_id", "started_at").union(batch.select("school_id", "txn_date"))
+    parts = sessions.partitions_of(starts.withColumn(PART, part))
+    upsert(sessions, PAYMENT_SESSIONS.key, stale, fresh.withColumn(PART, part), parts)
 
 
 def stream_payment_sessions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, gap_minutes: int = 30, batches: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    gap_minutes: int = 30,
+    batches: int = 3,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each student's sessions of payment attempts in ``payment_sessions``, to spot families who gave up.
 
     Spark's session windows either drop late rows or emit all sessions in every batch. So the attempts are
-    kept in ``payment_attempts``, and each batch rebuilds only the sessions of its own span of time.
+    kept by month in ``payment_attempts``, and each batch rebuilds only the sessions that it can change.
     """
     job = StreamJob(spark, input_dir, output_dir, PAYMENT_SESSIONS, batches)
     history, gap = job.warehouse.table(PAYMENT_ATTEMPTS), gap_minutes * 60
+    part = job.parts(buckets)(month_number("started_at"))
     attempts = _entries(job).select(*STUDENT, "txn_id", "txn_date", "succeeded").dropna()
-    attempts = attempts.withColumn("second", clock_seconds("txn_date"))
+    attempts = attempts.withColumns({"second": clock_seconds("txn_date"), "month": month_number("txn_date")})
 
     def update(batch: DataFrame, number: int) -> None:
         history.append(batch, number)
-        _rebuild_sessions(job.table, history, batch, gap)
+        _rebuild_sessions(job.table, history, batch, gap, part)
 
     history.create_if_absent(attempts.schema)
-    job.table.create_if_absent(payment_sessions(history.read(), gap).schema)
+    job.table.create_if_absent(payment_sessions(history.read(), gap).withColumn(PART, part).schema)
     job.run(attempts, "append", update)
     return job.table.read().select(*STUDENT, "started_at", "ended_at", "n_attempts", "succeeded")

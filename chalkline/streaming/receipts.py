@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import month_number
+from chalkline.operators.joins import lookup
 from chalkline.records import Records
 from chalkline.records.keys import PAGE_ORDER, RECEIPT, YEAR
 from chalkline.records.portal import receipt_sections, section_receipts, undated_pages
 from chalkline.records.receipts import receipt_lines, receipt_totals
 from chalkline.sinks.tables import TableSpec
 from chalkline.sources.landing import clean_landed
-from chalkline.streaming.runner import StreamJob, upsert
+from chalkline.streaming.runner import BUCKETS, PART, StreamJob, upsert
+from chalkline.storage import checkpoint
 
 STREAMED_RECEIPTS = TableSpec("streamed_receipts", partition_by=YEAR)
 UNDATED_PAGES = TableSpec("undated_receipt_pages", key=["page_id"])
-CURRENT_RECEIPTS = TableSpec("current_receipts", key=RECEIPT, partition_by="month")
-DAILY_COLLECTIONS = TableSpec("daily_collections", key=["school_id", "paid_on"], partition_by="month")
+CURRENT_RECEIPTS = TableSpec("current_receipts", key=RECEIPT, partition_by=PART)
+DAILY_COLLECTIONS = TableSpec("daily_collections", key=["school_id", "paid_on"], partition_by=PART)
 
 
 def stream_receipt_pages(
@@ -41,32 +43,36 @@ def stream_receipt_pages(
 
 
 def stream_daily_collections(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep each school's receipts and amount per day current in ``daily_collections``, through corrections.
 
-    The state holds each receipt's last line and every month that it was ever dated in. Those are the only
-    months that a change to it can affect, and so the only ones added up again.
+    The state holds each receipt's last line and every day that it was ever dated on. Those are the only
+    school-days that a change to it can affect, and so the only ones added up again.
     """
     job = StreamJob(spark, input_dir, output_dir, DAILY_COLLECTIONS, batches)
-    current = job.warehouse.table(CURRENT_RECEIPTS)
+    current, school_day = job.warehouse.table(CURRENT_RECEIPTS), DAILY_COLLECTIONS.key
+    part = job.parts(buckets)(month_number("paid_on"))
     last_line = F.max(F.struct(*PAGE_ORDER, "paid_on", "received_amount"))
     changes = (
         receipt_lines(clean_landed(job.feed("receipt_rows")), Records(spark, input_dir).years)
         .groupBy(*RECEIPT)
-        .agg(last_line.alias("line"), F.collect_set(month_number("paid_on")).alias("months"))
-        .select(*RECEIPT, "line.paid_on", "line.received_amount", month_number("line.paid_on").alias("month"), "months")
+        .agg(last_line.alias("line"), F.collect_set("paid_on").alias("days"))
+        .select(*RECEIPT, "line.paid_on", "line.received_amount", "days")
+        .withColumn(PART, part)
     )
 
     def totals(receipts: DataFrame) -> DataFrame:
-        return receipts.groupBy("month", *DAILY_COLLECTIONS.key).agg(*receipt_totals())
+        return receipts.groupBy(PART, *school_day).agg(*receipt_totals())
 
     def update(batch: DataFrame, _: int) -> None:
-        months = current.partitions_of(batch.select(F.explode("months").alias("month")))
-        upsert(current, RECEIPT, batch, batch, months)
-        job.table.replace_partitions(totals(current.read(partitions=months)), months)
+        touched = checkpoint(batch.select("school_id", F.explode("days").alias("paid_on")).distinct())
+        parts = current.partitions_of(touched.withColumn(PART, part))
+        upsert(current, RECEIPT, batch, batch, parts)
+        recounted = totals(lookup(current.read(partitions=parts), touched, school_day, "left_semi"))
+        upsert(job.table, school_day, touched, recounted, parts)
 
-    current.create_if_absent(changes.drop("months").schema)
+    current.create_if_absent(changes.drop("days").schema)
     job.table.create_if_absent(totals(current.read()).schema)
     job.run(changes, "update", update)
-    return job.table.read().drop("month")
+    return job.table.read().drop(PART)

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chalkline.session import SHUFFLE_PARTITIONS, shuffle_partitions, supply_settings
+from chalkline.functions.numbers import or_zero
+from chalkline.operators.joins import lookup
+from chalkline.session import SHUFFLE_PARTITIONS, shuffle_partitions, supplied_settings
 from chalkline.sinks.tables import Table, TableSpec
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import Landing, delivery_number
 from chalkline.sources.layouts import schema_of
 from chalkline.storage import checkpoint
 
+# The column that the tables which streams update are stored by, and the buckets that they have unless told otherwise.
+PART = "part"
+BUCKETS = 4
+
 _MAX_FILES_PER_BATCH = 2000
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -37,18 +43,6 @@ _LOCAL_DISK_SETTINGS = {
 _start_lock = threading.Lock()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open, for a query that copies them as it starts."""
-    with _start_lock:
-        supplied = supply_settings(spark, settings)
-        try:
-            yield
-        finally:
-            for name in supplied:
-                spark.conf.unset(name)
-
-
 class StreamJob:
     """Works off whatever has landed since the last run, then stops.
 
@@ -75,6 +69,21 @@ class StreamJob:
         per_batch = min(max(1, math.ceil(len(files) / self._batches)), _MAX_FILES_PER_BATCH)
         return self._spark.readStream.schema(schema).options(**options, maxFilesPerTrigger=per_batch).parquet(source)
 
+    def parts(self, buckets: int) -> Callable[[Column | str], Column]:
+        """How rows are stored: the result gives the ``part`` for a period and one of ``buckets`` groups of schools.
+
+        A batch rewrites only the parts that it changes, so a late delivery costs one period of one bucket. The
+        number of buckets is fixed by the first run.
+        """
+        saved = self._home / "buckets.txt"
+        if not saved.exists():
+            with saved.drafted() as draft:
+                draft.write_text(str(buckets))
+        if int(saved.read_text()) != buckets:
+            raise ValueError(f"this stream's tables have {saved.read_text()} buckets, not {buckets}")
+        bucket = F.pmod(F.hash("school_id"), F.lit(buckets))
+        return lambda period: or_zero(period).cast("bigint") * buckets + bucket
+
     def run(
         self,
         stream: DataFrame,
@@ -94,7 +103,8 @@ class StreamJob:
         settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self._spark))}
         if self._home.is_local:
             settings |= _LOCAL_DISK_SETTINGS
-        with _defaults(self._spark, settings):
+        # A query copies the session's settings as it starts.
+        with _start_lock, supplied_settings(self._spark, settings):
             query = writer.start(checkpointLocation=str(self._home / "progress"))
         try:
             query.awaitTermination()
@@ -117,6 +127,6 @@ def upsert(table: Table, key: Sequence[str], changed: DataFrame, rows: DataFrame
     """Delete the keys of ``changed`` and insert ``rows``, in one step that rewrites only ``partitions``."""
     if partitions:
         stored = table.read(partitions=partitions)
-        kept = stored.join(changed.select(*key), list(key), "left_anti")
+        kept = lookup(stored, changed.select(*key), key, "left_anti")
         merged = kept.unionByName(rows.select(*stored.columns))
         table.replace_partitions(merged.hint("rebalance", table.partition_by), partitions)

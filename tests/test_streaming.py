@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,18 @@ from chalkline import streaming
 from chalkline.crosscheck import statement
 from chalkline.sinks.tables import Table
 from chalkline.sinks.warehouse import Warehouse
-from tests.support import SUCCESS, YEARS, arrow_table, assert_matches_sql, mark, page, receipt, rows_of, values_of
+from tests.support import (
+    YEARS,
+    arrow_table,
+    assert_matches_sql,
+    attempt,
+    mark,
+    page,
+    receipt,
+    rows_of,
+    stored_files,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -31,11 +43,6 @@ def deliver(tmp_path):
     return add
 
 
-def attempt(txn_id: str, time: str = "10:00:00", amount: str = "500", outcome: str = SUCCESS, **columns) -> dict:
-    entry = {"txn_id": txn_id, "udfex5": "11", "amount": amount, "description": outcome}
-    return {**entry, "txn_date": f"31-Jul-2024 {time}", **columns}
-
-
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_a_batch_that_is_stopped_after_writing_is_not_counted_twice(spark, small, out, monkeypatch, name):
     job, publish = getattr(streaming, name), Table.publish
@@ -52,6 +59,45 @@ def test_a_batch_that_is_stopped_after_writing_is_not_counted_twice(spark, small
     assert_matches_sql(job(spark, small, out), small, statement(name))
 
 
+def absence_on(school_id: int, day: date, adm_no: str) -> dict:
+    return mark(adm_no, day, "A", school_id=school_id)
+
+
+def receipt_on(school_id: int, day: date, adm_no: str) -> dict:
+    return receipt(f"{day}/{adm_no}", adm_no, f"{day:%d-%m-%Y}", school_id=school_id)
+
+
+def payment_on(school_id: int, day: date, adm_no: str) -> dict:
+    return attempt(f"{day}/{adm_no}", udfex5=adm_no, txn_date=f"{day:%d-%b-%Y} 10:00:00", school_id=school_id)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "entry"),
+    [
+        (streaming.stream_daily_attendance, "attendance_marks", absence_on),
+        (partial(streaming.stream_absence_alerts, threshold=0), "attendance_marks", absence_on),
+        (streaming.stream_daily_collections, "receipt_rows", receipt_on),
+        (streaming.stream_gateway_transactions, "gateway_rows", payment_on),
+        (streaming.stream_payment_sessions, "gateway_rows", payment_on),
+    ],
+)
+def test_a_current_and_a_very_late_row_rewrite_only_their_own_parts(spark, deliver, out, job, table, entry):
+    # Schools 1 and 2 fall into different buckets.
+    long_ago, _, today = days = date(2024, 8, 1), date(2025, 8, 1), date(2026, 8, 1)
+    job(spark, deliver(**{table: [entry(school, day, "1") for school in (1, 2) for day in days]}), out)
+    before = stored_files(spark, out)
+
+    folder = deliver(**{table: [entry(1, long_ago, "2"), entry(2, today, "2")]})
+    assert rows_of(job(spark, folder, out)) == rows_of(job(spark, folder, batches=1))
+
+    for name, files in stored_files(spark, out).items():
+        rewritten = {Path(file).parent.name for file in before[name] - files}
+        assert len(rewritten) == (0 if name == "payment_attempts" else 2)
+        assert name == "payment_attempts" or len({Path(file).parent.name for file in before[name]}) == 6
+    with pytest.raises(ValueError, match="4 buckets"):
+        job(spark, folder, out, buckets=5)
+
+
 def test_a_late_absence_moves_a_student_from_present_to_absent(spark, deliver, out):
     day = date(2026, 7, 1)
     streaming.stream_daily_attendance(spark, deliver(attendance_marks=[mark("1", day), mark("2", day)]), out)
