@@ -26,7 +26,12 @@ def squash_header(header: Column | str) -> Column:
 
 
 # How closely a report's stripped header must match the wanted name.
-HEADER_MATCHES = {"exact": lambda header: header, "any_case": lambda header: F.lower(header), "loose": squash_header}
+HEADER_MATCHES = {
+    "exact": lambda header: header,
+    "any_case": lambda header: F.lower(header),
+    "any_separators": lambda header: F.lower(F.regexp_replace(header, r"[\p{IsWhite_Space}./_-]+", "")),
+    "loose": squash_header,
+}
 
 
 def header_positions(headers: Column | str, names: Iterable[str], match: str = "any_case") -> Column:

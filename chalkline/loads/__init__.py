@@ -5,6 +5,7 @@ its table only once everything else has succeeded.
 """
 
 from chalkline.loads.attendance import load_attendance, load_attendance_all_years, load_attendance_dimensions
+from chalkline.loads.fee_archive import conform_fee_sheets
 from chalkline.loads.fees import load_fee_ledger, load_ledger_dimensions, load_older_fee_sheets
 from chalkline.loads.gateway import load_gateway_transactions
 from chalkline.loads.portal import load_concessions, load_fee_collection, load_portal_payments
@@ -14,6 +15,7 @@ from chalkline.loads.students import load_enrolments, load_student_master
 
 __all__ = [
     "build_term_statements",
+    "conform_fee_sheets",
     "load_attendance",
     "load_attendance_all_years",
     "load_attendance_dimensions",

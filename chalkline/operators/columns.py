@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+_DEFAULT = "default"
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -19,13 +22,27 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
+def with_defaults(schema: StructType, defaults: Mapping[str, Any]) -> StructType:
+    """A table's schema with a default for some of its columns. It is stored with the table, for ``conform`` to use."""
+    notes = {name: {_DEFAULT: str(value)} for name, value in defaults.items() if value is not None}
+    return StructType([StructField(field.name, field.dataType, True, notes.get(field.name)) for field in schema])
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give rows a table's columns, in its order and types: extra ones are dropped, missing ones are null."""
-    if rows.schema.simpleString() == schema.simpleString():
+    """Give rows a table's columns, in its order and types. Extra ones are dropped.
+
+    A missing column, a null, and a value that is not of the type become the column's default, or else null.
+    """
+    if rows.schema.simpleString() == schema.simpleString() and not any(_DEFAULT in field.metadata for field in schema):
         return rows
     present = set(rows.columns)
-    values = {field: F.col(field.name) if field.name in present else F.lit(None) for field in schema}
-    return rows.select(*(value.cast(field.dataType).alias(field.name) for field, value in values.items()))
+
+    def value(field: StructField) -> Column:
+        given = (F.col(field.name) if field.name in present else F.lit(None)).try_cast(field.dataType)
+        default = field.metadata.get(_DEFAULT)
+        return given if default is None else F.coalesce(given, F.lit(default).cast(field.dataType))
+
+    return rows.select(*(value(field).alias(field.name) for field in schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

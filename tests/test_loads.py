@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -19,12 +20,16 @@ from tests.support import (
     FOOTER,
     SUCCESS,
     arrow_table,
+    attempt,
     csv_rows,
+    fee_sheet,
+    grid,
     html_table,
     page,
     receipt,
     report_of,
     rows_of,
+    stored_files,
     values_of,
     xlsx_cells,
     xlsx_of,
@@ -61,6 +66,31 @@ def test_the_master_prefers_named_parents_and_survives_a_bad_reload(spark, lande
     assert Warehouse(spark, out).table(loads.students.STUDENT_MASTER).read().count() == 1
 
 
+@pytest.mark.parametrize(
+    ("load", "table", "rows", "column"),
+    [
+        (loads.load_enrolments, "roster_rows", [{"adm_no": "1"}], "gender"),
+        (loads.load_student_master, "roster_rows", [{"adm_no": "1"}], "dob"),
+        (loads.load_fee_ledger, "fee_sheet_rows", fee_sheet({"adm_no": "1"}), "fine"),
+        (loads.load_gateway_transactions, "gateway_rows", [attempt("T1")], "amount"),
+    ],
+)
+def test_a_changed_layout_in_a_later_file_keeps_the_old_rows(spark, landed, out, tmp_path, load, table, rows, column):
+    folder, files = tmp_path / "landed tables", tmp_path / "landed tables" / f"{table}.parquet"
+    shutil.copytree(landed(), folder, ignore=shutil.ignore_patterns(files.name))
+    files.mkdir()
+    sound = arrow_table(table, rows)
+    pq.write_table(sound, files / "a.parquet")
+    assert load(spark, str(folder), out).count() == 1
+    before = stored_files(spark, out)
+
+    for changed in (sound.drop_columns(column), sound.rename_columns({column: "renamed"})):
+        pq.write_table(changed, files / "b.parquet")
+        with pytest.raises(LayoutError, match=f"missing: {column}.*b.parquet"):
+            load(spark, str(folder), out)
+    assert stored_files(spark, out) == before
+
+
 def test_the_ledger_keeps_one_line_and_its_ids_point_into_the_dimensions(spark, landed, out):
     lines = [
         {"adm_no": "1", "class_no": "9", "payment_status": "RTE", "staff_name": "ONLY ON A REPEAT"},
@@ -234,3 +264,37 @@ def test_term_statements_agree_with_a_row_by_row_reading(spark, medium, landed,
     in_sections = ([row["row_no"] for row in sorted(rows, key=section)] for rows in (by_class, printed))
     assert next(in_sections) == next(in_sections)
     assert len(list(Path(out).glob("exports/term_statements_by_class/*/school_id=-1/section=*"))) == 2
+
+
+def test_attendance_dimensions_hold_the_members_that_occur(spark, landed):
+    files = [grid("Students Number,Class,1.8.2024,2.8.2024\n1,ICSE (I - A),,A")]
+    folder = landed(csv_files=files, fee_sheet_rows=fee_sheet({"adm_no": "1"}))
+    assert rows_of(loads.load_attendance_dimensions(spark, folder).drop("school_id")) == [
+        ("branch", 2, "Primary", None, None),
+        ("class", 7, "I - A", 4, None),
+        ("grade", 4, "I", 2, "#ADD8E6"),
+        ("status", 1, "Absent", None, None),
+        ("status", 3, "Not Joined", None, None),
+    ]
+
+
+def test_sheets_of_every_layout_are_appended_by_column_name(spark, landed, out):
+    body = 'banner\nbanner\nFINE,Adm. No,Student-Name,Note,fine,Class/No\n"1,200",7,BORO,x,3,7.5\n2.5,8,CIDA\n1,9,\n'
+    files = [{"file_kind": "fee_sheet", "csv_text": text} for text in (body + "total\n" * 7, "banner")]
+    folder = landed(csv_files=files, fee_sheet_rows=fee_sheet({"adm_no": " 1", "term1": "#REF!", "class_no": "7.0"}))
+
+    for _ in range(2):
+        archive = loads.conform_fee_sheets(spark, folder, out)
+    assert rows_of(archive, "adm_no", "row_no", "term1", "fine", "class_no", "n_missing", "n_unreadable") == [
+        ("1", 1, 0, 0, 7, 0, 1),
+        ("7", 4, 0, 0, None, 12, 2),
+        ("8", 5, 0, 2.5, None, 12, 0),
+    ]
+    assert reasons(spark, out, "fee_archive/rows") == ["blank name"]
+    assert reasons(spark, out, "fee_archive/files") == ["no header"]
+    report = Warehouse(spark, out).rejects("fee_archive/columns").read().where("source_table = 'csv_files'").first()
+    assert (report.missing_columns[:2], report.dropped_columns) == (["fb_no", "term1"], ["Note", "fine"])
+
+    columns = "adm_no string, student_name string, note string, fine decimal(6,1)"
+    custom = loads.conform_fee_sheets(spark, folder, columns=columns, defaults={"note": "-", "fine": 9})
+    assert rows_of(custom, "adm_no", "note", "fine") == [("1", "-", 9), ("7", "x", 9), ("8", "-", 2.5)]

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chalkline.operators import day_sets, joins
-from chalkline.operators.columns import conform, with_columns_once
+from chalkline.operators import day_sets, joins, ordering
+from chalkline.operators.columns import conform, with_columns_once, with_defaults
 from chalkline.operators.components import connected_components
 from chalkline.operators.integrity import count_rows_and_keys, orphans
 from chalkline.operators.layout import fill_down, trim_footer
@@ -135,6 +135,19 @@ def test_conforming_pads_drops_and_casts(spark):
     assert rows_of(conform(rows, schema)) == [(None, 7)]
 
 
+def test_conforming_gives_defaults_and_survives_junk(spark):
+    rows = spark.createDataFrame([("7", "7"), ("1,200", "junk"), (None, None)], "paid string, n string")
+    schema = spark.createDataFrame([], "fine decimal(9,2), paid decimal(9,2), n int").schema
+    assert rows_of(conform(rows, with_defaults(schema, {"fine": 0, "paid": 1}))) == [*[(0, 1, None)] * 2, (0, 7, 7)]
+
+
+def test_large_and_small_groups_get_the_same_running_totals(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 5)
+    rows = spark.range(40).selectExpr("if(id < 30, NULL, id div 5) AS key", "id")
+    numbered = ordering.with_running_by_size(rows, ["key"], ["id"], among=rows, place=running_count())
+    assert [place for _, place in rows_of(numbered, "id", "place")] == [*range(1, 31), *range(1, 6), *range(1, 6)]
+
+
 def test_a_filter_does_not_repeat_a_costly_column(skewed):
     filtered = with_columns_once(skewed, {"digest": F.md5("key")}).where("digest > '1' AND digest < 'a'")
     assert plan_of(filtered).count("md5(") == 1
