@@ -23,6 +23,7 @@ from chalkline.reports.fees import (
     staff_children_fees,
     students_by_payment_status,
 )
+from chalkline.reports.grid_overlaps import merge_period_grids, reconcile_period_grids
 from chalkline.reports.online_payments import (
     failed_payment_recovery,
     gateway_account_totals,
@@ -81,12 +82,14 @@ __all__ = [
     "lapsed_extensions",
     "largest_dues",
     "leavers_and_joiners",
+    "merge_period_grids",
     "missing_registers",
     "non_cash_receipts",
     "payments_by_branch",
     "reconcile_concessions",
     "reconcile_ledgers",
     "reconcile_online_payments",
+    "reconcile_period_grids",
     "reconcile_receipts_to_ledger",
     "reconcile_roster_to_ledger",
     "school_calendar",
