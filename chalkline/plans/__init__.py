@@ -1,6 +1,8 @@
 """Jobs of several steps that keep a warehouse running: the full refresh, merges, patches, backups and exports."""
 
 from chalkline.plans.attendance_merge import merge_attendance_exports
+from chalkline.plans.dashboard import dashboard_list, refresh_dashboard
+from chalkline.plans.dashboard_database import publish_warehouse_database
 from chalkline.plans.documents import extract_html_tables, scan_csv_records, scan_workbook_cells
 from chalkline.plans.housekeeping import (
     compact_table,
@@ -22,13 +24,16 @@ __all__ = [
     "cascade_removals",
     "compact_table",
     "copy_to_database",
+    "dashboard_list",
     "export_audit_csv",
     "extract_html_tables",
     "list_unused_folders",
     "merge_attendance_exports",
     "plan_download_batches",
     "publish_checked_ledger",
+    "publish_warehouse_database",
     "query_warehouse",
+    "refresh_dashboard",
     "refresh_warehouse",
     "reload_database_table",
     "reload_one_year",

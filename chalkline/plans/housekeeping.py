@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.sinks.database import Database, DatabaseTable
+from chalkline.plans.refresh import TABLES
+from chalkline.sinks.database import Database, DatabaseTable, keyed_by
 from chalkline.sinks.warehouse import Warehouse
 
 
@@ -25,11 +26,15 @@ def copy_to_database(
     password: str | None = None,
     connections: int = 4,
 ) -> DataFrame:
-    """Reload every published table into the database behind the dashboard, and return the rows that each holds."""
+    """Reload every published table into the database behind the dashboard, and return the rows that each holds.
+
+    The tables of ``refresh_warehouse`` are created with their primary keys.
+    """
     warehouse, database = Warehouse(spark, warehouse_dir), Database(url, user, password, connections)
-    counts = [
-        (name, DatabaseTable(spark, database, name).reload(table.read())) for name, table in warehouse.tables().items()
-    ]
+    keys, counts = {spec.name: spec.key for spec in TABLES}, []
+    for name, table in warehouse.tables().items():
+        rows = table.read()
+        counts.append((name, DatabaseTable(spark, database, name, keyed_by(keys.get(name, ()), rows)).reload(rows)))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -9,17 +9,20 @@ import pytest
 
 from chalkline.cli import JOBS
 from chalkline.crosscheck import statement, statement_names
-from tests.support import assert_matches_sql
+from tests.support import REQUIRED_OPTIONS, assert_matches_sql
 
 STATED_JOBS = [name for name in statement_names() if name in JOBS]
 
 # A job for each kind of step that a table without rows could trip.
 ON_EMPTY_TABLES = [
     "attendance_trend",
+    "conform_fee_sheets",
     "export_audit_csv",
     "family_groups",
     "merge_attendance_exports",
     "profile_missing_values",
+    "publish_warehouse_database",
+    "refresh_dashboard",
     "refresh_warehouse",
     "reload_database_table",
     "scan_csv_records",
@@ -36,7 +39,7 @@ def comparisons(request, spark):
     """Start the selected comparisons together, as one small job leaves most cores idle."""
 
     def compare(folder: str, job: str) -> None:
-        assert_matches_sql(JOBS[job](spark, folder), folder, statement(job))
+        assert_matches_sql(JOBS[job](spark, folder, **REQUIRED_OPTIONS.get(job, {})), folder, statement(job))
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_result_matches_sql]
     pool = ThreadPoolExecutor(4)

@@ -102,7 +102,7 @@ def test_a_database_table_is_replaced_whole_or_not_at_all(spark, monkeypatch):
         table.reload(failing(rows))
     assert rows_of(table.read("id")) == rows_of(rows)
 
-    save, repeats = DataFrameWriter.save, iter([2, 2, 2])
+    save, repeats = DataFrameWriter.save, iter([2, 2])
 
     def save_as_if_retried(writer: DataFrameWriter) -> None:
         for _ in range(next(repeats, 1)):
