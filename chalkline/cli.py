@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name in package.__all__
 }
 
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, dict: json.loads}
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -41,7 +42,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
             command.add_argument(parameter.name, type=read)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """The parser for all commands. ``@FILE`` reads arguments from a file, which keeps passwords out of sight."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="where Spark runs, unless spark-submit decides")
@@ -50,21 +51,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="chalkline", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0]
         _add_arguments(commands.add_parser(name, parents=[shared], help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save or print its result."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    """Run one of ``jobs``, and save or print its result."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, master, folder, shown = (arguments.pop(option) for option in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chalkline").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(master), **arguments)
+    result = jobs[name](build_session(master), **arguments)
     if folder:
         result.write.parquet(folder)
     else:
