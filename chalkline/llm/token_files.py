@@ -42,10 +42,6 @@ _DOCUMENTS_PER_READ = 1 << 14
 _TOKENS_PER_READ = 1 << 21
 
 
-def _arrow_uri(folder: SharedPath) -> str:
-    return folder.uri.replace("s3a://", "s3://", 1)
-
-
 @contextmanager
 def _whole_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all. A retried task writes the same bytes again."""
@@ -85,7 +81,7 @@ def write_token_files(
     target = SharedPath(spark, folder)
     if target.names():
         raise FileExistsError(f"{target} is not empty")
-    uri, encoder = _arrow_uri(target), shared_encoder(spark, tokenizer_path)
+    uri, encoder = target.uri, shared_encoder(spark, tokenizer_path)
     manifest_schema = to_arrow_schema(StructType.fromDDL(_MANIFEST))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -157,7 +153,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` is binary: little-endian unsigned 32-bit integers.
     """
     source = SharedPath(spark, folder)
-    uri = _arrow_uri(source)
+    uri = source.uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
