@@ -45,7 +45,7 @@ def _pieces(passages: pa.RecordBatch, length: int, anchor_length: int) -> np.nda
     data, offsets = bytes_and_offsets(passages["data"])
     words = np.ndarray(len(data) - SHORTEST_ANCHOR + 1, "<u8", data, strides=1).copy()
     hashes = _scrambled(_widened(words, SHORTEST_ANCHOR, anchor_length, lambda left, right: _scrambled(left) + right))
-    anchors = _widened(hashes, anchor_length, length, np.minimum)
+    anchors = _widened(hashes, 1, length - anchor_length + 1, np.minimum)
 
     begins = is_run_start(anchors)
     # An anchor that outlasts its own substring occurs twice in the piece, which may thus repeat itself.
