@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,10 @@ BATCH_BYTES = 8 << 20
 
 _REMEMBERED_WORDS = 2_000_000
 _LONGEST_REMEMBERED = 48
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
+
+# How byte-level vocabularies write a space.
+_SPACE_MARK = "\u0120"
 
 # Every kind of place at which texts are cut into words.
 _PROBE = "It's a, b.c  d!? É; 12 3\n\ne:\n f.\ng, (h) i.e. \u00a0 j \u0301k... 's "
@@ -61,8 +65,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[bytes, bytes] = {}
-        self.id_type = np.dtype("H" if max(self._tokenizer.get_vocab().values(), default=0) < 1 << 16 else "I")
+        vocabulary = self._tokenizer.get_vocab()
+        size = max(vocabulary.values(), default=0) + 1
+        self.id_type = np.dtype("H" if size <= 1 << 16 else "I")
         self.by_word = self._respects_words()
+        # A vocabulary marks either the last token of a word with a suffix, or the first with the space before it.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._is_edge = np.zeros(size, bool)
+        for token, number in vocabulary.items():
+            self._is_edge[number] = token.endswith(self._suffix) if self._suffix else token.startswith(_SPACE_MARK)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary texts in one array, each text followed by ``end_id``, and the texts' offsets in it."""
@@ -76,20 +87,35 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
+        known = list(map(self._remembered.get, words))
+        places = [place for place, ids in enumerate(known) if ids is None]
+        new = words[places].tolist()
+        texts = [word.decode(errors="replace") for word in new]
+        is_plain = [self.by_word and text[0] == " " and text[1:].isalpha() for text in texts]
+        plain = list(compress(texts, is_plain))
+        runs = (plain[first : first + _WORDS_PER_CALL] for first in range(0, len(plain), _WORDS_PER_CALL))
+        together = chain.from_iterable(map(self._encode_together, runs))
+
         if len(self._remembered) + len(new) > _REMEMBERED_WORDS:
             self._remembered.clear()
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            numbers = new[first : first + _WORDS_PER_CALL]
-            own_words = words[numbers].tolist()
-            texts = [word.decode(errors="replace") for word in own_words]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for number, word, result in zip(numbers, own_words, results):
-                encoded[number] = array(self.id_type.char, result.ids).tobytes()
-                if len(word) <= _LONGEST_REMEMBERED:
-                    self._remembered[word] = encoded[number]
-        return encoded
+        for place, word, text, was_joined in zip(places, new, texts, is_plain):
+            known[place] = next(together) if was_joined else self._encode_text(text)
+            if len(word) <= _LONGEST_REMEMBERED:
+                self._remembered[word] = known[place]
+        return known
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode words of a space and letters as one text, which is much faster, and split the ids at their edges."""
+        data = self._encode_text("".join(words))
+        edges = np.flatnonzero(self._is_edge[np.frombuffer(data, self.id_type)])
+        if len(edges) != len(words):
+            return list(map(self._encode_text, words))
+        cuts = (edges[:-1] + 1 if self._suffix else edges[1:]) * self.id_type.itemsize
+        return [data[start:end] for start, end in pairwise([0, *cuts.tolist(), len(data)])]
+
+    def _encode_text(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array(self.id_type.char, encoding.ids).tobytes()
 
     def _respects_words(self) -> bool:
         tokenizer = self._tokenizer
