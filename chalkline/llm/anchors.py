@@ -41,9 +41,9 @@ def _widened(values: np.ndarray, covered: int, wanted: int, combine) -> np.ndarr
     return values
 
 
-def _pieces(passages: pa.RecordBatch, length: int, anchor_length: int) -> np.ndarray:
+def _pieces(passages: pa.RecordBatch, length: int, anchor_length: int, seed: int) -> np.ndarray:
     data, offsets = bytes_and_offsets(passages["data"])
-    words = np.ndarray(len(data) - SHORTEST_ANCHOR + 1, "<u8", data, strides=1).copy()
+    words = np.ndarray(len(data) - SHORTEST_ANCHOR + 1, "<u8", data, strides=1) + np.uint64(seed)
     hashes = _scrambled(_widened(words, SHORTEST_ANCHOR, anchor_length, lambda left, right: _scrambled(left) + right))
     anchors = _widened(hashes, 1, length - anchor_length + 1, np.minimum)
 
@@ -74,7 +74,7 @@ def _dealt(pieces: np.ndarray, tasks: int) -> pa.RecordBatch:
     return pa.record_batch({"task": targets[order[firsts]].astype(np.int32), "pieces": packed.cast(pa.binary())})
 
 
-def _shared_pieces(passages: DataFrame, length: int, anchor_length: int) -> DataFrame:
+def _shared_pieces(passages: DataFrame, length: int, anchor_length: int, seed: int) -> DataFrame:
     """The pieces whose anchor occurs more than once."""
     size = passages.agg(F.sum(F.length("data"))).first()[0] or 0
     tasks = task_count(passages.sparkSession, 2 * size / (length - anchor_length + 2), _PIECES_PER_TASK)
@@ -82,8 +82,8 @@ def _shared_pieces(passages: DataFrame, length: int, anchor_length: int) -> Data
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch[rows] for rows in byte_slices(batch["data"], _COMBINED_BYTES)):
-                slices = byte_slices(part["data"], _HASHED_BYTES)
-                yield _dealt(np.concatenate([_pieces(part[rows], length, anchor_length) for rows in slices]), tasks)
+                slices = (part[rows] for rows in byte_slices(part["data"], _HASHED_BYTES))
+                yield _dealt(np.concatenate([_pieces(own, length, anchor_length, seed) for own in slices]), tasks)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = np.frombuffer(b"".join(bytes_and_offsets(batch["pieces"])[0] for batch in batches), _PIECE)
@@ -96,28 +96,32 @@ def _shared_pieces(passages: DataFrame, length: int, anchor_length: int) -> Data
     return settle(dealt.repartitionById(tasks, "task").mapInArrow(sift, schema))
 
 
-def route_passages(passages: DataFrame, length: int, anchor_length: int, crowd: int) -> DataFrame:
+def route_passages(passages: DataFrame, length: int, anchor_length: int, crowd: int, seed: int = 0) -> DataFrame:
     """Cut out of ``passages`` the parts that may hold a repeated window, and give each a ``home``.
 
-    All copies of a window get the same home: one of the passages that have its anchor. The pieces of a copied
-    passage therefore travel together and are joined again. A piece whose anchor occurs more than ``crowd`` times
-    stays by itself and has a null home, which bounds what a home receives.
+    The home of an anchor is one of the passages that have it, so the pieces of a copied passage travel together
+    and are joined again. What a home receives is bounded: an anchor with more than ``crowd`` pieces is a home by
+    itself, and one with more than ``crowd`` squared is salted over several. Only such pieces, which have
+    ``is_salted``, can miss a copy of one of their windows.
     """
     passages = passages.withColumn("passage", F.xxhash64(*PLACE))
-    pieces = _shared_pieces(passages, length, anchor_length)
-    homes = pieces.groupBy("anchor").agg(F.when(F.count("*") <= crowd, F.min("passage")).alias("home"))
+    pieces = _shared_pieces(passages, length, anchor_length, seed)
+    anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n_pieces"), F.min("passage").alias("first"))
+    salts = F.ceil(F.col("n_pieces") / crowd**2)
+    home = F.when(F.col("n_pieces") <= crowd, F.col("first")).otherwise(F.xxhash64("anchor", F.pmod("passage", salts)))
 
     end = F.col("offset") + F.col("windows")
     skipped = end - F.sum("windows").over(Window.partitionBy("passage", "home").orderBy("offset"))
-    run = F.when(F.col("home").isNull(), F.col("offset")).otherwise(skipped)
     runs = (
-        spread_lookup(pieces, homes, ["anchor"], ["passage"])
-        .drop("anchor")
+        spread_lookup(pieces, anchors, ["anchor"], ["passage"], "inner")
+        .select("passage", "offset", "windows", home.alias("home"), (salts > 1).alias("is_salted"))
         .repartition("passage")
-        .withColumn("run", run)
-        .groupBy("passage", "home", "run")
+        .withColumn("skipped", skipped)
+        .groupBy("passage", "home", "is_salted", "skipped")
         .agg(F.min("offset").alias("offset"), F.max(end).alias("end"))
     )
-    data = F.substring("data", F.col("offset") + 1, F.col("end") - F.col("offset") + (length - 1))
-    start = F.col("start") + F.col("offset")
-    return passages.join(runs, "passage").select("doc_id", "variant", start.alias("start"), data.alias("data"), "home")
+    part = {
+        "start": F.col("start") + F.col("offset"),
+        "data": F.substring("data", F.col("offset") + 1, F.col("end") - F.col("offset") + (length - 1)),
+    }
+    return passages.join(runs, "passage").withColumns(part).select(*PLACE, "data", "home", "is_salted")

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial, reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from chalkline.llm.anchors import PLACE, SHORTEST_ANCHOR, route_passages
 from chalkline.llm.arrays import is_run_start, merge_spans, without_spans
@@ -25,6 +28,8 @@ from chalkline.llm.spill import Workspace
 _PASSAGE_WINDOWS = 4096
 
 _SEPARATOR = b"\xff"
+_WINDOW, _SALTED_WINDOW = 1, 2
+_FINDING = pa.struct({**dict.fromkeys((*PLACE, "end"), pa.int64()), "data": pa.binary()})
 
 
 def _passages(docs: DataFrame, length: int) -> DataFrame:
@@ -36,33 +41,14 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
     return texts.withColumn("start", F.explode(starts)).select(*PLACE, data.alias("data"))
 
 
-def _spool_shard(batches: Iterable[pa.RecordBatch], length: int, workspace: Workspace) -> list[np.ndarray]:
-    """Write ordered passages to disk as one text, a flag on each byte that starts a window, and their places.
-
-    A window of a document is taken once, however often it comes. An empty shard gives nothing.
-    """
-    with workspace.file() as text, workspace.file() as is_window, workspace.file() as places:
-        last_document, next_window = None, 0
-        for batch in batches:
-            for *document, start, data in zip(*(batch[name].to_pylist() for name in (*PLACE, "data"))):
-                seen = max(next_window - start, 0) if document == last_document else 0
-                if (windows := len(data) - seen - length + 1) > 0:
-                    places.write(struct.pack("=4q", *document, start + seen, text.tell()))
-                    text.write(data[seen:] + _SEPARATOR)
-                    is_window.write(b"\1" * windows + bytes(length))
-                    last_document, next_window = document, start + seen + windows
-        files = [(text, np.uint8), (is_window, bool), (places, np.int64)] if text.tell() else []
-        return [np.asarray(np.memmap(file, dtype, "r")) for file, dtype in files]
-
-
-def _repeated_windows(text: np.ndarray, is_window: np.ndarray, length: int, workspace: Workspace) -> np.ndarray:
+def _repeated_windows(text: np.ndarray, kinds: np.ndarray, length: int, workspace: Workspace) -> np.ndarray:
     """Flag all but the earliest window in each run of suffixes that share ``length`` bytes."""
     repeated = workspace.array(len(text), bool)
     open_run = np.empty(0, np.int64)
     for positions, lcps in sorted_suffixes(text, length, workspace):
-        all_runs, wanted = np.cumsum(lcps < length), is_window[positions]
-        positions = np.concatenate([open_run, positions[wanted]])
-        runs = np.concatenate([np.zeros_like(open_run), all_runs[wanted]])
+        all_runs, is_window = np.cumsum(lcps < length), kinds[positions] > 0
+        positions = np.concatenate([open_run, positions[is_window]])
+        runs = np.concatenate([np.zeros_like(open_run), all_runs[is_window]])
         starts = is_run_start(runs)
         earliest = np.minimum.reduceat(positions, np.flatnonzero(starts))
         repeated[positions[positions > earliest[np.cumsum(starts) - 1]]] = True
@@ -70,48 +56,81 @@ def _repeated_windows(text: np.ndarray, is_window: np.ndarray, length: int, work
     return repeated
 
 
-def _shard_spans(batches: Iterator[pa.RecordBatch], length: int, workspace: Workspace) -> Iterator[pa.RecordBatch]:
-    if not (shard := _spool_shard(batches, length, workspace)):
-        return
-    text, is_window, places = shard
-    repeated = _repeated_windows(text, is_window, length, workspace)
-    places = places.reshape(-1, 4)
-    offsets = workspace.array(len(places), np.int64)
-    offsets[:] = places[:, -1]
-    for low, high in workspace.blocks(len(text)):
-        edges = low + np.flatnonzero(np.diff(repeated[low:high], prepend=False, append=False))
-        doc_id, variant, start, offset = places[np.searchsorted(offsets, edges[::2], "right") - 1].T
-        ends = edges[1::2] - offset + start + length - 1
-        yield pa.record_batch([doc_id, variant, edges[::2] - offset + start, ends], [*PLACE, "end"])
+class _Shard(ExitStack):
+    """Passages in corpus order, spooled to disk: their text, the kind of window at each byte, and their places."""
+
+    def __init__(self, length: int, workspace: Workspace):
+        super().__init__()
+        self._length, self._workspace = length, workspace
+        self._text, self._kinds, self._places = (self.enter_context(workspace.file()) for _ in range(3))
+
+    def spool(self, passages: Iterable[tuple]) -> Iterator[tuple]:
+        """Add passages, each window of a document once. Copies of a recent passage need no sorting and come back."""
+        recent, recent_from, last_document, next_window = set(), 0, None, 0
+        for *document, start, data, is_salted in passages:
+            if document == last_document and start < next_window:
+                start, data = next_window, data[next_window - start :]
+            if (windows := len(data) - self._length + 1) < 1:
+                continue
+            last_document, next_window = document, start + windows
+            if data in recent:
+                yield *document, start, start + len(data), None
+                continue
+            offset = self._text.tell()
+            if offset - recent_from > self._workspace.resident_bytes:
+                recent, recent_from = set(), offset
+            recent.add(data)
+            self._places.write(struct.pack("=4q", *document, start, offset))
+            self._text.write(data + _SEPARATOR)
+            self._kinds.write(bytes([_SALTED_WINDOW if is_salted else _WINDOW]) * windows + bytes(self._length))
+
+    def findings(self) -> Iterator[tuple]:
+        """The runs of repeated windows and, with their data, those of salted windows that are the first here."""
+        if not self._text.tell():
+            return
+        files = ((self._text, np.uint8), (self._kinds, np.uint8), (self._places, np.int64))
+        text, kinds, places = (np.asarray(np.memmap(file, dtype, "r")) for file, dtype in files)
+        repeated = _repeated_windows(text, kinds, self._length, self._workspace)
+        places = places.reshape(-1, 4)
+        offsets = self._workspace.array(len(places), np.int64)
+        offsets[:] = places[:, -1]
+        for low, high in self._workspace.blocks(len(text)):
+            undecided = (kinds[low:high] == _SALTED_WINDOW) & ~repeated[low:high]
+            for flags in (repeated[low:high], undecided):
+                runs = low + np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+                runs[:, 1] += self._length - 1
+                owners = places[np.searchsorted(offsets, runs[:, 0], "right") - 1]
+                for (first, end), (*document, start, offset) in zip(runs.tolist(), owners.tolist()):
+                    data = text[first:end].tobytes() if flags is undecided else None
+                    yield *document, start + first - offset, start + end - offset, data
+
+
+def _search_shard(batches: Iterator[pa.RecordBatch], length: int, workspace: Workspace) -> Iterator[pa.RecordBatch]:
+    columns = (*PLACE, "data", "is_salted")
+    passages = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
+    with _Shard(length, workspace) as shard:
+        found = chain(shard.spool(passages), shard.findings())
+        while rows := list(islice(found, workspace.block)):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _FINDING))
 
 
 def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int, crowd: int, workspace: Workspace) -> DataFrame:
     """Spans, from ``start`` to before ``end``, that together cover the repeated windows. They may overlap.
 
-    A crowded anchor would swamp its shard. Of its identical pieces only the earliest goes on, and those that
-    are left are dealt again by whole windows, so that only true copies meet.
+    The windows of a salted anchor that come first in their shard are dealt again, this time by all their bytes.
+    Only true copies then meet, at most one from each shard, so these further passes are small and soon over.
     """
-    passages, routed, spans = _passages(docs, length), [], []
-    extent = [*PLACE, (F.col("start") + F.length("data")).alias("end")]
-    for anchor_length in (max(SHORTEST_ANCHOR, length // 2), length):
-        cut = settle(route_passages(passages, length, anchor_length, crowd))
-        routed.append(cut.where(F.col("home").isNotNull()))
-        crowded = cut.where(F.col("home").isNull())
-        if crowded.isEmpty():
-            break
-        passages = settle(crowded.groupBy("data").agg(F.min(F.struct(*PLACE)).alias("at")).select("at.*", "data"))
-        spans.append(crowded.select(extent).join(passages.select(extent), [*PLACE, "end"], "left_anti"))
-
-    candidates = reduce(DataFrame.union, routed)
-    shards = task_count(docs.sparkSession, candidates.agg(F.sum(F.length("data"))).first()[0] or 0, shard_bytes)
-    found = (
-        candidates.repartition(shards, "home")
-        .sortWithinPartitions(*PLACE)
-        .mapInArrow(
-            partial(_shard_spans, length=length, workspace=workspace), "doc_id long, variant long, start long, end long"
-        )
-    )
-    return settle(reduce(DataFrame.union, spans, found))
+    passages, anchor_length, spans = _passages(docs, length), max(SHORTEST_ANCHOR, length // 2), []
+    search = partial(_search_shard, length=length, workspace=workspace)
+    while True:
+        routed = settle(route_passages(passages, length, anchor_length, crowd, seed=len(spans)))
+        shards = task_count(docs.sparkSession, routed.agg(F.sum(F.length("data"))).first()[0] or 0, shard_bytes)
+        in_shards = routed.repartition(shards, "home").sortWithinPartitions(*PLACE)
+        found = settle(in_shards.mapInArrow(search, from_arrow_type(_FINDING)))
+        spans.append(found.where(F.isnull("data")).drop("data"))
+        passages, anchor_length = found.where(F.isnotnull("data")).drop("end"), length
+        if passages.isEmpty():
+            return reduce(DataFrame.union, spans)
 
 
 def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
@@ -149,8 +168,8 @@ def remove_repeats(
     A null text has no bytes and stays null. A row without an id is left alone and matches nothing. Rows equal
     in id and text are one document; other rows that share an id are ordered by a hash of their texts.
     """
-    if not SHORTEST_ANCHOR <= length <= _PASSAGE_WINDOWS:
-        raise ValueError(f"length must be between {SHORTEST_ANCHOR} and {_PASSAGE_WINDOWS}")
+    if not SHORTEST_ANCHOR <= length <= _PASSAGE_WINDOWS or crowd < 2:
+        raise ValueError(f"length must be between {SHORTEST_ANCHOR} and {_PASSAGE_WINDOWS}, and crowd at least 2")
     key, found = spare_name(docs, "document"), spare_name(docs, "found")
     by_document = (
         _repeated_spans(docs, length, shard_bytes, crowd, workspace)

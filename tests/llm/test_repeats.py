@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -20,6 +21,8 @@ from chalkline.llm.spill import BucketQueue, Workspace
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
+PASSAGES = "doc_id long, variant long, start long, data binary"
+
 
 def brute_force(rows: list[tuple[int, str]], length: int) -> list[tuple[int, bytes, int]]:
     """Each document's kept bytes and number of removed runs."""
@@ -92,12 +95,18 @@ def test_planted_repeats_match_brute_force(spark, length, crowd):
     assert rows_of(cut, "doc_id", "kept_bytes", F.size("removed_spans")) == brute_force(rows, length)
 
 
-def test_a_line_that_every_document_has_sends_none_of_them_to_one_home(spark):
-    rows = [(n, 0, 0, (prose(n, 30) + prose(0, 30)[:90] + prose(n + 99, 30)).encode()) for n in range(1, 60)]
-    passages = spark.createDataFrame(rows, "doc_id long, variant long, start long, data binary")
-    homes = dict(route_passages(passages, 100, 50, crowd=8).groupBy("home").agg(F.countDistinct("doc_id")).collect())
-    assert homes.pop(None) > 50
-    assert max(homes.values(), default=0) <= 16
+def test_a_line_that_every_document_has_is_dealt_over_many_homes(spark):
+    rows = [(n, 0, 0, (prose(n, 30) + prose(0, 30)[:90] + prose(n + 999, 30)).encode()) for n in range(1, 301)]
+    passages = spark.createDataFrame(rows, PASSAGES)
+    routed = route_passages(passages, 100, 50, crowd=4).collect()
+    assert len({row.doc_id for row in routed if row.is_salted}) > 250
+    assert max(Counter(row.home for row in routed).values()) <= 2 * 4**2
+
+
+def test_text_that_occurs_once_is_not_moved_and_a_copy_travels_whole(spark):
+    texts = [prose(seed, 300).encode() for seed in (1, 2, 3, 3)]
+    passages = spark.createDataFrame([(n, 0, 0, data) for n, data in enumerate(texts)], PASSAGES)
+    assert rows_of(route_passages(passages, 100, 50, crowd=4), "doc_id", "data") == [(2, texts[2]), (3, texts[3])]
 
 
 def test_odd_rows_and_clashing_columns(spark):
