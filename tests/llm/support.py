@@ -6,8 +6,11 @@ import random
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tests.support import SQL_TYPES, assert_same_rows
 
@@ -38,14 +41,20 @@ ODD_ROWS = [
 ]
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows in several partitions. Going through Arrow spares each scan of them a Python task."""
+    values = pa.array(list(rows), to_arrow_type(StructType.fromDDL(columns)))
+    return spark.createDataFrame(pa.Table.from_struct_array(values)).coalesce(3)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple], clashing: Sequence[str] = ()) -> DataFrame:
-    """Documents in several partitions, with a text column of each of the ``clashing`` names."""
-    frame = spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(3)
+    """Documents with a text column of each of the ``clashing`` names."""
+    frame = frame_of(spark, rows, "doc_id long, text string")
     return frame.select("*", *(F.lit("mine").alias(name) for name in clashing))
 
 
 def labels_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(list(rows), "doc_id long, label int").coalesce(2)
+    return frame_of(spark, rows, "doc_id long, label int")
 
 
 def held_out_counts(spark: SparkSession, scores: DataFrame, folder: str, column: str) -> dict[tuple[int, int], int]:

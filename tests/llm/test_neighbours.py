@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.neighbours import quantise, route_vectors, top_inner_products
 from chalkline.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
-from tests.llm.support import assert_matches_corpus_sql
+from tests.llm.support import assert_matches_corpus_sql, frame_of
 from tests.support import rows_of
 
 
 def vectors_of(spark, rows):
-    return spark.createDataFrame(list(rows), "vec_id long, vector array<long>").coalesce(3)
+    return frame_of(spark, rows, "vec_id long, vector array<long>")
 
 
 def brute_force(queries: dict, data: dict, k: int) -> list[tuple]:

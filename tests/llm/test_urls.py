@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.queries import URL_RULES, url_verdicts
 from chalkline.llm.urls import best_split, judge_urls, split_names, word_counts
-from tests.llm.support import documents
+from tests.llm.support import documents, frame_of
 from tests.support import assert_same_rows, rows_of
 
 PROSE = "The roads of Essex lead to a garden. Lucky spin, lucky prize; garden tools and library books. " * 3
 
 
 def pages_of(spark, rows):
-    return spark.createDataFrame(list(rows), "page_id long, url string").coalesce(2)
+    return frame_of(spark, rows, "page_id long, url string")
 
 
 @pytest.fixture
