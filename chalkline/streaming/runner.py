@@ -65,8 +65,8 @@ class StreamJob:
         path, schema = self._landing.path(table), schema_of(table, columns)
         source = str(path) if path.is_folder() else self._split_archive(table, columns or ["*"])
         options = {"recursiveFileLookup": not path.is_folder()}
-        files = self._spark.read.schema(schema).options(**options).parquet(source).inputFiles()
-        per_batch = min(max(1, math.ceil(len(files) / self._batches)), _MAX_FILES_PER_BATCH)
+        files = self._spark.read.format("binaryFile").options(**options).load(source).count()
+        per_batch = min(max(1, math.ceil(files / self._batches)), _MAX_FILES_PER_BATCH)
         return self._spark.readStream.schema(schema).options(**options, maxFilesPerTrigger=per_batch).parquet(source)
 
     def parts(self, buckets: int) -> Callable[[Column | str], Column]:
