@@ -33,7 +33,7 @@ def _covered_days(files: DataFrame) -> DataFrame:
 def _across_files(covered: DataFrame) -> DataFrame:
     """Per student and day: ``n_files``, the file and mark that each rule keeps, and whether the files ``disagree``."""
     place = recode("mark", {mark: place for place, mark in enumerate(MARKS)}, len(MARKS))
-    own_best = F.min(F.struct(F.isnull("mark"), place, "mark")).alias("ranked")
+    own_best = F.min(F.struct(F.isnull("mark").alias("is_blank"), place.alias("place"), "mark")).alias("ranked")
     leftmost, best = F.min(F.struct("file_id", "ranked")), F.min(F.struct("ranked", "file_id"))
     return (
         unpack_days(covered, "days", "mark_date")

@@ -18,7 +18,6 @@ from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import Landing
 from chalkline.sources.layouts import GATEWAY_COLUMNS
 from tests.support import (
-    FOOTER,
     SUCCESS,
     assert_matches_sql,
     fail_once,
