@@ -18,6 +18,7 @@ from chalkline.llm.arrays import bytes_and_offsets, is_run_start
 from chalkline.session import shuffle_partitions, supplied_settings
 from chalkline.storage import set_down
 
+_ANALYSED_BYTES = 1 << 20
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -79,7 +80,6 @@ def with_text_results(
     columns: str,
     *more: Column,
     text: Column | None = None,
-    slice_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Add the DDL ``columns``, in place of any of the same names, without a shuffle.
 
@@ -88,9 +88,12 @@ def with_text_results(
     schema = StructType.fromDDL(columns)
     row_type = to_arrow_type(schema)
 
-    def results(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        parts = (analyse(*(array[part] for array in (texts, *others))) for part in byte_slices(texts, slice_bytes))
-        return pa.chunked_array([pa.array(list(rows), row_type) for rows in parts], row_type).combine_chunks()
+    def results(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in byte_slices(arrays[0], _ANALYSED_BYTES):
+                yield pa.array(list(analyse(*(array[part] for array in arrays))), row_type)
+        pa.default_memory_pool().release_unused()
 
     found = F.arrow_udf(results, schema)(text_bytes() if text is None else text, *more)
     name = spare_name(docs, "results")

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable
-from itertools import chain, compress, pairwise
+from collections.abc import Callable, Iterator
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from chalkline.llm.arrays import binary_array, bytes_and_offsets
 
 # The bytes of text that are best encoded together.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 2_000_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 
 # How byte-level vocabularies write a space.
@@ -64,7 +64,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._forget()
         vocabulary = self._tokenizer.get_vocab()
         size = max(vocabulary.values(), default=0) + 1
         self.id_type = np.dtype("H" if size <= 1 << 16 else "I")
@@ -79,30 +79,39 @@ class Encoder:
         """The ids of binary texts in one array, each text followed by ``end_id``, and the texts' offsets in it."""
         data, text_offsets = bytes_and_offsets(texts)
         word_offsets = _word_offsets(data, text_offsets) if self.by_word else np.unique(text_offsets)
-        words = binary_array(data, word_offsets).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, id_offsets = bytes_and_offsets(encoded.take(words.indices))
+        ids, id_offsets = bytes_and_offsets(self._encode_words(binary_array(data, word_offsets)))
         offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)] // self.id_type.itemsize
         ids = ids.view(self.id_type).astype(np.promote_types(self.id_type, np.min_scalar_type(end_id)), copy=False)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        known = list(map(self._remembered.get, words))
-        places = [place for place, ids in enumerate(known) if ids is None]
-        new = words[places].tolist()
-        texts = [word.decode(errors="replace") for word in new]
-        is_plain = [self.by_word and text[0] == " " and text[1:].isalpha() for text in texts]
-        plain = list(compress(texts, is_plain))
-        runs = (plain[first : first + _WORDS_PER_CALL] for first in range(0, len(plain), _WORDS_PER_CALL))
-        together = chain.from_iterable(map(self._encode_together, runs))
-
-        if len(self._remembered) + len(new) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        for place, word, text, was_joined in zip(places, new, texts, is_plain):
-            known[place] = next(together) if was_joined else self._encode_text(text)
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._remembered[word] = known[place]
-        return known
+        ids = np.insert(ids, offsets[1:], end_id)
+        # A worker outlives its tasks, and would keep the room of the hash tables while other stages need it.
+        pa.default_memory_pool().release_unused()
+        return ids, offsets + np.arange(len(offsets))
+
+    def _forget(self) -> None:
+        # Arrow arrays take a fifth of the memory of a dict.
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        coded = words.dictionary_encode()
+        found = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, *self._encode_new(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places).take(coded.indices)
+
+    def _encode_new(self, words: pa.Array) -> Iterator[pa.Array]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            own = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            texts = [word.decode(errors="replace") for word in own]
+            is_plain = [self.by_word and text[0] == " " and text[1:].isalpha() for text in texts]
+            together = iter(self._encode_together(list(compress(texts, is_plain))))
+            ids = [next(together) if plain else self._encode_text(text) for text, plain in zip(texts, is_plain)]
+            yield pa.array(ids, pa.large_binary())
 
     def _encode_together(self, words: list[str]) -> list[bytes]:
         """Encode words of a space and letters as one text, which is much faster, and split the ids at their edges."""
