@@ -21,6 +21,7 @@ from chalkline.llm.spill import BucketQueue, Workspace
 Block = tuple[np.ndarray, np.ndarray]
 
 _UP, _DOWN = 1, -1
+_FEW_PAIRS = 256
 
 
 def sorted_suffixes(text: np.ndarray, depth: int, workspace: Workspace) -> Iterator[Block]:
@@ -236,17 +237,24 @@ class _Level:
         return self._tuples(positions[inducing] - 1, keys, shared)
 
     def _common_prefixes(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
+        """Compare pairs of suffixes a symbol at a time, and the few that match for long in ever wider strides."""
         limits = np.minimum(limits, len(self._text) - np.maximum(left, right))
         lengths, matching, step = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 0
         while len(matching):
-            rest, step = self._text[step:], step + 1
-            matching = matching[rest[left[matching]] == rest[right[matching]]]
-            lengths[matching] = step
-            matching = matching[limits[matching] > step]
-        return lengths
+            rest, sides = self._text[step:], (left.take(matching), right.take(matching))
+            if len(matching) > _FEW_PAIRS:
+                stride, matched = 1, rest.take(sides[0]) == rest.take(sides[1])
+            else:
+                stride = min(4 * step + 4, self._workspace.block // len(matching) + 1)
+                symbols = [rest.take(side[:, None] + np.arange(stride), mode="clip") for side in sides]
+                matched = np.logical_and.accumulate(symbols[0] == symbols[1], axis=1).sum(axis=1)
+            lengths[matching] = matched + step
+            step += stride
+            matching = matching.compress((matched == stride) & (limits.take(matching) > step))
+        return np.minimum(lengths, limits.clip(0))
 
     def _keys(self, positions: np.ndarray, direction: int) -> np.ndarray:
-        return self._text[positions] * self._key_type(direction)
+        return self._text.take(positions, mode="clip") * self._key_type(direction)
 
     def _tuples(self, positions: np.ndarray, keys: np.ndarray, lcps: np.ndarray | int) -> np.ndarray:
         tuples = np.empty(len(positions), self._tuple_type)

@@ -20,7 +20,7 @@ class Workspace:
     reads them, so losing an executor loses nothing that a retry does not rebuild.
     """
 
-    block: int = 1 << 16
+    block: int = 1 << 17
     resident_bytes: int = 16 << 20
 
     def file(self) -> BinaryIO:
