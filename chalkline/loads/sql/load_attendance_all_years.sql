@@ -1,8 +1,8 @@
-WITH students AS (
-    SELECT school_id, adm_no, min_by(class_label, (file_id, row_no)) AS first_label,
-        row_number() OVER (ORDER BY school_id, adm_no) AS student_no
+WITH billed AS (SELECT DISTINCT school_id, adm_no, dense_rank() OVER (ORDER BY school_id, adm_no) AS n FROM fee_lines),
+students AS (
+    SELECT school_id, adm_no, min_by(class_label, (file_id, row_no)) AS first_label, min(n) AS student_no
     FROM grid_records
-    SEMI JOIN fee_lines USING (school_id, adm_no)
+    JOIN billed USING (school_id, adm_no)
     WHERE adm_no <> '786' AND NOT regexp_full_match(adm_no, '[A-Za-z]+')
     GROUP BY school_id, adm_no
 ),
