@@ -1,7 +1,8 @@
 """Suffix-array deduplication: removing each long byte string that the corpus has had before.
 
-``anchors`` deals the text that may repeat into shards, so that all copies of a string are in one of them.
-``induced_sort`` builds each shard's suffix array, in which these copies are neighbours.
+``anchors`` deals the text that may repeat into shards, so that the copies of a string meet in one of them, and
+``induced_sort`` builds each shard's suffix array, in which they are neighbours. A string too common for one shard
+is spread over several, whose first copies meet in a further pass.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ from chalkline.llm.spill import Workspace
 _PASSAGE_WINDOWS = 4096
 
 _SEPARATOR = b"\xff"
+
+# What can start at a byte of a shard; 0 where too little of the passage is left.
 _WINDOW, _SALTED_WINDOW = 1, 2
+
+# What a shard reports: a repeated span or, with its data, a passage that is still to be compared with other shards.
 _FINDING = pa.struct({**dict.fromkeys((*PLACE, "end"), pa.int64()), "data": pa.binary()})
 
 
