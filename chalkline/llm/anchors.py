@@ -101,13 +101,13 @@ def route_passages(passages: DataFrame, length: int, anchor_length: int, crowd:
 
     The home of an anchor is one of the passages that have it, so the pieces of a copied passage travel together
     and are joined again. What a home receives is bounded: an anchor with more than ``crowd`` pieces is a home by
-    itself, and one with more than ``crowd`` squared is salted over several. Only such pieces, which have
+    itself, and one with over four times as many is salted over several. Only such pieces, which have
     ``is_salted``, can miss a copy of one of their windows.
     """
     passages = passages.withColumn("passage", F.xxhash64(*PLACE))
     pieces = _shared_pieces(passages, length, anchor_length, seed)
     anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n_pieces"), F.min("passage").alias("first"))
-    salts = F.ceil(F.col("n_pieces") / crowd**2)
+    salts = F.ceil(F.col("n_pieces") / (4 * crowd))
     home = F.when(F.col("n_pieces") <= crowd, F.col("first")).otherwise(F.xxhash64("anchor", F.pmod("passage", salts)))
 
     end = F.col("offset") + F.col("windows")

@@ -100,7 +100,7 @@ def test_a_line_that_every_document_has_is_dealt_over_many_homes(spark):
     passages = spark.createDataFrame(rows, PASSAGES)
     routed = route_passages(passages, 100, 50, crowd=4).collect()
     assert len({row.doc_id for row in routed if row.is_salted}) > 250
-    assert max(Counter(row.home for row in routed).values()) <= 2 * 4**2
+    assert max(Counter(row.home for row in routed).values()) <= 32
 
 
 def test_text_that_occurs_once_is_not_moved_and_a_copy_travels_whole(spark):
