@@ -55,18 +55,26 @@ def _learn_insults(sample: DataFrame, max_candidates: int) -> list[str]:
             words = set() if any(english.matches(text)) else set(WORD.findall(text))
             yield ([term for word in words for term in terms_of(word)],)
 
-    terms = with_text_results(sample, unexplained_terms, "terms array<string>")
-    toxic = F.size("toxic")
+    def uses(docs: DataFrame) -> DataFrame:
+        terms = with_text_results(docs, unexplained_terms, "terms array<string>")
+        return terms.select(F.explode("terms").alias("term"), "doc_id", "label")
+
+    toxic, clean = F.col("toxic"), F.col("clean")
     candidates = (
-        terms.select(F.explode("terms").alias("term"), "doc_id", "label")
+        uses(sample)
         .groupBy("term")
-        .agg(F.expr("collect_list(if(label = 1, doc_id, null)) AS toxic"), F.expr("count_if(label = 0) AS clean"))
-        .where((toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic >= _MIN_PRECISION * (toxic + F.col("clean"))))
-        .orderBy(F.col("clean") - toxic, F.length("term").desc(), "term")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .where((toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic >= _MIN_PRECISION * (toxic + clean)))
+        .orderBy(clean - toxic, F.length("term").desc(), "term")
         .limit(max_candidates)
-        .collect()
+        .toArrow()
     )
-    left, insults = [(term, set(documents), 1 - clean / len(documents)) for term, documents, clean in candidates], []
+    found = uses(sample.where("label = 1")).join(F.broadcast(sample.sparkSession.createDataFrame(candidates)), "term")
+    documents = dict(found.groupBy("term").agg(F.collect_set("doc_id")).collect())
+
+    insults = []
+    counted = zip(*candidates.to_pydict().values())
+    left = [(term, set(documents[term]), 1 - n_clean / n_toxic) for term, n_toxic, n_clean in counted]
     while left := [(term, new, purity) for term, new, purity in left if len(new) >= _MIN_TOXIC_DOCUMENTS]:
         best, explained, _ = max(left, key=lambda candidate: len(candidate[1]) * candidate[2] ** 0.5)
         insults.append(best)
