@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import binary_array, bytes_and_offsets, has_equal_neighbour, is_run_start
-from chalkline.llm.frames import byte_slices, settle, task_count
+from chalkline.llm.frames import byte_slices, map_batches, settle, task_count
 from chalkline.operators.joins import spread_lookup
 
 # The columns that say where a passage's ``data`` comes from, in the order that decides which copy is earlier.
@@ -91,9 +91,9 @@ def _shared_pieces(passages: DataFrame, length: int, anchor_length: int, seed: i
         kept = pieces.take(order[pieces["shared"][order] | has_equal_neighbour(pieces["anchor"][order])])
         yield pa.record_batch({name: kept[name].copy() for name in _PIECE.names[:-1]})
 
-    dealt = passages.select("passage", "data").mapInArrow(deal, "task int, pieces binary")
+    dealt = map_batches(passages.select("passage", "data"), deal, "task int, pieces binary")
     schema = "anchor long, passage long, offset short, windows short"
-    return settle(dealt.repartitionById(tasks, "task").mapInArrow(sift, schema))
+    return settle(map_batches(dealt.repartitionById(tasks, "task"), sift, schema))
 
 
 def route_passages(passages: DataFrame, length: int, anchor_length: int, crowd: int, seed: int = 0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
@@ -12,14 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from chalkline.llm.arrays import bytes_and_offsets, is_run_start
 from chalkline.session import shuffle_partitions, supplied_settings
 from chalkline.storage import set_down
 
 _ANALYSED_BYTES = 1 << 20
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTLING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held outside the heap three times: as vectors, serialised, and in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,7 +34,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch space, and free the shuffle files that went into them at once."""
-    with supplied_settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+    with supplied_settings(rows.sparkSession, _SETTLING_SETTINGS):
         return set_down(rows)
 
 
@@ -74,6 +79,23 @@ def byte_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system: a worker outlives its tasks, and later stages need the room."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(ctypes.pythonapi, "malloc_trim"):
+        ctypes.pythonapi.malloc_trim(0)
+
+
+def map_batches(rows: DataFrame, task: Callable[..., Iterable[pa.RecordBatch]], schema: DataType | str) -> DataFrame:
+    """``mapInArrow`` for a task that works in much memory, which its worker gives up again afterwards."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def with_text_results(
     docs: DataFrame,
     analyse: Callable[..., Iterable[tuple]],
@@ -93,7 +115,7 @@ def with_text_results(
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for part in byte_slices(arrays[0], _ANALYSED_BYTES):
                 yield pa.array(list(analyse(*(array[part] for array in arrays))), row_type)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     found = F.arrow_udf(results, schema)(text_bytes() if text is None else text, *more)
     name = spare_name(docs, "results")

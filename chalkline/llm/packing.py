@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import binary_array
-from chalkline.llm.frames import byte_slices, settle, text_bytes, unwrapped, wrapped
+from chalkline.llm.frames import byte_slices, map_batches, settle, text_bytes, unwrapped, wrapped
 from chalkline.llm.tokens import BATCH_BYTES, shared_encoder
 from chalkline.operators.ordering import running_count, with_running
 from chalkline.session import shuffle_partitions
@@ -86,7 +86,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -21,7 +21,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from chalkline.llm.anchors import PLACE, SHORTEST_ANCHOR, route_passages
 from chalkline.llm.arrays import is_run_start, merge_spans, without_spans
-from chalkline.llm.frames import settle, spare_name, task_count, text_bytes, text_variant, with_text_results
+from chalkline.llm.frames import (
+    map_batches,
+    settle,
+    spare_name,
+    task_count,
+    text_bytes,
+    text_variant,
+    with_text_results,
+)
 from chalkline.llm.induced_sort import sorted_suffixes
 from chalkline.llm.spill import Workspace
 
@@ -131,7 +139,7 @@ def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int, crowd: int,
         routed = settle(route_passages(passages, length, anchor_length, crowd, seed=len(spans)))
         shards = task_count(docs.sparkSession, routed.agg(F.sum(F.length("data"))).first()[0] or 0, shard_bytes)
         in_shards = routed.repartition(shards, "home").sortWithinPartitions(*PLACE)
-        found = settle(in_shards.mapInArrow(search, from_arrow_type(_FINDING)))
+        found = settle(map_batches(in_shards, search, from_arrow_type(_FINDING)))
         spans.append(found.where(F.isnull("data")).drop("data"))
         passages, anchor_length = found.where(F.isnotnull("data")).drop("end"), length
         if passages.isEmpty():
