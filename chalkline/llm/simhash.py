@@ -149,7 +149,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
 
     It is the one with the smallest id, nulls last; among equal ids a hash of the text decides.
     """
+
+    def key(variant: Column | str) -> Column:
+        return F.concat_ws(" ", "doc_id", variant).alias("key")
+
     first = keep_best(_grouped(docs, shingle_words, distance, crowd), ["group"], ["doc_id", "variant"])
-    keyed = wrapped(docs, F.struct("doc_id", text_variant().alias("variant")).alias("key"))
-    kept = keyed.join(settle(first.select(F.struct("doc_id", "variant").alias("key"))), "key", "left_semi")
-    return unwrapped(keep_best(kept, ["key"], ["key"]))
+    distinct = keep_best(wrapped(docs, key(text_variant())), ["key"], ["key"])
+    # An inner join on one plain column reuses the shuffle before it, so the texts move once.
+    return unwrapped(distinct.join(settle(first.select(key("variant"))), "key"))

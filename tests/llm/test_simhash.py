@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from chalkline.llm.queries import simhash_groups
 from chalkline.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -79,6 +79,13 @@ def test_odd_rows_a_large_group_and_clashing_columns(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), survivors)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(drop_near_duplicates(documents(spark, [(1, "a b c"), (2, "a b c"), (3, "d e f")])))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sorted("row#" in columns or "text#" in columns for columns in shuffled) == [False, True]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
