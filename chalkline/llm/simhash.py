@@ -75,7 +75,8 @@ def _meetings(cells: DataFrame) -> DataFrame:
             signature.alias("meeting"), F.col("cell").alias(side), F.col("size").alias(f"{side}_size")
         )
 
-    pairs = variants(0, "zero").join(variants(1, "one"), "meeting")
+    # Spark sizes exploded rows like those they came from, and would gather all variants for a broadcast.
+    pairs = variants(0, "zero").join(variants(1, "one").hint("merge"), "meeting")
     between = pairs.selectExpr("explode(array(zero, one)) AS cell", "meeting", "zero_size + one_size AS size")
     return between.union(sized.where("size > 1").select("cell", "cell", "size"))
 
@@ -156,4 +157,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     first = keep_best(_grouped(docs, shingle_words, distance, crowd), ["group"], ["doc_id", "variant"])
     distinct = keep_best(wrapped(docs, key(text_variant())), ["key"], ["key"])
     # An inner join on one plain column reuses the shuffle before it, so the texts move once.
-    return unwrapped(distinct.join(settle(first.select(key("variant"))), "key"))
+    return unwrapped(distinct.join(settle(first.select(key("variant"))).hint("merge"), "key"))

@@ -9,6 +9,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chalkline.llm import simhash
 from chalkline.llm.queries import simhash_groups
 from chalkline.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -86,6 +87,14 @@ def test_dropping_copies_shuffles_the_texts_once(spark, configure):
     assert sorted("row#" in columns or "text#" in columns for columns in shuffled) == [False, True]
 
 
+def test_neither_variants_nor_survivors_are_broadcast(spark, monkeypatch):
+    plans, settle = [], simhash.settle
+    monkeypatch.setattr(simhash, "settle", lambda rows: plans.append(plan_of(rows)) or settle(rows))
+    plans.append(plan_of(drop_near_duplicates(documents(spark, [(1, "a b c"), (2, "a b c"), (3, "d e f")]))))
+    joins = re.findall(r"\) (\w+Join)\nLeft keys \[1\]: \[(meeting|key)#", "".join(plans))
+    assert set(joins) == {("SortMergeJoin", "meeting"), ("SortMergeJoin", "key")}
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
