@@ -47,9 +47,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         passes.append(_choose_leaders(edges, len(passes)))
-        edges = _distinct_links(relabel(relabel(edges, "a", passes[-1]), "b", passes[-1]))
+        # There is a row for every node, and broadcasts of them would pile up from pass to pass.
+        leaders = passes[-1].hint("merge")
+        edges = _distinct_links(relabel(relabel(edges, "a", leaders), "b", leaders))
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for earlier in reversed(passes):
-        components = relabel(earlier, "component", components)
+        components = relabel(earlier, "component", components.hint("merge"))
     return components

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chalkline.operators import day_sets, joins, ordering
+from chalkline.operators import components, day_sets, joins, ordering
 from chalkline.operators.columns import conform, with_columns_once, with_defaults
 from chalkline.operators.components import connected_components
 from chalkline.operators.integrity import count_rows_and_keys, orphans
@@ -222,3 +222,20 @@ def test_no_near_pair_is_missed(spark, crowd):
     distances = ((*pair, edit_distance(*pair)) for pair in combinations(sorted(texts), 2))
     found = near_pairs(rows, ["block"], "text", crowd).collect()
     assert sorted((*sorted(row[1:3]), row.distance) for row in found) == [pair for pair in distances if pair[2] <= 2]
+
+
+@pytest.mark.parametrize(("how", "n_rows"), [("inner", 150), ("left", 200)])
+def test_a_spread_lookup_broadcasts_no_side_that_only_looks_small(spark, how, n_rows):
+    facts = spark.range(2).withColumn("key", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    details = spark.range(1).select(F.explode(F.sequence(F.lit(1), F.lit(75))).alias("key"))
+    joined = joins.spread_lookup(facts, details, ["key"], ["id"], how)
+    assert len(joined.collect()) == n_rows
+    assert "Broadcast" not in plan_of(joined)
+
+
+def test_components_are_found_without_a_broadcast(spark, monkeypatch):
+    plans, set_down = [], components.set_down
+    monkeypatch.setattr(components, "set_down", lambda rows: plans.append(plan_of(rows)) or set_down(rows))
+    found = connected_components(spark.range(8).selectExpr("id AS a", "id + 1 AS b"))
+    assert list(Counter(values_of(found, "component")).values()) == [9]
+    assert "Broadcast" not in "".join([*plans, plan_of(found)])
