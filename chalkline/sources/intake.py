@@ -76,6 +76,7 @@ def screen_gateway_workbooks(rows: DataFrame) -> DataFrame:
 def gateway_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """The rows under the header of those ``workbooks`` that passed ``screen_gateway_workbooks``."""
     headers = accepted(workbooks).select("workbook_id", F.col("row_no").alias("header_row"), "positions")
-    bound = lookup(rows, headers, ["workbook_id"], "inner").where("row_no > header_row")
+    # Spark cannot tell how much comes out of opened workbooks, and would broadcast their rows as a small table.
+    bound = lookup(rows, headers.hint("merge"), ["workbook_id"], "inner").where("row_no > header_row")
     named = bound.withColumns({**cells_by_header(GATEWAY_COLUMNS), "export_id": F.col("workbook_id")})
     return named.select(*LAYOUTS["gateway_rows"])

@@ -20,10 +20,11 @@ from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.csv_records import csv_records
 from chalkline.sources.folders import land_files, read_csv_files
 from chalkline.sources.html_tables import html_sections, html_tables, table_rows
+from chalkline.sources.intake import gateway_rows, screen_gateway_workbooks
 from chalkline.sources.landing import Landing, LayoutError
 from chalkline.sources.workbooks import workbook_rows
-from chalkline.storage import SharedPath
-from tests.support import arrow_table, assert_same_rows, page, rows_of, values_of, xlsx, xlsx_cells
+from chalkline.storage import SharedPath, checkpoint
+from tests.support import arrow_table, assert_same_rows, page, plan_of, rows_of, values_of, xlsx, xlsx_cells, xlsx_of
 
 
 def test_csv_records_agree_with_the_csv_module(spark):
@@ -176,3 +177,13 @@ def test_a_page_takes_the_year_of_its_first_whole_parameter(spark, empty):
     }
     pages = spark.range(1).select(F.explode(F.lit(list(years))).alias("url"))
     assert dict(Records(spark, empty).years.by_url(pages, "left").collect()) == years
+
+
+def test_gateway_rows_meet_their_headers_without_a_broadcast(spark, landed):
+    # The payments are made up for the test.
+    export = xlsx_of([("Amount", "Txn ID", "Description"), (500, "7", "paid"), (400, "8", "refused")])
+    workbooks = Landing(spark, landed(fee_workbooks=[{"xlsx": export}])).raw("fee_workbooks")
+    rows = checkpoint(workbook_rows(workbooks))
+    bound = gateway_rows(rows, screen_gateway_workbooks(rows))
+    assert rows_of(bound, "txn_id", "amount") == [("7", "500"), ("8", "400")]
+    assert "Broadcast" not in plan_of(bound)
