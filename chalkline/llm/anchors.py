@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import binary_array, bytes_and_offsets, has_equal_neighbour, is_run_start
-from chalkline.llm.frames import byte_slices, map_batches, settle, task_count
+from chalkline.llm.frames import byte_slices, map_batches, settle
 from chalkline.operators.joins import spread_lookup
+from chalkline.session import task_count
 
 # The columns that say where a passage's ``data`` comes from, in the order that decides which copy is earlier.
 PLACE = ("doc_id", "variant", "start")

@@ -21,17 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from chalkline.llm.anchors import PLACE, SHORTEST_ANCHOR, route_passages
 from chalkline.llm.arrays import is_run_start, merge_spans, without_spans
-from chalkline.llm.frames import (
-    map_batches,
-    settle,
-    spare_name,
-    task_count,
-    text_bytes,
-    text_variant,
-    with_text_results,
-)
+from chalkline.llm.frames import map_batches, settle, spare_name, text_bytes, text_variant, with_text_results
 from chalkline.llm.induced_sort import sorted_suffixes
 from chalkline.llm.spill import Workspace
+from chalkline.session import task_count
 
 # Texts are cut into overlapping passages of this many windows, so that no step depends on a text's length.
 _PASSAGE_WINDOWS = 4096

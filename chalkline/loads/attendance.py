@@ -35,7 +35,7 @@ from chalkline.records.grids import (
 )
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT, STUDENT_DAY, STUDENT_YEAR, YEAR
 from chalkline.records.marks import is_real_student
-from chalkline.session import Background, shuffle_partitions
+from chalkline.session import Background, task_count
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load, Warehouse
 from chalkline.storage import checkpoint
@@ -49,17 +49,22 @@ STATUS_LABELS = {1: "Absent", 2: "Present", 3: "Not Joined", 4: "Holiday"}
 # Students admitted from this day on have numbers above this one, so any earlier marks of theirs are spurious.
 INTAKE_DAY, LAST_EARLIER_NUMBER = date(2024, 4, 1), 17165
 
+# A task sorts its students' days by year to store them. This many years of days fit in memory without spilling.
+STUDENT_YEARS_PER_TASK = 10_000
+
 _DIMENSIONS = ("class", "grade", "branch", "status")
 _DIMENSION_SCHEMA = "school_id bigint, member_id bigint, label string, parent_id int, color string"
 
 
-def attendance_rows(statuses: DataFrame) -> DataFrame:
+def attendance_rows(statuses: DataFrame, student_years: int = 0) -> DataFrame:
     """Unpack the status sets of numbered students into a row per day, with its ``status_id`` and ``id``.
 
     An id is the student's number followed by five digits for the day: unique, and the same on every run.
+    ``student_years`` is how many the sets hold at most. It sizes the tasks and doesn't change the result.
     """
     # A stated number of partitions, as the packed rows look too small to Spark for the work that they hold.
-    spread = statuses.repartition(shuffle_partitions(statuses.sparkSession), "student_no")
+    tasks = task_count(statuses.sparkSession, student_years, STUDENT_YEARS_PER_TASK)
+    spread = statuses.repartition(tasks, "student_no")
     return unpack_days(spread, "listed", "mark_date").withColumns(
         {
             "status_id": first_match((has_day(mask, "mark_date"), status) for mask, status in STATUS_IDS.items()),
@@ -99,7 +104,7 @@ def load_attendance(
             numbered = background.start(serial_number, billed, "student_no", STUDENT_YEAR)
             sets = yearly_day_sets(files, records.years)
         payers = records.classes.by_label(_payers(load, sets.where(is_real_student()), numbered.result(), SCHOOL_YEAR))
-        rows = attendance_rows(status_sets(payers, sets, SCHOOL_YEAR))
+        rows = attendance_rows(status_sets(payers, sets, SCHOOL_YEAR), numbered.result().count())
         rows = rows.select("id", *ATTENDANCE.key, "class_no", "grade_id", "branch_id", "status_id")
         return load.publish(rows, audit=True)
 
@@ -143,14 +148,15 @@ def load_attendance_all_years(
         sets = checkpoint(grid_day_sets(grid_records(grids), school))
         real = sets.where(is_real_student(trial_pattern=r"^[A-Za-z]+\z"))
         admitted = drop_marks_before_admission(real, intake_day, last_earlier_number)
-        payers = _payers(load, admitted, serial_number(classes, "student_no", STUDENT), school)
+        numbered = serial_number(classes, "student_no", STUDENT)
+        payers = _payers(load, admitted, numbered, school)
         statuses = (
             records.years.by_block(status_sets(payers, sets, school), ["listed"])
             .withColumn("class_no", F.try_element_at("year_classes", F.col(YEAR)))
             .where(F.isnotnull("class_no") | (F.col(YEAR) == min(records.years.ids(), default=None)))
             .fillna(0, ["class_no"])
         )
-        rows = attendance_rows(statuses)
+        rows = attendance_rows(statuses, numbered.count() * len(records.years.ids()))
         return load.publish(rows.select("id", *STUDENT_DAY, YEAR, "class_no", "grade_id", "branch_id", "status_id"))
 
 

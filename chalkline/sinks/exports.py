@@ -23,6 +23,7 @@ _CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _COMPLETE = "_SUCCESS"
 
 
@@ -36,12 +37,14 @@ class CsvExport:
     """A folder of numbered editions, of which the last complete one is the export.
 
     Writing replaces the export by adding an edition. So a failed run leaves the earlier one in force, and
-    nothing that lies in an output location is ever deleted.
+    nothing that lies in an output location is ever deleted. A ``compressed`` export is written as ``.csv.gz``
+    files; reading takes either form.
     """
 
     folder: SharedPath
     header: bool = True
     sep: str = ","
+    compressed: bool = False
 
     def write(self, rows: DataFrame, split_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
         """Replace the export, with a subfolder for each value of ``split_by``.
@@ -53,7 +56,7 @@ class CsvExport:
             order = [*split_by, *order_by]
             rows = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
         edition = self.folder.next_numbered()
-        writer = rows.write.options(**_CSV_OPTIONS).partitionBy(*split_by)
+        writer = rows.write.options(**_CSV_OPTIONS, **(_GZIP_OPTIONS if self.compressed else {})).partitionBy(*split_by)
         writer.csv(str(edition), header=self.header, sep=self.sep)
         if not (edition / _COMPLETE).exists():
             (edition / _COMPLETE).write_text("")

@@ -57,9 +57,9 @@ class Warehouse:
         """A CSV export for readers outside the warehouse."""
         return CsvExport(self.root / f"exports/{name}", header, sep)
 
-    def audit(self, name: str) -> CsvExport:
+    def audit(self, name: str, compressed: bool = False) -> CsvExport:
         """A CSV copy of cleaned rows, for the office to inspect."""
-        return CsvExport(self.root / f"audit/{name}")
+        return CsvExport(self.root / f"audit/{name}", compressed=compressed)
 
     def rejects(self, name: str) -> Table:
         """The rows that the last run of a job could not use."""
@@ -111,9 +111,9 @@ class Load(ExitStack):
         """Keep rows that several outputs need until the load ends."""
         return self._caches.enter_context(cached(rows))
 
-    def audit(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
+    def audit(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), compressed: bool = False) -> None:
         """Start writing an audit CSV."""
-        self._background.start(self.warehouse.audit(name).write, rows, split_by)
+        self._background.start(self.warehouse.audit(name, compressed).write, rows, split_by)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Start writing rejected rows, under the table's name."""
@@ -128,13 +128,13 @@ class Load(ExitStack):
     ) -> DataFrame:
         """Stage the rows, check the table's key, publish, report the count, and return the stored table.
 
-        ``audit`` also writes the staged table as an audit CSV, ``append`` keeps the stored rows, and
+        ``audit`` also writes the staged table as a gzipped audit CSV, ``append`` keeps the stored rows, and
         ``unless_empty`` leaves an existing table alone if there are no rows. ``known`` figures go into the report.
         """
         version = self.table.stage_beside(rows) if append else self.table.stage(rows)
         staged = self.table.read(version)
         if audit:
-            self.audit(self._spec.name, staged)
+            self.audit(self._spec.name, staged, compressed=True)
         row_count = self._checked_count(staged)
         self._background.wait()
         figures = {figure: count.result() for figure, count in self._counts.items()} | known

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 import re
 import shutil
 from datetime import date
@@ -14,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkline import loads
+from chalkline.loads import attendance
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import LayoutError
 from tests.support import (
@@ -298,3 +301,25 @@ def test_sheets_of_every_layout_are_appended_by_column_name(spark, landed, out):
     columns = "adm_no string, student_name string, note string, fine decimal(6,1)"
     custom = loads.conform_fee_sheets(spark, folder, columns=columns, defaults={"note": "-", "fine": 9})
     assert rows_of(custom, "adm_no", "note", "fine") == [("1", "-", 9), ("7", "x", 9), ("8", "-", 2.5)]
+
+
+def test_the_attendance_audit_is_gzipped_csv_with_every_row(spark, landed, out):
+    grids = [grid("Students Number,1.8.2024,2.8.2024\n01,A,P")]
+    rows = loads.load_attendance(spark, landed(fee_sheet_rows=fee_sheet({"adm_no": "01"}), csv_files=grids), out)
+    audit = Warehouse(spark, out).audit("attendance_report")
+    files = Path(str(audit.current()).removeprefix("file:")).glob("part-*")
+    records = [row for file in files for row in csv.DictReader(gzip.decompress(file.read_bytes()).decode().split())]
+    days = sorted(map(itemgetter("adm_no", "mark_date", "status_id"), records))
+    assert days == [("01", "2024-08-01", "1"), ("01", "2024-08-02", "2")]
+    assert rows_of(audit.read(rows.schema)) == rows_of(rows)
+
+
+@pytest.mark.parametrize("load", [loads.load_attendance, loads.load_attendance_all_years])
+def test_more_students_are_unpacked_by_more_tasks(spark, landed, out, configure, monkeypatch, load):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(attendance, "STUDENT_YEARS_PER_TASK", 10, raising=False)
+    payers = fee_sheet(*({"adm_no": str(number)} for number in range(40)))
+    grids = [grid("Students Number,1.8.2024" + "".join(f"\n{number},P" for number in range(40)))]
+    rows = load(spark, landed(fee_sheet_rows=payers, csv_files=grids), out)
+    assert rows.count() == 40
+    assert len(rows.inputFiles()) >= 4
