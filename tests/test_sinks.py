@@ -132,3 +132,11 @@ def test_a_cluster_gets_no_machine_local_scratch_space(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.output_folder(spark)
+
+
+def test_serial_ids_take_under_two_bytes_each_in_a_stored_table(spark, out):
+    warehouse, rows = Warehouse(spark, out), spark.range(10**11, 10**11 + 200_000, numPartitions=1)
+    table = warehouse.table(TableSpec("numbered"))
+    table.replace(rows)
+    assert table.read().intersect(rows).count() == 200_000
+    assert warehouse.root.size() < 2 * 200_000
