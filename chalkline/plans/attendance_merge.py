@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.operators.screening import REASON, screen
+from chalkline.operators.screening import REASON, rejected, screen
 from chalkline.operators.survivors import keep_best
 from chalkline.records.keys import STUDENT, STUDENT_DAY
 from chalkline.records.marks import clean_marks
-from chalkline.session import Background
+from chalkline.session import Background, task_count
 from chalkline.sinks.tables import Table, TableSpec
 from chalkline.sinks.warehouse import Warehouse
 from chalkline.sources.landing import Landing, delivery_number
-from chalkline.storage import output_folder
+from chalkline.storage import set_down
 
 MERGED_MARKS = TableSpec("merged_marks", key=STUDENT_DAY, partition_by="mark_date")
 
+# The marks that one task sorts. They compress so well that their bytes are no guide to that.
+ROWS_PER_TASK = 2_000_000
+
 _COLUMNS = [*STUDENT_DAY, "mark", "class_label", "export_id", "landed_at"]
 
 
@@ -31,8 +34,9 @@ def merge_marks(table: Table, batch: DataFrame) -> None:
     latest_first = [F.desc("landed_at"), F.desc("export_id"), "mark", "class_label"]
     # Ranges that begin with the day split a large day between tasks, and give each task few folders to write.
     key = ["mark_date", *STUDENT]
-    rivals = table.read(partitions=days).unionByName(batch).repartitionByRange(*key)
-    table.replace_partitions(keep_best(rivals, key, latest_first), days)
+    rivals = table.read(partitions=days).unionByName(batch)
+    ranges = rivals.repartitionByRange(task_count(batch.sparkSession, rivals.count(), ROWS_PER_TASK), *key)
+    table.replace_partitions(keep_best(ranges, key, latest_first), days)
 
 
 def merge_attendance_exports(
@@ -45,11 +49,11 @@ def merge_attendance_exports(
     marks = clean_marks(landing.raw("attendance_marks"))
     screened = screen(marks, {"blank key": F.isnull("adm_no"), "no date": F.isnull("mark_date")})
     batch_no = F.when(F.isnull(REASON), delivery_number(landing.raw("attendance_marks"), batches))
-    staged = Table(output_folder(spark), "batch_no")
-    staged.replace(screened.withColumn("batch_no", batch_no))
+    # With a folder per batch, each task would have to sort all the marks that it reads.
+    staged = set_down(screened.withColumn("batch_no", batch_no))
     with Background(spark) as background:
-        unusable = staged.read(partitions=[None]).drop("batch_no")
+        unusable = rejected(staged).drop("batch_no")
         background.start(warehouse.rejects(f"{MERGED_MARKS.name}/rows").replace, unusable)
         for number in range(batches):
-            merge_marks(table, staged.read(partitions=[number]))
+            merge_marks(table, staged.where(F.col("batch_no") == number))
     return table.read()

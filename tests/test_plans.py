@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chalkline import loads, plans, reports
 from chalkline.cli import JOBS
 from chalkline.crosscheck import statement
 from chalkline.loads.fees import FEE_LEDGER, LEDGER_COLUMNS
-from chalkline.plans import refresh
+from chalkline.plans import attendance_merge, refresh
 from chalkline.sinks.database import Database, DatabaseTable
 from chalkline.sinks.tables import Table
 from chalkline.sinks.warehouse import Warehouse
@@ -88,6 +90,22 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, landed, out):
     assert "mark_date=2026-07-02" in replaced
 
 
+def test_a_merge_sorts_marks_only_in_ranges_of_bounded_size(spark, landed, out, monkeypatch):
+    sorted_by, parquet = set(), DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        sorted_by.add(options.get("partitionBy"))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(attendance_merge, "ROWS_PER_TASK", 20, raising=False)
+    folder = landed(attendance_marks=[mark(str(number), date(2026, 7, 1)) for number in range(400)])
+    merged = plans.merge_attendance_exports(spark, folder, out)
+    sizes = [pq.read_metadata(file).num_rows for file in merged.inputFiles()]
+    assert sorted_by == {None, "mark_date"}
+    assert sum(sizes) == 400 and max(sizes) <= 30
+
+
 def test_loading_patching_and_publishing_share_one_ledger(spark, landed, out):
     patches = [{"adm_no": adm_no, "fine": "70", "entered_at": datetime(2025, 1, 1)} for adm_no in "13"]
     first = {"adm_no": "1", "fine": "5", "payment_status": "Total Paid"}
