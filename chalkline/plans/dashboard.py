@@ -20,13 +20,18 @@ from chalkline.records import Records
 from chalkline.records.keys import SCHOOL_YEAR, STUDENT_YEAR, YEAR
 from chalkline.records.marks import CHRONIC_ABSENCES
 from chalkline.reports.reconciliation import compare_ledgers
+from chalkline.session import task_count
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load
+from chalkline.storage import set_down
 
 ALL, UNKNOWN = "All", "Unknown"
 
 DASHBOARD = TableSpec("dashboard", key=[*SCHOOL_YEAR, "class_label", "status_group", "month"], partition_by=YEAR)
 
+# The facts and ledger rows that one task sorts by student.
+ROWS_PER_TASK = 750_000
+
 # The figures that each choice of the attendance filter sets to 0.
 _HIDDEN_BY_STATUS = {"present": ("n_absent", "n_absentees", "n_chronic"), "absent": ("n_present",)}
 
@@ -38,6 +43,10 @@ def _month_of(day: str) -> Column:
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(UNKNOWN)).alias("month")
 
 
+def _also_as_all(choice: str) -> Column:
+    return F.explode(F.array_distinct(F.array(choice, F.lit(ALL))))
+
+
 def _monthly_attendance(grids: DataFrame, registers: DataFrame) -> DataFrame:
     """The days present and absent in each month in which a student has any. A day that a grid lists goes by it."""
     masks = ["listed", "present", "absent", "marked", "marked_present", "marked_absent"]
@@ -64,7 +73,6 @@ def student_figures(records: Records) -> DataFrame:
         "concessions": records.concessions.select(*STUDENT_YEAR, _month_of("granted_on"), "discount_given"),
         "attendance": _monthly_attendance(records.grid_statuses, records.yearly_day_marks),
     }
-    facts = stack("source", monthly).withColumn("month", F.explode(F.array("month", F.lit(ALL))))
     billed = compare_ledgers(records.ledger, records.portal_collection).where("outcome != 'portal_only'")
     ledger = records.classes.with_details(billed.drop("class_label"), "class_label").select(
         *STUDENT_YEAR,
@@ -74,10 +82,13 @@ def student_figures(records: Records) -> DataFrame:
         "outcome",
         "total_fee_due",
     )
+    rows = set_down(stack("source", monthly).drop("source").unionByName(ledger, allowMissingColumns=True))
+    # Tasks are sized by counted rows: by bytes, packed days and compressed pages look far smaller than they become.
+    by_student = rows.repartition(task_count(rows.sparkSession, rows.count(), ROWS_PER_TASK), *STUDENT_YEAR)
     student = Window.partitionBy(*STUDENT_YEAR)
     labels = ("class_label", "status_group")
     return (
-        facts.unionByName(ledger, allowMissingColumns=True)
+        by_student.withColumn("month", _also_as_all("month"))
         .groupBy(*STUDENT_YEAR, "month")
         .agg(
             *(F.max(name).alias(name) for name in labels),
@@ -104,7 +115,7 @@ def roll_up(figures: DataFrame) -> DataFrame:
     ]
     cells = figures.withColumns(flags).groupBy(*DASHBOARD.key).agg(*totals)
     for name in ("class_label", "status_group"):
-        cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(ALL)))))
+        cells = cells.withColumn(name, _also_as_all(name))
     return cells.groupBy(*DASHBOARD.key).agg(*totals)
 
 

@@ -6,8 +6,11 @@ from datetime import date, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from chalkline import plans
+from chalkline.plans import dashboard
+from chalkline.records import Records
 from chalkline.sinks.database import Database, DatabaseTable, Definition
 from chalkline.sinks.warehouse import Warehouse
 from tests.support import (
@@ -112,3 +115,14 @@ def test_the_receipts_table_has_its_key(spark, landed):
     assert rows_of(stored) == [(1, 1, "007", None, date(2024, 8, 1), 1.5, None)]
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         execute(spark, database, "INSERT INTO receipts SELECT * FROM receipts")
+
+
+def test_more_facts_are_added_up_by_more_tasks(spark, landed, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(dashboard, "ROWS_PER_TASK", 20, raising=False)
+    marks = [mark(str(number), date(2024, month, 1), "A") for number in range(60) for month in (8, 9)]
+    figures = dashboard.student_figures(Records(spark, landed(attendance_marks=marks)))
+    tasks = figures.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.sum("n_absent").alias("n"))
+    absences = values_of(tasks, "n")
+    assert sum(absences) == 2 * len(marks)
+    assert max(absences) < len(marks)
