@@ -17,9 +17,15 @@ def stack(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A ``table_name`` and ``row_count`` for each table, empty ones included."""
-    return stack("table_name", {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()})
+def row_counts(tables: Mapping[str, DataFrame], counted: Mapping[str, int] | None = None) -> DataFrame:
+    """A ``table_name`` and ``row_count`` for each table, empty ones included. Those ``counted`` are not read again."""
+
+    def count(name: str, table: DataFrame) -> DataFrame:
+        if counted and name in counted:
+            return table.sparkSession.range(1, numPartitions=1).select(F.lit(counted[name]).cast("bigint"))
+        return table.agg(F.count("*"))
+
+    return stack("table_name", {name: count(name, table).toDF("row_count") for name, table in tables.items()})
 
 
 def summarise_grains(

@@ -58,11 +58,13 @@ def refresh_warehouse(
     run_time = run_time or datetime.now(UTC)
     finished = warehouse.root / f"runs/{run_stamp(run_time)}"
     locations = (spark, input_dir, str(warehouse.root))
+    done_now: set[str] = set()
 
     def once(step: str, action: Callable[..., Any], *args: Any, **kwargs: Any) -> None:
         if not (finished / step).exists():
             action(*args, **kwargs)
             (finished / step).write_text("")
+            done_now.add(step)
 
     warehouse.report("refresh", run_time=run_time.isoformat(), finished=False)
     once("backup", back_up, warehouse, run_time)
@@ -73,4 +75,6 @@ def refresh_warehouse(
             background.start(once, spec.name, load, *locations)
     warehouse.report("refresh", run_time=run_time.isoformat(), finished=True)
 
-    return row_counts({spec.name: warehouse.table(spec).read() for spec in TABLES})
+    # A load reads its stored rows back to count them. A table loaded before a restart may have changed since.
+    counted = {spec.name: warehouse.reported(spec.name)["row_count"] for spec in TABLES if spec.name in done_now}
+    return row_counts({spec.name: warehouse.table(spec).read() for spec in TABLES}, counted)

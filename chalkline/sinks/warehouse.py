@@ -70,6 +70,10 @@ class Warehouse:
         log.info("%s: %s", name, ", ".join(f"{figure}={value}" for figure, value in figures.items()))
         (self.root / f"reports/{name}.json").write_text(json.dumps(figures))
 
+    def reported(self, name: str) -> dict[str, Any]:
+        """The figures that were last reported under a name."""
+        return json.loads((self.root / f"reports/{name}.json").read_text())
+
     def snapshot(self, spec: TableSpec, run_time: datetime) -> Table:
         """The copy of a table for a run time, which need not exist yet."""
         return Table(self.root / f"snapshots/{spec.name}/{run_stamp(run_time)}", spec.partition_by)

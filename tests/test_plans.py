@@ -28,6 +28,7 @@ from tests.support import (
     mark,
     plan_of,
     receipt,
+    receipts_page,
     report_of,
     rows_of,
     stored_files,
@@ -58,6 +59,23 @@ def test_a_stopped_refresh_is_finished_by_a_restart(spark, small, landed, out, m
     assert values_of(plans.restore_table(spark, out, "student_list", run_time), "adm_no") == ["old"]
 
 
+def test_a_refresh_counts_again_only_the_tables_that_it_has_not_just_loaded(spark, landed, out):
+    warehouse, run_time = Warehouse(spark, out), datetime(2026, 12, 20, 2)
+    loads.load_sectioned_receipts(spark, landed(portal_pages=[receipts_page(Cash=[("11", "1-8-2024", 500)])]), out)
+    folder = landed(roster_rows=[{"adm_no": "11"}, {"adm_no": "11"}, {"adm_no": None}, {"adm_no": "12"}])
+
+    counts = plans.refresh_warehouse(spark, folder, out, run_time=run_time)
+    expected = dict.fromkeys(warehouse.tables(), 0) | {"students": 3, "student_list": 2, "daywise_fees_collection": 1}
+    assert counts.inputFiles() == []
+    assert counts.dtypes == [("table_name", "string"), ("row_count", "bigint")]
+    assert dict(counts.collect()) == expected
+
+    master = warehouse.table(refresh.STUDENT_MASTER)
+    master.replace(master.read().where("adm_no = '12'"))
+    restarted = plans.refresh_warehouse(spark, folder, out, run_time=run_time)
+    assert dict(restarted.collect()) == expected | {"student_list": 1}
+
+
 def test_published_tables_are_copied_to_a_database(spark, small, out):
     expected = {
         "gateway_transactions": loads.load_gateway_transactions(spark, small, out),
