Write section statements without a checksum file each

Symptom: build_term_statements spent most of its CPU on the export by school and class section, which holds only 60,996 rows on 0.01 GB of input.
Evidence: That write took 15 of the job's 19 JVM CPU seconds for 6,872 small CSV files. A profile puts the time in creating files, and on a mounted folder Hadoop makes a hidden .crc file beside each one.
Fix: CsvExport has a crc_files switch, and this one export turns it off. Spark's writer, the folders and the CSV content stay; Hadoop can no longer verify these files on reading.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1205 -> 910 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6548 -> 4484 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.92 GB, longest task 57 -> 38 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1085 -> 826 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -68,5 +68,7 @@ def build_term_statements(
         printed = statements.withColumns({name: blank_zero(name) for name in (*TERMS, *_TOTALS)})
         background.start(warehouse.export("term_statements").write, printed, order_by=_POSITION)
         by_class = printed.withColumn("section", folder_name("class_label"))
-        warehouse.export("term_statements_by_class").write(by_class, ["school_id", "section"], _POSITION)
+        # A section has few rows, so this export's cost is the number of files that it makes.
+        sections = warehouse.export("term_statements_by_class", crc_files=False)
+        sections.write(by_class, ["school_id", "section"], _POSITION)
     return statements

@@ -24,6 +24,9 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# Hadoop's client for mounted folders, without the layer that writes a hidden .crc file beside each file. It is
+# kept out of Hadoop's cache of clients, so no other write gets it.
+_NO_CRC_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 _COMPLETE = "_SUCCESS"
 
 
@@ -38,13 +41,15 @@ class CsvExport:
 
     Writing replaces the export by adding an edition. So a failed run leaves the earlier one in force, and
     nothing that lies in an output location is ever deleted. A ``compressed`` export is written as ``.csv.gz``
-    files; reading takes either form.
+    files; reading takes either form. Without ``crc_files``, an export to a mounted folder makes half as many
+    files, and Hadoop cannot verify them on reading. HDFS and object stores keep their own checksums either way.
     """
 
     folder: SharedPath
     header: bool = True
     sep: str = ","
     compressed: bool = False
+    crc_files: bool = True
 
     def write(self, rows: DataFrame, split_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
         """Replace the export, with a subfolder for each value of ``split_by``.
@@ -57,6 +62,8 @@ class CsvExport:
             rows = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
         edition = self.folder.next_numbered()
         writer = rows.write.options(**_CSV_OPTIONS, **(_GZIP_OPTIONS if self.compressed else {})).partitionBy(*split_by)
+        if not self.crc_files:
+            writer = writer.options(**_NO_CRC_OPTIONS)
         writer.csv(str(edition), header=self.header, sep=self.sep)
         if not (edition / _COMPLETE).exists():
             (edition / _COMPLETE).write_text("")

@@ -53,9 +53,9 @@ class Warehouse:
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
 
-    def export(self, name: str, header: bool = True, sep: str = ",") -> CsvExport:
+    def export(self, name: str, header: bool = True, sep: str = ",", crc_files: bool = True) -> CsvExport:
         """A CSV export for readers outside the warehouse."""
-        return CsvExport(self.root / f"exports/{name}", header, sep)
+        return CsvExport(self.root / f"exports/{name}", header, sep, crc_files=crc_files)
 
     def audit(self, name: str, compressed: bool = False) -> CsvExport:
         """A CSV copy of cleaned rows, for the office to inspect."""

@@ -269,6 +269,22 @@ def test_term_statements_agree_with_a_row_by_row_reading(spark, medium, landed,
     assert len(list(Path(out).glob("exports/term_statements_by_class/*/school_id=-1/section=*"))) == 2
 
 
+def test_a_class_sections_statement_is_the_only_file_in_its_folder(spark, landed, out, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    student = [1, "11", "ANKA", 0, 0, 24200, 0, 0, 9000, 0, 15200]
+    content = xlsx_of([["banner"]] * 5 + [student, ["I - A"], student[:2]] + [student] * 55)
+    workbooks = [{"workbook_id": 1, "xlsx": content}] * 2 + [{"school_id": None, "xlsx": content}, {"xlsx": None}]
+    loads.build_term_statements(spark, landed(fee_workbooks=workbooks), out)
+
+    sections = Path(out).glob("exports/term_statements_by_class/*/school_id=*/section=*")
+    assert [[file.suffix for file in section.iterdir()] for section in sections] == [[".csv"]] * 4
+    printed = csv_rows(Warehouse(spark, out).export("term_statements_by_class"))
+    lines = sorted(map(itemgetter("class_label", "student_name", "term1"), printed))
+    assert lines == [("I - A", "", "")] * 3 + [("LKG - A", "ANKA", "6050")] * 3
+    Warehouse(spark, out).export("later").write(spark.range(1))
+    assert list(Path(out).glob("exports/later/*/.part-*.crc"))
+
+
 def test_attendance_dimensions_hold_the_members_that_occur(spark, landed):
     files = [grid("Students Number,Class,1.8.2024,2.8.2024\n1,ICSE (I - A),,A")]
     folder = landed(csv_files=files, fee_sheet_rows=fee_sheet({"adm_no": "1"}))
