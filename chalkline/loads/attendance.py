@@ -38,7 +38,7 @@ from chalkline.records.marks import is_real_student
 from chalkline.session import Background, task_count
 from chalkline.sinks.tables import TableSpec
 from chalkline.sinks.warehouse import Load, Warehouse
-from chalkline.storage import checkpoint
+from chalkline.storage import checkpoint, set_down
 
 ATTENDANCE = TableSpec("attendance_report", key=[*STUDENT_YEAR, "mark_date"], partition_by=YEAR)
 POOLED_ATTENDANCE = TableSpec("attendance_all_years", key=STUDENT_DAY, partition_by=YEAR)
@@ -49,7 +49,7 @@ STATUS_LABELS = {1: "Absent", 2: "Present", 3: "Not Joined", 4: "Holiday"}
 # Students admitted from this day on have numbers above this one, so any earlier marks of theirs are spurious.
 INTAKE_DAY, LAST_EARLIER_NUMBER = date(2024, 4, 1), 17165
 
-# A task sorts its students' days by year to store them. This many years of days fit in memory without spilling.
+# This many years of days fit in memory without spilling, where a task has to sort them by year to store them.
 STUDENT_YEARS_PER_TASK = 10_000
 
 _DIMENSIONS = ("class", "grade", "branch", "status")
@@ -104,9 +104,12 @@ def load_attendance(
             numbered = background.start(serial_number, billed, "student_no", STUDENT_YEAR)
             sets = yearly_day_sets(files, records.years)
         payers = records.classes.by_label(_payers(load, sets.where(is_real_student()), numbered.result(), SCHOOL_YEAR))
-        rows = attendance_rows(status_sets(payers, sets, SCHOOL_YEAR), numbered.result().count())
+        # The audit and each year of the table unpack their own days, so the long rows need no sorting by year.
+        statuses = set_down(status_sets(payers, sets, SCHOOL_YEAR).drop("class_label"))
+        rows = attendance_rows(statuses, numbered.result().count())
         rows = rows.select("id", *ATTENDANCE.key, "class_no", "grade_id", "branch_id", "status_id")
-        return load.publish(rows, audit=True)
+        load.audit(ATTENDANCE.name, rows, compressed=True)
+        return load.publish(rows, partitions=load.table.partitions_of(statuses))
 
 
 def drop_marks_before_admission(sets: DataFrame, intake_day: date, last_earlier_number: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack
 from datetime import datetime
@@ -128,14 +128,22 @@ class Load(ExitStack):
         self._counts[figure] = self._background.start(rows.count)
 
     def publish(
-        self, rows: DataFrame, *, audit: bool = False, append: bool = False, unless_empty: bool = False, **known: int
+        self,
+        rows: DataFrame,
+        *,
+        audit: bool = False,
+        append: bool = False,
+        unless_empty: bool = False,
+        partitions: Collection[str] | None = None,
+        **known: int,
     ) -> DataFrame:
         """Stage the rows, check the table's key, publish, report the count, and return the stored table.
 
         ``audit`` also writes the staged table as a gzipped audit CSV, ``append`` keeps the stored rows, and
         ``unless_empty`` leaves an existing table alone if there are no rows. ``known`` figures go into the report.
+        A reload that names all its ``partitions`` stages them one by one, as ``Table.stage`` describes.
         """
-        version = self.table.stage_beside(rows) if append else self.table.stage(rows)
+        version = self.table.stage_beside(rows) if append else self.table.stage(rows, partitions)
         staged = self.table.read(version)
         if audit:
             self.audit(self._spec.name, staged, compressed=True)

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chalkline import loads
 from chalkline.loads import attendance
@@ -28,6 +29,7 @@ from tests.support import (
     fee_sheet,
     grid,
     html_table,
+    in_year,
     page,
     receipt,
     report_of,
@@ -339,3 +341,28 @@ def test_more_students_are_unpacked_by_more_tasks(spark, landed, out, configure,
     rows = load(spark, landed(fee_sheet_rows=payers, csv_files=grids), out)
     assert rows.count() == 40
     assert len(rows.inputFiles()) >= 4
+
+
+def test_attendance_days_are_neither_sorted_by_year_nor_read_back_for_the_audit(spark, landed, out, monkeypatch):
+    writes = []
+
+    def record(write):
+        def recorded(writer: DataFrameWriter, path: str, **options) -> None:
+            writes.append((options.get("partitionBy"), writer._df.inputFiles()))
+            write(writer, path, **options)
+
+        return recorded
+
+    for form in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, form, record(getattr(DataFrameWriter, form)))
+    # The admission number that needs quoting and the faulty files are made up for the test.
+    text = 'Students Number,1.8.2024,2.12.2024\n"1,""\n2",,P\n,A,A'
+    grids = [grid(text, file_id=1), grid(text, file_id=1), grid(text, **in_year(2)), grid(text, school_id=None)]
+    grids += [grid(text, academic_year=None), grid(None), grid("")]
+    payers = fee_sheet(*(in_year(year, adm_no='1,"\n2') for year in (1, 2, 3)))
+    rows = loads.load_attendance(spark, landed(fee_sheet_rows=payers, csv_files=grids), out)
+
+    assert rows_of(rows, "academic_year_id", "status_id") == [(1, 2), (1, 3), (2, 2), (2, 3)]
+    assert rows_of(Warehouse(spark, out).audit("attendance_report").read(rows.schema)) == rows_of(rows)
+    assert {Path(file).parent.name for file in rows.inputFiles()} == {"academic_year_id=1", "academic_year_id=2"}
+    assert not any(split_by or set(files) & set(rows.inputFiles()) for split_by, files in writes)
