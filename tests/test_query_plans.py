@@ -13,8 +13,10 @@ from chalkline import identity, loads, models, quality, reports
 from chalkline.cli import JOBS
 from chalkline.loads.fees import ledger_rows
 from chalkline.records import Records
+from chalkline.records.grids import grid_students, yearly_day_sets
+from chalkline.records.keys import SCHOOL_YEAR
 from chalkline.sources import landing
-from tests.support import REQUIRED_OPTIONS, plan_of
+from tests.support import REQUIRED_OPTIONS, grid, plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -89,6 +91,22 @@ def test_only_ledger_rows_with_a_staff_name_meet_the_staff(spark, empty):
     assert "isnotnull(staff_name" in plan
 
 
+def test_a_students_marks_are_merged_without_a_sort(spark, landed):
+    # The ragged, blank and repeated records are made up for the test.
+    dated = "Students Number,Class,1.8.2024,2.12.2024\n1,,,P\n1,X/A,A\n2\n,I/A,,H,surplus"
+    undated = "Class,Students Number\nI/A,1\nI/A,3"
+    files = [grid(dated, file_id=1), grid(dated, file_id=1), grid(undated), grid(None)]
+    records = Records(spark, landed(csv_files=files))
+    students = grid_students(yearly_day_sets(records.csv_files("attendance"), records.years), SCHOOL_YEAR)
+    assert rows_of(students.selectExpr("adm_no", "class_label", "first_marked", "size(marks)")) == [
+        ("1", "X - A", date(2024, 8, 1), 2),
+        ("2", None, None, 2),
+        ("3", "I - A", None, 0),
+        (None, "I - A", date(2024, 12, 2), 2),
+    ]
+    assert "SortAggregate" not in plan_of(students)
+
+
 def test_scans_read_only_the_columns_in_use(spark, empty):
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(reports.gateway_outcomes(spark, empty)))
     assert schema.count(":") == 8
